@@ -1,0 +1,172 @@
+"""Invented customers and tickets of any size, for trying the jobs where no real data is at hand."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.clock import time_literal
+from holdfast.functions.draws import DEFAULT_SEED, Draws
+from holdfast.operators.sampling import draw_keys
+from holdfast.plans.datasets import DRAWS_PER_CUSTOMER, churn_weight, label_table, with_risk_score
+from holdfast.plans.settings import KEY
+from holdfast.sources.inputs import read_table
+from holdfast.sources.schemas import ADD_ONS, CUSTOMERS, TABLES
+
+# The values of each independent customer attribute, with their shares unless they are even.
+ATTRIBUTES = {
+    "gender": ("Male", "Female"),
+    "partner": ("Yes", "No"),
+    "dependents": {"Yes": 0.3, "No": 0.7},
+    "contract_type": {"Month-to-month": 0.5, "One year": 0.25, "Two year": 0.25},
+    "payment_method": ("Electronic check", "Mailed check", "Bank transfer", "Credit card"),
+    "internet_service": {"Fiber optic": 0.44, "DSL": 0.34, "No": 0.22},
+    "phone_service": {"Yes": 0.9, "No": 0.1},
+    "paperless_billing": {"Yes": 0.6, "No": 0.4},
+}
+SENIOR_SHARE = 0.16
+# Inclusive ranges of age by the senior flag, and of tenure by contract type.
+AGES = {1: (65, 84), 0: (18, 64)}
+TENURES = {"Month-to-month": (1, 11), "One year": (6, 47), "Two year": (12, 71)}
+# The share of internet customers who hold each add-on.
+ADD_ON_UPTAKE = {
+    "streaming_tv": 0.5,
+    "streaming_movies": 0.5,
+    "online_security": 0.35,
+    "online_backup": 0.4,
+    "device_protection": 0.4,
+    "tech_support": 0.35,
+}
+
+# The monthly price list: fixed amounts by SQL condition, then ranges of the random parts.
+FIXED_PRICES = {
+    "true": 20.0,
+    "internet_service = 'Fiber optic'": 44.0,
+    "internet_service = 'DSL'": 25.0,
+    "phone_service = 'Yes'": 10.0,
+}
+ADD_ON_PRICE = (5.0, 12.0)
+MONTHLY_ADJUSTMENT = (-5.0, 10.0)
+LIFETIME_ADJUSTMENT = (-50.0, 50.0)
+
+# Shares of ticket categories by whether the customer churned, and of priorities by whether the
+# ticket is a cancellation.
+CATEGORIES = ("billing", "technical", "cancellation", "upgrade", "general")
+CATEGORY_SHARES = {True: (0.30, 0.20, 0.25, 0.05, 0.20), False: (0.20, 0.30, 0.05, 0.20, 0.25)}
+PRIORITIES = ("low", "medium", "high", "critical")
+PRIORITY_SHARES = {True: (0.05, 0.20, 0.45, 0.30), False: (0.30, 0.40, 0.20, 0.10)}
+STATUSES = {"open": 0.15, "resolved": 0.65, "escalated": 0.2}
+FIRST_TICKET_DAY = "2025-01-01"
+OFFICE_HOURS = (8, 19)
+MEAN_WAIT_HOURS = 24.0
+HANDLING_HOURS = 0.5
+
+GIVEN_NAMES = ("Arvel", "Brisa", "Corun", "Delwy", "Emsa", "Farrin", "Galen", "Hestra")
+FAMILY_NAMES = ("Ashgrove", "Birchall", "Coldwater", "Dunmere", "Elmsworth", "Fenwright")
+CHANNELS = ("phone", "chat", "email", "letter")
+
+
+def generate_customers(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Customers who churn with the probability that the risk rules give them."""
+    draws = Draws(KEY, seed)
+    names = draws.choice("given name", GIVEN_NAMES), draws.choice("family name", FAMILY_NAMES)
+    independent = {
+        "name": F.concat_ws(" ", *names),
+        "senior_citizen": draws.chance("senior", SENIOR_SHARE).cast("bigint"),
+        **{name: draws.choice(name, options) for name, options in ATTRIBUTES.items()},
+    }
+    offline = F.when(F.col("internet_service") == "No", "No internet service")
+    dependent = {
+        "age": _by_case(F.col("senior_citizen"), AGES, lambda span: draws.integer("age", *span)),
+        "tenure_months": _by_case(
+            F.col("contract_type"), TENURES, lambda span: draws.integer("tenure", *span)
+        ),
+        **{
+            name: offline.otherwise(draws.choice(name, {"Yes": uptake, "No": 1 - uptake}))
+            for name, uptake in ADD_ON_UPTAKE.items()
+        },
+    }
+    accounts = spark.range(1, count + 1).select(F.format_string("CUST-%05d", "id").alias(KEY))
+    priced = with_charges(accounts.withColumns(independent).withColumns(dependent), seed)
+    churn = F.when(draws.chance("churn", F.col("risk_score")), "Yes").otherwise("No")
+    return with_risk_score(priced).withColumn("churn", churn).select(*CUSTOMERS)
+
+
+def with_charges(customers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Set both charges from the price list. The total covers at least one month."""
+    draws = Draws(KEY, seed)
+    items = [F.when(F.expr(held), price) for held, price in FIXED_PRICES.items()]
+    items += [
+        F.when(F.col(name) == "Yes", draws.uniform(f"{name} price", *ADD_ON_PRICE))
+        for name in ADD_ONS
+    ]
+    monthly = sum(map(F.zeroifnull, items)) + draws.uniform("monthly", *MONTHLY_ADJUSTMENT)
+    paid = F.expr("monthly_charges * tenure_months") + draws.uniform("total", *LIFETIME_ADJUSTMENT)
+    return customers.withColumn("monthly_charges", F.round(monthly, 2)).withColumn(
+        "total_charges", F.greatest(F.round(paid, 2), "monthly_charges")
+    )
+
+
+def generate_tickets(
+    customers: DataFrame, per_customer: float = DRAWS_PER_CUSTOMER, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """A year of tickets for the given customers; churners file more, and more cancellations."""
+    weighted = customers.select(KEY, "churn", churn_weight().alias("weight"))
+    draws = Draws("draw_no", seed)
+
+    def mixed(name: str, options: tuple[str, ...], subject: Column, shares: Mapping) -> Column:
+        return _by_case(subject, shares, lambda mix: draws.choice(name, dict(zip(options, mix))))
+
+    day, hour = draws.integer("day", 0, 364), draws.integer("hour", *OFFICE_HOURS)
+    first_day = time_literal(FIRST_TICKET_DAY)
+    churned, cancelling = F.col("churn").eqNullSafe("Yes"), F.col("category") == "cancellation"
+    filed = {
+        "ticket_id": F.format_string("TKT-%06d", "draw_no"),
+        "created_date": first_day + F.make_dt_interval(day, hour),
+        "loaded_at": first_day + F.make_dt_interval(day + 1),
+        "category": mixed("category", CATEGORIES, churned, CATEGORY_SHARES),
+        "status": draws.choice("status", STATUSES),
+    }
+    hours = F.round(draws.exponential("wait", MEAN_WAIT_HOURS) + HANDLING_HOURS, 1)
+    handled = {
+        "priority": mixed("priority", PRIORITIES, cancelling, PRIORITY_SHARES),
+        "resolution_time_hours": F.when(F.col("status") == "resolved", hours),
+        "description": F.format_string(
+            "Raised by %s, filed under %s", draws.choice("channel", CHANNELS), "category"
+        ),
+    }
+    return (
+        draw_keys(weighted, KEY, "weight", per_customer, seed)
+        .join(weighted, KEY)
+        .withColumns(filed)
+        .withColumns(handled)
+        .select(*TABLES["service_tickets"])
+    )
+
+
+def write_sample_tables(
+    spark: SparkSession, data_dir: str, count: int = 5_000, seed: int = DEFAULT_SEED
+) -> None:
+    """Write customers, tickets and labels as input tables. Existing tables are never replaced."""
+    generate_customers(spark, count, seed).write.parquet(f"{data_dir}/customers.parquet")
+    customers = read_table(spark, data_dir, "customers")
+    generate_tickets(customers, seed=seed).write.parquet(f"{data_dir}/service_tickets.parquet")
+    label_table(customers, seed).write.parquet(f"{data_dir}/churn_labels.parquet")
+
+
+def derive_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's charges as the price list would draw them from their services and tenure."""
+    priced = with_charges(read_table(spark, data_dir, "customers"))
+    return priced.select(KEY, "tenure_months", "monthly_charges", "total_charges")
+
+
+def generate_service_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A support history for a customer table that has none, three tickets per customer."""
+    return generate_tickets(read_table(spark, data_dir, "customers"))
+
+
+def _by_case(subject: Column, cases: Mapping, draw: Callable[..., Column]) -> Column:
+    """Draw with the parameters that ``cases`` holds for the subject's value."""
+    return F.coalesce(*[F.when(subject == case, draw(given)) for case, given in cases.items()])

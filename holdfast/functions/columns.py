@@ -20,8 +20,8 @@ def quoted(name: str) -> str:
 
 
 def text_literal(text: str) -> str:
-    """A Python string as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as a SQL string literal, safe from Spark's ``${setting}`` substitution."""
+    return "'" + text.replace("\\", r"\\").replace("'", r"\'").replace("${", r"$\{") + "'"
 
 
 def stacked(name_col: str, entries: Mapping[str, Mapping[str, str]]) -> Column:

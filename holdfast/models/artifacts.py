@@ -29,7 +29,7 @@ def store_model(model: Classifier, parent: str, test_rows: DataFrame) -> str:
     if isinstance(model, TreeEnsemble):
         document |= {"base_margin": model.base_margin, "trees": model.trees}
     else:
-        PipelineModel([model.model]).save(f"{folder}/spark_ml")
+        model.model.save(f"{folder}/spark_ml")
     Folder(spark, folder).create_json(_DOCUMENT, document)
 
     fitted = model.with_probability(test_rows, "_fitted")
@@ -45,6 +45,6 @@ def load_model(spark: SparkSession, folder: str) -> Classifier:
     document = Folder(spark, folder).read_json(_DOCUMENT)
     encoder = document["encoder"] and Encoder(**document["encoder"])
     if "trees" not in document:
-        return SparkMlClassifier(encoder, PipelineModel.load(f"{folder}/spark_ml").stages[0])
+        return SparkMlClassifier(encoder, PipelineModel.load(f"{folder}/spark_ml"))
     trees = [[Node(*node) for node in tree] for tree in document["trees"]]
     return TreeEnsemble(document["base_margin"], trees, document["signature"], encoder)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Model
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,10 @@ from holdfast.sources.schemas import Schema
 
 PROBABILITY = "churn_probability"
 
+# The vector columns that a ``SparkMlClassifier``'s stages read and write.
+SLOTS = "_slots"
+CLASS_PROBABILITIES = "_classes"
+
 
 class SignatureError(ValueError):
     """Rows lack an input of a model, or hold text where it takes numbers or the reverse."""
@@ -116,7 +120,7 @@ class SparkMlClassifier(Classifier):
     """A fitted ``pyspark.ml`` classifier behind the encoder that feeds it."""
 
     encoder: Encoder
-    model: Model
+    model: PipelineModel
 
     @property
     def signature(self) -> Schema:
@@ -124,16 +128,9 @@ class SparkMlClassifier(Classifier):
 
     def with_probability(self, rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
         self.check_signature(rows)
-        model = self.model
-        columns = {
-            model.featuresCol: "_slots",
-            model.probabilityCol: "_classes",
-            model.rawPredictionCol: "",
-            model.predictionCol: "",
-        }
-        encoded = rows.withColumn("_slots", array_to_vector(self.encoder.features()))
-        scored = model.transform(encoded, columns)
-        return scored.withColumn(name, vector_to_array("_classes")[1]).drop("_slots", "_classes")
+        encoded = rows.withColumn(SLOTS, array_to_vector(self.encoder.features()))
+        positive = vector_to_array(CLASS_PROBABILITIES)[1]
+        return self.model.transform(encoded).select(*rows.columns, positive.alias(name))
 
 
 def _once(udf):

@@ -59,10 +59,7 @@ class Registry:
 
     @staticmethod
     def open(spark: SparkSession, folder: str) -> Registry:
-        """The registry in a warehouse, or the one whose tables lie among the input tables."""
-        warehouse = Warehouse(spark, folder)
-        if warehouse.table("model_versions").exists():
-            return WritableRegistry(warehouse)
+        """The registry among a folder's input tables, or in a training job's output folder."""
         return Registry(spark, partial(read_table, spark, folder))
 
     def holders(self, alias: str) -> DataFrame:
@@ -85,7 +82,8 @@ class Registry:
         """Load the models of some rows of the versions table."""
         rows = _fetch(versions, MAX_LOADED_VERSIONS, "model versions")
         artifacts = {row.model_id: row.asDict().get("artifact") for row in rows}
-        trees = self._trees([model_id for model_id, folder in artifacts.items() if not folder])
+        in_tree_table = [model_id for model_id, folder in artifacts.items() if not folder]
+        trees = self._trees(in_tree_table) if in_tree_table else {}
 
         def model(row: Row) -> Classifier:
             if artifacts[row.model_id]:
@@ -124,12 +122,12 @@ class WritableRegistry(Registry):
         absent = [name for name, table in self._tables.items() if not table.exists()]
         concurrently(self.spark, [partial(copy, name) for name in absent])
 
-    def registered_for(self, name: str, request_key: str) -> int | None:
+    def registered_for(self, name: str, request_key: str) -> ModelVersion | None:
         """The version that a request already registered, so that a restart need not train again."""
         if not self._tables["model_versions"].exists():
             return None
         same = (F.col("model_name") == name) & (F.col("request_key") == request_key)
-        return self.read("model_versions").where(same).agg(F.max("model_version")).first()[0]
+        return next(iter(self.load_all(self.read("model_versions").where(same))), None)
 
     def register(
         self,

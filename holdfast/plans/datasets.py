@@ -74,3 +74,6 @@ def weighted_customer_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     picks = draw_keys(weighted, KEY, "weight", DRAWS_PER_CUSTOMER)
     times = picks.groupBy(KEY).agg(F.count("*").alias("times_drawn"))
     return weighted.join(times, KEY, "left").fillna(0, "times_drawn")
+
+
+JOBS = (rule_risk_score, split_assignment, weighted_customer_sample)

@@ -148,3 +148,20 @@ def _statistic(name: str) -> Column:
 
 def _pvalue(name: str) -> Column:
     return rounded(name, 6).alias(name)
+
+
+JOBS = (
+    drift_ks,
+    drift_wasserstein,
+    drift_psi,
+    drift_chi_squared,
+    drift_js,
+    drift_tv,
+    numeric_drift_approx,
+    sliced_drift,
+    event_table_drift,
+    drift_status,
+    drift_alerts,
+    numeric_drift_report,
+    categorical_drift_report,
+)

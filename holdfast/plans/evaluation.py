@@ -178,3 +178,17 @@ def _version_metrics(rows: DataFrame, versions: Sequence[ModelVersion]) -> DataF
     listed = literal_rows(rows.sparkSession, records, _VERSION_COLUMNS)
     metrics = compare_models(rows, {v.model_id: v.model for v in versions}, "model_id")
     return listed.join(metrics, _MODEL, "left").fillna(0, ["example_count", "tp", "fp", "f1_score"])
+
+
+JOBS = (
+    champion_evaluation,
+    champion_comparison,
+    model_version_leaderboard,
+    confusion_matrix,
+    binary_metrics,
+    roc_auc,
+    daily_auc_approx,
+    roc_curve,
+    pr_curve,
+    lift_curve,
+)

@@ -73,3 +73,6 @@ def _champion_trees(spark: SparkSession, registry_dir: str) -> TreeEnsemble:
 
 def _val_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_training_set(spark, data_dir).rows.where("split = 'val'")
+
+
+JOBS = (shapley_attributions, feature_importance, top_churn_reasons, trained_model_attributions)

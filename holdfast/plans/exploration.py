@@ -132,3 +132,13 @@ def order_activity_by_churn(
 def _share(count: str, *within: str) -> Column:
     """An already aggregated count as a percentage of its group's total."""
     return percent(count, F.sum(count).over(Window.partitionBy(*within)))
+
+
+JOBS = (
+    row_counts,
+    churn_overview,
+    churn_by_segment,
+    ticket_category_counts,
+    ticket_mix_by_cohort,
+    order_activity_by_churn,
+)

@@ -196,3 +196,14 @@ def feature_table_upsert(
     for batch_no, batch in enumerate(batches, 1):
         merge_ticket_batch(table, batch, batch_no)
     return table.read().drop(*TICKET_ACTIVITY.mean_parts)
+
+
+JOBS = (
+    feature_table_build,
+    ticket_activity_features,
+    on_demand_price_ratio,
+    training_set_lookup,
+    point_in_time_features,
+    feature_history_backfill,
+    feature_table_upsert,
+)

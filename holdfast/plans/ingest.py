@@ -36,16 +36,19 @@ SOURCE_KEYS = {
 
 
 def load_csv_folder(
-    warehouse: Warehouse, folder: str, declared: Mapping[str, schemas.Schema] | None = None
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    declared: Mapping[str, schemas.Schema] = UPLOADED_TABLES,
 ) -> DataFrame:
     """Replace the three raw tables from a folder of CSV files and audit the written columns.
 
     The types of a table that has no ``declared`` schema are inferred.
     """
-    wanted = {name: (declared or {}).get(name) for name in UPLOADED_TABLES}
-    scans = read_csv_tables(warehouse.spark, folder, wanted)
+    warehouse = Warehouse(spark, output_dir)
+    scans = read_csv_tables(spark, csv_dir, {name: declared.get(name) for name in UPLOADED_TABLES})
     saves = [partial(warehouse.save, name, rows) for name, rows in scans.items()]
-    tables = dict(zip(scans, concurrently(warehouse.spark, saves)))
+    tables = dict(zip(scans, concurrently(spark, saves)))
     audit = materialize(audit_columns(tables))
     report("Loaded tables", audit.select("table_name", "row_count").distinct())
     report("Customers per churn class", tables["customers"].groupBy("churn").count())
@@ -58,7 +61,7 @@ def raw_tables_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = fresh_folder(warehouse.path, "csv")
     tables = {name: read_table(spark, data_dir, name) for name in UPLOADED_TABLES}
     concurrently(spark, [partial(export_csv, rows, folder, name) for name, rows in tables.items()])
-    return load_csv_folder(warehouse, folder, schemas.TABLES)
+    return load_csv_folder(spark, folder, warehouse.path, schemas.TABLES)
 
 
 def parse_uploaded(lines: DataFrame, table: str) -> DataFrame:
@@ -132,3 +135,13 @@ def _expected_files(lines: DataFrame) -> DataFrame:
         for table in UPLOADED_TABLES
     }
     return sizes.select("upload_id", stacked("file_name", entries))
+
+
+JOBS = (
+    load_csv_folder,
+    raw_tables_load,
+    upload_load_report,
+    customer_csv_parse,
+    csv_schema_inference,
+    key_integrity_audit,
+)

@@ -153,3 +153,6 @@ def churn_lifecycle_run(
     lifecycle = Lifecycle(Warehouse(spark, output_dir), data_dir, run_date)
     lifecycle.resume()
     return lifecycle.summary()
+
+
+JOBS = (churn_lifecycle_run,)

@@ -104,3 +104,6 @@ def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("distance").alias("mean_abs_difference"),
         )
     )
+
+
+JOBS = (prediction_summary, log_manifest, late_label_merge, training_serving_skew)

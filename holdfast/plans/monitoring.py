@@ -110,3 +110,14 @@ def monitor_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _window_metrics(spark: SparkSession, data_dir: str, monitor: Monitor) -> DataFrame:
     return table_metrics(monitor.windows(read_table(spark, data_dir, "inference_log")), monitor)
+
+
+JOBS = (
+    column_profile,
+    profile_quantiles,
+    profile_sketches_approx,
+    model_quality,
+    sliced_metrics,
+    high_risk_percentage,
+    monitor_history_rollup,
+)

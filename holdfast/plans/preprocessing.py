@@ -61,3 +61,6 @@ def _fit_and_store(
     table = literal_rows(spark, (dict(zip(_SLOT_SCHEMA, slot)) for slot in slots), _SLOT_SCHEMA)
     Warehouse(spark, output_dir).table(SLOT_TABLE).replace(table, encoder=asdict(encoder))
     return rows, encoder
+
+
+JOBS = (standard_scale, one_hot_encode, feature_matrix)

@@ -184,3 +184,13 @@ def monitor_incremental_refresh(
     for until in refresh_times:
         incremental.refresh(log, until)
     return incremental.metrics.read()
+
+
+JOBS = (
+    monitor_refresh,
+    metric_coverage,
+    metric_manifest,
+    feature_profile_report,
+    quality_report,
+    monitor_incremental_refresh,
+)

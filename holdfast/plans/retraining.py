@@ -70,3 +70,6 @@ def drift_triggered_retrain(
         )
         outcome |= {"new_version": version, "new_auc": after["roc_auc"]}
     return literal_rows(spark, [outcome], _OUTCOME)
+
+
+JOBS = (drift_triggered_retrain,)

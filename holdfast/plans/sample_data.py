@@ -11,9 +11,11 @@ from holdfast.clock import time_literal
 from holdfast.functions.draws import DEFAULT_SEED, Draws
 from holdfast.operators.sampling import draw_keys
 from holdfast.plans.datasets import DRAWS_PER_CUSTOMER, churn_weight, label_table, with_risk_score
+from holdfast.plans.exploration import row_counts
 from holdfast.plans.settings import KEY
 from holdfast.sources.inputs import read_table
 from holdfast.sources.schemas import ADD_ONS, CUSTOMERS, TABLES
+from holdfast.sources.tables import Warehouse
 
 # The values of each independent customer attribute, with their shares unless they are even.
 ATTRIBUTES = {
@@ -148,12 +150,13 @@ def generate_tickets(
 
 def write_sample_tables(
     spark: SparkSession, data_dir: str, count: int = 5_000, seed: int = DEFAULT_SEED
-) -> None:
-    """Write customers, tickets and labels as input tables. Existing tables are never replaced."""
-    generate_customers(spark, count, seed).write.parquet(f"{data_dir}/customers.parquet")
-    customers = read_table(spark, data_dir, "customers")
-    generate_tickets(customers, seed=seed).write.parquet(f"{data_dir}/service_tickets.parquet")
-    label_table(customers, seed).write.parquet(f"{data_dir}/churn_labels.parquet")
+) -> DataFrame:
+    """Replace the customers, tickets and labels in ``data_dir``, and count their rows."""
+    warehouse = Warehouse(spark, data_dir)
+    customers = warehouse.save("customers", generate_customers(spark, count, seed))
+    warehouse.save("service_tickets", generate_tickets(customers, seed=seed))
+    warehouse.save("churn_labels", label_table(customers, seed))
+    return row_counts(spark, data_dir)
 
 
 def derive_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +173,6 @@ def generate_service_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def _by_case(subject: Column, cases: Mapping, draw: Callable[..., Column]) -> Column:
     """Draw with the parameters that ``cases`` holds for the subject's value."""
     return F.coalesce(*[F.when(subject == case, draw(given)) for case, given in cases.items()])
+
+
+JOBS = (write_sample_tables, derive_charges, generate_service_tickets)

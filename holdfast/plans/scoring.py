@@ -214,3 +214,13 @@ def challenger_shadow_scoring(
 
 def _days_before(run_date: date, days: int) -> Column:
     return time_literal(run_date - timedelta(days=days))
+
+
+JOBS = (
+    batch_inference,
+    baseline_table_build,
+    windowed_predictions_build,
+    top_risk_customers,
+    what_if_shift_impact,
+    challenger_shadow_scoring,
+)

@@ -46,3 +46,6 @@ def request_payload_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's model inputs as the body of a scoring request."""
     inputs = model_inputs(current_features(spark, data_dir))
     return inputs.select(KEY, encode_request(MODEL_INPUTS).alias("payload"))
+
+
+JOBS = (request_scoring, request_signature_check, request_payload_export)

@@ -115,9 +115,9 @@ def logistic_regression_fit(
     """Fit the penalised linear model, store its weights by slot name, and score all examples."""
     examples = churn_examples(spark, data_dir)
     fitted = families.fit_logistic_regression(examples)
-    terms = ["(intercept)", *examples.encoder.slot_names]
-    weights = [fitted.model.intercept, *fitted.model.coefficients.toArray()]
-    records = ({"term": term, "weight": weight} for term, weight in zip(terms, weights))
+    intercept, weights = families.linear_weights(fitted)
+    terms = [("(intercept)", intercept), *zip(examples.encoder.slot_names, weights)]
+    records = ({"term": term, "weight": weight} for term, weight in terms)
     table = Warehouse(spark, output_dir).table("logistic_weights")
     table.replace(literal_rows(spark, records, {"term": "string", "weight": "double"}))
     return _scored(examples.rows, fitted).drop("prediction")
@@ -253,3 +253,16 @@ def _trial_table(
     )
     schema = {"trial_no": "int", **leading, **_RESULT_COLUMNS, **trailing}
     return literal_rows(examples.rows.sparkSession, records, schema)
+
+
+JOBS = (
+    boosted_trees_train,
+    logistic_regression_fit,
+    random_forest_train,
+    hyperparameter_search,
+    adaptive_hyperparameter_search,
+    train_tune_register,
+    model_family_search,
+    trial_leaderboard,
+    best_trial_per_search,
+)

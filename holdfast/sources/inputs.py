@@ -10,10 +10,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.sources.schemas import TABLES, Schema, ddl
+from holdfast.sources.tables import Warehouse
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a table with its declared schema, or with the files' own if none is declared."""
+    """Scan a table with its declared schema, or with the files' own if none is declared.
+
+    ``folder`` may also be another job's output folder, so that jobs can be chained.
+    """
+    stored = Warehouse(spark, folder).table(name)
+    if stored.exists():
+        return stored.read()
     reader = spark.read.schema(ddl(TABLES[name])) if name in TABLES else spark.read
     return reader.parquet(f"{folder}/{name}.parquet")
 

@@ -116,3 +116,6 @@ def _drift_of_counts(counts: DataFrame, monitor: Monitor) -> DataFrame:
         merged = numbers.groupBy(*monitor.group, "column_name", "value").agg(F.sum("n").alias("n"))
         bins.append(binning.ordered_bins(merged, monitor, ordering, area=False))
     return drift.compare_bins(union_all(bins), monitor)
+
+
+JOBS = (stream_window_metrics, stream_drift_alerts)

@@ -60,3 +60,6 @@ def stream_request_scoring(
     return warehouse.read(INFERENCE_TABLE).select(
         "request_id", "record_no", KEY, "inference_timestamp", "model_id", PROBABILITY, "prediction"
     )
+
+
+JOBS = (stream_request_scoring,)

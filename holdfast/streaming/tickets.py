@@ -89,3 +89,6 @@ def stream_ticket_upload_upsert(
     lines = stream_table(spark, data_dir, "upload_lines", files_per_batch)
     start_ticket_upserts(lines, warehouse).awaitTermination()
     return warehouse.read(TICKET_TABLE)
+
+
+JOBS = (stream_ticket_features, stream_ticket_upload_upsert)

@@ -24,6 +24,11 @@ def text_literal(text: str) -> str:
     return "'" + text.replace("\\", r"\\").replace("'", r"\'").replace("${", r"$\{") + "'"
 
 
+def expressions(named: Mapping[str, str]) -> list[Column]:
+    """Columns from SQL expressions by name."""
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in named.items()]
+
+
 def stacked(name_col: str, entries: Mapping[str, Mapping[str, str]]) -> Column:
     """A generator of one row per entry: its name in ``name_col``, then its fields.
 

@@ -36,7 +36,7 @@ def unquoted(field: Column) -> Column:
 
 
 def typed(text: Column, data_type: str) -> Column:
-    """The text as a value of ``data_type``; null if it is misspelt, out of range or no real date."""
+    """The text as a value of ``data_type``; null if misspelt, out of range or no real date."""
     if data_type == "string":
         return text
     return F.when(text.rlike(rf"\A{VALUE_PATTERNS[data_type]}\z"), text.try_cast(data_type))

@@ -7,14 +7,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import ColumnOrName, as_column
+from holdfast.functions.columns import ColumnOrName, as_column, quoted, text_literal
 
 DECISION_THRESHOLD = 0.5
 
 
 def count_flags(columns: Iterable[str], value: str = "Yes") -> Column:
     """How many of the columns equal ``value``; null equals nothing."""
-    return sum((F.col(name).eqNullSafe(value).cast("int") for name in columns), F.lit(0))
+    flags = [f"int({quoted(name)} <=> {text_literal(value)})" for name in columns]
+    return F.expr(" + ".join(flags) or "0")
 
 
 def encode_label(column: ColumnOrName, positive: str = "Yes") -> Column:

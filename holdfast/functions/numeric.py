@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,22 +11,17 @@ from holdfast.functions.columns import ColumnOrName, as_column, quoted
 _GUARD_DECIMALS = 7
 
 
-def finite(column: ColumnOrName) -> Column:
-    """The value as a double, or null if it is null, NaN or infinite."""
-    value = as_column(column).cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+def finite(name: str) -> Column:
+    """A column as a double, or null where it is null, NaN or infinite."""
+    return F.expr(finite_sql(name))
 
 
 def finite_sql(name: str) -> str:
-    """``finite`` as SQL text, which is cheaper to build for many columns at once."""
+    """``finite`` as SQL text, for use inside a larger formula."""
     value = f"double({quoted(name)})"
     return f"if(abs({value}) < double('Infinity'), {value}, null)"
 
 
-def ratio_or_zero(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-
-
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a percentage of ``whole``; null if ``whole`` is 0."""
     return F.try_divide(100.0 * as_column(part), whole)

@@ -1,4 +1,4 @@
-"""P-values of the two-sample tests that drift monitoring uses."""
+"""P-values of the two-sample tests that drift monitoring uses. Arguments are SQL expressions."""
 
 from __future__ import annotations
 
@@ -12,23 +12,21 @@ _KOLMOGOROV_FLAT = 0.2
 _GAMMA_CLASS = "org.apache.commons.math3.special.Gamma"
 
 
-def ks_pvalue(statistic: Column, first_size: Column, second_size: Column) -> Column:
+def ks_pvalue(statistic: str, first_size: str, second_size: str) -> Column:
     """Upper tail of the asymptotic Kolmogorov distribution (Smirnov 1948)."""
-    effective_size = F.try_divide(first_size.cast("double") * second_size, first_size + second_size)
-    scaled = statistic * F.sqrt(effective_size)
-    series = F.aggregate(
-        F.sequence(F.lit(1), F.lit(_KOLMOGOROV_TERMS)),
-        F.lit(0.0),
-        lambda total, k: total + (2 * (k % 2) - 1) * F.exp(-2 * F.pow(k * scaled, 2)),
+    n, m = f"double({first_size})", f"double({second_size})"
+    scaled = f"({statistic}) * sqrt(try_divide({n} * {m}, {n} + {m}))"
+    series = f"""
+        aggregate(sequence(1, {_KOLMOGOROV_TERMS}), 0D,
+                  (total, k) -> total + pow(-1, k - 1) * exp(-2 * pow(k * {scaled}, 2)))"""
+    return F.expr(
+        f"""CASE WHEN {scaled} < {_KOLMOGOROV_FLAT} THEN 1
+                 WHEN {scaled} IS NOT NULL THEN least(1, greatest(0, 2 * {series})) END"""
     )
-    clamped = F.least(F.lit(1.0), F.greatest(F.lit(0.0), 2 * series))
-    return F.when(scaled < _KOLMOGOROV_FLAT, 1.0).when(scaled.isNotNull(), clamped)
 
 
-def chi_squared_pvalue(statistic: Column, degrees_of_freedom: Column) -> Column:
+def chi_squared_pvalue(statistic: str, degrees_of_freedom: str) -> Column:
     """Upper tail of the chi-squared distribution; 1 without any degree of freedom."""
-    tail = F.reflect(
-        F.lit(_GAMMA_CLASS), F.lit("regularizedGammaQ"), degrees_of_freedom / 2.0, statistic / 2.0
-    )
-    known = F.when(degrees_of_freedom > 0, tail.cast("double")).otherwise(1.0)
-    return F.when(statistic.isNotNull(), known)
+    shape, point = f"({degrees_of_freedom}) / 2D", f"({statistic}) / 2D"
+    tail = f"double(reflect('{_GAMMA_CLASS}', 'regularizedGammaQ', {shape}, {point}))"
+    return F.expr(f"CASE WHEN {point} IS NULL THEN null WHEN {shape} > 0 THEN {tail} ELSE 1 END")

@@ -19,7 +19,6 @@ from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED, Draws
 from holdfast.models import histograms
@@ -57,7 +56,7 @@ class Booster:
 
     def fit(self, settings: Sequence[BoostingSettings]) -> list[TreeEnsemble]:
         """One model per entry of ``settings``; each is the same as if it were fitted alone."""
-        models = [_Model(at, each, self._candidates, self._seed) for at, each in enumerate(settings)]
+        models = [_Model(at, own, self._candidates, self._seed) for at, own in enumerate(settings)]
         binned = self._binned_examples(len(models))
         updates: list[Update] = []
         for pass_no in count(1):

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from holdfast.functions.columns import quoted, stacked, text_literal
+from holdfast.functions.columns import quoted, text_literal
 from holdfast.functions.numeric import finite_sql
+from holdfast.operators.long_form import LongForm
 from holdfast.sources.schemas import Schema
 
 # Levels become part of the model. More than this means an identifier was passed as a category.
@@ -33,26 +34,30 @@ class Encoder:
     def fit(cls, train: DataFrame, inputs: Sequence[str]) -> Encoder:
         """Fit on one scan. String inputs are categorical and number inputs numeric."""
         numeric, text = split_by_type(train, inputs)
-        readings = {name: {"level": "string(null)", "number": finite_sql(name)} for name in numeric}
-        readings |= {name: {"level": quoted(name), "number": "double(null)"} for name in text}
+        readings = {name: (f"double({quoted(name)})", "string(null)") for name in numeric}
+        readings |= {name: ("double(null)", quoted(name)) for name in text}
+        cells = {name: f"struct({n} AS number, {t} AS level)" for name, (n, t) in readings.items()}
         # Comparing the extremes detects a constant input exactly; its deviation may hold noise.
-        deviation = "if(min(number) < max(number), stddev_pop(number), 1D) AS deviation"
+        deviation = "if(min(value) < max(value), stddev_pop(value), 1D)"
         summary = (
-            train.select(stacked("input", readings))
-            .where("level IS NOT NULL OR number IS NOT NULL")
-            .groupBy("input", "level")
-            .agg(F.avg("number").alias("mean"), F.expr(deviation))
+            LongForm.of(train, [], cells)
+            .derive(number="cell.number", level="cell.level")
+            .derive(value=finite_sql("number"))
+            .aggregate("level", mean="avg(value)", deviation=deviation)
+            .where("level IS NOT NULL OR mean IS NOT NULL")
             .take(MAX_SLOTS + 1)
         )
         if len(summary) > MAX_SLOTS:
             raise ValueError(f"{', '.join(text)} have too many levels to encode: over {MAX_SLOTS}")
-        scales = {row.input: row for row in summary if row.level is None}
-        return cls(
-            signature={name: train.schema[name].dataType.simpleString() for name in inputs},
-            means={name: scales[name].mean if name in scales else None for name in numeric},
-            deviations={name: scales[name].deviation if name in scales else 1.0 for name in numeric},
-            levels={name: sorted(row.level for row in summary if row.input == name) for name in text},
-        )
+        means, deviations = dict.fromkeys(numeric), dict.fromkeys(numeric, 1.0)
+        levels = {name: [] for name in text}
+        for name, level, mean, spread in sorted(summary):
+            if level is None:
+                means[name], deviations[name] = mean, spread
+            else:
+                levels[name].append(level)
+        types = dict(train.dtypes)
+        return cls({name: types[name] for name in inputs}, means, deviations, levels)
 
     @property
     def slots(self) -> list[tuple[str, str | None]]:

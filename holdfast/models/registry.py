@@ -154,7 +154,7 @@ class WritableRegistry(Registry):
         return version
 
     def point_aliases(self, name: str, version: int, aliases: Sequence[str]) -> None:
-        """Move aliases to a version in one step, after every earlier move whatever the clock says."""
+        """Move aliases to a version in one step, timed no earlier than any move before it."""
         moves = self.read("model_aliases")
         last_change, last_time = moves.agg(F.max("change_id"), F.max("set_at")).first()
         now = utc_now()

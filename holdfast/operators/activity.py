@@ -13,7 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import finite
+from holdfast.functions.columns import expressions, quoted
+from holdfast.functions.numeric import finite_sql
 from holdfast.operators.skew import lookup
 
 
@@ -45,12 +46,12 @@ class Activity:
 
     def totals(self, events: DataFrame) -> DataFrame:
         """Additive totals per key, for a table or a stream of events."""
-        return events.groupBy(self.key).agg(*self._aggregates(F.lit(True)))
+        return events.groupBy(self.key).agg(*self._aggregates())
 
     def summarise(self, events: DataFrame, latest_col: str) -> DataFrame:
         """Features and the latest event time per key that has events. An empty mean is null."""
         latest = F.max(self.time_col).alias(latest_col)
-        totals = events.groupBy(self.key).agg(*self._aggregates(F.lit(True)), latest)
+        totals = events.groupBy(self.key).agg(*self._aggregates(), latest)
         return self._with_means(totals).select(self.key, *self.feature_names, latest_col)
 
     def with_features(self, totals: DataFrame) -> DataFrame:
@@ -79,11 +80,11 @@ class Activity:
         ``excluded_col`` counts the entity's other events, undated ones included.
         """
         cutoffs = entities.select(self.key, cutoff_col)
-        early = F.coalesce(F.col(self.time_col) < F.col(cutoff_col), F.lit(False))
+        early = f"nvl({quoted(self.time_col)} < {quoted(cutoff_col)}, false)"
         totals = (
             lookup(events, cutoffs, self.key, "inner")
             .groupBy(self.key)
-            .agg(*self._aggregates(early), F.count_if(~early).alias(excluded_col))
+            .agg(*self._aggregates(early), F.count_if(~F.expr(early)).alias(excluded_col))
         )
         features = self.with_features(cutoffs.join(totals, self.key, "left"))
         return features.fillna(0, excluded_col).select(
@@ -102,7 +103,7 @@ class Activity:
         gains = (
             events.where(event_day < dates[-1])
             .groupBy(self.key, first_seen.alias("as_of"))
-            .agg(F.struct(*self._aggregates(F.lit(True))).alias("gain"))
+            .agg(F.struct(*self._aggregates()).alias("gain"))
             .groupBy(self.key)
             .agg(F.map_from_entries(F.collect_list(F.struct("as_of", "gain"))).alias("gains"))
         )
@@ -119,15 +120,13 @@ class Activity:
         )
         return self.with_features(totals).select(self.key, "as_of", *self.feature_names)
 
-    def _aggregates(self, included: Column) -> list[Column]:
-        totals = [
-            F.count_if(included & F.expr(condition)).alias(name)
-            for name, condition in self.counts.items()
-        ]
+    def _aggregates(self, included: str = "true") -> list[Column]:
+        """The totals over the events that meet a SQL condition."""
+        totals = {name: f"count_if({included} AND ({test}))" for name, test in self.counts.items()}
         for name, column in self.means.items():
-            value = F.when(included, finite(column))
-            totals += [F.sum(value).alias(f"{name}_sum"), F.count(value).alias(f"{name}_count")]
-        return totals
+            value = f"if({included}, {finite_sql(column)}, null)"
+            totals |= {f"{name}_sum": f"sum({value})", f"{name}_count": f"count({value})"}
+        return expressions(totals)
 
     def _with_means(self, totals: DataFrame) -> DataFrame:
         return totals.withColumns(

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType
 
-from holdfast.functions.columns import quoted, stacked, text_literal
+from holdfast.functions.columns import quoted, text_literal
 from holdfast.functions.numeric import finite_sql
 from holdfast.operators.keys import union_all
+from holdfast.operators.long_form import LongForm
 from holdfast.operators.observations import WINDOW, Monitor
 from holdfast.operators.ordering import Ordering
 from holdfast.operators.quantiles import exact_quantiles
@@ -25,43 +26,45 @@ NUMERIC_BINS = 10
 
 def level_bins(observed: DataFrame, monitor: Monitor) -> DataFrame:
     """Bins of the categorical columns."""
-
-    def reading(name: str) -> dict[str, str]:
-        kind = observed.schema[name].dataType
-        number = finite_sql(name) if isinstance(kind, NumericType) else "double(null)"
-        # Adding zero makes -0.0 and 0.0 the same level.
-        level = f"{number} + 0" if isinstance(kind, FractionalType) else quoted(name)
-        return {"bin": f"string({level})", "value": number}
-
-    readings = stacked("column_name", {name: reading(name) for name in monitor.categorical})
-    return _count_bins(observed.select(*monitor.group, readings), monitor, counted="bin")
+    types = {field.name: field.dataType for field in observed.schema}
+
+    def reading(name: str) -> str:
+        if isinstance(types[name], FractionalType):
+            return f"struct(string(null) AS text, {finite_sql(name)} AS number)"
+        return f"struct(string({quoted(name)}) AS text, double(null) AS number)"
+
+    numbers = [name for name in monitor.categorical if isinstance(types[name], NumericType)]
+    return (
+        LongForm.of(observed, monitor.group, {name: reading(name) for name in monitor.categorical})
+        .derive(text="cell.text", number="cell.number")
+        .aggregate("text", "number", n="count(text) + count(number)")
+        .select(*monitor.group, "column_name", F.expr("nvl(text, string(number)) AS bin"), "n")
+        .withColumn("total", F.when(F.col("column_name").isin(numbers), F.expr("n * double(bin)")))
+    )
 
 
 def decile_edges(baseline: DataFrame, monitor: Monitor) -> DataFrame | None:
-    """One row per series of ``Monitor.baseline`` rows, with each numeric column's exact deciles."""
+    """One row per series of ``Monitor.baseline`` rows, listing each numeric column's deciles."""
     if not monitor.numeric:
         return None
     deciles = exact_quantiles(baseline, monitor.series, monitor.numeric, NUMERIC_BINS)
-    per_column = [
-        F.expr(f"max(if(column_name = {text_literal(name)}, quantiles, null)) AS _edges{at}")
-        for at, name in enumerate(monitor.numeric)
-    ]
-    return broadcast_if_small(deciles.groupBy(*monitor.series).agg(*per_column))
+    by_name = "map_from_entries(collect_list(struct(column_name, quantiles)))"
+    in_order = ", ".join(f"{by_name}[{text_literal(name)}]" for name in monitor.numeric)
+    edges = deciles.groupBy(*monitor.series).agg(F.expr(f"array({in_order}) AS _edges"))
+    return broadcast_if_small(edges)
 
 
 def decile_bins(observed: DataFrame, monitor: Monitor, edges: DataFrame) -> DataFrame:
     """Bins of the numeric columns from known ``decile_edges``, counted on the map side."""
-    readings = {
-        name: {"value": finite_sql(name), "edges": f"_edges{at}"}
-        for at, name in enumerate(monitor.numeric)
-    }
-    edges_below = " + ".join(f"int(edges[{at}] < value)" for at in range(NUMERIC_BINS - 1))
-    values = (
-        join_groups(observed, edges, monitor.series, "left")
-        .select(*monitor.group, stacked("column_name", readings))
-        .withColumn("bin", F.expr(edges_below))
+    rows = join_groups(observed, edges, monitor.series, "left")
+    readings = {name: f"double({quoted(name)})" for name in monitor.numeric}
+    below = " + ".join(f"int(_edges[position][{at}] < cell)" for at in range(NUMERIC_BINS - 1))
+    return (
+        LongForm.of(rows, monitor.group, readings, also=["_edges"])
+        .derive(value=finite_sql("cell"), bin=below)
+        .aggregate("bin", n="count(value)", total="sum(value)")
+        .withColumn("bin", F.expr("string(bin)"))
     )
-    return _count_bins(values, monitor, counted="value")
 
 
 def share_bins(observed: DataFrame, monitor: Monitor, edges: DataFrame | None) -> DataFrame:
@@ -155,10 +158,3 @@ def _with_area(values: DataFrame, monitor: Monitor, blocks: int) -> DataFrame:
             "n": F.expr("if(copy > 0, 0, n)"),
         }
     )
-
-
-def _count_bins(values: DataFrame, monitor: Monitor, counted: str) -> DataFrame:
-    bins = values.groupBy(*monitor.group, "column_name", "bin").agg(
-        F.count(counted).alias("n"), F.sum("value").alias("total")
-    )
-    return bins.withColumn("bin", F.col("bin").cast("string"))

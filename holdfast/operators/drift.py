@@ -41,7 +41,8 @@ _COMPARABLE = "baseline_count > 0 AND window_count > 0"
 def share_drift(log: DataFrame, baseline: DataFrame, monitor: Monitor) -> DataFrame:
     """PSI, Jensen-Shannon, total variation and chi-squared. The log is only scanned and counted."""
     edges = binning.decile_edges(monitor.baseline(baseline), monitor)
-    return compare_bins(binning.share_bins(monitor.observe(log, baseline), monitor, edges), monitor)
+    bins = binning.share_bins(monitor.observe(log, baseline), monitor, edges)
+    return compare_bins(materialize(bins), monitor)
 
 
 def cdf_drift(
@@ -60,7 +61,7 @@ def all_drift(
     bins = [binning.level_bins(observed, monitor)] if monitor.categorical else []
     if monitor.numeric:
         bins.append(_ordered_bins(observed, monitor, wasserstein))
-    return compare_bins(union_all(bins), monitor)
+    return compare_bins(materialize(union_all(bins)), monitor)
 
 
 def compare_bins(bins: DataFrame, monitor: Monitor) -> DataFrame:
@@ -68,24 +69,19 @@ def compare_bins(bins: DataFrame, monitor: Monitor) -> DataFrame:
 
     ``test_statistic`` and ``test_pvalue`` are those of the test that suits the column:
     chi-squared for categorical columns and, given ordered bins, Kolmogorov-Smirnov for the rest.
+    ``bins`` is read twice, so it should be stored or materialized.
     """
-    bins = materialize(bins)
     column = [*monitor.series, "column_name"]
     totals = _window_totals(bins, monitor)
-    sides = (
-        bins.where("n > 0")
-        .groupBy(*column, "bin")
-        .agg(
-            F.expr(f"sum(if({WINDOW} IS NULL, n, 0)) AS a"),
-            F.expr(
-                f"map_from_entries(collect_list(struct({WINDOW}, n))"
-                f" FILTER (WHERE {WINDOW} IS NOT NULL)) AS by_window"
-            ),
-        )
+    # One row per bin, whose map has at most one entry per window.
+    window_counts = f"collect_list(struct({WINDOW}, n)) FILTER (WHERE {WINDOW} IS NOT NULL)"
+    sides = bins.groupBy(*column, "bin").agg(
+        F.expr(f"sum(if({WINDOW} IS NULL, n, 0)) AS a"),
+        F.expr(f"map_from_entries({window_counts}) AS by_window"),
     )
     # a and b count a bin's values in the baseline and the window; p and q are their shares.
     shares = (
-        join_groups(totals, sides, column, "left")
+        join_groups(totals, sides, column)
         .selectExpr("*", f"zeroifnull(try_element_at(by_window, {WINDOW})) AS b")
         .selectExpr("*", "try_divide(a, baseline_count) AS p", "try_divide(b, window_count) AS q")
     )
@@ -109,7 +105,7 @@ def compare_bins(bins: DataFrame, monitor: Monitor) -> DataFrame:
         *[F.when(testable, F.expr(sql)).alias(name) for name, sql in chi_squared.items()],
     )
     drift = drift.withColumn(
-        "chi2_pvalue", chi_squared_pvalue(F.col("chi2_statistic"), F.col("degrees_of_freedom"))
+        "chi2_pvalue", chi_squared_pvalue("chi2_statistic", "degrees_of_freedom")
     )
     return _with_ks_pvalue(drift).selectExpr(
         "*",
@@ -160,7 +156,7 @@ def _ordered_bins(observed: DataFrame, monitor: Monitor, area: bool) -> DataFram
 
 def _window_totals(bins: DataFrame, monitor: Monitor) -> DataFrame:
     """Per window and column: both counts, the mean, and what ordered bins say about the CDFs."""
-    absent = {name: F.lit(None).cast("double") for name in ("gap", "area") if name not in bins.columns}
+    absent = dict.fromkeys(sorted({"gap", "area"} - set(bins.columns)), F.expr("double(null)"))
     sides = (
         bins.withColumns(absent)
         .groupBy(*monitor.group, "column_name")
@@ -189,5 +185,5 @@ def _window_totals(bins: DataFrame, monitor: Monitor) -> DataFrame:
 
 
 def _with_ks_pvalue(drift: DataFrame) -> DataFrame:
-    sizes = F.col("baseline_count"), F.col("window_count")
-    return drift.withColumn("ks_pvalue", ks_pvalue(F.col("ks_statistic"), *sizes))
+    pvalue = ks_pvalue("ks_statistic", "baseline_count", "window_count")
+    return drift.withColumn("ks_pvalue", pvalue)

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import expressions, quoted
 from holdfast.functions.labels import DECISION_THRESHOLD, is_class
-from holdfast.functions.numeric import ratio_or_zero
 from holdfast.operators.ordering import Ordering
 from holdfast.operators.quantiles import at_quantiles
 from holdfast.operators.skew import join_groups
@@ -21,60 +21,48 @@ from holdfast.operators.skew import join_groups
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 PROBABILITY_CLIP = 1e-15
 
+# Formulas over the confusion counts. Accuracy is null if all four are 0.
+LABELLED_ROWS = "(tp + fp + fn + tn)"
+ACCURACY = f"try_divide(tp + tn, {LABELLED_ROWS})"
+
 
 def confusion_counts(label: str, prediction: str) -> list[Column]:
     """Aggregates ``tp``, ``fp``, ``fn`` and ``tn``. Rows outside the two classes are in none."""
-    return [
-        F.count_if((F.col(label) == actual) & (F.col(prediction) == predicted)).alias(cell)
-        for cell, (actual, predicted) in CELLS.items()
-    ]
-
-
-def labelled_rows() -> Column:
-    """The sum of the four confusion counts."""
-    return F.expr(" + ".join(CELLS))
-
-
-def accuracy() -> Column:
-    """The share of right predictions among the confusion counts; null if all four are 0."""
-    return F.try_divide(F.expr("tp + tn"), labelled_rows())
+    return expressions(
+        {
+            cell: f"count_if({quoted(label)} = {actual} AND {quoted(prediction)} = {predicted})"
+            for cell, (actual, predicted) in CELLS.items()
+        }
+    )
 
 
-def class_scores(positive: bool = True) -> dict[str, Column]:
-    """Precision, recall and F1 of one class from the confusion counts, each 0 if undefined."""
-    hits, false_alarms, misses = map(F.col, ("tp", "fp", "fn") if positive else ("tn", "fn", "fp"))
-    return {
-        "precision_score": ratio_or_zero(hits, hits + false_alarms),
-        "recall_score": ratio_or_zero(hits, hits + misses),
-        "f1_score": ratio_or_zero(2 * hits, 2 * hits + false_alarms + misses),
-    }
+def positive_scores() -> list[Column]:
+    """Precision, recall and F1 of class 1 from the confusion counts, each 0 if undefined."""
+    return expressions(_class_scores("tp", "fp", "fn"))
 
 
-def averaged_scores() -> dict[str, Column]:
-    """``class_scores`` of both classes as structs of their macro, micro and weighted averages."""
-    ones, zeros = class_scores(True), class_scores(False)
-    positives, negatives = F.expr("tp + fn"), F.expr("tn + fp")
+def averaged_scores() -> list[Column]:
+    """Precision, recall and F1 as structs of their macro, micro and weighted class averages."""
+    ones, zeros = _class_scores("tp", "fp", "fn"), _class_scores("tn", "fn", "fp")
 
-    def averages(one: Column, zero: Column) -> Column:
-        return F.struct(
-            ((one + zero) / 2).alias("macro"),
-            accuracy().alias("micro"),
-            F.try_divide(one * positives + zero * negatives, labelled_rows()).alias("weighted"),
-        )
+    def averages(one: str, zero: str) -> str:
+        weighted = f"({one} * (tp + fn) + {zero} * (tn + fp)) / {LABELLED_ROWS}"
+        fields = f"({one} + {zero}) / 2 AS macro, {ACCURACY} AS micro, {weighted} AS weighted"
+        return f"if({LABELLED_ROWS} > 0, struct({fields}), null)"
 
-    return {name: F.when(labelled_rows() > 0, averages(ones[name], zeros[name])) for name in ones}
+    return expressions({name: averages(ones[name], zeros[name]) for name in ones})
 
 
-def mean_log_loss(label: str, probability: str, included: Column) -> Column:
-    """Aggregate log loss of the ``included`` rows that have a class and a probability."""
-    score = F.col(probability)
-    loss = _surprise(F.when(F.col(label) == 1, score).otherwise(1 - score))
-    return F.avg(F.when(included & is_ranked(label, probability), loss))
+def mean_log_loss(label: str, prediction: str, probability: str) -> Column:
+    """Aggregate log loss of the rows that have a class, a predicted class and a probability."""
+    score = quoted(probability)
+    loss = F.expr(_surprise(f"if({quoted(label)} = 1, {score}, 1 - {score})"))
+    return F.avg(F.when(is_class(prediction) & is_ranked(label, probability), loss))
 
 
 def is_ranked(label: str, probability: str) -> Column:
     """Whether a row has both a class and a probability, and so belongs on the curves."""
-    return is_class(label) & F.col(probability).between(0, 1)
+    return F.expr(f"{quoted(label)} IN (0, 1) AND {quoted(probability)} BETWEEN 0 AND 1")
 
 
 def confusion_table(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -96,20 +84,18 @@ def sweep_thresholds(
     """
     rows = scored.where(is_ranked(label, probability)).withColumn("_rank", -F.col(probability))
     counts = rows.groupBy(*by, "_rank").agg(
-        F.count_if(F.col(label) == 1).alias("positives"),
-        F.count_if(F.col(label) == 0).alias("negatives"),
+        F.expr(f"count_if({quoted(label)} = 1) AS positives"),
+        F.expr(f"count_if({quoted(label)} = 0) AS negatives"),
     )
     totals = Ordering.balanced(rows, by, ["_rank"]).running_sums(counts, positives=(), negatives=())
-    return totals.select(
-        *by,
-        F.abs("_rank").alias("threshold"),
-        "positives",
-        "negatives",
-        F.col("positives_through").alias("tp"),
-        F.col("negatives_through").alias("fp"),
-        F.col("positives_total").alias("all_positives"),
-        F.col("negatives_total").alias("all_negatives"),
-    )
+    derived = {
+        "threshold": "abs(_rank)",
+        "tp": "positives_through",
+        "fp": "negatives_through",
+        "all_positives": "positives_total",
+        "all_negatives": "negatives_total",
+    }
+    return totals.select(*by, "positives", "negatives", *expressions(derived))
 
 
 def summary_metrics(sweep: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -118,23 +104,24 @@ def summary_metrics(sweep: DataFrame, by: Sequence[str]) -> DataFrame:
     ``roc_auc`` is the share of positive-negative pairs that are ranked rightly, ties earning half
     (Fawcett 2006). It is null with only one class.
     """
-    positives, negatives, score = F.col("positives"), F.col("negatives"), F.col("threshold")
-    flagged = (score > DECISION_THRESHOLD).cast("int")
-    pairs_won = F.sum(negatives * (F.col("tp") - positives / 2))
-    loss = F.sum(positives * _surprise(score) + negatives * _surprise(1 - score))
-    totals = sweep.groupBy(*by).agg(
-        F.sum(positives).alias("positives"),
-        F.sum(negatives).alias("negatives"),
-        F.sum(positives * flagged).alias("tp"),
-        F.sum(negatives * flagged).alias("fp"),
-        F.sum(positives * (1 - flagged)).alias("fn"),
-        F.sum(negatives * (1 - flagged)).alias("tn"),
-        F.try_divide(pairs_won, F.sum(positives).cast("double") * F.sum(negatives)).alias("roc_auc"),
-        F.try_divide(loss, F.sum(positives + negatives)).alias("log_loss"),
-    )
-    return totals.fillna(0, ["positives", "negatives", *CELLS]).withColumns(
-        {"example_count": labelled_rows(), "accuracy_score": accuracy(), **class_scores()}
-    )
+    flagged = f"threshold > {DECISION_THRESHOLD}"
+    counts = {
+        "positives": "sum(positives)",
+        "negatives": "sum(negatives)",
+        "example_count": "sum(positives + negatives)",
+        "tp": f"sum(positives) FILTER (WHERE {flagged})",
+        "fp": f"sum(negatives) FILTER (WHERE {flagged})",
+        "fn": f"sum(positives) FILTER (WHERE NOT {flagged})",
+        "tn": f"sum(negatives) FILTER (WHERE NOT {flagged})",
+    }
+    pairs_won = "sum(negatives * (tp - positives / 2))"
+    loss = f"sum(positives * {_surprise('threshold')} + negatives * {_surprise('1 - threshold')})"
+    means = {
+        "roc_auc": f"try_divide({pairs_won}, double(sum(positives)) * sum(negatives))",
+        "log_loss": f"try_divide({loss}, sum(positives + negatives))",
+    }
+    totals = sweep.groupBy(*by).agg(*expressions(counts | means)).fillna(0, list(counts))
+    return totals.select("*", F.expr(f"{ACCURACY} AS accuracy_score"), *positive_scores())
 
 
 def roc_points(sweep: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -151,15 +138,8 @@ def roc_points(sweep: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def precision_recall_points(sweep: DataFrame, by: Sequence[str]) -> DataFrame:
     """Precision, recall and F1 per threshold. ``is_best`` marks the highest with the best F1."""
-    flagged = F.expr("tp + fp")
-    points = sweep.select(
-        *by,
-        "threshold",
-        flagged.alias("flagged_rows"),
-        ratio_or_zero("tp", flagged).alias("precision_score"),
-        ratio_or_zero("tp", "all_positives").alias("recall_score"),
-        ratio_or_zero(2 * F.col("tp"), flagged + F.col("all_positives")).alias("f1_score"),
-    )
+    flagged = sweep.selectExpr("*", "tp + fp AS flagged_rows", "all_positives - tp AS fn")
+    points = flagged.select(*by, "threshold", "flagged_rows", *positive_scores())
     best = points.groupBy(*by).agg(
         F.max(F.struct("f1_score", "threshold")).threshold.alias("threshold"),
         F.lit(True).alias("is_best"),
@@ -187,7 +167,15 @@ def lift_points(sweep: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _surprise(probability: Column) -> Column:
-    """The negative log of a probability, kept finite."""
-    floor, ceiling = F.lit(PROBABILITY_CLIP), F.lit(1 - PROBABILITY_CLIP)
-    return -F.log(F.least(F.greatest(probability, floor), ceiling))
+def _class_scores(hits: str, false_alarms: str, misses: str) -> dict[str, str]:
+    ratios = {
+        "precision_score": (hits, f"{hits} + {false_alarms}"),
+        "recall_score": (hits, f"{hits} + {misses}"),
+        "f1_score": (f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
+    }
+    return {name: f"nvl(try_divide({part}, {whole}), 0)" for name, (part, whole) in ratios.items()}
+
+
+def _surprise(probability: str) -> str:
+    """SQL for the negative log of a probability, kept finite."""
+    return f"-ln(least(greatest({probability}, {PROBABILITY_CLIP}), 1 - {PROBABILITY_CLIP}))"

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import quoted, stacked
+from holdfast.functions.columns import expressions, quoted
+from holdfast.operators.long_form import LongForm
 from holdfast.sources.inputs import literal_rows
 
 _KEY_COUNTS = ("row_count", "null_key_rows", "repeated_keys", "surplus_rows")
@@ -25,15 +26,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that counts all rows, rows with a null key, repeated keys and surplus rows."""
-    per_key = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    held = F.col("_rows")
-    complete = F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
-    return per_key.agg(
-        F.sum(held).alias("row_count"),
-        F.sum(F.when(~complete, held)).alias("null_key_rows"),
-        F.count_if(complete & (held > 1)).alias("repeated_keys"),
-        F.sum(F.when(complete, held - 1)).alias("surplus_rows"),
-    ).fillna(0)
+    complete = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
+    counts = {
+        "row_count": "sum(_rows)",
+        "null_key_rows": f"sum(_rows) FILTER (WHERE NOT ({complete}))",
+        "repeated_keys": f"count_if({complete} AND _rows > 1)",
+        "surplus_rows": f"sum(_rows - 1) FILTER (WHERE {complete})",
+    }
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS _rows")).agg(*expressions(counts)).fillna(0)
 
 
 def require_key(rows: DataFrame, keys: Sequence[str]) -> None:
@@ -75,32 +75,28 @@ def audit_keys(
 def audit_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's type, rows, filled and exactly distinct values, and characters of text."""
 
-    def comparable(name: str, kind: str) -> dict[str, str]:
+    def value_counts(table: str, rows: DataFrame) -> DataFrame:
         # Adding zero makes -0.0 and 0.0 spell the same.
-        value = f"{quoted(name)} + 0" if kind in ("float", "double") else quoted(name)
-        return {"value": f"string({value})"}
+        readings = {
+            name: f"string({quoted(name)}{' + 0' if kind in ('float', 'double') else ''})"
+            for name, kind in rows.dtypes
+        }
+        counts = LongForm.of(rows, [], readings).aggregate("cell", rows="count(*)")
+        return counts.withColumn("table_name", F.lit(table))
 
     column = ["table_name", "column_name"]
-    values = union_all(
-        rows.select(
-            F.lit(table).alias("table_name"),
-            stacked("column_name", {name: comparable(name, kind) for name, kind in rows.dtypes}),
-        )
-        for table, rows in tables.items()
-    )
     measured = (
-        values.groupBy(*column, "value")
-        .agg(F.count("*").alias("rows"))
+        union_all(value_counts(table, rows) for table, rows in tables.items())
         .groupBy(*column)
         .agg(
             F.sum("rows").alias("row_count"),
-            F.sum(F.when(F.isnotnull("value"), F.col("rows"))).alias("filled_count"),
-            F.count("value").alias("distinct_count"),
-            F.sum(F.length("value") * F.col("rows")).alias("total_chars"),
+            F.sum(F.when(F.isnotnull("cell"), F.col("rows"))).alias("filled_count"),
+            F.count("cell").alias("distinct_count"),
+            F.sum(F.length("cell") * F.col("rows")).alias("total_chars"),
         )
     )
     declared = literal_rows(
-        values.sparkSession,
+        measured.sparkSession,
         (
             {"table_name": table, "column_name": name, "data_type": kind.removesuffix("_ntz")}
             for table, rows in tables.items()

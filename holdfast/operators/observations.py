@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import quoted, text_literal
-from holdfast.operators.skew import join_groups
 
 # The first day of a row's window. It is null in baseline rows.
 WINDOW = "window_day"
@@ -27,13 +26,19 @@ def window_start(time_col: str, granularity: str = "1 day") -> Column:
     return F.expr(GRANULARITIES[granularity].format(f"date({quoted(time_col)})"))
 
 
+def in_windows_of(rows: DataFrame) -> Column:
+    """A filter for the windows that ``rows`` fall into, as literal days that a scan can skip by."""
+    days = rows.where(F.isnotnull(WINDOW)).select(WINDOW).distinct().collect()
+    return F.col(WINDOW).isin([day for (day,) in days])
+
+
 def log_type() -> Column:
     return F.when(F.isnull(WINDOW), "BASELINE").otherwise("INPUT").alias("log_type")
 
 
 @dataclass(frozen=True)
 class CustomMetric:
-    """A user's SQL aggregate over a window's rows, with ``{{prediction_col}}`` style placeholders."""
+    """A user's SQL aggregate per window, with placeholders such as ``{{prediction_col}}``."""
 
     name: str
     definition: str
@@ -116,12 +121,6 @@ class Monitor:
         """Window rows and baseline rows together, as the profile and drift operators take them."""
         return self.windows(log).unionByName(self.baseline(baseline), allowMissingColumns=True)
 
-    def restrict(self, rows: DataFrame, windows: DataFrame) -> DataFrame:
-        """The baseline rows, and the rows of the distinct groups that ``windows`` lists."""
-        listed = windows.select(*self.group, F.lit(True).alias("_listed"))
-        marked = join_groups(rows, listed, self.group, "left")
-        return marked.where(F.isnull(WINDOW) | F.col("_listed")).drop("_listed")
-
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Each row once for the whole population, which has a null key, and once per slice."""
         if not self.slices:

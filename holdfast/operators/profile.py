@@ -10,38 +10,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from holdfast.functions.columns import quoted, stacked
-from holdfast.functions.labels import is_class
-from holdfast.functions.numeric import finite, finite_sql, percent
+from holdfast.functions.columns import expressions, quoted
+from holdfast.functions.numeric import finite, finite_sql
 from holdfast.operators import evaluation
+from holdfast.operators.long_form import LongForm
 from holdfast.operators.observations import Monitor
 
 
 def column_statistics(observed: DataFrame, monitor: Monitor) -> DataFrame:
     """Count, missing and zero percentages, mean, sample deviation and range of every column."""
-
-    def reading(name: str) -> dict[str, str]:
-        if isinstance(observed.schema[name].dataType, NumericType):
-            return {"number": finite_sql(name), "has_text": "boolean(null)"}
-        return {"number": "double(null)", "has_text": f"{quoted(name)} IS NOT NULL"}
-
-    readings = stacked("column_name", {name: reading(name) for name in monitor.columns})
-    rows, present = F.count("*"), F.count("number") + F.count_if("has_text")
-    zeros = F.when(F.count("has_text") == 0, F.count_if(F.col("number") == 0))
-    # Merging partial deviations leaves rounding noise, which would hide a constant column.
-    varies = (F.min("number") < F.max("number")).cast("int")
+    types = {field.name: field.dataType for field in observed.schema}
+    text = [name for name in monitor.columns if not isinstance(types[name], NumericType)]
+    # Of a text, only whether it is there matters.
+    readings = {
+        name: f"nvl2({quoted(name)}, 1D, null)" if name in text else f"double({quoted(name)})"
+        for name in monitor.columns
+    }
+    of_numbers = {
+        "percent_zeros": "100 * count_if(value = 0) / count(*)",
+        "avg_value": "avg(value)",
+        # Merging partial deviations leaves float noise, which would hide a constant column.
+        "stddev_value": "stddev_samp(value) * int(min(value) < max(value))",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+    }
+    is_number = ~F.col("column_name").isin(text)
     return (
-        observed.select(*monitor.group, readings)
-        .groupBy(*monitor.group, "column_name")
-        .agg(
-            present.alias("value_count"),
-            percent(rows - present, rows).alias("percent_null"),
-            percent(zeros, rows).alias("percent_zeros"),
-            F.avg("number").alias("avg_value"),
-            (F.stddev_samp("number") * varies).alias("stddev_value"),
-            F.min("number").alias("min_value"),
-            F.max("number").alias("max_value"),
+        LongForm.of(observed, monitor.group, readings)
+        .derive(value=finite_sql("cell"))
+        .aggregate(
+            value_count="count(value)",
+            percent_null="100 * (count(*) - count(value)) / count(*)",
+            **of_numbers,
         )
+        .withColumns({name: F.when(is_number, F.col(name)) for name in of_numbers})
     )
 
 
@@ -64,11 +66,8 @@ def table_metrics(observed: DataFrame, monitor: Monitor) -> DataFrame:
         raise TypeError(f"{prediction} is {types[prediction]}, but {label} is {types[label]}")
     aggregates += evaluation.confusion_counts(label, prediction)
     if probability:
-        loss = evaluation.mean_log_loss(label, probability, is_class(prediction))
+        loss = evaluation.mean_log_loss(label, prediction, probability)
         aggregates.append(loss.alias("log_loss"))
-    quality = {
-        "labelled_rows": evaluation.labelled_rows(),
-        "accuracy_score": evaluation.accuracy(),
-        **evaluation.averaged_scores(),
-    }
-    return observed.groupBy(*monitor.group).agg(*aggregates).withColumns(quality)
+    quality = {"labelled_rows": evaluation.LABELLED_ROWS, "accuracy_score": evaluation.ACCURACY}
+    counted = observed.groupBy(*monitor.group).agg(*aggregates)
+    return counted.select("*", *expressions(quality), *evaluation.averaged_scores())

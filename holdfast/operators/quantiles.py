@@ -3,31 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import stacked
+from holdfast.functions.columns import quoted
 from holdfast.functions.numeric import finite_sql
+from holdfast.operators.long_form import LongForm
 from holdfast.operators.ordering import Ordering
 
 
-def long_values(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Numeric columns in long form: ``column_name`` and a finite or null ``value``."""
-    entries = {name: {"value": finite_sql(name)} for name in columns}
-    return rows.select(*by, stacked("column_name", entries))
-
-
 def value_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """How often, ``n``, each value of each column occurs. Missing values leave a row with ``n`` 0."""
-    values = long_values(rows, by, columns)
-    return values.groupBy(*values.columns).agg(F.count("value").alias("n"))
+    """How often, ``n``, each finite ``value`` of each column occurs per group.
+
+    Missing values leave a row with a null value and ``n`` 0.
+    """
+    return _values(rows, by, columns).aggregate("value", n="count(value)")
 
 
 def value_ordering(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> Ordering:
     """The balanced ordering of ``value_counts`` by value, per group and column."""
-    reshape = partial(long_values, by=by, columns=columns)
+
+    def reshape(sample: DataFrame) -> DataFrame:
+        return _values(sample, by, columns).named("value")
+
     return Ordering.balanced(rows, [*by, "column_name"], ["value"], reshape)
 
 
@@ -41,12 +40,14 @@ def exact_quantiles(
     """
     counts = value_counts(rows, by, columns)
     ranked = value_ordering(rows, by, columns).running_sums(counts, n=())
-    inner = F.sort_array(F.collect_list(F.when(F.col("step") < parts, F.col("value"))))
-    value_count = F.max("n_total")
+    inner = f"sort_array(collect_list(if(step < {parts}, value, null)))"
     return (
         at_quantiles(ranked, "n", parts, "step")
         .groupBy(*by, "column_name")
-        .agg(value_count.alias("value_count"), F.when(value_count > 0, inner).alias("quantiles"))
+        .agg(
+            F.expr("max(n_total) AS value_count"),
+            F.expr(f"if(max(n_total) > 0, {inner}, null) AS quantiles"),
+        )
     )
 
 
@@ -57,7 +58,12 @@ def at_quantiles(rows: DataFrame, amount: str, parts: int, name: str) -> DataFra
     The rows of a group whose total is 0 are kept, with a null k.
     """
     total = f"nullif({amount}_total, 0)"
-    first = F.expr(f"int(({parts} * ({amount}_through - {amount})) div {total} + 1)")
-    last = F.expr(f"int(({parts} * {amount}_through) div {total})")
-    holders = rows.where(F.isnull(last) | (first <= last))
-    return holders.withColumn(name, F.explode_outer(F.sequence(first, last)))
+    first = f"int(({parts} * ({amount}_through - {amount})) div {total} + 1)"
+    last = f"int(({parts} * {amount}_through) div {total})"
+    holders = rows.where(f"{amount}_total = 0 OR {first} <= {last}")
+    return holders.withColumn(name, F.expr(f"explode_outer(sequence({first}, {last}))"))
+
+
+def _values(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> LongForm:
+    numbers = LongForm.of(rows, by, {name: f"double({quoted(name)})" for name in columns})
+    return numbers.derive(value=finite_sql("cell"))

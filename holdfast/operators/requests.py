@@ -28,9 +28,8 @@ _INTEGER_LIMITS = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31, "bigint": 2
 
 def encode_request(signature: Schema) -> Column:
     """A request that holds the row's inputs as its only record, with missing values as null."""
-    record = F.struct(
-        *[finite(name).alias(name) if kind == "double" else name for name, kind in signature.items()]
-    )
+    doubles = {name for name, kind in signature.items() if kind == "double"}
+    record = F.struct([finite(name).alias(name) if name in doubles else name for name in signature])
     return F.to_json(F.struct(F.array(record).alias(RECORDS_FIELD)), {"ignoreNullFields": "false"})
 
 

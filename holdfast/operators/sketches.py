@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import quoted, stacked
+from holdfast.functions.columns import expressions, quoted, stacked
 from holdfast.functions.numeric import finite_sql
 from holdfast.operators.evaluation import is_ranked
 from holdfast.operators.observations import WINDOW, Monitor
@@ -103,18 +103,18 @@ def _per_column(
     observed: DataFrame, monitor: Monitor, aggregates: Callable[[str], dict[str, str]]
 ) -> DataFrame:
     """Aggregate all numeric columns side by side, then give each its own row."""
-    fields = {name: aggregates(finite_sql(name)) for name in monitor.numeric}
+    fields = {name: aggregates(quoted(name)) for name in monitor.numeric}
     results = {
         name: {field: f"_{field}{at}" for field in fields[name]} for at, name in enumerate(fields)
     }
-    wide = observed.groupBy(*monitor.group).agg(
-        *[
-            F.expr(f"{sql} AS {results[name][field]}")
-            for name in fields
-            for field, sql in fields[name].items()
-        ]
+    values = expressions({name: finite_sql(name) for name in monitor.numeric})
+    side_by_side = {results[name][f]: sql for name in fields for f, sql in fields[name].items()}
+    return (
+        observed.select(*monitor.group, *values)
+        .groupBy(*monitor.group)
+        .agg(*expressions(side_by_side))
+        .select(*monitor.group, stacked("column_name", results))
     )
-    return wide.select(*monitor.group, stacked("column_name", results))
 
 
 def _summary(value: str) -> str:

@@ -49,11 +49,34 @@ def best_trials(runs: DataFrame) -> DataFrame:
     )
 
 
+def parameter_effects(runs: DataFrame) -> DataFrame:
+    """For each numeric parameter, its tried range, its best value and its correlation with F1."""
+    tried = (
+        _with_scores(runs)
+        .select(*_MERIT, "f1_score", F.inline("params").alias("parameter", "text"))
+        .withColumn("number", F.col("text").try_cast("double"))
+        .select(*_MERIT, "f1_score", "parameter", finite("number").alias("value"))
+        .dropna()
+        .distinct()
+    )
+    # A constant has no correlation, although merging partial sums may leave it a tiny variance.
+    varies = "min(value) < max(value) AND min(f1_score) < max(f1_score)"
+    correlation = "covar_pop(value, f1_score) / (stddev_pop(value) * stddev_pop(f1_score))"
+    return tried.groupBy("parameter").agg(
+        F.count("*").alias("trial_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.min(F.struct(*_MERIT, "value")).value.alias("best_value"),
+        F.expr(f"if({varies}, {correlation}, null) AS f1_correlation"),
+    )
+
+
 def _with_scores(runs: DataFrame) -> DataFrame:
     """Add the F1 of finished runs and the AUC, each null if absent or not finite."""
-    f1_score = F.when(F.col("status") == "FINISHED", _metric("f1_score"))
-    return runs.withColumns(
-        {"f1_score": f1_score, "_negated_f1": -f1_score, "roc_auc": _metric("roc_auc")}
+    logged = runs.withColumns({name: _metric(name) for name in ("f1_score", "roc_auc")})
+    f1_score = F.when(F.col("status") == "FINISHED", finite("f1_score"))
+    return logged.withColumns(
+        {"f1_score": f1_score, "_negated_f1": -f1_score, "roc_auc": finite("roc_auc")}
     )
 
 
@@ -63,4 +86,4 @@ def _metric(name: str) -> Column:
     def first_entry(key: str) -> Column:
         return F.get(F.filter("metrics", lambda entry: entry.key == key), 0)
 
-    return finite(F.coalesce(first_entry(name), first_entry(f"test_{name}")).value)
+    return F.coalesce(first_entry(name), first_entry(f"test_{name}")).value

@@ -123,11 +123,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model's precision, recall and F1 for the churn class."""
-    return (
-        _logged_counts(spark, data_dir)
-        .withColumns({"labelled_rows": evaluation.labelled_rows(), **evaluation.class_scores()})
-        .drop(*evaluation.CELLS)
-    )
+    counts = _logged_counts(spark, data_dir)
+    return counts.select(*_MODEL, "labelled_rows", *evaluation.positive_scores())
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +160,8 @@ def _logged_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "inference_log")
         .groupBy(*_MODEL)
         .agg(*evaluation.confusion_counts("churn_label", "prediction"))
-        .where(evaluation.labelled_rows() > 0)
+        .withColumn("labelled_rows", F.expr(evaluation.LABELLED_ROWS))
+        .where("labelled_rows > 0")
     )
 
 

@@ -29,6 +29,11 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def preview_rows(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The customers with the lowest ids: a first look at the table that is the same every time."""
+    return read_table(spark, data_dir, "customers").orderBy(KEY).limit(count)
+
+
 def churn_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, share, mean tenure, mean charges and tickets per customer of each churn class."""
     tickets = read_table(spark, data_dir, "service_tickets").groupBy(KEY).count()
@@ -136,6 +141,7 @@ def _share(count: str, *within: str) -> Column:
 
 JOBS = (
     row_counts,
+    preview_rows,
     churn_overview,
     churn_by_segment,
     ticket_category_counts,

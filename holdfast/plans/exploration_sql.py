@@ -7,6 +7,8 @@ ROW_COUNTS = union_all(
     for table in ("customers", "service_tickets", "churn_labels")
 )
 
+PREVIEW_ROWS = "SELECT * FROM customers ORDER BY customer_id LIMIT 10"
+
 CHURN_OVERVIEW = f"""
     SELECT churn, count(*) AS customer_count,
            {half_up('100 * count(*) / (SELECT count(*) FROM customers)', 1)} AS pct,

@@ -79,20 +79,24 @@ def upload_load_report(
     files = materialize(_expected_files(lines))
     complete = files.where("status = 'loaded'").select("upload_id").distinct()
     accepted = lookup(lines, complete, "upload_id", "inner")
+    parsed = {table: parse_uploaded(accepted, table) for table in UPLOADED_TABLES}
+    file = ["upload_id", "file_name"]
 
     def load(table: str) -> DataFrame:
-        parsed = materialize(parse_uploaded(accepted, table))
-        typed = parsed.where("problem IS NULL").select(*UPLOADED_TABLES[table], "line_id")
-        warehouse.table(f"uploaded_{table}").replace(typed)
-        return parsed.select(*lines.columns, "problem")
-
-    outcomes = union_all(concurrently(spark, [partial(load, table) for table in UPLOADED_TABLES]))
-    warehouse.table("upload_quarantine").replace(outcomes.where("problem IS NOT NULL"))
-    counts = outcomes.groupBy("upload_id", "file_name").agg(
-        F.count_if(F.isnull("problem")).alias("loaded_rows"),
-        F.count("problem").alias("rejected_rows"),
+        typed = parsed[table].where("problem IS NULL").drop("problem", "line_no", "line_text")
+        return warehouse.save(f"uploaded_{table}", typed).select(*file, F.lit(True).alias("loaded"))
+
+    def quarantine() -> DataFrame:
+        judged = union_all(rows.select(*lines.columns, "problem") for rows in parsed.values())
+        rejected = warehouse.save("upload_quarantine", judged.where("problem IS NOT NULL"))
+        return rejected.select(*file, F.lit(False).alias("loaded"))
+
+    writes = [*(partial(load, table) for table in UPLOADED_TABLES), quarantine]
+    stored = union_all(concurrently(spark, writes))
+    counts = stored.groupBy(*file).agg(
+        F.expr("count_if(loaded) AS loaded_rows"), F.expr("count_if(NOT loaded) AS rejected_rows")
     )
-    return files.join(counts, ["upload_id", "file_name"], "left").fillna(0)
+    return files.join(counts, file, "left").fillna(0)
 
 
 def customer_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:

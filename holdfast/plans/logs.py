@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import stacked
+from holdfast.clock import time_literal
 from holdfast.functions.labels import encode_label
 from holdfast.functions.numeric import finite, finite_sql, rounded
+from holdfast.operators.long_form import LongForm
 from holdfast.operators.observations import WINDOW, window_start
 from holdfast.operators.skew import lookup
 from holdfast.plans.features import current_features, model_inputs
@@ -38,11 +41,10 @@ def batch_summary() -> list[Column]:
 
 
 def merge_labels(log: DataFrame, labels: DataFrame) -> DataFrame:
-    """Fill the log's missing labels. ``label_source`` says ``log``, ``merged`` or ``none``."""
+    """Fill the log's missing labels, setting their ``label_source`` to ``merged`` or ``none``."""
     truth = labels.where("churn IS NOT NULL").select(KEY, encode_label("churn").alias("_truth"))
-    source = F.col("label_source") if "label_source" in log.columns else F.lit("log")
     # Labelled rows bypass the join, so only the rest is shuffled.
-    labelled = log.where("churn_label IS NOT NULL").withColumn("label_source", source)
+    labelled = log.where("churn_label IS NOT NULL")
     filled = lookup(log.where("churn_label IS NULL"), truth, KEY).withColumns(
         {"churn_label": F.col("_truth"), "label_source": F.expr("nvl2(_truth, 'merged', 'none')")}
     )
@@ -67,9 +69,13 @@ def log_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_label_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge ground truth into the stored copy of the log, which the first run creates."""
+    """Bring the stored copy of the log up to date, and merge ground truth into it."""
     table = Warehouse(spark, output_dir).table("labelled_inference_log")
-    log = table.read() if table.exists() else read_table(spark, data_dir, "inference_log")
+    log = read_table(spark, data_dir, "inference_log").withColumn("label_source", F.lit("log"))
+    if table.exists():
+        stored = table.read()
+        copied_until = stored.agg(F.max("logged_at")).first()[0] or datetime.min
+        log = stored.unionByName(log.where(F.col("logged_at") > time_literal(copied_until)))
     table.replace(merge_labels(log, read_table(spark, data_dir, "churn_labels")))
     return table.read().select(
         KEY, "model_id", "inference_timestamp", "prediction", "churn_label", "label_source"
@@ -83,26 +89,27 @@ def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     paired = lookup(read_table(spark, data_dir, "inference_log"), offline, KEY, "inner")
 
-    def comparison(name: str) -> dict[str, str]:
+    def pair(name: str) -> str:
+        """Both sides as numbers. Texts become numbers that are equal exactly when they are."""
+        logged, stored = name, f"offline_{name}"
         if name in TEXT_INPUTS:
-            logged, stored = name, f"offline_{name}"
-            distance, differs = "double(null)", f"{logged} != {stored}"
-        else:
-            logged, stored = finite_sql(name), finite_sql(f"offline_{name}")
-            distance = f"abs({logged} - {stored})"
-            differs = f"{distance} > {SKEW_TOLERANCE}"
-        one_missing = f"isnull({logged}) != isnull({stored})"
-        return {"one_missing": one_missing, "differs": differs, "distance": distance}
+            logged = f"nvl2({logged}, {logged} <=> {stored}, null)"
+            stored = f"nvl2({stored}, true, null)"
+        return f"struct(double({logged}) AS logged, double({stored}) AS stored)"
 
+    is_number = ~F.col("column_name").isin(*TEXT_INPUTS)
     return (
-        paired.select("model_id", stacked("input_name", {n: comparison(n) for n in MODEL_INPUTS}))
-        .groupBy("model_id", "input_name")
-        .agg(
-            F.count("*").alias("matched_rows"),
-            F.count_if("one_missing").alias("one_missing"),
-            F.count_if("differs").alias("differing"),
-            F.avg("distance").alias("mean_abs_difference"),
+        LongForm.of(paired, ["model_id"], {name: pair(name) for name in MODEL_INPUTS})
+        .derive(logged="cell.logged", stored="cell.stored")
+        .derive(first=finite_sql("logged"), second=finite_sql("stored"))
+        .aggregate(
+            matched_rows="count(*)",
+            one_missing="count_if(isnull(first) != isnull(second))",
+            differing=f"count_if(abs(first - second) > {SKEW_TOLERANCE})",
+            mean_abs_difference="avg(abs(first - second))",
         )
+        .withColumn("mean_abs_difference", F.when(is_number, F.col("mean_abs_difference")))
+        .withColumnRenamed("column_name", "input_name")
     )
 
 

@@ -103,7 +103,7 @@ def monitor_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             percent(F.expr("count_if(prediction = 1)"), F.count("*")).alias("high_risk_percentage"),
             *evaluation.confusion_counts("churn_label", "prediction"),
         )
-        .withColumn("accuracy_score", evaluation.accuracy())
+        .withColumn("accuracy_score", F.expr(evaluation.ACCURACY))
         .drop(*evaluation.CELLS)
     )
 

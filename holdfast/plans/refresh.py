@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from holdfast.clock import time_literal
 from holdfast.functions.numeric import rounded
 from holdfast.operators import binning, drift, metric_tables
-from holdfast.operators.observations import Monitor
+from holdfast.operators.observations import WINDOW, Monitor, in_windows_of
 from holdfast.operators.profile import column_statistics
 from holdfast.operators.skew import join_groups
 from holdfast.plans.monitoring import log_and_baseline
@@ -149,12 +149,10 @@ class IncrementalMonitor:
 
     def _update_metrics(self) -> None:
         group, bins = self._monitor.group, self._bins.read()
-        changed = (
-            bins.where(F.col("refresh") > self.metrics.properties.get("refresh", 0))
-            .groupBy(*group)
-            .agg(F.max("refresh").alias("last_refresh"))
-        )
-        merged = binning.merge_bins(self._monitor.restrict(bins, changed), self._monitor)
+        gained = bins.where(F.col("refresh") > self.metrics.properties.get("refresh", 0))
+        changed = gained.groupBy(*group).agg(F.max("refresh").alias("last_refresh"))
+        needed = bins.where(F.isnull(WINDOW) | in_windows_of(gained))
+        merged = binning.merge_bins(needed, self._monitor)
         measured = drift.compare_bins(merged, self._monitor)
         rows = join_groups(measured, changed, group).select(
             *group,

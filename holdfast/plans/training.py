@@ -227,6 +227,11 @@ def best_trial_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.best_trials(read_table(spark, data_dir, "tuning_trials"))
 
 
+def trial_parameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which numeric settings went with a better F1, over the finished trials of all searches."""
+    return trials.parameter_effects(read_table(spark, data_dir, "tuning_trials"))
+
+
 def _scored(rows: DataFrame, model: Classifier) -> DataFrame:
     return model.score(rows).select(KEY, "split", "label", PROBABILITY, "prediction")
 
@@ -265,4 +270,5 @@ JOBS = (
     model_family_search,
     trial_leaderboard,
     best_trial_per_search,
+    trial_parameter_effects,
 )

@@ -31,3 +31,12 @@ BEST_TRIAL_PER_SEARCH = f"""
                                           IF p.key IS NOT NULL AND p.value IS NOT NULL]), [])
                           AS best_params
                FROM ({_RANKED}) WHERE trial_rank = 1) USING (parent_run_id)"""
+
+TRIAL_PARAMETER_EFFECTS = f"""
+    SELECT parameter, count(*) AS trial_count, min(value) AS min_value, max(value) AS max_value,
+           first(value ORDER BY f1_score DESC, trial_no, run_id, value) AS best_value,
+           nullif(corr(value, f1_score), 'NaN') AS f1_correlation
+    FROM (SELECT DISTINCT run_id, trial_no, f1_score, entry.key AS parameter,
+                 try_cast(entry.value AS DOUBLE) AS value
+          FROM (SELECT *, unnest(params) AS entry FROM ({_RANKED})))
+    WHERE parameter IS NOT NULL AND isfinite(value) GROUP BY parameter"""

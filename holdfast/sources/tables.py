@@ -47,9 +47,13 @@ class Table:
 
     @property
     def version(self) -> Version:
-        number = self._current.number
-        while self._versions.has(f"{number + 1}.json"):
-            number += 1
+        # Versions have no gaps, so the latest is found by doubling and halving the stride.
+        number, stride = self._current.number, 1
+        while stride:
+            if self._versions.has(f"{number + stride}.json"):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
         if number > self._current.number:
             self._current = Version(**self._versions.read_json(f"{number}.json"))
         return self._current
@@ -96,11 +100,14 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str], **properties) -> None:
         """Add ``rows`` in place of stored rows with the same keys, writing only ``rows``."""
         version = self._version_to_extend(rows, keys)
-        folders = version.folders
-        if len(folders) > MAX_PENDING_UPSERTS:
-            self.replace(self.read(), **version.properties)
-            folders = self.version.folders
-        self._publish(rows, [*folders, *self._write(rows)], version.properties | properties, keys)
+        if len(version.folders) > MAX_PENDING_UPSERTS:
+            self.compact()
+        folders = [*self.version.folders, *self._write(rows)]
+        self._publish(rows, folders, version.properties | properties, keys)
+
+    def compact(self, partition_by: str | None = None) -> None:
+        """Rewrite the rows of many small changes as one, keeping the properties."""
+        self.replace(self.read(), partition_by, **self.properties)
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and stopped writes, for a retention policy to remove."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +33,19 @@ def for_each_batch(
     )
 
 
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[None]:
+    """Cache a batch for several writes.
+
+    It is computed even if a replay skips all of them, because only that commits the query's state.
+    """
+    try:
+        batch.persist().count()
+        yield
+    finally:
+        batch.unpersist()
+
+
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows unless the table, which records its last batch, already has them."""
     if table.properties.get("batch_id", -1) < batch_id:

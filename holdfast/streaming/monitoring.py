@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.operators import binning, drift
 from holdfast.operators.keys import union_all
-from holdfast.operators.observations import Monitor
+from holdfast.operators.observations import WINDOW, Monitor, in_windows_of
 from holdfast.operators.ordering import Ordering
 from holdfast.operators.profile import table_metrics
 from holdfast.operators.quantiles import value_counts
-from holdfast.operators.skew import broadcast_if_small, join_groups
 from holdfast.plans.monitoring import HEADLINE_METRICS
 from holdfast.plans.settings import CHURN_MONITOR
+from holdfast.session import materialize
 from holdfast.sources.inputs import read_table, stream_table
 from holdfast.sources.tables import Warehouse
 from holdfast.streaming.batches import append_once, for_each_batch
@@ -59,12 +59,11 @@ def start_drift_alerts(
         append_once(count_table, gained, batch_id)
 
         counts = count_table.read()
-        touched = counts.where(F.col("batch_id") == batch_id).select(*monitor.group).distinct()
-        touched = broadcast_if_small(touched)
-        alerts = drift.alerts(_drift_of_counts(monitor.restrict(counts, touched), monitor), monitor)
+        touched = in_windows_of(counts.where(F.col("batch_id") == batch_id))
+        measured = _drift_of_counts(counts.where(F.isnull(WINDOW) | touched), monitor)
+        alerts = drift.alerts(measured, monitor)
         if alert_table.exists():
-            others = join_groups(alert_table.read(), touched, monitor.group, "left_anti")
-            alerts = alerts.unionByName(others)
+            alerts = alerts.unionByName(alert_table.read().where(~touched))
         alert_table.replace(alerts, batch_id=batch_id)
 
     return for_each_batch(log, warehouse, "drift_alerts", update, interval)
@@ -115,7 +114,7 @@ def _drift_of_counts(counts: DataFrame, monitor: Monitor) -> DataFrame:
         ordering = Ordering.balanced(numbers, [*monitor.series, "column_name"], ["value"])
         merged = numbers.groupBy(*monitor.group, "column_name", "value").agg(F.sum("n").alias("n"))
         bins.append(binning.ordered_bins(merged, monitor, ordering, area=False))
-    return drift.compare_bins(union_all(bins), monitor)
+    return drift.compare_bins(materialize(union_all(bins)), monitor)
 
 
 JOBS = (stream_window_metrics, stream_drift_alerts)

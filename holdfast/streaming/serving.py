@@ -10,10 +10,9 @@ from holdfast.models.classifiers import PROBABILITY
 from holdfast.models.registry import CHAMPION, ModelVersion, Registry
 from holdfast.operators.requests import decode_requests
 from holdfast.plans.settings import KEY, MODEL_NAME
-from holdfast.session import materialize
 from holdfast.sources.inputs import stream_table
 from holdfast.sources.tables import Warehouse
-from holdfast.streaming.batches import append_once, for_each_batch
+from holdfast.streaming.batches import append_once, computed_once, for_each_batch
 
 INFERENCE_TABLE = "scored_records"
 REJECT_TABLE = "refused_requests"
@@ -29,7 +28,6 @@ def start_request_scoring(
     scored_table, reject_table = warehouse.table(INFERENCE_TABLE), warehouse.table(REJECT_TABLE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
         records = batch.select("*", F.posexplode("records").alias("record_no", "record")).select(
             "request_id",
             "record_no",
@@ -38,8 +36,9 @@ def start_request_scoring(
             F.lit(version.model_id).alias("model_id"),
             "record.*",
         )
-        append_once(scored_table, version.model.score(records), batch_id)
-        append_once(reject_table, batch.where("status != 'ok'").drop("records"), batch_id)
+        with computed_once(batch):
+            append_once(scored_table, version.model.score(records), batch_id)
+            append_once(reject_table, batch.where("status != 'ok'").drop("records"), batch_id)
 
     unanswered = decode_requests(requests, version.model.signature).dropDuplicates(["request_id"])
     return for_each_batch(unanswered, warehouse, "request_scoring", store, interval)

@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.plans.features import TICKET_ACTIVITY
 from holdfast.plans.ingest import parse_uploaded
 from holdfast.plans.settings import KEY
-from holdfast.session import materialize
 from holdfast.sources.inputs import read_table, stream_table
 from holdfast.sources.schemas import TICKETS
 from holdfast.sources.tables import Warehouse
-from holdfast.streaming.batches import append_once, for_each_batch
+from holdfast.streaming.batches import append_once, computed_once, for_each_batch
 
 FEATURE_TABLE = "live_ticket_features"
 TICKET_TABLE = "latest_tickets"
@@ -46,8 +45,6 @@ def start_ticket_upserts(
     ticket_table, quarantine = warehouse.table(TICKET_TABLE), warehouse.table(QUARANTINE_TABLE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        append_once(quarantine, batch.where("problem IS NOT NULL").drop(*TICKETS), batch_id)
         latest = (
             batch.where("problem IS NULL")
             .groupBy("ticket_id")
@@ -58,7 +55,9 @@ def start_ticket_upserts(
             stored = ticket_table.read().alias("stored")
             outdated = F.expr("new.ticket_id = stored.ticket_id AND new.line_id <= stored.line_id")
             latest = latest.alias("new").join(stored, outdated, "left_anti")
-        ticket_table.upsert(latest, ["ticket_id"], batch_id=batch_id)
+        with computed_once(batch):
+            append_once(quarantine, batch.where("problem IS NOT NULL").drop(*TICKETS), batch_id)
+            ticket_table.upsert(latest, ["ticket_id"], batch_id=batch_id)
 
     parsed = parse_uploaded(lines, "service_tickets")
     return for_each_batch(parsed, warehouse, "ticket_upserts", store, interval)

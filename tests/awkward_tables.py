@@ -6,9 +6,10 @@ from pathlib import Path
 
 from tests.helpers import copy_tables
 
-_ODD_NUMBERS = ["'NaN'::DOUBLE", "'Infinity'::DOUBLE", "'-Infinity'::DOUBLE", "'-0'::DOUBLE", "NULL"]
+_ODD_NUMBERS = ["'NaN'::DOUBLE", "'inf'::DOUBLE", "'-inf'::DOUBLE", "'-0'::DOUBLE", "NULL"]
 _ODD_TEXTS = ["''", "' '", "'it''s \\ \"odd\"'", "'ｚ'", "'😀'", "'${spark.app.name}'", "NULL"]
 _ODD_CLASSES = ["2", "'NaN'::DOUBLE", "'-0'::DOUBLE", "NULL"]
+_EDGE_TIMES = ["'2025-06-01'", "'2025-05-31 23:59:59.999999'", "'2024-01-01'", "'2026-01-01'"]
 
 _TICKET_LINES = [
     'TKT-A,C1,2025-02-29,billing,low,open,,no such day',
@@ -79,11 +80,7 @@ def write_awkward_tables(source: str, target: Path) -> None:
         _hot("customer_id", "'CUST-00007'", "ticket_id"),
         _sometimes("resolution_time_hours", _ODD_NUMBERS, "ticket_id"),
         _sometimes("category", _ODD_TEXTS, "ticket_id"),
-        _sometimes(
-            "created_date",
-            ["NULL", "'2025-06-01'", "'2025-05-31 23:59:59.999999'", "'2024-01-01'", "'2026-01-01'"],
-            "ticket_id",
-        ),
+        _sometimes("created_date", ["NULL", *_EDGE_TIMES], "ticket_id"),
         _sometimes("loaded_at", ["'2025-11-01'", "'2025-12-01'"], "ticket_id"),
     ]
     label_changes = [

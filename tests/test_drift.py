@@ -33,7 +33,7 @@ def measure(spark, monitor: Monitor, baseline: Sequence, *windows: Sequence):
 
 def cdf_distances(baseline: Sequence[float], window: Sequence[float]) -> tuple[float, float]:
     points = np.union1d(baseline, window)
-    first, second = (np.searchsorted(np.sort(s), points, "right") / len(s) for s in (baseline, window))
+    first, second = (np.sort(s).searchsorted(points, "right") / len(s) for s in (baseline, window))
     gaps = np.abs(first - second)
     return gaps.max(), gaps[:-1] @ np.diff(points)
 
@@ -113,17 +113,19 @@ def test_sketched_drift_stays_within_its_bounds_on_large_windows(spark):
     estimates = sorted(sketch_drift(NUMBERS.observe(log.repartition(9), base), NUMBERS).collect())
     for row, window in zip(estimates, windows, strict=True):
         ks, wasserstein = cdf_distances(baseline, window)
-        extent = np.ptp(np.append(baseline, window))
+        slack = WASSERSTEIN_ERROR * np.ptp(np.append(baseline, window))
         assert (row.baseline_count, row.window_count) == (len(baseline), len(window))
         assert row.ks_statistic == pytest.approx(ks, abs=KS_ERROR)
-        assert row.wasserstein_distance == pytest.approx(wasserstein, abs=WASSERSTEIN_ERROR * extent)
+        assert row.wasserstein_distance == pytest.approx(wasserstein, abs=slack)
 
 
 def test_sketched_drift_of_odd_logs(spark, awkward_dir):
     key = ["model_id", "window_day", "column_name"]
-    expected = sql_rows(awkward_dir, f"FROM ({DAILY_DRIFT}) WHERE is_numeric ORDER BY {', '.join(key)}")
+    statement = f"FROM ({DAILY_DRIFT}) WHERE is_numeric ORDER BY {', '.join(key)}"
+    expected = sql_rows(awkward_dir, statement)
     found = rows_of(jobs.numeric_drift_approx(spark, awkward_dir).orderBy(*key))
     for estimate, exact in zip(found, expected, strict=True):
-        assert all(estimate[name] == exact[name] for name in (*key, "baseline_count", "window_count"))
+        for name in (*key, "baseline_count", "window_count"):
+            assert estimate[name] == exact[name]
         assert estimate["ks_statistic"] == pytest.approx(exact["ks_statistic"], abs=KS_ERROR)
         assert (estimate["wasserstein_distance"] is None) == (exact["wasserstein_distance"] is None)

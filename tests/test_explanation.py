@@ -33,8 +33,8 @@ def worths(tree: Tree, at: int, rows: list[dict], known: dict) -> np.ndarray:
         return np.full((1, 1), node.leaf_value)
     by_cover = tree[node.left_at].cover / node.cover
     left = np.where(known[node.feature][:, None], [goes_left(node, row) for row in rows], by_cover)
-    on_left, on_right = (worths(tree, child, rows, known) for child in (node.left_at, node.right_at))
-    return left * on_left + (1 - left) * on_right
+    on_left = worths(tree, node.left_at, rows, known)
+    return left * on_left + (1 - left) * worths(tree, node.right_at, rows, known)
 
 
 def brute_force(model: TreeEnsemble, rows: list[dict]) -> tuple[float, dict]:

@@ -85,6 +85,7 @@ def test_the_stored_encoder_encodes_later_rows_alike(spark, tiny_dir, warehouse)
     matrix = preprocessing.feature_matrix(spark, tiny_dir, warehouse.path)
     encoder = preprocessing.stored_encoder(warehouse)
     rows = features.current_training_set(spark, tiny_dir).rows
-    assert_same_rows(rows.select("customer_id", "split", "label", encoder.features()), rows_of(matrix))
+    encoded = rows.select("customer_id", "split", "label", encoder.features())
+    assert_same_rows(encoded, rows_of(matrix))
     slots = warehouse.read(preprocessing.SLOT_TABLE).orderBy("slot_no").collect()
     assert [slot.slot_name for slot in slots] == matrix.schema["features"].metadata["slot_names"]

@@ -52,11 +52,10 @@ def test_an_even_chance_predicts_no_churn(spark):
 
 
 def test_p_values_match_tabulated_ones(spark):
-    cases = [(3.841458820694124, 1), (18.307038053275146, 10), (0.0, 0), (1e9, 3), (None, 2)]
-    columns = [chi_squared_pvalue(F.lit(x).cast("double"), F.lit(df)) for x, df in cases]
+    cases = [(3.841458820694124, 1), (18.307038053275146, 10), (0.0, 0), (1e9, 3), ("null", 2)]
+    columns = [chi_squared_pvalue(str(x), str(df)) for x, df in cases]
     assert evaluate(spark, *columns) == pytest.approx([0.05, 0.05, 1.0, 0.0, None])
-    size = F.lit(200)
-    columns = [ks_pvalue(F.lit(d).cast("double"), size, size) for d in (0.13581, 0.01, 1.0, None)]
+    columns = [ks_pvalue(gap, "200", "200") for gap in ("0.13581", "0.01", "1", "null")]
     assert evaluate(spark, *columns) == pytest.approx([0.05, 1.0, 0.0, None], abs=1e-5)
 
 

@@ -17,14 +17,16 @@ from holdfast.sources.schemas import ddl
 from tests.helpers import assert_same_rows, frame, rows_of
 
 # Made-up text that CSV readers tend to damage.
-TRICKY_TEXTS = [" a ", '"', '""', "a\r\nb", "\r", "\n", "\\", '\\"', "#x", "null", "\0", "﻿x"]
+TRICKY_TEXTS = [" a ", '"', '""', "a\r\nb", "\r", "\n", "\\", '\\"', "#x", "null", "\0"]
+TRICKY_TEXTS += ["\N{BYTE ORDER MARK}x"]
 
 
 @given(st.lists(st.text(alphabet=' ,"\\\r\n\t#a😀', min_size=1), min_size=30, max_size=30))
 def test_every_value_survives_csv(spark, tmp_path, texts):
     schema = {"text": "string", "whole": "bigint", "real": "double", "time": "timestamp_ntz"}
     moment = datetime(2025, 3, 9, 2, 30, 0, 123456)
-    records = [(text, -(2**63), 0.1 + 0.2, moment) for text in [*TRICKY_TEXTS, *texts, "x" * 50_000]]
+    texts = [*TRICKY_TEXTS, *texts, "x" * 50_000]
+    records = [(text, -(2**63), 0.1 + 0.2, moment) for text in texts]
     records += [(None, None, real, None) for real in (None, math.nan, math.inf, -math.inf)]
     rows, folder = frame(spark, ddl(schema), records), fresh_folder(str(tmp_path), "csv")
     export_csv(rows, folder, "t")

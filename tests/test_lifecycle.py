@@ -15,7 +15,8 @@ def test_a_stopped_lifecycle_resumes_without_redoing_or_doubling(spark, data_dir
     for table, after in (("model_versions", True), ("log", False), ("drift_status", False)):
         with stopping_at(table, after=after):
             churn_lifecycle_run(spark, data_dir, warehouse.path)
-    stages = {row.stage: row for row in churn_lifecycle_run(spark, data_dir, warehouse.path).collect()}
+    summary = churn_lifecycle_run(spark, data_dir, warehouse.path)
+    stages = {row.stage: row for row in summary.collect()}
 
     predictions = len(sql_rows(data_dir, scoring_sql.BATCH_INFERENCE))
     assert {name: row.row_count for name, row in stages.items()} == {
@@ -52,8 +53,8 @@ def test_alerts_lead_to_one_new_champion_across_a_stop(spark, data_dir, warehous
 
     (outcome,) = drift_triggered_retrain(spark, data_dir, warehouse.path).collect()
     alerts = [row["model_id"] for row in sql_rows(data_dir, drift_sql.DRIFT_ALERTS)]
-    expected = before["model_id"], alerts.count(before["model_id"]), True, 6, before["example_count"]
-    assert outcome[:5] == expected
+    assert outcome[:4] == (before["model_id"], alerts.count(before["model_id"]), True, 6)
+    assert outcome.val_rows == before["example_count"]
     assert outcome.champion_auc == pytest.approx(before["roc_auc"])
     assert outcome.new_auc > 0.85
     assert warehouse.read("model_versions").count() == 8
@@ -68,7 +69,7 @@ def test_nothing_is_trained_without_alerts(spark, tiny_dir, warehouse, tmp_path)
     assert not warehouse.table("model_versions").exists()
 
 
-def test_the_command_line_passes_the_run_date_to_the_monitor(spark, tiny_dir, tmp_path, monkeypatch):
+def test_the_command_line_sets_the_monitors_run_date(spark, tiny_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     result = str(tmp_path / "result")
     flags = ["--input", tiny_dir, "--run-date", "2025-11-23", "--result", result]

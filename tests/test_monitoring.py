@@ -33,7 +33,8 @@ def assert_sketch_of(row, ascending: list[float]) -> None:
 
 def test_sketched_profiles_of_odd_logs(spark, awkward_dir):
     exact = sql_rows(awkward_dir, monitoring_sql.SORTED_VALUES)
-    found = {row[:4]: row for row in monitoring.profile_sketches_approx(spark, awkward_dir).collect()}
+    sketches = monitoring.profile_sketches_approx(spark, awkward_dir)
+    found = {row[:4]: row for row in sketches.collect()}
     assert len(found) == len(exact)
     for row in exact:
         assert_sketch_of(found[tuple(row.values())[:4]], row["ascending"] or [])
@@ -76,7 +77,8 @@ def test_the_quality_report_reads_any_metric_layout(spark):
         "precision double, f1_score struct<macro:double,micro:double>"
     )
     day, metrics = date(2025, 12, 1), (0.12345, 0.5, (0.25, 0.75))
-    stored = [(day, None, ":table"), (day, "plan", ":table"), (day, None, "x"), (None, None, ":table")]
+    stored = [(day, None, ":table"), (day, None, "x")]
+    stored += [(day, "plan", ":table"), (None, None, ":table")]
     profile = frame(spark, schema, [(*key, *metrics) for key in stored])
     assert_same_rows(
         metric_tables.quality_by_window(profile, RENAMED),
@@ -87,7 +89,8 @@ def test_the_quality_report_reads_any_metric_layout(spark):
 def test_a_refresh_replaces_its_tables_and_warns_of_one_window(spark, tiny_dir, warehouse, caplog):
     refresh.monitor_refresh(spark, tiny_dir, warehouse.path)
     assert not [record for record in caplog.records if record.levelno >= logging.WARNING]
-    refresh.monitor_refresh(spark, tiny_dir, warehouse.path, replace(CHURN_MONITOR, lookback_days=1))
+    one_day = replace(CHURN_MONITOR, lookback_days=1)
+    refresh.monitor_refresh(spark, tiny_dir, warehouse.path, one_day)
     assert "1 input_windows but needs at least 2" in caplog.text
     profile, drift = warehouse.read(refresh.PROFILE_TABLE), warehouse.read(refresh.DRIFT_TABLE)
     assert drift.select("window_day").distinct().collect() == [(date(2025, 12, 30),)]

@@ -68,8 +68,8 @@ def test_global_ranks_by_mixed_keys(rows, records, small_tasks):
 
 
 def test_exact_quantiles_are_order_statistics(rows, records, small_tasks):
-    with_empty = rows.withColumn("none", F.lit(math.nan))
-    found = {row[:2]: row[2:] for row in exact_quantiles(with_empty, ["g"], ["v", "none"], 7).collect()}
+    quantiles = exact_quantiles(rows.withColumn("none", F.lit(math.nan)), ["g"], ["v", "none"], 7)
+    found = {row[:2]: row[2:] for row in quantiles.collect()}
     for group in ("big", None, "small"):
         values = sorted(r[3] for r in records if r[1] == group and r[3] is not None)
         expected = [values[math.ceil(k * len(values) / 7) - 1] for k in range(1, 7)]

@@ -50,7 +50,8 @@ def test_tree_models_beat_simple_answers(spark, data_dir, labelled, ticket_auc,
 
 
 def test_logistic_regression_reaches_the_minimum_that_newton_finds(spark, awkward_dir, warehouse):
-    rows = sql_rows(awkward_dir, f"FROM ({preprocessing_sql.FEATURE_MATRIX}) WHERE label IS NOT NULL")
+    examples = f"FROM ({preprocessing_sql.FEATURE_MATRIX}) WHERE label IS NOT NULL"
+    rows = sql_rows(awkward_dir, examples)
     matrix = np.array([[1.0, *row["features"]] for row in rows])
     is_train = np.array([row["split"] == "train" for row in rows])
     x, y = matrix[is_train], np.array([row["label"] for row in rows])[is_train]
@@ -113,8 +114,9 @@ def test_searches_repeat_their_draws_and_rank_by_f1(spark, awkward_dir):
             assert span.low <= trial[name] <= span.high
 
 
-def test_every_family_gets_a_trial_even_without_time(spark, data_dir, warehouse, ticket_auc, labelled):
-    trials = rows_of(training.model_family_search(spark, data_dir, warehouse.path, budget_minutes=0))
+def test_every_family_is_tried_without_a_budget(spark, data_dir, warehouse, ticket_auc, labelled):
+    searched = training.model_family_search(spark, data_dir, warehouse.path, budget_minutes=0)
+    trials = rows_of(searched)
     assert [trial["family"] for trial in trials] == list(search.SEARCH_SPACES)
     known = sum(row["total_tickets"] is not None for row in labelled)
     for trial in trials:

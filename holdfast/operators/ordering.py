@@ -22,7 +22,8 @@ _RANGE = "_range"
 class Ordering:
     """Ascending order by the ``order`` columns within each group of the ``by`` columns.
 
-    Built directly, it sorts every group whole, which suits groups of a known small size.
+    ``range_number`` must never fall along that order. Without one, every group is sorted whole,
+    which suits only groups of a known small size.
     """
 
     by: Sequence[str]

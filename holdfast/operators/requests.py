@@ -48,10 +48,12 @@ def decode_requests(requests: DataFrame, signature: Schema) -> DataFrame:
     verdict_type = pa.struct(to_arrow_schema(added))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = json.JSONDecoder(parse_int=Decimal, parse_float=_exact, parse_constant=_refuse)
         for batch in batches:
             ids = batch["request_id"].to_numpy(zero_copy_only=False)
             distinct = batch.take(np.unique(ids, return_index=True)[1])
-            verdicts = [_judge(text, signature) for text in distinct["payload"].to_pylist()]
+            payloads = distinct["payload"].to_pylist()
+            verdicts = [_verdict(_listed_records(text, reader), signature) for text in payloads]
             yield pa.record_batch(
                 distinct.select(passed.names).columns + pa.array(verdicts, verdict_type).flatten(),
                 names=passed.names + added.names,
@@ -60,8 +62,7 @@ def decode_requests(requests: DataFrame, signature: Schema) -> DataFrame:
     return requests.mapInArrow(decode, StructType([*passed, *added]))
 
 
-def _judge(payload: str | None, signature: Schema) -> dict:
-    records = _listed_records(payload)
+def _verdict(records: list | None, signature: Schema) -> dict:
     if records is None:
         return {"status": "bad_payload", "violations": [(None, None, "bad_payload")]}
     violations = []
@@ -84,12 +85,10 @@ def _judge(payload: str | None, signature: Schema) -> dict:
     }
 
 
-def _listed_records(payload: str | None) -> list | None:
-    """The payload's list of records, with exact numbers; None if it has no such list."""
+def _listed_records(payload: str | None, reader: json.JSONDecoder) -> list | None:
+    """The payload's list of records; None if it has no such list."""
     try:
-        document = json.loads(
-            payload or "", parse_int=Decimal, parse_float=_exact_number, parse_constant=_refuse
-        )
+        document = reader.decode(payload or "")
     except (ValueError, RecursionError):
         return None
     records = document.get(RECORDS_FIELD) if isinstance(document, dict) else None
@@ -113,7 +112,7 @@ def _conform(value: object, kind: str) -> str | float | int | None:
     raise TypeError(kind)
 
 
-def _exact_number(text: str) -> Decimal:
+def _exact(text: str) -> Decimal:
     """A JSON number without rounding. An exponent too long for ``Decimal`` stays extreme."""
     try:
         return Decimal(text)

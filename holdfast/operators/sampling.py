@@ -8,29 +8,25 @@ from pyspark.sql import functions as F
 from holdfast.functions.draws import DEFAULT_SEED, Draws
 from holdfast.operators.ordering import Ordering
 
+_MIN_RANGE_BITS, _MAX_RANGE_BITS = 6, 16
+_ROWS_PER_RANGE = 100_000
+
 
 def draw_keys(
     rows: DataFrame, key: str, weight: str, draws_per_row: float, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Independent picks of a key in proportion to its whole-number weight: ``draw_no``, ``key``.
 
-    The weights are laid end to end in key order, and each draw is a random point on that line.
-    Points meet their stretch through an equi-join on cells of the mean weight's length. Points
-    fall evenly over the cells, so even a dominant key does not skew the join.
+    The weights are laid end to end, and each draw is a random point on that line. Points meet
+    their stretch through an equi-join on cells of the mean weight's length. Points fall evenly
+    over the cells, so even a dominant key does not skew the join.
     """
-    weighted = rows.where(F.col(weight) > 0).select(key, F.col(weight).alias("weight"))
     row_count, length = rows.agg(F.count("*"), F.sum(F.greatest(weight, F.lit(0)))).first()
     draw_count = round(draws_per_row * row_count) if length else 0
     cell_length = max(1, (length or 0) // max(row_count, 1))
 
-    stretches = (
-        Ordering.balanced(weighted, [], [key])
-        .running_sums(weighted, weight=())
-        .select(key, F.expr("weight_through - weight AS low"), F.expr("weight_through - 1 AS high"))
-        .withColumn(
-            "cell", F.explode(F.expr(f"sequence(low div {cell_length}, high div {cell_length})"))
-        )
-    )
+    cells = f"explode(sequence(low div {cell_length}, high div {cell_length}))"
+    stretches = _end_to_end(rows, key, weight, row_count).withColumn("cell", F.expr(cells))
     points = (
         rows.sparkSession.range(1, draw_count + 1)
         .toDF("draw_no")
@@ -38,3 +34,18 @@ def draw_keys(
         .withColumn("cell", F.expr(f"point div {cell_length}"))
     )
     return points.join(stretches, "cell").where("point BETWEEN low AND high").select("draw_no", key)
+
+
+def _end_to_end(rows: DataFrame, key: str, weight: str, row_count: int) -> DataFrame:
+    """Each key's stretch of the line, from ``low`` to ``high``, in the order of the keys' hashes.
+
+    Hashes spread evenly, so their leading bits cut that order into ranges without a sample.
+    """
+    weighted = rows.where(F.col(weight) > 0).select(
+        key, F.xxhash64(key).alias("hash"), F.col(weight).alias("weight")
+    )
+    bits = min(max((row_count // _ROWS_PER_RANGE).bit_length(), _MIN_RANGE_BITS), _MAX_RANGE_BITS)
+    ordering = Ordering([], ["hash", key], F.shiftright("hash", 64 - bits), 2**bits)
+    return ordering.running_sums(weighted, weight=()).select(
+        key, F.expr("weight_through - weight AS low"), F.expr("weight_through - 1 AS high")
+    )

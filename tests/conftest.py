@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from holdfast.operators.skew import ROWS_PER_TASK
-from holdfast.session import CHECKPOINT_DIR, build_session
+from holdfast.session import build_session
 from holdfast.sources.tables import Warehouse
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import session_settings
@@ -26,7 +26,7 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def spark() -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
@@ -37,7 +37,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -14,7 +14,7 @@ a ten-trial search. Three things cut that to about a hundred here:
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import count
 
@@ -42,6 +42,8 @@ MAX_TREES_PER_PASS = 8
 PASSES_PER_CHECKPOINT = 10
 # Histograms of more tasks than this are added up by a shuffle before they are fetched.
 MAX_FETCHED_TASKS = 16
+# A pass whose histograms would have more cells, of 24 bytes each, is split into several jobs.
+MAX_HISTOGRAM_CELLS = 8_000_000
 
 
 class Booster:
@@ -67,7 +69,8 @@ class Booster:
                 update = partial(histograms.apply_updates, updates=updates)
                 binned = materialize(binned.mapInArrow(update, histograms.BINNED_SCHEMA))
                 updates = []
-            self._grow(binned, updates, growing)
+            for trees in self._within_memory(growing):
+                self._grow(binned, updates, trees)
             updates += [tree.update() for model in models for tree in model.finish_trees()]
         encoder = self._examples.encoder
         return [
@@ -86,8 +89,17 @@ class Booster:
         rows = examples.train.select(bits, "label", *examples.encoder.signature)
         return materialize(rows.mapInArrow(assign, histograms.BINNED_SCHEMA))
 
+    def _within_memory(self, trees: list[GrowingTree]) -> Iterator[list[GrowingTree]]:
+        group, cells = [], 0
+        for tree in trees:
+            group.append(tree)
+            cells += len(tree.leaves()) * self._candidates.width
+            if cells >= MAX_HISTOGRAM_CELLS or tree is trees[-1]:
+                yield group
+                group, cells = [], 0
+
     def _grow(self, binned: DataFrame, updates: list[Update], trees: list[GrowingTree]) -> None:
-        """Make one pass over the examples and give every tree its histogram."""
+        """Scan the examples once and give every tree its histogram."""
         aggregate = partial(
             histograms.sum_gradients,
             updates=updates,

@@ -42,7 +42,7 @@ def sketch_profile(observed: DataFrame, monitor: Monitor) -> DataFrame:
 
 
 def sketch_drift(observed: DataFrame, monitor: Monitor) -> DataFrame:
-    """Kolmogorov-Smirnov within 0.0014, and Wasserstein within 0.0014 of the values' range."""
+    """Kolmogorov-Smirnov within 0.0054, and Wasserstein within 0.0014 of the values' range."""
     summaries = _per_column(
         observed, monitor, lambda value: {"window_count": f"count({value})", "own": _summary(value)}
     )
@@ -54,11 +54,12 @@ def sketch_drift(observed: DataFrame, monitor: Monitor) -> DataFrame:
         f"zeroifnull({of_baseline.format('window_count')}) AS baseline_count",
         f"{of_baseline.format('own')} AS base",
     ).where(F.isnotnull(WINDOW))
-    # Walk both point sets in order. The lead of one side only counts once a tie is over.
-    widest_lead = """
+    # Walk every fifth point of both sides in order. One side's lead counts once a tie is over.
+    fifths = f"sequence(2, {SUMMARY_POINTS - 1}, 5)"
+    widest_lead = f"""
         aggregate(
-            sort_array(concat(transform(own, x -> struct(x, 1 AS side)),
-                              transform(base, x -> struct(x, -1 AS side)))),
+            sort_array(concat(transform({fifths}, at -> struct(own[at] AS x, 5 AS side)),
+                              transform({fifths}, at -> struct(base[at] AS x, -5 AS side)))),
             struct(double(null) AS x, 0 AS lead, 0 AS widest),
             (seen, point) -> struct(
                 point.x AS x,
@@ -66,13 +67,14 @@ def sketch_drift(observed: DataFrame, monitor: Monitor) -> DataFrame:
                 if(point.x > seen.x, greatest(seen.widest, abs(seen.lead)), seen.widest) AS widest),
             seen -> seen.widest)"""
     distance = "aggregate(zip_with(own, base, (x, y) -> abs(x - y)), 0D, (total, d) -> total + d)"
+    comparable = F.expr("baseline_count > 0 AND window_count > 0")
     return paired.select(
         *monitor.group,
         "column_name",
         "baseline_count",
         "window_count",
-        (F.expr(widest_lead) / SUMMARY_POINTS).alias("ks_statistic"),
-        (F.expr(distance) / SUMMARY_POINTS).alias("wasserstein_distance"),
+        F.when(comparable, F.expr(widest_lead) / SUMMARY_POINTS).alias("ks_statistic"),
+        F.when(comparable, F.expr(distance) / SUMMARY_POINTS).alias("wasserstein_distance"),
     )
 
 
@@ -103,12 +105,12 @@ def _per_column(
     observed: DataFrame, monitor: Monitor, aggregates: Callable[[str], dict[str, str]]
 ) -> DataFrame:
     """Aggregate all numeric columns side by side, then give each its own row."""
-    fields = {name: aggregates(quoted(name)) for name in monitor.numeric}
-    results = {
-        name: {field: f"_{field}{at}" for field in fields[name]} for at, name in enumerate(fields)
-    }
     values = expressions({name: finite_sql(name) for name in monitor.numeric})
-    side_by_side = {results[name][f]: sql for name in fields for f, sql in fields[name].items()}
+    side_by_side, results = {}, {name: {} for name in monitor.numeric}
+    for at, name in enumerate(monitor.numeric):
+        for field, sql in aggregates(quoted(name)).items():
+            side_by_side[f"_{field}{at}"] = sql
+            results[name][field] = f"_{field}{at}"
     return (
         observed.select(*monitor.group, *values)
         .groupBy(*monitor.group)

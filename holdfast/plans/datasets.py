@@ -56,20 +56,29 @@ def churn_weight() -> Column:
 
 
 def rule_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A churn risk for every customer that needs no trained model."""
+    """A churn risk for every customer that needs no trained model.
+
+    The score adds up ``RISK_RULES``. It ignores the churn column and is never null.
+    """
     return with_risk_score(read_table(spark, data_dir, "customers")).select(KEY, "risk_score")
 
 
 def split_assignment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Derive and store the label table, with a random 70/15/15 split."""
+    """Derive and store the label table, with a random 70/15/15 split.
+
+    The split is not stratified. A customer keeps their split when others come and go.
+    """
     labels = label_table(read_table(spark, data_dir, "customers"))
     return Warehouse(spark, output_dir).save("churn_labels", labels)
 
 
 def weighted_customer_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each customer is picked in a sample with replacement that favours churners 3:1."""
+    """How often each customer is picked in a sample with replacement that favours churners 3:1.
+
+    There are exactly three draws per customer. Every customer gets a row, picked or not.
+    """
     weighted = read_table(spark, data_dir, "customers").select(KEY, churn_weight().alias("weight"))
     picks = draw_keys(weighted, KEY, "weight", DRAWS_PER_CUSTOMER)
     times = picks.groupBy(KEY).agg(F.count("*").alias("times_drawn"))

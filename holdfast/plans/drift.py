@@ -1,4 +1,8 @@
-"""How each model's daily traffic differs from its baseline."""
+"""How each model's daily traffic differs from its baseline.
+
+The jobs return one row per model, day and column. Missing values are left out, and a measure is
+null where the day or the model's baseline has no values.
+"""
 
 from __future__ import annotations
 
@@ -28,7 +32,11 @@ _COUNTS = ("baseline_count", "window_count")
 
 
 def drift_ks(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR) -> DataFrame:
-    """The Kolmogorov-Smirnov test of every numeric column."""
+    """The Kolmogorov-Smirnov test of every numeric column.
+
+    The statistic is the widest gap between the two distribution functions. The p-value is
+    asymptotic and has 6 decimals.
+    """
     measured = drift.cdf_drift(*log_and_baseline(spark, data_dir), monitor, wasserstein=False)
     return _show(measured, monitor, *_COUNTS, "ks_statistic", _pvalue("ks_pvalue"))
 
@@ -36,13 +44,19 @@ def drift_ks(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITO
 def drift_wasserstein(
     spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR
 ) -> DataFrame:
-    """How far every numeric column has moved, in its own units."""
+    """How far every numeric column has moved, in its own units.
+
+    The distance is the area between the two distribution functions.
+    """
     measured = drift.cdf_drift(*log_and_baseline(spark, data_dir), monitor)
     return _show(measured, monitor, *_COUNTS, "wasserstein_distance")
 
 
 def drift_psi(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR) -> DataFrame:
-    """The population stability index of every monitored column."""
+    """The population stability index of every monitored column.
+
+    Numbers are binned at the baseline's deciles, and each share is floored at 0.0001.
+    """
     measured = drift.share_drift(*log_and_baseline(spark, data_dir), monitor)
     return _show(measured, monitor, *_COUNTS, "psi")
 
@@ -50,7 +64,10 @@ def drift_psi(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONIT
 def drift_chi_squared(
     spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR
 ) -> DataFrame:
-    """Pearson's test of whether each categorical column's mix has changed."""
+    """Pearson's test of whether each categorical column's mix has changed.
+
+    The levels are those seen on either side. None is pooled, and there is no continuity correction.
+    """
     monitor = monitor.watching(monitor.categorical)
     measured = drift.share_drift(*log_and_baseline(spark, data_dir), monitor)
     test = "chi2_statistic", "degrees_of_freedom", _pvalue("chi2_pvalue")
@@ -58,13 +75,19 @@ def drift_chi_squared(
 
 
 def drift_js(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR) -> DataFrame:
-    """The Jensen-Shannon distance of every monitored column, from 0 to 1."""
+    """The Jensen-Shannon distance of every monitored column, from 0 to 1.
+
+    It uses the bins of ``drift_psi``, base-2 logarithms and no floor.
+    """
     measured = drift.share_drift(*log_and_baseline(spark, data_dir), monitor)
     return _show(measured, monitor, "js_distance")
 
 
 def drift_tv(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR) -> DataFrame:
-    """The total variation distance of every monitored column, and its largest single gap."""
+    """The total variation distance of every monitored column, and its largest single gap.
+
+    It uses the bins of ``drift_psi``, without a floor.
+    """
     measured = drift.share_drift(*log_and_baseline(spark, data_dir), monitor)
     return _show(measured, monitor, "tv_distance", "max_share_gap")
 
@@ -77,7 +100,11 @@ def numeric_drift_approx(
 
 
 def sliced_drift(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR) -> DataFrame:
-    """Drift of the scores in each customer slice from the same slice of the baseline."""
+    """Drift of the scores in each customer slice from the same slice of the baseline.
+
+    The whole population has a null ``slice_key``. Each slice is binned at its own baseline's
+    deciles.
+    """
     monitor = replace(monitor.watching([monitor.probability_col]), slices=CUSTOMER_SLICES)
     measured = drift.all_drift(*log_and_baseline(spark, data_dir), monitor, wasserstein=False)
     return measured.select(monitor.model_col, WINDOW, *SLICE, *_COUNTS, "ks_statistic", "psi")
@@ -96,12 +123,19 @@ def event_table_drift(
 
 
 def drift_status(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR) -> DataFrame:
-    """Every model, day and column graded from stable to major drift, and ranked by PSI."""
+    """Every model, day and column graded from stable to major drift, and ranked by PSI.
+
+    A PSI above 0.2 is major and above 0.1 moderate. Otherwise a p-value below 0.05 is significant,
+    and the rest is stable, also without a baseline.
+    """
     return drift.statuses(drift.all_drift(*log_and_baseline(spark, data_dir), monitor), monitor)
 
 
 def drift_alerts(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR) -> DataFrame:
-    """The models, days and columns whose drift needs attention, greatest PSI first."""
+    """The models, days and columns whose drift needs attention, greatest PSI first.
+
+    These are the rows of ``drift_status`` that are not stable. Their number is logged.
+    """
     measured = drift.all_drift(*log_and_baseline(spark, data_dir), monitor, wasserstein=False)
     alerts = materialize(drift.alerts(measured, monitor))
     logger.info("%d drift alerts fire", alerts.count())

@@ -70,7 +70,10 @@ def champion_evaluation(
     output_dir: str | None = None,
     registry_dir: str | None = None,
 ) -> DataFrame:
-    """The Champion's validation metrics; its confusion matrix and curves are stored beside them."""
+    """The Champion's validation metrics; its confusion matrix and curves are stored beside them.
+
+    One row. Labelled val customers without features are scored too, as they would be in service.
+    """
     champion = Registry.open(spark, registry_dir or data_dir).load(MODEL_NAME, CHAMPION)
     scored = champion.model.with_probability(validation_rows(spark, data_dir))
     return store_evaluation(Warehouse(spark, output_dir), champion.model_id, scored)
@@ -79,7 +82,11 @@ def champion_evaluation(
 def champion_comparison(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None
 ) -> DataFrame:
-    """F1 and AUC of every model name's Champion on the test split; null without a Champion."""
+    """F1 and AUC of every model name's Champion on the test split; null without a Champion.
+
+    All models score the same holdout, the labelled and known test customers, so that their figures
+    can be compared. Both metrics have 4 decimals.
+    """
     registry = Registry.open(spark, registry_dir or data_dir)
     labels = read_table(spark, data_dir, "churn_labels").where("churn IS NOT NULL")
     holdout = split_inputs(labels, current_features(spark, data_dir), "test")
@@ -103,7 +110,10 @@ def champion_comparison(
 def model_version_leaderboard(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None
 ) -> DataFrame:
-    """Every stored model version, ranked by its F1 on today's validation set."""
+    """Every stored model version, ranked by its F1 on today's validation set.
+
+    Versions without an alias take part. Ties go by ``model_id``.
+    """
     registry = Registry.open(spark, registry_dir or data_dir)
     versions = registry.load_all(registry.read("model_versions"))
     return _version_metrics(validation_rows(spark, data_dir), versions).select(
@@ -117,18 +127,28 @@ def model_version_leaderboard(
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each deployed model's logged predictions by actual and predicted class."""
+    """Each deployed model's logged predictions by actual and predicted class.
+
+    Four rows per model, from the calls whose label and prediction are both 0 or 1.
+    """
     return evaluation.confusion_table(_logged_counts(spark, data_dir), _MODEL)
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each deployed model's precision, recall and F1 for the churn class."""
+    """Each deployed model's precision, recall and F1 for the churn class.
+
+    They use the prediction as it was served, and each is 0 where it would divide by 0.
+    """
     counts = _logged_counts(spark, data_dir)
     return counts.select(*_MODEL, "labelled_rows", *evaluation.positive_scores())
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each deployed model's exact area under the ROC curve."""
+    """Each deployed model's exact area under the ROC curve.
+
+    Like the three curves, it uses every call with a 0/1 label and a probability from 0 to 1,
+    without binning the scores.
+    """
     metrics = evaluation.summary_metrics(_logged_sweep(spark, data_dir), _MODEL)
     return metrics.select(*_MODEL, "positives", "negatives", "roc_auc")
 
@@ -151,7 +171,10 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more churn each deployed model's top deciles hold than its whole traffic."""
+    """How much more churn each deployed model's top deciles hold than its whole traffic.
+
+    Ten rows per model. Tied scores stay together, so a decile may cover more than its share.
+    """
     return evaluation.lift_points(_logged_sweep(spark, data_dir), _MODEL)
 
 

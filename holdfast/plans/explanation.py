@@ -20,7 +20,11 @@ from holdfast.sources.tables import Warehouse
 def shapley_attributions(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None
 ) -> DataFrame:
-    """The Champion's log-odds for each val customer, split into one contribution per feature."""
+    """The Champion's log-odds for each val customer, split into one contribution per feature.
+
+    One row per customer and feature, zeros included. A feature is a numeric input or one level of a
+    text input. ``base_value`` plus a customer's attributions is their log-odds.
+    """
     model = _champion_trees(spark, registry_dir or data_dir)
     return explain.feature_attributions(_val_split(spark, data_dir), model).select(
         KEY, "feature_name", "attribution", F.lit(model.base_value).alias("base_value")
@@ -30,7 +34,11 @@ def shapley_attributions(
 def feature_importance(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None
 ) -> DataFrame:
-    """The Champion's features by their mean effect on the val split, with each one's direction."""
+    """The Champion's features by their mean effect on the val split, with each one's direction.
+
+    The effect is the mean absolute Shapley value. A positive ``value_covariance`` means that high
+    values raise the risk.
+    """
     model = _champion_trees(spark, registry_dir or data_dir)
     return explain.feature_importances(_val_split(spark, data_dir), model)
 
@@ -38,7 +46,10 @@ def feature_importance(
 def top_churn_reasons(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None, count: int = 3
 ) -> DataFrame:
-    """The inputs that most raise the risk of each test customer who is predicted to churn."""
+    """The inputs that most raise the risk of each test customer who is predicted to churn.
+
+    Up to ``count`` rows per customer, strongest first. Inputs that lower the risk never appear.
+    """
     model = _champion_trees(spark, registry_dir or data_dir)
     labels = read_table(spark, data_dir, "churn_labels")
     at_risk = predictions(labels, current_features(spark, data_dir), model).where("prediction = 1")

@@ -35,7 +35,11 @@ def preview_rows(spark: SparkSession, data_dir: str, count: int = 10) -> DataFra
 
 
 def churn_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, share, mean tenure, mean charges and tickets per customer of each churn class."""
+    """Size, share, mean tenure, mean charges and tickets per customer of each churn class.
+
+    Null is a class of its own. Customers without tickets count, and tickets are totalled before the
+    join, so they never weigh a customer's tenure or charges.
+    """
     tickets = read_table(spark, data_dir, "service_tickets").groupBy(KEY).count()
     means = {
         "avg_tenure": rounded(F.avg("tenure_months"), 1),
@@ -54,7 +58,11 @@ def churn_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per churn class within each value of every categorical input."""
+    """Customers per churn class within each value of every categorical input.
+
+    One row per attribute, value and class that occur together. Nulls and stray spellings are
+    segments of their own, so that they can be noticed.
+    """
     return (
         read_table(spark, data_dir, "customers")
         .unpivot("churn", list(TEXT_INPUTS), "attribute", "segment")
@@ -73,7 +81,11 @@ def ticket_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_mix_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticket categories of churned, retained and unlabelled customers, and of unknown accounts."""
+    """Ticket categories of churned, retained and unlabelled customers, and of unknown accounts.
+
+    One row per cohort and category, with its tickets, its distinct customers and its share of the
+    cohort's tickets. Every ticket belongs to exactly one cohort.
+    """
     per_account = read_table(spark, data_dir, "service_tickets").groupBy(KEY, "category").count()
     cohort = (
         F.when(F.col("churn") == "Yes", "churned")

@@ -115,14 +115,21 @@ def store_training_set(warehouse: Warehouse, labels: DataFrame, **properties) ->
 def feature_table_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build and publish the feature table, and return it as stored."""
+    """Build and publish the feature table, and return it as stored.
+
+    One row per customer. Ticket features cover tickets of any date or status and are 0 without any.
+    Nothing is written if ``customer_id`` is null or repeated.
+    """
     table = Warehouse(spark, output_dir).table(FEATURE_TABLE)
     publish_customer_features(table, current_features(spark, data_dir))
     return table.read()
 
 
 def ticket_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticket counts, mean resolution time and latest ticket of every account that has tickets."""
+    """Ticket counts, mean resolution time and latest ticket of every account that has tickets.
+
+    Unknown accounts are included, and tickets without an account form one row.
+    """
     tickets = read_table(spark, data_dir, "service_tickets")
     return TICKET_ACTIVITY.summarise(tickets, "last_ticket_date")
 
@@ -136,14 +143,22 @@ def on_demand_price_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_set_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the features, then store and return the training set looked up from them."""
+    """Publish the features, then store and return the training set looked up from them.
+
+    One row per train or val label. The label of an unknown customer stays, with null features. The
+    stored table's properties name the model inputs and their sources.
+    """
     warehouse = Warehouse(spark, output_dir)
     publish_customer_features(warehouse.table(FEATURE_TABLE), current_features(spark, data_dir))
     return store_training_set(warehouse, read_table(spark, data_dir, "churn_labels"))
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticket features as of each label's date, so that later tickets cannot leak the outcome."""
+    """Ticket features as of each label's date, so that later tickets cannot leak the outcome.
+
+    One row per label. Only tickets created strictly before ``label_date`` count; the account's
+    other tickets, undated ones included, are ``excluded_tickets``.
+    """
     labels = read_table(spark, data_dir, "churn_labels")
     tickets = read_table(spark, data_dir, "service_tickets")
     return TICKET_ACTIVITY.as_of(labels, tickets, "label_date", "excluded_tickets")
@@ -155,7 +170,10 @@ def feature_history_backfill(
     output_dir: str | None = None,
     dates: Sequence[date] = MONTH_STARTS,
 ) -> DataFrame:
-    """Store every customer's ticket features as of each date, leaving other stored dates alone."""
+    """Store every customer's ticket features as of each date, leaving other stored dates alone.
+
+    One row per customer and ``as_of`` date, from the tickets created before that day began.
+    """
     customers = read_table(spark, data_dir, "customers")
     tickets = read_table(spark, data_dir, "service_tickets")
     table = Warehouse(spark, output_dir).table("customer_feature_history")

@@ -56,7 +56,11 @@ def load_csv_folder(
 
 
 def raw_tables_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Send the raw tables through CSV files and back, and measure every column that was stored."""
+    """Send the raw tables through CSV files and back, and measure every column that was stored.
+
+    Every row and value survives the trip, except that empty text becomes null. The result has one
+    row per table and column, measured on the written tables.
+    """
     warehouse = Warehouse(spark, output_dir)
     folder = fresh_folder(warehouse.path, "csv")
     tables = {name: read_table(spark, data_dir, name) for name in UPLOADED_TABLES}
@@ -73,7 +77,12 @@ def parse_uploaded(lines: DataFrame, table: str) -> DataFrame:
 def upload_load_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the uploads that have all three files, quarantine bad lines, and report on each file."""
+    """Load the uploads that have all three files, quarantine bad lines, and report on each file.
+
+    The result has one row per upload and expected file. A file is ``missing``, ``refused`` because
+    another one of its upload is missing, or ``loaded``. The counts come from the stored tables,
+    which a rerun replaces.
+    """
     warehouse = Warehouse(spark, output_dir)
     lines = read_table(spark, data_dir, "upload_lines")
     files = materialize(_expected_files(lines))
@@ -100,13 +109,21 @@ def upload_load_report(
 
 
 def customer_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every uploaded customer line as typed columns, or the reason why it cannot be read."""
+    """Every uploaded customer line as typed columns, or the reason why it cannot be read.
+
+    One row per data line of any upload's ``customers.csv``, repeats included. See ``parse_lines``
+    for the problems.
+    """
     parsed = parse_uploaded(read_table(spark, data_dir, "upload_lines"), "customers")
     return parsed.select("line_id", "problem", *schemas.CUSTOMERS)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column names and types of every uploaded file, judged from all of its lines."""
+    """The column names and types of every uploaded file, judged from all of its lines.
+
+    One row per file and header field. The type is the first of bigint, double and timestamp that
+    fits every non-empty value, else string, so one stray value changes it.
+    """
     lines, file = read_table(spark, data_dir, "upload_lines"), ["upload_id", "file_name"]
     headers = (
         lines.where("line_no = 1")
@@ -117,7 +134,11 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each source could be published as a keyed table, and its rows without a customer."""
+    """Whether each source could be published as a keyed table, and its rows without a customer.
+
+    One row per table. ``surplus_rows`` would have to go to make the key unique, and ``orphan_rows``
+    have a null or unknown customer.
+    """
     tables = {name: (read_table(spark, data_dir, name), key) for name, key in SOURCE_KEYS.items()}
     return audit_keys(tables, read_table(spark, data_dir, "customers"), KEY)
 

@@ -149,7 +149,10 @@ class Lifecycle:
 def churn_lifecycle_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Go from the raw tables to drift alerts, resuming where an earlier run stopped."""
+    """Go from the raw tables to drift alerts, resuming where an earlier run stopped.
+
+    The result has one row per stage, with the number of rows it stored.
+    """
     lifecycle = Lifecycle(Warehouse(spark, output_dir), data_dir, run_date)
     lifecycle.resume()
     return lifecycle.summary()

@@ -69,7 +69,11 @@ def log_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_label_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored copy of the log up to date, and merge ground truth into it."""
+    """Bring the stored copy of the log up to date, and merge ground truth into it.
+
+    Every logged row stays, and a label that was logged is never overwritten. Merging the same
+    labels again changes nothing.
+    """
     table = Warehouse(spark, output_dir).table("labelled_inference_log")
     log = read_table(spark, data_dir, "inference_log").withColumn("label_source", F.lit("log"))
     if table.exists():
@@ -83,7 +87,11 @@ def late_label_merge(
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model and input, how often and how far callers' values differ from the offline ones."""
+    """Per model and input, how often and how far callers' values differ from the offline ones.
+
+    Calls about unknown customers are left out. ``one_missing`` counts calls where only one side has
+    a value, and ``differing`` those where both have one and they differ.
+    """
     offline = model_inputs(current_features(spark, data_dir)).withColumnsRenamed(
         {name: f"offline_{name}" for name in MODEL_INPUTS}
     )

@@ -33,7 +33,11 @@ def log_and_baseline(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 def column_profile(
     spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR
 ) -> DataFrame:
-    """Statistics of every monitored column, per model and day and for each model's baseline."""
+    """Statistics of every monitored column, per model and day and for each model's baseline.
+
+    Baseline rows have a null ``window_day``. Percentages are of all the group's rows, and text
+    columns only have their count and missing share.
+    """
     observed = monitor.observe(*log_and_baseline(spark, data_dir))
     return column_statistics(observed, monitor).select(log_type(), "*")
 
@@ -41,7 +45,10 @@ def column_profile(
 def profile_quantiles(
     spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR
 ) -> DataFrame:
-    """The exact percentiles of every numeric column, per model and day and for the baselines."""
+    """The exact percentiles of every numeric column, per model and day and for the baselines.
+
+    ``quantiles`` lists 99 values of the column, and is null where the column has none.
+    """
     observed = monitor.observe(*log_and_baseline(spark, data_dir))
     return exact_quantiles(observed, monitor.group, monitor.numeric, 100).select(log_type(), "*")
 
@@ -57,7 +64,11 @@ def profile_sketches_approx(
 def model_quality(
     spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR
 ) -> DataFrame:
-    """Accuracy, averaged precision, recall and F1, and log loss on each day that has labels."""
+    """Accuracy, averaged precision, recall and F1, and log loss on each day that has labels.
+
+    Macro averages weigh both classes alike, weighted ones by their rows, and micro ones equal the
+    accuracy.
+    """
     averages = [
         F.col(f"{metric}_score.{average}").alias(f"{metric}_{average}")
         for metric in ("precision", "recall", "f1")
@@ -73,7 +84,10 @@ def model_quality(
 def sliced_metrics(
     spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR
 ) -> DataFrame:
-    """Daily volume, risk and accuracy of each customer slice, next to the whole population's."""
+    """Daily volume, risk and accuracy of each customer slice, next to the whole population's.
+
+    The whole population has a null ``slice_key``. Null is a slice value like any other.
+    """
     metrics = _window_metrics(spark, data_dir, replace(monitor, slices=CUSTOMER_SLICES))
     return metrics.select(monitor.model_col, WINDOW, *SLICE, *HEADLINE_METRICS)
 
@@ -81,14 +95,20 @@ def sliced_metrics(
 def high_risk_percentage(
     spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR
 ) -> DataFrame:
-    """The custom business metric: the share of each model's daily predictions that flag churn."""
+    """The custom business metric: the share of each model's daily predictions that flag churn.
+
+    Failed calls stay in the denominator. The percentage has 2 decimals.
+    """
     return _window_metrics(spark, data_dir, monitor).select(
         *monitor.group, "row_count", rounded("high_risk_percentage", 2).alias("high_risk_pct")
     )
 
 
 def monitor_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, distinct customers, risk and accuracy over the whole log by day, week and month."""
+    """Volume, distinct customers, risk and accuracy over the whole log by day, week and month.
+
+    Weeks start on Monday. Longer windows weigh every row alike, and customers are counted exactly.
+    """
     windows = {
         name: {"window_start": start.format("date(inference_timestamp)")}
         for name, start in GRANULARITIES.items()

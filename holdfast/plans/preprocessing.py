@@ -26,19 +26,30 @@ _SLOT_SCHEMA = {
 
 
 def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The numeric inputs, centred and scaled by the train split's mean and population deviation."""
+    """The numeric inputs, centred and scaled by the train split's mean and population deviation.
+
+    A missing value becomes 0, and a constant input is only centred. The fitted statistics are
+    stored in ``feature_slots``.
+    """
     rows, encoder = _fit_and_store(spark, data_dir, output_dir)
     return rows.select(KEY, "split", *encoder.scaled())
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The text inputs as lists of indicators for the levels that the train split holds."""
+    """The text inputs as lists of indicators for the levels that the train split holds.
+
+    Levels are in code point order. A null or unseen value gives all zeros. The fitted levels are
+    stored in ``feature_slots``.
+    """
     rows, encoder = _fit_and_store(spark, data_dir, output_dir)
     return rows.select(KEY, "split", *encoder.indicators())
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One vector of scaled numbers and indicators per row; ``feature_slots`` names its slots."""
+    """One vector of scaled numbers and indicators per row; ``feature_slots`` names its slots.
+
+    The slots are those of ``standard_scale`` followed by those of ``one_hot_encode``.
+    """
     rows, encoder = _fit_and_store(spark, data_dir, output_dir)
     return rows.select(KEY, "split", "label", encoder.features())
 

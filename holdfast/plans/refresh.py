@@ -53,7 +53,11 @@ def monitor_refresh(
     output_dir: str | None = None,
     monitor: Monitor = CHURN_MONITOR,
 ) -> DataFrame:
-    """Rewrite both metric tables, check their coverage, and return profile rows with drift."""
+    """Rewrite both metric tables, check their coverage, and return profile rows with drift.
+
+    One row per window or baseline and column, plus one named ``:table`` with accuracy and the
+    custom metrics. A warning is logged if the monitor covers less than ``MIN_COVERAGE``.
+    """
     warehouse = Warehouse(spark, output_dir)
     profile, drifts = refresh_metric_tables(warehouse, *log_and_baseline(spark, data_dir), monitor)
     report("Monitored windows", metric_tables.window_manifest(profile, monitor))
@@ -103,7 +107,10 @@ def quality_report(
     output_dir: str | None = None,
     monitor: Monitor = CHURN_MONITOR,
 ) -> DataFrame:
-    """Store each window's quality metrics and flatten them into a daily report."""
+    """Store each window's quality metrics and flatten them into a daily report.
+
+    One row per model and day that has labels, to 4 decimals.
+    """
     windows = monitor.windows(read_table(spark, data_dir, "inference_log"))
     metrics = metric_tables.whole_table_rows(windows, monitor)
     stored = Warehouse(spark, output_dir).save("quality_metrics", metrics)
@@ -176,7 +183,11 @@ def monitor_incremental_refresh(
     monitor: Monitor = CHURN_MONITOR,
     refresh_times: Sequence[date | None] = REFRESH_TIMES,
 ) -> DataFrame:
-    """Run scheduled refreshes that redo only the windows with new rows, however late those are."""
+    """Run scheduled refreshes that redo only the windows with new rows, however late those are.
+
+    The final table is the same as if it were computed at once. ``last_refresh`` is the last refresh
+    at which a window gained rows, and repeating a refresh changes nothing.
+    """
     log, baseline = log_and_baseline(spark, data_dir)
     incremental = IncrementalMonitor(Warehouse(spark, output_dir), baseline, monitor)
     for until in refresh_times:

@@ -109,7 +109,11 @@ def batch_inference(
     output_dir: str | None = None,
     registry_dir: str | None = None,
 ) -> DataFrame:
-    """Score the test customers with the Champion and replace the predictions table."""
+    """Score the test customers with the Champion and replace the predictions table.
+
+    One row per known test customer, with their inputs. Missing inputs and unseen levels never drop
+    a row. The job fails before writing if the model has no Champion.
+    """
     champion = Registry.open(spark, registry_dir or data_dir).load(MODEL_NAME, CHAMPION)
     labels = read_table(spark, data_dir, "churn_labels")
     scored = predictions(labels, current_features(spark, data_dir), champion.model)
@@ -123,7 +127,10 @@ def baseline_table_build(
     registry_dir: str | None = None,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Score the training customers with the Champion and replace the monitor's baseline table."""
+    """Score the training customers with the Champion and replace the monitor's baseline table.
+
+    The rows carry their label and the Champion's id, and are stamped 25 days before the run.
+    """
     champion = Registry.open(spark, registry_dir or data_dir).load(MODEL_NAME, CHAMPION)
     labels = read_table(spark, data_dir, "churn_labels")
     rows = baseline_rows(labels, current_features(spark, data_dir), champion, run_date)
@@ -139,7 +146,11 @@ def windowed_predictions_build(
     registry_dir: str | None = None,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Replace the monitor's log by two windows of test customers, the second one shifted."""
+    """Replace the monitor's log by two windows of test customers, the second one shifted.
+
+    The windows lie 14 and 2 days before the run. The ``MarketShift`` in the second gives a new
+    monitor known drift to find.
+    """
     champion = Registry.open(spark, registry_dir or data_dir).load(MODEL_NAME, CHAMPION)
     labels = read_table(spark, data_dir, "churn_labels")
     rows = windowed_predictions(labels, current_features(spark, data_dir), champion, run_date)
@@ -151,7 +162,10 @@ def windowed_predictions_build(
 def top_risk_customers(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None, count: int = 100
 ) -> DataFrame:
-    """The customers most likely to churn in each contract type, for a retention campaign."""
+    """The customers most likely to churn in each contract type, for a retention campaign.
+
+    Every customer is scored. Null is a contract type of its own, and ties go by customer id.
+    """
     champion = Registry.open(spark, registry_dir or data_dir).load(MODEL_NAME, CHAMPION)
     scored = champion.model.with_probability(model_inputs(current_features(spark, data_dir)))
     by_risk = Window.partitionBy("contract_type").orderBy(F.desc(PROBABILITY), KEY)
@@ -169,7 +183,11 @@ def what_if_shift_impact(
     registry_dir: str | None = None,
     shift: MarketShift = MarketShift(),
 ) -> DataFrame:
-    """How each part of a market shift, and all three together, would change predicted churn."""
+    """How each part of a market shift, and all three together, would change predicted churn.
+
+    One row per scenario over all customers, with how many cross the decision threshold in either
+    direction compared with ``current``.
+    """
     model = Registry.open(spark, registry_dir or data_dir).load(MODEL_NAME, CHAMPION).model
     today = model.score(model_inputs(current_features(spark, data_dir)))
     cases = today.select(
@@ -194,7 +212,11 @@ def what_if_shift_impact(
 def challenger_shadow_scoring(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None
 ) -> DataFrame:
-    """Replay the log through the Challenger and compare it, day by day, with what was served."""
+    """Replay the log through the Challenger and compare it, day by day, with what was served.
+
+    One row per serving model and day. Failed calls are rescored but not compared, and only compared
+    calls with a label count as right or wrong.
+    """
     model = Registry.open(spark, registry_dir or data_dir).load(MODEL_NAME, CHALLENGER).model
     log = read_table(spark, data_dir, "inference_log")
     replayed = model.score(log.withColumnRenamed("prediction", "served").drop(PROBABILITY))

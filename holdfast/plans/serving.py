@@ -16,7 +16,11 @@ from holdfast.sources.schemas import MODEL_INPUTS
 def request_scoring(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None
 ) -> DataFrame:
-    """One answer per request: the Champion's predictions in record order, or why it is refused."""
+    """One answer per request: the Champion's predictions in record order, or why it is refused.
+
+    A retried request is answered once. One invalid record refuses its whole request, and never any
+    other. See ``decode_requests`` for the statuses.
+    """
     model = Registry.open(spark, registry_dir or data_dir).load(MODEL_NAME, CHAMPION).model
     requests = read_table(spark, data_dir, "serving_requests").select("request_id", "payload")
     answer = ["request_id", "status", "record_count"]
@@ -36,14 +40,22 @@ def request_scoring(
 
 
 def request_signature_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every way in which a request breaks the input signature, to send back to its caller."""
+    """Every way in which a request breaks the input signature, to send back to its caller.
+
+    One row per violation: ``bad_payload`` for a request, ``not_object`` for a record, and
+    ``missing`` or ``wrong_type`` for an input. Null is a valid value, extra fields are ignored, and
+    of repeated fields the last counts.
+    """
     requests = read_table(spark, data_dir, "serving_requests").select("request_id", "payload")
     decoded = decode_requests(requests, MODEL_INPUTS)
     return decoded.select("request_id", F.inline("violations")).distinct()
 
 
 def request_payload_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's model inputs as the body of a scoring request."""
+    """Each customer's model inputs as the body of a scoring request.
+
+    Missing values are written as null, so ``request_scoring`` accepts every payload.
+    """
     inputs = model_inputs(current_features(spark, data_dir))
     return inputs.select(KEY, encode_request(MODEL_INPUTS).alias("payload"))
 

@@ -102,7 +102,11 @@ def boosted_trees_train(
     output_dir: str | None = None,
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
-    """Fit and store boosted trees on the train split, and score the train and val examples."""
+    """Fit and store boosted trees on the train split, and score the train and val examples.
+
+    Examples are the labelled rows of the training set. The stored model is reloaded and must score
+    the val examples the same.
+    """
     examples = churn_examples(spark, data_dir)
     model = fit_boosted_trees(examples, settings)
     store_model(model, Warehouse(spark, output_dir).model_folder, examples.val)
@@ -112,7 +116,11 @@ def boosted_trees_train(
 def logistic_regression_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit the penalised linear model, store its weights by slot name, and score all examples."""
+    """Fit the penalised linear model, store its weights by slot name, and score all examples.
+
+    The model works on the slots of ``feature_matrix``. The job fails unless the train split holds
+    both classes.
+    """
     examples = churn_examples(spark, data_dir)
     fitted = families.fit_logistic_regression(examples)
     intercept, weights = families.linear_weights(fitted)
@@ -132,7 +140,11 @@ def random_forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def hyperparameter_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trial_count: int = 10
 ) -> DataFrame:
-    """Try randomly drawn boosted-tree settings, record the trials and rank them by val F1."""
+    """Try randomly drawn boosted-tree settings, record the trials and rank them by val F1.
+
+    One row per trial, with its settings and validation results; ties go to the earlier trial. The
+    trials are appended to ``tuning_trials`` and their parent run to ``tuning_searches``.
+    """
     examples = churn_examples(spark, data_dir)
     results = search.random_search(examples, trial_count)
     record_search(Warehouse(spark, output_dir), "random search", results)
@@ -145,7 +157,11 @@ def adaptive_hyperparameter_search(
     output_dir: str | None = None,
     waves: Sequence[int] = (8, 4, 4),
 ) -> DataFrame:
-    """Search in waves, drawing each later wave's settings near the best trials so far."""
+    """Search in waves, drawing each later wave's settings near the best trials so far.
+
+    The rows are those of ``hyperparameter_search``, with both penalties and with ``guided``, which
+    is false in the random first wave.
+    """
     examples = churn_examples(spark, data_dir)
     results = search.guided_search(examples, waves)
     record_search(Warehouse(spark, output_dir), "guided search", results)
@@ -199,7 +215,11 @@ def model_family_search(
     max_trials: int = 20,
     budget_minutes: float = 10.0,
 ) -> DataFrame:
-    """Search four model families within a budget and promote the best by F1 as ``churn_auto``."""
+    """Search four model families within a budget and promote the best by F1 as ``churn_auto``.
+
+    Only labelled, known customers are used. Every family gets a trial. Further waves start while
+    trials and time remain and the last wave raised the best F1.
+    """
     warehouse = Warehouse(spark, output_dir)
     assembled = current_training_set(spark, data_dir)
     # Ticket counts are null only where the lookup found no customer.
@@ -218,12 +238,19 @@ def model_family_search(
 
 
 def trial_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The finished trials of every tracked search in order of F1, and how the best F1 grew."""
+    """The finished trials of every tracked search in order of F1, and how the best F1 grew.
+
+    A trial counts once however often it was exported, and only if it finished with a finite F1.
+    Ties go to the earlier trial.
+    """
     return trials.leaderboard(read_table(spark, data_dir, "tuning_trials"))
 
 
 def best_trial_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winning run of every tracked search, with the settings to refit."""
+    """The winning run of every tracked search, with the settings to refit.
+
+    One row per search, also if none of its trials is usable.
+    """
     return trials.best_trials(read_table(spark, data_dir, "tuning_trials"))
 
 

@@ -82,28 +82,27 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **properties) -> None:
         """Replace the table's rows, schema and properties."""
-        self._publish(rows, self._write(rows, partition_by), properties)
+        base = Version(self.version.number)
+        self._publish(base, rows, self._write(base, rows, partition_by), properties)
 
-    def append(self, rows: DataFrame, partition_by: str | None = None, **properties) -> None:
-        version = self._version_to_extend(rows)
-        folders = [*version.folders, *self._write(rows, partition_by)]
-        self._publish(rows, folders, version.properties | properties)
+    def append(self, rows: DataFrame, **properties) -> None:
+        base = self._version_to_extend(rows)
+        self._publish(base, rows, [*base.folders, *self._write(base, rows)], properties)
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, **properties) -> None:
         """Replace the partitions that ``rows`` falls into, and leave the others untouched."""
-        version = self._version_to_extend(rows)
-        written = self._write(rows, partition_by)
+        base = self._version_to_extend(rows)
+        written = self._write(base, rows, partition_by)
         replaced = {_partition(folder) for folder in written}
-        kept = [folder for folder in version.folders if _partition(folder) not in replaced]
-        self._publish(rows, kept + written, version.properties | properties)
+        kept = [folder for folder in base.folders if _partition(folder) not in replaced]
+        self._publish(base, rows, kept + written, properties)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **properties) -> None:
         """Add ``rows`` in place of stored rows with the same keys, writing only ``rows``."""
-        version = self._version_to_extend(rows, keys)
-        if len(version.folders) > MAX_PENDING_UPSERTS:
+        if len(self.version.folders) > MAX_PENDING_UPSERTS:
             self.compact()
-        folders = [*self.version.folders, *self._write(rows)]
-        self._publish(rows, folders, version.properties | properties, keys)
+        base = self._version_to_extend(rows, keys)
+        self._publish(base, rows, [*base.folders, *self._write(base, rows)], properties, keys)
 
     def compact(self, partition_by: str | None = None) -> None:
         """Rewrite the rows of many small changes as one, keeping the properties."""
@@ -125,18 +124,24 @@ class Table:
             raise ValueError(f"{self.path} only takes upserts by {list(version.upsert_keys)}")
         return version
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> list[str]:
-        change = f"{_CHANGE}={self.version.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, base: Version, rows: DataFrame, partition_by: str | None = None) -> list[str]:
+        change = f"{_CHANGE}={base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{change}", partitionBy=partition_by)
         names = Folder(self.spark, f"{self.path}/{change}").names() if partition_by else []
         return [f"{change}/{name}" for name in names if "=" in name] or [change]
 
     def _publish(
-        self, rows: DataFrame, folders: list[str], properties: dict, keys: Sequence[str] = ()
+        self,
+        base: Version,
+        rows: DataFrame,
+        folders: list[str],
+        properties: dict,
+        keys: Sequence[str] = (),
     ) -> None:
-        number = self.version.number + 1
-        version = Version(number, rows.schema.jsonValue(), folders, list(keys), properties)
-        self._versions.create_json(f"{number}.json", asdict(version))
+        """Create the version after ``base``. This fails if another writer has created it since."""
+        schema, properties = rows.schema.jsonValue(), base.properties | properties
+        version = Version(base.number + 1, schema, folders, list(keys), properties)
+        self._versions.create_json(f"{version.number}.json", asdict(version))
 
 
 class Warehouse:

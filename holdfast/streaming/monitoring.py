@@ -89,7 +89,10 @@ def stream_drift_alerts(
     monitor: Monitor = CHURN_MONITOR,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The drift alerts that stand once the log that has arrived is taken in."""
+    """The drift alerts that stand once the log that has arrived is taken in.
+
+    They equal those of ``drift_alerts``, however the log was ordered or cut into batches.
+    """
     warehouse = Warehouse(spark, output_dir)
     log = stream_table(spark, data_dir, "inference_log", files_per_batch)
     baseline = read_table(spark, data_dir, "baseline_log")

@@ -51,7 +51,11 @@ def stream_request_scoring(
     registry_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Score the requests that have arrived with the Champion, and return every scored record."""
+    """Score the requests that have arrived with the Champion, and return every scored record.
+
+    The stored table also keeps each record's inputs, and refused requests go to a table of their
+    own.
+    """
     champion = Registry.open(spark, registry_dir or data_dir).load(MODEL_NAME, CHAMPION)
     warehouse = Warehouse(spark, output_dir)
     requests = stream_table(spark, data_dir, "serving_requests", files_per_batch)

@@ -69,7 +69,11 @@ def stream_ticket_features(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Every customer's ticket features over the tickets that have arrived."""
+    """Every customer's ticket features over the tickets that have arrived.
+
+    They equal those of ``feature_table_build``, however the tickets were ordered or cut into
+    batches.
+    """
     warehouse = Warehouse(spark, output_dir)
     tickets = stream_table(spark, data_dir, "service_tickets", files_per_batch)
     customers = read_table(spark, data_dir, "customers")
@@ -83,7 +87,10 @@ def stream_ticket_upload_upsert(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The latest version of every ticket in the uploads that have arrived."""
+    """The latest version of every ticket in the uploads that have arrived.
+
+    The well-formed line with the greatest ``line_id`` wins as a whole, even if it arrives first.
+    """
     warehouse = Warehouse(spark, output_dir)
     lines = stream_table(spark, data_dir, "upload_lines", files_per_batch)
     start_ticket_upserts(lines, warehouse).awaitTermination()

@@ -76,6 +76,19 @@ def test_changes_that_do_not_fit_are_refused(spark, warehouse, pairs):
         table.append(pairs(("a", 2)))
 
 
+def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(warehouse, pairs, monkeypatch):
+    slow, write = warehouse.table("t"), tables.Table._write
+
+    def overtaken(*arguments):
+        warehouse.table("t").append(pairs(("first", 1)))
+        return write(slow, *arguments)
+
+    monkeypatch.setattr(slow, "_write", overtaken)
+    with pytest.raises(FileExistsError):
+        slow.append(pairs(("second", 2)))
+    assert content(slow) == [("first", 1)]
+
+
 def test_an_output_folder_can_be_read_as_an_input_folder(spark, warehouse, pairs):
     warehouse.table("t").append(pairs(("a", 1)))
     warehouse.table("t").append(pairs(("a", 1)))

@@ -94,31 +94,31 @@ class Activity:
     def history(self, entities: DataFrame, events: DataFrame, dates: Sequence[date]) -> DataFrame:
         """Features of every entity from the events before each date, which becomes ``as_of``.
 
-        An event is totalled once, under the first date that sees it, and a running sum over an
-        entity's few dates carries it forward.
+        An event is totalled once, under the first date that sees it. Running sums are taken over
+        the few dates on which an entity changes, and only then repeated for the dates in between.
         """
         dates = sorted(set(dates))
-        event_day = F.col(self.time_col).cast("date")
-        first_seen = F.coalesce(*[F.when(event_day < day, day) for day in dates])
+        dates_missed = " + ".join(f"int({quoted(self.time_col)} >= DATE '{day}')" for day in dates)
         gains = (
-            events.where(event_day < dates[-1])
-            .groupBy(self.key, first_seen.alias("as_of"))
-            .agg(F.struct(*self._aggregates()).alias("gain"))
-            .groupBy(self.key)
-            .agg(F.map_from_entries(F.collect_list(F.struct("as_of", "gain"))).alias("gains"))
+            events.withColumn("step", F.expr(dates_missed))
+            .where(F.col("step") < len(dates))
+            .groupBy(self.key, "step")
+            .agg(*self._aggregates())
         )
-        # The merge join leaves the rows partitioned by key, so the window needs no shuffle.
-        dated = (
-            entities.select(self.key)
-            .join(gains.hint("merge"), self.key, "left")
-            .withColumn("as_of", F.explode(F.lit(dates)))
-            .select(self.key, "as_of", F.try_element_at("gains", "as_of").alias("gain"))
+        # An entity starts with a row ahead of all dates, which also marks its key as known.
+        starts = entities.select(self.key, F.lit(-1).alias("step"))
+        so_far = Window.partitionBy(self.key).orderBy("step")
+        changes = starts.unionByName(gains, allowMissingColumns=True).select(
+            self.key,
+            (F.min("step").over(so_far) < 0).alias("known"),
+            F.greatest("step", F.lit(0)).alias("since"),
+            F.lead("step", 1, len(dates)).over(so_far).alias("until"),
+            *[F.sum(name).over(so_far).alias(name) for name in self.total_names],
         )
-        so_far = Window.partitionBy(self.key).orderBy("as_of")
-        totals = dated.withColumns(
-            {name: F.sum(f"gain.{name}").over(so_far) for name in self.total_names}
+        covered = F.slice(F.lit(dates), F.col("since") + 1, F.col("until") - F.col("since"))
+        return self.with_features(changes.where("known")).select(
+            self.key, F.explode(covered).alias("as_of"), *self.feature_names
         )
-        return self.with_features(totals).select(self.key, "as_of", *self.feature_names)
 
     def _aggregates(self, included: str = "true") -> list[Column]:
         """The totals over the events that meet a SQL condition."""

@@ -8,27 +8,29 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from holdfast.operators.skew import SAMPLES_PER_TASK, load_sample
 from holdfast.session import materialize
 
-_RANGE = "_range"
+RANGE = "_range"
 
 
 @dataclass(frozen=True)
 class Ordering:
     """Ascending order by the ``order`` columns within each group of the ``by`` columns.
 
-    ``range_number`` must never fall along that order. Without one, every group is sorted whole,
-    which suits only groups of a known small size.
+    ``with_range`` adds the column ``RANGE``, a number that never falls along that order. Without
+    it every group is sorted whole, which suits only groups of a known small size.
     """
 
     by: Sequence[str]
     order: Sequence[str]
-    range_number: Column | None = None
+    with_range: Callable[[DataFrame], DataFrame] | None = None
     most_ranges: int = 1
 
     @classmethod
@@ -53,15 +55,14 @@ class Ordering:
             F.sort_array(F.collect_list(point)), lambda _, at: (at + 1) % SAMPLES_PER_TASK == 0
         )
         groups = reshape(sample).groupBy(*by).agg(F.array_distinct(spaced).alias("cuts"))
-        text, count, most = groups.agg(
-            F.to_json(F.sort_array(F.flatten(F.collect_list("cuts")))),
-            F.sum(F.size("cuts")),
+        cuts, most = groups.agg(
+            F.expr("transform(sort_array(flatten(collect_list(cuts))), cut -> to_json(cut))"),
             F.max(F.size("cuts")),
         ).first()
-        if not count:
+        if not cuts:
             return cls(by, order)
-        cuts = F.from_json(F.lit(text), groups.schema["cuts"].dataType)
-        return cls(by, order, _count_below(cuts, count, point), most + 1)
+        search = partial(_count_cuts_below, point, cuts, groups.schema["cuts"].dataType)
+        return cls(by, order, search, most + 1)
 
     def running_sums(self, rows: DataFrame, **amounts: Sequence[str]) -> DataFrame:
         """Add running sums of the named columns.
@@ -75,7 +76,7 @@ class Ordering:
             window = self._within_range(apart)
             through = _or_zero(F.sum(amount).over(window))
             total = F.sum(amount).over(_whole(window))
-            if self.range_number is not None:
+            if self.with_range is not None:
                 across = self._across_ranges(apart)
                 carried[f"_{amount}_earlier"] = F.sum(amount).over(_earlier(across))
                 carried[f"_{amount}_total"] = F.sum(amount).over(_whole(across))
@@ -91,7 +92,7 @@ class Ordering:
 
     def running_max(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add ``name``: the greatest ``value`` among the rows up to this one and its ties."""
-        seen = F.col(value) if self.range_number is None else F.greatest(value, "_earlier")
+        seen = F.col(value) if self.with_range is None else F.greatest(value, "_earlier")
         best = F.max(seen).over(self._within_range())
         carried = {"_earlier": F.max(value).over(_earlier(self._across_ranges()))}
         return self._evaluate(rows, {name: best}, [], [F.max(value).alias(value)], carried)
@@ -102,11 +103,11 @@ class Ordering:
         return counted.select(*rows.columns, (F.col("_rows_before") + 1).alias(name))
 
     def _within_range(self, apart: Sequence[str] = ()) -> WindowSpec:
-        ranges = [] if self.range_number is None else [_RANGE]
+        ranges = [] if self.with_range is None else [RANGE]
         return Window.partitionBy(*ranges, *self.by, *apart).orderBy(*self.order)
 
     def _across_ranges(self, apart: Sequence[str] = ()) -> WindowSpec:
-        return Window.partitionBy(*self.by, *apart).orderBy(_RANGE)
+        return Window.partitionBy(*self.by, *apart).orderBy(RANGE)
 
     def _evaluate(
         self,
@@ -121,10 +122,10 @@ class Ordering:
         That row has a null sort key, so it comes first. Unlike a join, it needs neither a
         broadcast nor a second shuffle of ``rows``.
         """
-        if self.range_number is None:
+        if self.with_range is None:
             return rows.withColumns(outputs)
-        ranged = rows.withColumn(_RANGE, self.range_number)
-        cell = [*self.by, *apart, _RANGE]
+        ranged = self.with_range(rows)
+        cell = [*self.by, *apart, RANGE]
         carriers = ranged.groupBy(*cell).agg(*subtotals).withColumns(carried)
         return (
             ranged.withColumn("_is_data", F.lit(True))
@@ -143,15 +144,19 @@ def rank_rows(rows: DataFrame, name: str, *sort_keys: Column) -> DataFrame:
     return ranked.select(*rows.columns, F.col(name).cast("int"))
 
 
-def _count_below(ascending: Column, size: int, value: Column) -> Column:
-    """How many entries of a sorted array are less than ``value``, by binary search."""
-    strides = [1 << bit for bit in reversed(range(size.bit_length()))]
+def _count_cuts_below(
+    point: Column, cuts: Sequence[str], list_type: DataType, rows: DataFrame
+) -> DataFrame:
+    """Number each row's range by a binary search in the ascending ``cuts``, given as JSON.
 
-    def advance(found: Column, stride: Column) -> Column:
-        further = found + stride
-        return F.when(F.try_element_at(ascending, further) < value, further).otherwise(found)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    Each level of the search tree is one projection, which keeps the search in generated code.
+    """
+    rows = rows.withColumns({"_point": point, RANGE: F.lit(0)})
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = ",".join(cuts[2**level - 1 :: 2 ** (level + 1)])
+        passed = F.get(F.from_json(F.lit(f"[{pivots}]"), list_type), RANGE) < F.col("_point")
+        rows = rows.withColumn(RANGE, 2 * F.col(RANGE) + passed.eqNullSafe(True).cast("int"))
+    return rows.drop("_point")
 
 
 def _whole(window: WindowSpec) -> WindowSpec:

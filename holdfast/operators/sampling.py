@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED, Draws
-from holdfast.operators.ordering import Ordering
+from holdfast.operators.ordering import RANGE, Ordering
 
 _MIN_RANGE_BITS, _MAX_RANGE_BITS = 6, 16
 _ROWS_PER_RANGE = 100_000
@@ -45,7 +45,8 @@ def _end_to_end(rows: DataFrame, key: str, weight: str, row_count: int) -> DataF
         key, F.xxhash64(key).alias("hash"), F.col(weight).alias("weight")
     )
     bits = min(max((row_count // _ROWS_PER_RANGE).bit_length(), _MIN_RANGE_BITS), _MAX_RANGE_BITS)
-    ordering = Ordering([], ["hash", key], F.shiftright("hash", 64 - bits), 2**bits)
+    leading = F.shiftright("hash", 64 - bits)
+    ordering = Ordering([], ["hash", key], lambda keys: keys.withColumn(RANGE, leading), 2**bits)
     return ordering.running_sums(weighted, weight=()).select(
         key, F.expr("weight_through - weight AS low"), F.expr("weight_through - 1 AS high")
     )

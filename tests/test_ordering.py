@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.operators import skew
-from holdfast.operators.ordering import Ordering, rank_rows
+from holdfast.operators.ordering import RANGE, Ordering, rank_rows
 from holdfast.operators.quantiles import exact_quantiles
 from tests.helpers import assert_same_rows, frame, plan_of, rows_of, session_settings
 
@@ -56,7 +56,7 @@ def test_ranges_stay_near_one_load_however_the_values_cluster(spark):
     rows = spark.range(60_000).selectExpr("id % 3 = 0 AS g", "1 - pow(id + 1, -2) AS v")
     with session_settings(spark, {skew.ROWS_PER_TASK: "2000"}):
         ordering = Ordering.balanced(rows, ["g"], ["v"])
-    sizes = rows.groupBy("g", ordering.range_number).count()
+    sizes = ordering.with_range(rows).groupBy("g", RANGE).count()
     assert sizes.agg(F.max("count")).first()[0] < 3 * 2000
 
 

@@ -8,7 +8,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.classifiers import Classifier, SparkMlClassifier, TreeEnsemble
+from holdfast.models.classifiers import (
+    Classifier,
+    SparkMlClassifier,
+    TreeEnsemble,
+    with_probabilities,
+)
 from holdfast.models.encoder import Encoder
 from holdfast.models.trees import Node
 from holdfast.session import fresh_folder
@@ -32,8 +37,7 @@ def store_model(model: Classifier, parent: str, test_rows: DataFrame) -> str:
         model.model.save(f"{folder}/spark_ml")
     Folder(spark, folder).create_json(_DOCUMENT, document)
 
-    fitted = model.with_probability(test_rows, "_fitted")
-    both = load_model(spark, folder).with_probability(fitted, "_reloaded")
+    both = with_probabilities(test_rows, {"_fitted": model, "_reloaded": load_model(spark, folder)})
     agrees = F.expr("_reloaded BETWEEN 0 AND 1 AND abs(_reloaded - _fitted) < 1e-12")
     differing = both.where(~agrees.eqNullSafe(True)).count()
     if differing:

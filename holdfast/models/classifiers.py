@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from holdfast.functions.labels import predicted_class
 from holdfast.functions.numeric import sigmoid
 from holdfast.models.encoder import Encoder
 from holdfast.models.shapley import attribute, expected_value
-from holdfast.models.trees import Batch, Tree
+from holdfast.models.trees import Batch, PackedTrees, Tree
 from holdfast.sources.schemas import Schema
 
 PROBABILITY = "churn_probability"
@@ -82,7 +82,10 @@ class TreeEnsemble(Classifier):
 
     def with_probability(self, rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
         self.check_signature(rows)
-        inputs, trees, base_margin = self._used_inputs(), self.trees, self.base_margin
+        return rows.withColumn(name, self.probability())
+
+    def probability(self) -> Column:
+        inputs, trees, base_margin = self._used_inputs(), PackedTrees(self.trees), self.base_margin
 
         @F.arrow_udf("double")
         def log_odds(*columns: pa.Array) -> pa.Array:
@@ -92,14 +95,14 @@ class TreeEnsemble(Classifier):
                 total += batch.leaf_values(tree)
             return pa.array(total)
 
-        return rows.withColumn(name, sigmoid(_once(log_odds)(*inputs)))
+        return sigmoid(_once(log_odds)(*inputs))
 
     def attributions(self, features: Sequence[tuple[str, str | None]]) -> Column:
         """A row's Shapley values in the order of ``features``, which must hold all tested ones.
 
         They add up with ``base_value`` to the row's log-odds.
         """
-        inputs, trees = self._used_inputs(), self.trees
+        inputs, trees = self._used_inputs(), PackedTrees(self.trees)
         positions = {feature: at for at, feature in enumerate(features)}
 
         @F.arrow_udf("array<double>")
@@ -133,6 +136,22 @@ class SparkMlClassifier(Classifier):
         return self.model.transform(encoded).select(*rows.columns, positive.alias(name))
 
 
+def with_probabilities(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
+    """Add each model's probability under its name.
+
+    All tree ensembles go in one projection, so that a task needs one Python worker for them and
+    sends it each row once.
+    """
+    ensembles = {}
+    for name, model in models.items():
+        if isinstance(model, TreeEnsemble):
+            model.check_signature(rows)
+            ensembles[name] = model.probability()
+        else:
+            rows = model.with_probability(rows, name)
+    return rows.withColumns(ensembles)
+
+
 def _once(udf):
     """Keep the optimizer from copying a costly function into the filters on its result."""
     return udf.asNondeterministic()

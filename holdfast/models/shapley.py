@@ -8,7 +8,7 @@ Gauss-Legendre quadrature gives exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 
@@ -25,7 +25,7 @@ def expected_value(tree: Tree) -> float:
     return sum(leaf.leaf_value * leaf.cover for leaf in leaves) / tree[0].cover
 
 
-def attribute(trees: Sequence[Tree], positions: Mapping[tuple, int], batch: Batch) -> np.ndarray:
+def attribute(trees: Iterable[Tree], positions: Mapping[tuple, int], batch: Batch) -> np.ndarray:
     """A rows by features matrix of Shapley values; ``positions`` places each tested feature."""
     values = np.zeros((len(positions), batch.size))
     rules: dict[int, tuple[np.ndarray, np.ndarray]] = {}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +36,16 @@ class Node(NamedTuple):
 Tree = Sequence[Node]
 
 
+class PackedTrees:
+    """Trees on their way to a task. Plain tuples pickle many times faster than named ones."""
+
+    def __init__(self, trees: Iterable[Tree]):
+        self._trees = [list(map(tuple, tree)) for tree in trees]
+
+    def __iter__(self) -> Iterator[Tree]:
+        return (list(map(Node._make, tree)) for tree in self._trees)
+
+
 def finite_numbers(column: pa.Array) -> np.ndarray:
     """A numeric column as doubles, with NaN for every null or non-finite value."""
     numbers = column.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)

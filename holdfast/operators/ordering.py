@@ -19,6 +19,8 @@ from holdfast.session import materialize
 
 RANGE = "_range"
 
+_MAX_TASKS_FOR_SMALL_GROUPS = 16
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -32,6 +34,7 @@ class Ordering:
     order: Sequence[str]
     with_range: Callable[[DataFrame], DataFrame] | None = None
     most_ranges: int = 1
+    is_small: bool = False
 
     @classmethod
     def balanced(
@@ -49,7 +52,7 @@ class Ordering:
         """
         sample = load_sample(rows)
         if sample is None:
-            return cls(by, order)
+            return cls(by, order, is_small=True)
         point = F.struct(F.xxhash64(F.lit(0), *by).alias("_group"), *order)
         spaced = F.filter(
             F.sort_array(F.collect_list(point)), lambda _, at: (at + 1) % SAMPLES_PER_TASK == 0
@@ -109,6 +112,11 @@ class Ordering:
     def _across_ranges(self, apart: Sequence[str] = ()) -> WindowSpec:
         return Window.partitionBy(*self.by, *apart).orderBy(RANGE)
 
+    def _side_by_side(self, rows: DataFrame) -> DataFrame:
+        """Spread small groups over the cores. Spark would merge them by size into one slow sort."""
+        tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS_FOR_SMALL_GROUPS)
+        return rows.repartition(tasks, *self.by) if self.is_small and self.by else rows
+
     def _evaluate(
         self,
         rows: DataFrame,
@@ -123,7 +131,7 @@ class Ordering:
         broadcast nor a second shuffle of ``rows``.
         """
         if self.with_range is None:
-            return rows.withColumns(outputs)
+            return self._side_by_side(rows).withColumns(outputs)
         ranged = self.with_range(rows)
         cell = [*self.by, *apart, RANGE]
         carriers = ranged.groupBy(*cell).agg(*subtotals).withColumns(carried)

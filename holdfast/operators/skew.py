@@ -20,7 +20,7 @@ DEFAULT_ROWS_PER_TASK = 250_000
 SAMPLES_PER_TASK = 8
 MAX_SPLITS = 10_000
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 10_000
 
 
 def load_sample(rows: DataFrame) -> DataFrame | None:

@@ -6,6 +6,8 @@ import re
 
 import pytest
 
+from holdfast.models.classifiers import with_probabilities
+from holdfast.models.registry import Registry
 from holdfast.operators.skew import ROWS_PER_TASK
 from holdfast.plans import (
     drift,
@@ -68,3 +70,11 @@ def test_scoring_runs_once_and_top_customers_are_cut_before_the_shuffle(spark, t
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
     assert re.search(r"row_number\(\), 100, Partial", plan)
     assert not columns_read(plan) & {"description", "name", "created_date"}
+
+
+def test_many_models_share_one_python_worker(spark, tiny_dir):
+    registry = Registry.open(spark, tiny_dir)
+    versions = registry.load_all(registry.read("model_versions"))
+    inputs = features.model_inputs(features.current_features(spark, tiny_dir))
+    scored = with_probabilities(inputs, {version.model_id: version.model for version in versions})
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan_of(scored))) == 1

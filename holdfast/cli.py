@@ -15,11 +15,16 @@ from holdfast import plans, streaming
 from holdfast.reporting import logger
 from holdfast.session import build_session
 
+
+def iso_date(text: str) -> date:
+    return date.fromisoformat(text)
+
+
 # Job parameters that can be set by a flag: the flag, its type and its help.
 OPTIONS = {
     "output_dir": ("--output", str, "folder of the stored tables"),
     "registry_dir": ("--registry", str, "folder of the model registry, if not the input folder"),
-    "run_date": ("--run-date", date.fromisoformat, "the day of the run, as YYYY-MM-DD"),
+    "run_date": ("--run-date", iso_date, "the day of the run, as YYYY-MM-DD"),
     "files_per_batch": ("--files-per-batch", int, "most input files per micro-batch"),
     "trial_count": ("--trials", int, "number of trials"),
     "count": ("--count", int, "how many to list or to generate"),

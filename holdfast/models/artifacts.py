@@ -23,11 +23,12 @@ _DOCUMENT = "model.json"
 
 
 def store_model(model: Classifier, parent: str, test_rows: DataFrame) -> str:
-    """Save a model in a new folder under ``parent`` and return the folder.
+    """Save a model in a new folder under ``parent`` and return its full path.
 
     Raises unless the reloaded model gives ``test_rows`` the same valid probabilities.
     """
-    spark, folder = test_rows.sparkSession, fresh_folder(parent, "model")
+    spark = test_rows.sparkSession
+    folder = fresh_folder(Folder(spark, parent).qualified_path, "model")
     document = {"signature": model.signature, "encoder": None}
     if model.encoder:
         document |= {"encoder": asdict(model.encoder), "slot_names": model.encoder.slot_names}

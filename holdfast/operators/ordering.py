@@ -27,7 +27,8 @@ class Ordering:
     """Ascending order by the ``order`` columns within each group of the ``by`` columns.
 
     ``with_range`` adds the column ``RANGE``, a number that never falls along that order. Without
-    it every group is sorted whole, which suits only groups of a known small size.
+    it every group is sorted whole, which suits only groups of a known small size. ``is_small`` says
+    that all groups together are about one task's load.
     """
 
     by: Sequence[str]

@@ -17,6 +17,11 @@ class Folder:
         self._root = self._make_path(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._system.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import numpy as np
 import pytest
@@ -73,7 +74,9 @@ def test_logistic_regression_reaches_the_minimum_that_newton_finds(spark, awkwar
 def test_a_spark_ml_model_scores_alike_after_reloading(spark, awkward_dir, warehouse):
     examples = training.churn_examples(spark, awkward_dir)
     model = fit_decision_tree(examples)
-    reloaded = load_model(spark, store_model(model, warehouse.model_folder, examples.val))
+    artifact = store_model(model, os.path.relpath(warehouse.model_folder), examples.val)
+    assert artifact.startswith(f"file:{warehouse.model_folder}/")
+    reloaded = load_model(spark, artifact)
     assert reloaded.encoder == model.encoder
     assert reloaded.score(examples.val).count() == examples.val_rows
 

@@ -40,14 +40,18 @@ class Folder:
 
     def create_json(self, name: str, document: dict) -> None:
         """Write a new document that appears whole or not at all."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._child(draft), False)
         try:
             stream.write(json.dumps(document).encode())
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another run")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename an entry, never over or into another one."""
+        if self.has(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another run")
 
     def _child(self, name: str):
         return self._make_path(self._root, name)

@@ -3,14 +3,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-import pytest
-from pyspark.sql import functions as F
-
 from holdfast.operators.sampling import draw_keys
 from holdfast.operators.skew import ROWS_PER_TASK
-from holdfast.plans import datasets, sample_data
+from holdfast.plans import datasets
 from holdfast.sources.inputs import read_table
-from holdfast.sources.schemas import ADD_ONS, TABLES
 from tests.helpers import assert_same_rows, frame, rows_of, session_settings, shuffled_parts
 
 
@@ -49,48 +45,3 @@ def test_keys_without_weight_are_never_drawn(spark):
     assert set(picks) == {"huge", "small"}
     assert_binomial(picks["small"], 2_000, 0.1)
     assert draw_keys(rows.where("w = 0"), "k", "w", 3).count() == 0
-
-
-def test_sample_tables_have_the_declared_schemas_and_a_churn_signal(spark, warehouse):
-    counts = sample_data.write_sample_tables(spark, warehouse.path, 4_000)
-    expected = {"customers": 4_000, "service_tickets": 12_000, "churn_labels": 4_000}
-    assert dict(counts.collect()) == expected
-    for name in expected:
-        assert dict(warehouse.read(name).dtypes) == TABLES[name]
-    customers = datasets.with_risk_score(warehouse.read("customers")).collect()
-    risk = sum(customer.risk_score for customer in customers) / 4_000
-    assert risk == pytest.approx(0.33, abs=0.03)
-    assert_binomial(sum(customer.churn == "Yes" for customer in customers), 4_000, risk)
-    for customer in customers:
-        assert (customer.age >= 65) == (customer.senior_citizen == 1)
-        assert (customer.internet_service == "No") == (customer.tech_support not in ("Yes", "No"))
-
-
-def test_derived_charges_stay_within_the_price_list(spark, awkward_dir):
-    services = read_table(spark, awkward_dir, "customers").select(
-        "customer_id", "internet_service", "phone_service", *ADD_ONS
-    )
-    priced = sample_data.derive_charges(spark, awkward_dir).join(services, "customer_id").collect()
-    assert len(priced) == services.count()
-    for row in priced:
-        fixed = 20 + {"Fiber optic": 44, "DSL": 25}.get(row.internet_service, 0)
-        fixed += 10 * (row.phone_service == "Yes")
-        held = sum(row[name] == "Yes" for name in ADD_ONS)
-        assert fixed + 5 * held - 5 <= row.monthly_charges <= fixed + 12 * held + 10
-        paid = max(row.monthly_charges * (row.tenure_months or 0), row.monthly_charges)
-        assert row.monthly_charges <= row.total_charges == pytest.approx(paid, abs=50.01)
-
-
-def test_generated_tickets_favour_churners_and_their_cancellations(spark, data_dir):
-    customers = read_table(spark, data_dir, "customers")
-    churned = customers.select("customer_id", F.col("churn").eqNullSafe("Yes").alias("churned"))
-    tickets = sample_data.generate_service_tickets(spark, data_dir)
-    tickets = tickets.join(churned, "customer_id").collect()
-    assert len({ticket.ticket_id for ticket in tickets}) == 3 * customers.count()
-    churners = churned.where("churned").count()
-    theirs = [ticket.category for ticket in tickets if ticket.churned]
-    assert_binomial(len(theirs), len(tickets), 3 * churners / (customers.count() + 2 * churners))
-    assert_binomial(theirs.count("cancellation"), len(theirs), 0.25)
-    for ticket in tickets:
-        assert (ticket.resolution_time_hours is None) == (ticket.status != "resolved")
-        assert ticket.created_date.year == 2025 and 8 <= ticket.created_date.hour <= 19

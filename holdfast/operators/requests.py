@@ -1,23 +1,22 @@
 """JSON scoring requests: ``{"dataframe_records": [{input: value, ...}, ...]}``.
 
-Spark's JSON readers turn numbers into strings, do not tell a null field from an absent one, and
-ignore text after the closing brace. Holding requests to a model's signature needs all of that, so
-payloads are decoded by Python's JSON reader, one Arrow batch at a time.
+Payloads are parsed and held to a model's signature in the JVM, as variants. The few that a variant
+cannot settle go to Python's JSON reader: those that do not parse, repeat a field, or give a whole
+number with an exponent or more than 38 digits.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 from decimal import Decimal, InvalidOperation
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdfast.functions.columns import quoted, text_literal
 from holdfast.functions.numeric import finite
 from holdfast.sources.schemas import Schema, ddl
 
@@ -37,29 +36,75 @@ def decode_requests(requests: DataFrame, signature: Schema) -> DataFrame:
     """Replace ``payload`` by ``status``, ``record_count``, typed ``records`` and ``violations``.
 
     ``status`` is ``ok``, ``bad_payload`` or ``bad_record``, and only ``ok`` requests have records.
-    Copies of a ``request_id`` within a batch are decoded once, which keeps a storm of retries out
-    of the shuffle that removes the remaining copies.
     """
-    passed = requests.drop("payload").schema
-    added = StructType.fromDDL(
+    verdict_type = StructType.fromDDL(
         f"status string, record_count int, records array<struct<{ddl(signature)}>>, "
         "violations array<struct<record_no int, input_name string, problem string>>"
     )
-    verdict_type = pa.struct(to_arrow_schema(added))
+    arrow_type = pa.struct(to_arrow_schema(verdict_type))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(verdict_type)
+    def decode_exactly(payloads: pa.Array) -> pa.Array:
         reader = json.JSONDecoder(parse_int=Decimal, parse_float=_exact, parse_constant=_refuse)
-        for batch in batches:
-            ids = batch["request_id"].to_numpy(zero_copy_only=False)
-            distinct = batch.take(np.unique(ids, return_index=True)[1])
-            payloads = distinct["payload"].to_pylist()
-            verdicts = [_verdict(_listed_records(text, reader), signature) for text in payloads]
-            yield pa.record_batch(
-                distinct.select(passed.names).columns + pa.array(verdicts, verdict_type).flatten(),
-                names=passed.names + added.names,
-            )
+        coded = payloads.dictionary_encode()
+        verdicts = [_verdict(_listed_records(text, reader), signature) for text in coded.dictionary.to_pylist()]
+        return pa.array(verdicts, arrow_type).take(coded.indices)
+
+    unsettled = F.when(F.isnull("_verdict"), F.coalesce("payload", F.lit("")))
+    verdict = F.coalesce("_verdict", decode_exactly.asNondeterministic()(unsettled))
+    decoded = _with_plain_verdict(requests, signature).withColumn("_verdict", verdict)
+    return decoded.select(*requests.drop("payload").columns, "_verdict.*")
+
+
+def _with_plain_verdict(requests: DataFrame, signature: Schema) -> DataFrame:
+    """Add the struct ``_verdict``, or null where only an exact reader can tell."""
+    # The parser ignores what follows a value, so the payload must be followed by its own digest.
+    sealed = """try_parse_json(concat('[', payload, ',"', _seal, '"]'))"""
+    listed = f"try_variant_get(_sealed, '$[0].{RECORDS_FIELD}', 'array<variant>')"
+    as_fields = f"try_cast(record AS struct<{ddl(dict.fromkeys(signature, 'variant'))}>)"
+    problems = ", ".join(_problem(f"record.{quoted(name)}", kind) for name, kind in signature.items())
+    values = ", ".join(
+        f"try_cast(record.{quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in signature.items()
+    )
+    violation = "named_struct('record_no', int({}), 'input_name', string({}), 'problem', {})".format
+    names = f"array({', '.join(map(text_literal, signature))})"
+    of_record = f"""if(
+        record IS NULL,
+        array({violation("record_no", "null", "'not_object'")}),
+        array_compact(transform(array({problems}), (problem, at) ->
+            nvl2(problem, {violation("record_no", f"{names}[at]", "problem")}, null))))"""
+    verdict = f"""if(
+        try_variant_get(_sealed, '$[1]', 'string') = _seal
+            AND NOT nvl(array_contains(_violations.problem, 'inexact'), false),
+        named_struct(
+            'status', nvl2(_records, if(size(_violations) = 0, 'ok', 'bad_record'), 'bad_payload'),
+            'record_count', array_size(_records),
+            'records', if(size(_violations) = 0, transform(_records, record -> struct({values})), null),
+            'violations', nvl(_violations, array({violation("null", "null", "'bad_payload'")}))),
+        null)"""
+    return (
+        requests.withColumn("_seal", F.md5("payload"))
+        .withColumn("_sealed", F.expr(sealed))
+        .withColumn("_records", F.expr(f"transform({listed}, record -> {as_fields})"))
+        .withColumn("_violations", F.expr(f"flatten(transform(_records, (record, record_no) -> {of_record}))"))
+        .withColumn("_verdict", F.expr(verdict))
+    )
 
-    return requests.mapInArrow(decode, StructType([*passed, *added]))
+
+def _problem(field: str, kind: str) -> str:
+    """SQL for what is wrong with a variant field as a value of ``kind``; null if nothing is."""
+    # Keyed by the first letters of the field's type: VOID, STRING, BIGINT, DECIMAL or DOUBLE.
+    outcomes = {"": "'missing'", "VO": "null"}
+    if kind == "string":
+        outcomes["ST"] = "null"
+    elif kind in _INTEGER_LIMITS:
+        fits = f"nvl2(try_cast({{}} AS {kind}), null, 'wrong_type')".format
+        outcomes |= {"BI": fits(field), "DE": fits(f"to_json({field})"), "DO": "'inexact'"}
+    else:
+        outcomes |= dict.fromkeys(("BI", "DE", "DO"), "null")
+    cases = " ".join(f"WHEN '{prefix}' THEN {outcome}" for prefix, outcome in outcomes.items())
+    found = f"array(left(nvl(schema_of_variant({field}), ''), 2))"
+    return f"transform({found}, found -> CASE found {cases} ELSE 'wrong_type' END)[0]"
 
 
 def _verdict(records: list | None, signature: Schema) -> dict:
@@ -85,10 +130,10 @@ def _verdict(records: list | None, signature: Schema) -> dict:
     }
 
 
-def _listed_records(payload: str | None, reader: json.JSONDecoder) -> list | None:
+def _listed_records(payload: str, reader: json.JSONDecoder) -> list | None:
     """The payload's list of records; None if it has no such list."""
     try:
-        document = reader.decode(payload or "")
+        document = reader.decode(payload)
     except (ValueError, RecursionError):
         return None
     records = document.get(RECORDS_FIELD) if isinstance(document, dict) else None

@@ -3,18 +3,18 @@
 Every pass over the examples sums gradient histograms in each partition and adds them up; the
 examples never leave the executors. ``pyspark.ml.GBTClassifier`` has no leaf budget, penalties or
 per-tree column sample, and makes one pass per level of every tree of every trial: about 8,000 for
-a ten-trial search. Three things cut that to about a hundred here:
+a ten-trial search. Here a fit takes about one pass per boosting round:
 
 * All models of a search share each pass.
-* Trees overlap. New trees get their root while older ones get their deeper levels, and a tree's
-  leaf values come from its last pass, so they account for every tree finished before that.
-* With a small learning rate, several trees start in one pass, on their own samples.
+* A model starts one tree and finishes at most one per pass. The new tree gets its root while older
+  ones get their deeper levels. A tree's leaf values come from the pass that finishes it, so they
+  account for every tree before it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import count
 
@@ -30,13 +30,9 @@ from holdfast.models.trees import Tree
 from holdfast.operators.quantiles import exact_quantiles
 from holdfast.session import materialize
 
-NUMERIC_BINS = 32
-
-# Trees that start together have a combined learning rate near the first value. Those that finish
-# together never exceed the second, a full Newton step.
-STEP_PER_PASS = 0.5
-MAX_STEP_PER_PASS = 1.0
-MAX_TREES_PER_PASS = 8
+# Session setting: into how many quantile bins a numeric input is cut. Splits lie between bins.
+NUMERIC_BINS = "spark.holdfast.numericBins"
+DEFAULT_NUMERIC_BINS = 32
 
 # Tasks replay the trees finished since the last checkpoint, so checkpoints bound that work.
 PASSES_PER_CHECKPOINT = 10
@@ -59,19 +55,21 @@ class Booster:
     def fit(self, settings: Sequence[BoostingSettings]) -> list[TreeEnsemble]:
         """One model per entry of ``settings``; each is the same as if it were fitted alone."""
         models = [_Model(at, own, self._candidates, self._seed) for at, own in enumerate(settings)]
-        binned = self._binned_examples(len(models))
+        blocks = self._binned_examples(len(models))
         updates: list[Update] = []
         for pass_no in count(1):
-            growing = [tree for model in models for tree in model.start_trees()]
+            growing = [tree for model in models for tree in model.start_tree()]
             if not growing:
                 break
             if pass_no % PASSES_PER_CHECKPOINT == 0 and any(model.unstarted for model in models):
-                update = partial(histograms.apply_updates, updates=updates)
-                binned = materialize(binned.mapInArrow(update, histograms.BINNED_SCHEMA))
+                outdated = blocks
+                blocks = _stored_blocks(outdated, partial(histograms.apply_updates, updates=updates))
+                outdated.unpersist()
                 updates = []
             for trees in self._within_memory(growing):
-                self._grow(binned, updates, trees)
-            updates += [tree.update() for model in models for tree in model.finish_trees()]
+                self._grow(blocks, updates, trees)
+            updates += [tree.update() for model in models for tree in model.finish_tree()]
+        blocks.unpersist()
         encoder = self._examples.encoder
         return [
             TreeEnsemble(self._base_margin, model.trees, encoder.signature, encoder)
@@ -87,18 +85,18 @@ class Booster:
             margins=[self._base_margin] * model_count,
         )
         rows = examples.train.select(bits, "label", *examples.encoder.signature)
-        return materialize(rows.mapInArrow(assign, histograms.BINNED_SCHEMA))
+        return _stored_blocks(rows, assign)
 
     def _within_memory(self, trees: list[GrowingTree]) -> Iterator[list[GrowingTree]]:
         group, cells = [], 0
         for tree in trees:
             group.append(tree)
-            cells += len(tree.leaves()) * self._candidates.width
+            cells += tree.cells
             if cells >= MAX_HISTOGRAM_CELLS or tree is trees[-1]:
                 yield group
                 group, cells = [], 0
 
-    def _grow(self, binned: DataFrame, updates: list[Update], trees: list[GrowingTree]) -> None:
+    def _grow(self, blocks: DataFrame, updates: list[Update], trees: list[GrowingTree]) -> None:
         """Scan the examples once and give every tree its histogram."""
         aggregate = partial(
             histograms.sum_gradients,
@@ -106,7 +104,7 @@ class Booster:
             requests=[tree.request() for tree in trees],
             width=self._candidates.width,
         )
-        sums = binned.mapInArrow(aggregate, histograms.HISTOGRAM_SCHEMA)
+        sums = blocks.mapInArrow(aggregate, histograms.HISTOGRAM_SCHEMA)
         if self._examples.partitions > MAX_FETCHED_TASKS:
             sums = sums.repartition(len(trees), "tree").mapInArrow(
                 histograms.merge_histograms, histograms.HISTOGRAM_SCHEMA
@@ -123,26 +121,29 @@ class _Model:
         self.trees: list[Tree] = []
         self.unstarted = settings.n_estimators
         self._growing: list[GrowingTree] = []
-        self._rate, self._seed = settings.learning_rate, seed
+        self._seed = seed
         self._new_tree = partial(GrowingTree, number, settings, candidates)
 
-    def start_trees(self) -> list[GrowingTree]:
-        """Start this pass's new trees, and return all that are growing."""
-        wanted = min(max(1, round(STEP_PER_PASS / self._rate)), MAX_TREES_PER_PASS)
-        for _ in range(min(wanted, self.unstarted)):
+    def start_tree(self) -> list[GrowingTree]:
+        """Start the next tree, if one is left, and return all that are growing."""
+        if self.unstarted:
             self.unstarted -= 1
             self._growing.append(self._new_tree([self._seed, self.unstarted]))
         return self._growing
 
-    def finish_trees(self) -> list[GrowingTree]:
-        """Adopt the oldest complete trees. Any others get fresh leaf values in the next pass."""
-        complete = [tree for tree in self._growing if tree.complete]
-        adopted = complete[: int(MAX_STEP_PER_PASS / self._rate)]
+    def finish_tree(self) -> list[GrowingTree]:
+        """Adopt the oldest complete tree. Any others get fresh leaf values in the next pass."""
+        adopted = [tree for tree in self._growing if tree.complete][:1]
         self._growing = [tree for tree in self._growing if tree not in adopted]
         self.trees += [tree.export() for tree in adopted]
         return adopted
 
 
+def _stored_blocks(rows: DataFrame, make_blocks: Callable) -> DataFrame:
+    """Blocks that passes read from memory, and from their checkpoint if an executor is lost."""
+    return materialize(rows.mapInArrow(make_blocks, histograms.BLOCK_SCHEMA)).persist()
+
+
 def _input_bins(examples: Examples) -> list[InputBins]:
     """Bins that make splits on raw inputs equal to splits on the encoder's slots.
 
@@ -152,7 +153,8 @@ def _input_bins(examples: Examples) -> list[InputBins]:
     encoder, inputs, start = examples.encoder, [], 0
     edges = {}
     if encoder.means:
-        found = exact_quantiles(examples.train, [], list(encoder.means), NUMERIC_BINS).collect()
+        bins = int(examples.rows.sparkSession.conf.get(NUMERIC_BINS, str(DEFAULT_NUMERIC_BINS)))
+        found = exact_quantiles(examples.train, [], list(encoder.means), bins).collect()
         edges = {row.column_name: sorted(set(row.quantiles or ())) for row in found}
     for name in encoder.signature:
         if name in encoder.levels:

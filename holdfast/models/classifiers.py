@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from holdfast.functions.labels import predicted_class
 from holdfast.functions.numeric import sigmoid
 from holdfast.models.encoder import Encoder
 from holdfast.models.shapley import attribute, expected_value
-from holdfast.models.trees import Batch, PackedTrees, Tree
+from holdfast.models.trees import Batch, FlatTrees, PackedTrees, Tree
 from holdfast.sources.schemas import Schema
 
 PROBABILITY = "churn_probability"
@@ -85,15 +86,12 @@ class TreeEnsemble(Classifier):
         return rows.withColumn(name, self.probability())
 
     def probability(self) -> Column:
-        inputs, trees, base_margin = self._used_inputs(), PackedTrees(self.trees), self.base_margin
+        inputs, trees, base_margin = self._used_inputs(), FlatTrees(self.trees), self.base_margin
 
         @F.arrow_udf("double")
         def log_odds(*columns: pa.Array) -> pa.Array:
-            batch = Batch(dict(zip(inputs, columns)))
-            total = np.full(batch.size, base_margin)
-            for tree in trees:
-                total += batch.leaf_values(tree)
-            return pa.array(total)
+            start = np.full(len(columns[0]), base_margin)
+            return pa.array(trees.add_leaves(start, dict(zip(inputs, columns))))
 
         return sigmoid(_once(log_odds)(*inputs))
 
@@ -152,6 +150,35 @@ def with_probabilities(rows: DataFrame, models: Mapping[str, Classifier]) -> Dat
     return rows.withColumns(ensembles)
 
 
+def with_own_probability(
+    rows: DataFrame, models: Mapping[str, Classifier], model_col: str, name: str
+) -> DataFrame:
+    """Add ``name``: the probability under the model that ``model_col`` names, or null if none.
+
+    A row is scored by its own tree ensemble only, however many there are.
+    """
+    ensembles = {key: model for key, model in models.items() if isinstance(model, TreeEnsemble)}
+    flat = {key: (model.base_margin, FlatTrees(model.trees)) for key, model in ensembles.items()}
+    inputs = sorted({name for model in ensembles.values() for name, _ in model.features})
+
+    @F.arrow_udf("double")
+    def log_odds(*columns: pa.Array) -> pa.Array:
+        keys, totals = columns[0], np.full(len(columns[0]), np.nan)
+        for key in flat.keys() & keys.unique().to_pylist():
+            (base_margin, trees), own = flat[key], pc.indices_nonzero(pc.equal(keys, key)).to_numpy()
+            values = {name: column.take(own) for name, column in zip(inputs, columns[1:])}
+            totals[own] = trees.add_leaves(np.full(len(own), base_margin), values)
+        return pa.array(totals, mask=np.isnan(totals))
+
+    scored = rows.withColumn(name, sigmoid(_once(log_odds)(model_col, *inputs)))
+    for key, model in models.items():
+        model.check_signature(rows)
+        if key not in ensembles:
+            chosen = F.when(F.col(model_col) == key, F.col("_other")).otherwise(F.col(name))
+            scored = model.with_probability(scored, "_other").withColumn(name, chosen).drop("_other")
+    return scored
+
+
 def _once(udf):
     """Keep the optimizer from copying a costly function into the filters on its result."""
     return udf.asNondeterministic()

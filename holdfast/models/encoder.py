@@ -14,8 +14,10 @@ from holdfast.functions.numeric import finite_sql
 from holdfast.operators.long_form import LongForm
 from holdfast.sources.schemas import Schema
 
-# Levels become part of the model. More than this means an identifier was passed as a category.
-MAX_SLOTS = 10_000
+# Session setting: how many slots a model may have. Levels become part of the model, and more than
+# the default usually means that an identifier was passed as a category.
+MAX_SLOTS = "spark.holdfast.maxSlots"
+DEFAULT_MAX_SLOTS = 10_000
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,7 @@ class Encoder:
     def fit(cls, train: DataFrame, inputs: Sequence[str]) -> Encoder:
         """Fit on one scan. String inputs are categorical and number inputs numeric."""
         numeric, text = split_by_type(train, inputs)
+        allowed = int(train.sparkSession.conf.get(MAX_SLOTS, str(DEFAULT_MAX_SLOTS)))
         readings = {name: (f"double({quoted(name)})", "string(null)") for name in numeric}
         readings |= {name: ("double(null)", quoted(name)) for name in text}
         cells = {name: f"struct({n} AS number, {t} AS level)" for name, (n, t) in readings.items()}
@@ -45,10 +48,10 @@ class Encoder:
             .derive(value=finite_sql("number"))
             .aggregate("level", mean="avg(value)", deviation=deviation)
             .where("level IS NOT NULL OR mean IS NOT NULL")
-            .take(MAX_SLOTS + 1)
+            .take(allowed + 1)
         )
-        if len(summary) > MAX_SLOTS:
-            raise ValueError(f"{', '.join(text)} have too many levels to encode: over {MAX_SLOTS}")
+        if len(summary) > allowed:
+            raise ValueError(f"{', '.join(text)} have too many levels: {MAX_SLOTS} is {allowed}")
         means, deviations = dict.fromkeys(numeric), dict.fromkeys(numeric, 1.0)
         levels = {name: [] for name in text}
         for name, level, mean, spread in sorted(summary):

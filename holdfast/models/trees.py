@@ -52,6 +52,64 @@ def finite_numbers(column: pa.Array) -> np.ndarray:
     return np.where(np.isfinite(numbers), numbers, np.nan)
 
 
+class FlatTrees:
+    """An ensemble as flat arrays, in which a row takes one step per level of each tree.
+
+    Every input is read as a number, text by the number of its level. A row goes left if that lies
+    from ``low`` to ``high``, which NaN does and infinity does not; so a missing value is read as one
+    or the other. A leaf leads to itself.
+    """
+
+    def __init__(self, trees: Sequence[Tree]):
+        self._readings: dict[tuple[str, bool], int] = {}
+        self._levels: dict[str, dict[str, int]] = {}
+        self._roots, nodes = [], []
+        for tree in trees:
+            self._roots.append((root := len(nodes), _depth(tree)))
+            nodes += [self._flatten(node, root, root + at) for at, node in enumerate(tree)]
+        fields = np.array(nodes, float).reshape(-1, 6)
+        self._low, self._high, self._values = fields[:, :3].T.copy()
+        self._reading = fields[:, 3].astype(np.intp)
+        self._children = fields[:, 4:].astype(np.intp).ravel()
+
+    def add_leaves(self, totals: np.ndarray, columns: Mapping[str, pa.Array]) -> np.ndarray:
+        """``totals`` plus each row's leaf value in every tree."""
+        inputs = np.array([self._read(columns[name], name, left) for name, left in self._readings])
+        row, start = np.arange(len(totals)), self._reading * len(totals)
+        for node, depth in self._roots:
+            for _ in range(depth):
+                found = inputs.take(row + start.take(node))
+                right = (found < self._low.take(node)) | (found > self._high.take(node))
+                node = self._children.take(2 * node + right)
+            totals = totals + self._values.take(node)
+        return totals
+
+    def _flatten(self, node: Node, root: int, own: int) -> tuple:
+        if node.input_name is None:
+            return 0, 0, node.leaf_value, 0, own, own
+        reading = node.input_name, bool(node.missing_left)
+        low, high = -np.inf, node.threshold
+        if node.match_level is not None:
+            levels = self._levels.setdefault(node.input_name, {})
+            low = high = levels.setdefault(node.match_level, len(levels))
+        number = self._readings.setdefault(reading, len(self._readings))
+        return low, high, 0, number, root + node.left_at, root + node.right_at
+
+    def _read(self, column: pa.Array, name: str, missing_left: bool) -> np.ndarray:
+        if name in self._levels:
+            level = pc.index_in(column, pa.array(list(self._levels[name]), column.type))
+            column = pc.if_else(column.is_valid(), level.fill_null(-1), None)
+        numbers = finite_numbers(column)
+        return numbers if missing_left else np.where(np.isnan(numbers), np.inf, numbers)
+
+
+def _depth(tree: Tree) -> int:
+    depth, level = 0, [tree[0]]
+    while level := [tree[at] for n in level if n.input_name for at in (n.left_at, n.right_at)]:
+        depth += 1
+    return depth
+
+
 class Batch:
     """Model inputs of many rows. A test that several splits share is evaluated once."""
 
@@ -67,19 +125,6 @@ class Batch:
             self._tests[test] = self._evaluate(*test)
         return self._tests[test]
 
-    def leaf_values(self, tree: Tree) -> np.ndarray:
-        position_type = np.int16 if len(tree) < 2**15 else np.int32
-
-        def leaf_below(at: int) -> np.ndarray:
-            node = tree[at]
-            if node.input_name is None:
-                return position_type(at)
-            # Arithmetic on small integers is several times faster than numpy's ``where``.
-            right = leaf_below(node.right_at)
-            return right + self.goes_left(node) * (leaf_below(node.left_at) - right)
-
-        return np.array([node.leaf_value or 0.0 for node in tree]).take(leaf_below(0))
-
     def _evaluate(
         self, name: str, threshold: float | None, level: str | None, missing_left: bool | None
     ) -> np.ndarray:

@@ -24,10 +24,12 @@ def iso_date(text: str) -> date:
 OPTIONS = {
     "output_dir": ("--output", str, "folder of the stored tables"),
     "registry_dir": ("--registry", str, "folder of the model registry, if not the input folder"),
+    "metrics_dir": ("--metrics", str, "folder of the metric tables, if not the input folder"),
+    "model_name": ("--model", str, "name of the registered model"),
     "run_date": ("--run-date", iso_date, "the day of the run, as YYYY-MM-DD"),
     "files_per_batch": ("--files-per-batch", int, "most input files per micro-batch"),
     "trial_count": ("--trials", int, "number of trials"),
-    "count": ("--count", int, "how many to list or to generate"),
+    "count": ("--count", int, "how many to list"),
 }
 
 

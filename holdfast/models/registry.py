@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +22,22 @@ from holdfast.sources.tables import Warehouse
 CHAMPION = "Champion"
 CHALLENGER = "Challenger"
 
-# Loaded models travel with every task that scores with them, so their size is checked.
+# Loaded models travel with every task that scores with them, so a group of them is bounded.
 MAX_LOADED_VERSIONS = 1_000
 MAX_LOADED_NODES = 2_000_000
 
-# A version registered here also names its stored model and the request that registered it.
+# A version registered here also names its stored model and where its inputs came from. A version or
+# a move may name the request that made it, so that a restart does not make it again.
 _SCHEMAS = {
     "model_versions": {
         **TABLES["model_versions"],
         "tags": "map<string,string>",
+        "lineage": "map<string,string>",
         "artifact": "string",
+        "node_count": "bigint",
         "request_key": "string",
     },
-    "model_aliases": TABLES["model_aliases"],
+    "model_aliases": {**TABLES["model_aliases"], "request_key": "string"},
     "model_trees": TABLES["model_trees"],
 }
 
@@ -79,8 +83,26 @@ class Registry:
         return found[0]
 
     def load_all(self, versions: DataFrame) -> list[ModelVersion]:
-        """Load the models of some rows of the versions table."""
-        rows = _fetch(versions, MAX_LOADED_VERSIONS, "model versions")
+        """Load the models of some rows of the versions table, which must fit the limits together."""
+        return self._load(_fetch(versions, MAX_LOADED_VERSIONS, "model versions"))
+
+    def load_in_groups(self, versions: DataFrame) -> Iterator[list[ModelVersion]]:
+        """Load any number of versions, one group within the limits at a time."""
+        for page in batched(versions.toLocalIterator(), MAX_LOADED_VERSIONS):
+            sizes = {row.model_id: row.asDict().get("node_count") for row in page}
+            if unsized := [model_id for model_id, size in sizes.items() if size is None]:
+                trees = self.read("model_trees").where(F.col("model_id").isin(unsized))
+                sizes |= dict(trees.groupBy("model_id").agg(F.sum(F.size("nodes"))).collect())
+            group, nodes = [], 0
+            for row in page:
+                size = sizes[row.model_id] or 0
+                if group and nodes + size > MAX_LOADED_NODES:
+                    yield self._load(group)
+                    group, nodes = [], 0
+                group, nodes = [*group, row], nodes + size
+            yield self._load(group)
+
+    def _load(self, rows: Sequence[Row]) -> list[ModelVersion]:
         artifacts = {row.model_id: row.asDict().get("artifact") for row in rows}
         in_tree_table = [model_id for model_id, folder in artifacts.items() if not folder]
         trees = self._trees(in_tree_table) if in_tree_table else {}
@@ -135,6 +157,8 @@ class WritableRegistry(Registry):
         artifact: str,
         description: str,
         tags: Mapping[str, str],
+        lineage: Mapping[str, object],
+        node_count: int,
         request_key: str | None = None,
     ) -> int:
         """Record a stored model as the next version of ``name`` and return its number."""
@@ -147,21 +171,60 @@ class WritableRegistry(Registry):
             "created_at": utc_now(),
             "description": description,
             "tags": dict(tags),
+            "lineage": {key: _as_text(value) for key, value in lineage.items()},
             "artifact": artifact,
+            "node_count": node_count,
             "request_key": request_key,
         }
         self._append("model_versions", [record])
         return version
 
-    def point_aliases(self, name: str, version: int, aliases: Sequence[str]) -> None:
-        """Move aliases to a version in one step, timed no earlier than any move before it."""
+    def point_aliases(
+        self, name: str, version: int, aliases: Sequence[str], request_key: str | None = None
+    ) -> None:
+        """Move aliases to a version in one step, unless this request has done so already."""
+        if not self._was_requested(name, request_key):
+            self._move(name, model_id_of(name, version), aliases, request_key)
+
+    def promote_challenger(self, name: str, request_key: str | None = None) -> bool:
+        """Make the Challenger, if there is one, the Champion. Returns whether the request moved it."""
+        if self._was_requested(name, request_key):
+            return True
+        challenger, champion = (self._recent(name, alias)[:1] for alias in (CHALLENGER, CHAMPION))
+        if moves := bool(challenger) and challenger != champion:
+            self._move(name, challenger[0], [CHAMPION], request_key)
+        return moves
+
+    def roll_back(self, name: str, request_key: str | None = None) -> bool:
+        """Restore the most recent other Champion, if any. Returns whether the request moved it."""
+        if self._was_requested(name, request_key):
+            return True
+        champions = self._recent(name, CHAMPION)
+        if moves := len(champions) > 1:
+            self._move(name, champions[1], [CHAMPION], request_key)
+        return moves
+
+    def _recent(self, name: str, alias: str) -> list[str]:
+        """The last two different versions that held an alias, the current one first."""
+        own = (F.col("model_name") == name) & (F.col("alias_name") == alias)
+        held = self.read("model_aliases").where(own).groupBy("model_id")
+        latest = held.agg(F.max(F.struct("set_at", "change_id")).alias("move"))
+        return [row.model_id for row in latest.orderBy(F.desc("move")).take(2)]
+
+    def _was_requested(self, name: str, request_key: str | None) -> bool:
+        same = (F.col("model_name") == name) & (F.col("request_key") == request_key)
+        return request_key is not None and not self.read("model_aliases").where(same).isEmpty()
+
+    def _move(self, name: str, model_id: str, aliases: Sequence[str], request_key: str | None) -> None:
+        """Record moves that are numbered after, and timed no earlier than, all before them."""
         moves = self.read("model_aliases")
         last_change, last_time = moves.agg(F.max("change_id"), F.max("set_at")).first()
         now = utc_now()
         move = {
             "model_name": name,
-            "model_id": model_id_of(name, version),
+            "model_id": model_id,
             "set_at": max(now, last_time or now),
+            "request_key": request_key,
         }
         numbered = enumerate(aliases, (last_change or 0) + 1)
         self._append(
@@ -181,6 +244,10 @@ def model_id_of(name: str, version: int) -> str:
     return f"{name} version {version}"
 
 
+def _as_text(value: object) -> str:
+    return ",".join(value) if isinstance(value, list) else str(value)
+
+
 def _highest(rows: DataFrame, column: str) -> int:
     top = rows.select(column).orderBy(F.desc(column)).first()
     return top[0] if top else 0

@@ -8,7 +8,10 @@ at the deciles of the series' baseline.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType
 
@@ -18,14 +21,48 @@ from holdfast.operators.keys import union_all
 from holdfast.operators.long_form import LongForm
 from holdfast.operators.observations import WINDOW, Monitor
 from holdfast.operators.ordering import Ordering
-from holdfast.operators.quantiles import exact_quantiles
+from holdfast.operators.quantiles import exact_quantiles, value_counts
 from holdfast.operators.skew import broadcast_if_small, join_groups
+from holdfast.session import concurrently, materialize
 
 NUMERIC_BINS = 10
 
+# How many steps of the baseline's quantile function travel together in one row.
+_STEPS_PER_BLOCK = 64
+
+
+@dataclass(frozen=True)
+class ValueCounts:
+    """All that profiles and drift need to know of the watched columns.
 
-def level_bins(observed: DataFrame, monitor: Monitor) -> DataFrame:
-    """Bins of the categorical columns."""
+    ``levels`` are the ``level_bins``, ``numbers`` the ``value_counts``, and ``ordering`` sorts the
+    numbers of a series and column by value. A monitor without such columns has None instead.
+    """
+
+    levels: DataFrame | None
+    numbers: DataFrame | None
+    ordering: Ordering | None
+
+    @classmethod
+    def of(cls, observed: DataFrame, monitor: Monitor) -> ValueCounts:
+        """Read each watched column once."""
+        levels = level_bins(observed, monitor) if monitor.categorical else None
+        numbers = value_counts(observed, monitor.group, monitor.numeric) if monitor.numeric else None
+        return cls.store(levels, numbers, monitor)
+
+    @classmethod
+    def store(cls, levels: DataFrame | None, numbers: DataFrame | None, monitor: Monitor) -> ValueCounts:
+        """Compute both tables, and cut the ordering at a sample of the stored numbers."""
+        if numbers is None:
+            return cls(materialize(levels), None, None)
+        both = [lambda: levels and materialize(levels), lambda: materialize(numbers)]
+        levels, numbers = concurrently(numbers.sparkSession, both)
+        return cls(levels, numbers, Ordering.balanced(numbers, [*monitor.series, "column_name"], ["value"]))
+
+
+def level_bins(observed: DataFrame, monitor: Monitor, apart: Sequence[str] = ()) -> DataFrame:
+    """Bins of the categorical columns, counted separately by any columns named in ``apart``."""
+    group = [*monitor.group, *apart]
     types = {field.name: field.dataType for field in observed.schema}
 
     def reading(name: str) -> str:
@@ -34,12 +71,13 @@ def level_bins(observed: DataFrame, monitor: Monitor) -> DataFrame:
         return f"struct(string({quoted(name)}) AS text, double(null) AS number)"
 
     numbers = [name for name in monitor.categorical if isinstance(types[name], NumericType)]
+    total = F.expr("n * zeroifnull(double(bin))")
     return (
-        LongForm.of(observed, monitor.group, {name: reading(name) for name in monitor.categorical})
+        LongForm.of(observed, group, {name: reading(name) for name in monitor.categorical})
         .derive(text="cell.text", number="cell.number")
         .aggregate("text", "number", n="count(text) + count(number)")
-        .select(*monitor.group, "column_name", F.expr("nvl(text, string(number)) AS bin"), "n")
-        .withColumn("total", F.when(F.col("column_name").isin(numbers), F.expr("n * double(bin)")))
+        .select(*group, "column_name", F.expr("nvl(text, string(number)) AS bin"), "n")
+        .withColumn("total", F.when(F.col("column_name").isin(numbers), total))
     )
 
 
@@ -54,24 +92,28 @@ def decile_edges(baseline: DataFrame, monitor: Monitor) -> DataFrame | None:
     return broadcast_if_small(edges)
 
 
-def decile_bins(observed: DataFrame, monitor: Monitor, edges: DataFrame) -> DataFrame:
+def decile_bins(
+    observed: DataFrame, monitor: Monitor, edges: DataFrame, apart: Sequence[str] = ()
+) -> DataFrame:
     """Bins of the numeric columns from known ``decile_edges``, counted on the map side."""
     rows = join_groups(observed, edges, monitor.series, "left")
     readings = {name: f"double({quoted(name)})" for name in monitor.numeric}
     below = " + ".join(f"int(_edges[position][{at}] < cell)" for at in range(NUMERIC_BINS - 1))
     return (
-        LongForm.of(rows, monitor.group, readings, also=["_edges"])
+        LongForm.of(rows, [*monitor.group, *apart], readings, also=["_edges"])
         .derive(value=finite_sql("cell"), bin=below)
         .aggregate("bin", n="count(value)", total="sum(value)")
         .withColumn("bin", F.expr("string(bin)"))
     )
 
 
-def share_bins(observed: DataFrame, monitor: Monitor, edges: DataFrame | None) -> DataFrame:
+def share_bins(
+    observed: DataFrame, monitor: Monitor, edges: DataFrame | None, apart: Sequence[str] = ()
+) -> DataFrame:
     """``level_bins`` and ``decile_bins`` together."""
-    bins = [level_bins(observed, monitor)] if monitor.categorical else []
+    bins = [level_bins(observed, monitor, apart)] if monitor.categorical else []
     if monitor.numeric:
-        bins.append(decile_bins(observed, monitor, edges))
+        bins.append(decile_bins(observed, monitor, edges, apart))
     return union_all(bins)
 
 
@@ -81,19 +123,15 @@ def merge_bins(bins: DataFrame, monitor: Monitor) -> DataFrame:
     return bins.groupBy(*monitor.group, "column_name", "bin").agg(*sums)
 
 
-def ordered_bins(counts: DataFrame, monitor: Monitor, ordering: Ordering, area: bool) -> DataFrame:
+def ordered_bins(counts: ValueCounts, monitor: Monitor, area: bool) -> DataFrame:
     """Bins of the numeric columns that also compare each window's CDF with the baseline's.
 
     ``gap`` is the widest distance between the two CDFs within the bin. With ``area``, the bins'
-    ``area`` values add up to the area between them. ``ordering`` sorts the ``value_counts`` of a
-    series and column by value, so all windows meet the baseline in one sort and the baseline is
-    never copied per window.
+    ``area`` values add up to the area between them. All windows meet the baseline in one sort, so
+    the baseline is never shuffled once per window.
     """
-    baseline_n = F.when(F.isnull(WINDOW), F.col("n"))
-    amounts = {"base": baseline_n} | ({"mass": baseline_n * F.col("value")} if area else {})
-    ranked = ordering.running_sums(
-        counts.withColumns(amounts), n=[WINDOW], **dict.fromkeys(amounts, ())
-    ).selectExpr(
+    numbers = counts.numbers.withColumn("base", F.when(F.isnull(WINDOW), F.col("n")))
+    ranked = counts.ordering.running_sums(numbers, n=[WINDOW], base=()).selectExpr(
         "*",
         "try_divide(n_through - n, n_total) AS share_before",
         "try_divide(n_through, n_total) AS share",
@@ -109,52 +147,53 @@ def ordered_bins(counts: DataFrame, monitor: Monitor, ordering: Ordering, area:
     )
     measures = ["sum(n) AS n", "sum(n * value) AS total", "max(gap) AS gap"]
     if area:
-        values = _with_area(values, monitor, ordering.most_ranges)
+        values = _with_area(values, counts)
         measures.append("sum(area) AS area")
     bins = values.groupBy(*monitor.group, "column_name", "bin").agg(*map(F.expr, measures))
     return bins.withColumn("bin", F.col("bin").cast("string"))
 
 
-def _with_area(values: DataFrame, monitor: Monitor, blocks: int) -> DataFrame:
+def _with_area(values: DataFrame, counts: ValueCounts) -> DataFrame:
     """Add terms that sum to the area between a window's CDF and the baseline's.
 
-    That area equals the area between the two quantile functions (Vallender 1974). A window's
-    value x occupies the shares from ``share_before`` to ``share`` and adds the integral of
-    abs(Q - x) over them, where Q is the baseline's quantile function. Q - x changes sign only at
-    ``base_share``, so the integral from there to either end is a difference of the baseline's
-    running mass. Each end becomes a probe that finds its step of Q in a merge by share, and
-    ``blocks`` equal stretches of shares are merged independently.
+    That area equals the area between the two quantile functions (Vallender 1974), which are steps.
+    Wherever a step of each covers the same shares, the term is the distance between their values
+    times that overlap. No term is negative, so outliers cannot cancel the rest. Steps meet in equal
+    blocks of shares, and a value keeps its ``n`` on only the first of its terms.
     """
-    is_step = f"{WINDOW} IS NULL"
-    step = "struct(share_before AS at, int(block) AS block, 0 AS sign)"
-    spanned = f"sequence(floor(share_before * {blocks}), floor(share * {blocks}))"
-    probes = ", ".join(
-        f"struct({end} AS at, int(floor({end} * {blocks})) AS block, {sign} AS sign)"
-        for end, sign in (("share_before", -1), ("share", 1))
-    )
-    points = values.selectExpr(
-        "*",
-        f"posexplode_outer(if({is_step}, transform({spanned}, block -> {step}), array({probes})))"
-        " AS (copy, point)",
-    )
-    merge = (
-        Window.partitionBy("point.block", *monitor.series, "column_name")
-        .orderBy("point.at", F.abs("point.sign"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    on_step = points.withColumns(
-        {
-            f"step_{name}": F.expr(f"last(if(base > 0, {name}, null), true)").over(merge)
-            for name in ("value", "share", "mass_through")
-        }
-    )
-    from_crossing = (
-        "try_divide(step_mass_through - mass_through, base_total)"
-        " - step_value * (step_share - point.at) - value * (point.at - base_share)"
-    )
-    return on_step.withColumns(
-        {
-            "area": F.expr(f"point.sign * signum(point.at - base_share) * ({from_crossing})"),
-            "n": F.expr("if(copy > 0, 0, n)"),
-        }
+    ordering = counts.ordering
+
+    def in_blocks(steps: DataFrame, baseline_size: str) -> DataFrame:
+        blocks = f"greatest({baseline_size} div {_STEPS_PER_BLOCK}, {ordering.most_ranges})"
+        first, last = (
+            f"floor(try_divide({end}, n_total) * {blocks})" for end in ("n_through - n", "n_through")
+        )
+        return steps.selectExpr("*", f"posexplode_outer(sequence({first}, {last})) AS (copy, block)")
+
+    baseline = ordering.running_sums(counts.numbers.where(f"{WINDOW} IS NULL AND n > 0"), n=())
+    step = F.expr("struct(n_through - n AS low, n_through AS high, value, copy)")
+    key = [*ordering.by, "block"]
+    blocks = in_blocks(baseline, "n_total").groupBy(*key).agg(F.collect_list(step).alias("steps"))
+    pairs = join_groups(in_blocks(values, "base_total"), blocks, key, "left")
+
+    def position(count: str, total: str, other_total: str) -> str:
+        """A share over the common denominator, from the nearer end so that the tails stay exact."""
+        return f"double({count} - if(share_before > 0.5, {total}, 0)) * {other_total}"
+
+    low, high = (position(end, "n_total", "base_total") for end in ("n_through - n", "n_through"))
+    step_low, step_high = (position(end, "base_total", "n_total") for end in ("step.low", "step.high"))
+    # Two steps that share several blocks count in the one where the later of them begins.
+    overlap = f"if(least(copy, step.copy) = 0, least({high}, {step_high}) - greatest({low}, {step_low}), 0)"
+    return (
+        pairs.selectExpr("*", "posexplode_outer(steps) AS (step_no, step)")
+        .selectExpr("*", f"{overlap} AS overlap", "nvl(copy, 0) + nvl(step_no, 0) = 0 AS is_first")
+        .where("is_first OR overlap > 0")
+        .withColumns(
+            {
+                "area": F.expr(
+                    "if(overlap > 0, overlap / n_total / base_total * abs(value - step.value), 0)"
+                ),
+                "n": F.expr("if(is_first, n, 0)"),
+            }
+        )
     )

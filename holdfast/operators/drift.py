@@ -17,8 +17,7 @@ from holdfast.operators import binning
 from holdfast.operators.keys import union_all
 from holdfast.operators.observations import WINDOW, Monitor
 from holdfast.operators.ordering import rank_rows
-from holdfast.operators.quantiles import value_counts, value_ordering
-from holdfast.operators.skew import join_groups
+from holdfast.operators.skew import broadcast_if_small, join_groups
 from holdfast.session import materialize
 
 PSI_SHARE_FLOOR = 0.0001
@@ -48,8 +47,9 @@ def share_drift(log: DataFrame, baseline: DataFrame, monitor: Monitor) -> DataFr
 def cdf_drift(
     log: DataFrame, baseline: DataFrame, monitor: Monitor, wasserstein: bool = True
 ) -> DataFrame:
-    """Kolmogorov-Smirnov and, at the cost of a second sort, Wasserstein for numeric columns."""
-    bins = _ordered_bins(monitor.observe(log, baseline), monitor, wasserstein)
+    """Kolmogorov-Smirnov and, at the cost of a second shuffle, Wasserstein for numeric columns."""
+    counts = binning.ValueCounts.of(monitor.observe(log, baseline), monitor.watching(monitor.numeric))
+    bins = binning.ordered_bins(counts, monitor, wasserstein)
     return _with_ks_pvalue(_window_totals(bins, monitor))
 
 
@@ -57,10 +57,17 @@ def all_drift(
     log: DataFrame, baseline: DataFrame, monitor: Monitor, wasserstein: bool = True
 ) -> DataFrame:
     """The measures of ``share_drift`` and ``cdf_drift`` together, reading each column once."""
-    observed = monitor.observe(log, baseline)
-    bins = [binning.level_bins(observed, monitor)] if monitor.categorical else []
+    counts = binning.ValueCounts.of(monitor.observe(log, baseline), monitor)
+    return drift_of_counts(counts, monitor, wasserstein)
+
+
+def drift_of_counts(
+    counts: binning.ValueCounts, monitor: Monitor, wasserstein: bool = True
+) -> DataFrame:
+    """``all_drift`` from value counts that are already at hand."""
+    bins = [counts.levels] if monitor.categorical else []
     if monitor.numeric:
-        bins.append(_ordered_bins(observed, monitor, wasserstein))
+        bins.append(binning.ordered_bins(counts, monitor, wasserstein))
     return compare_bins(materialize(union_all(bins)), monitor)
 
 
@@ -81,7 +88,7 @@ def compare_bins(bins: DataFrame, monitor: Monitor) -> DataFrame:
     )
     # a and b count a bin's values in the baseline and the window; p and q are their shares.
     shares = (
-        join_groups(totals, sides, column)
+        join_groups(sides, broadcast_if_small(totals), column)
         .selectExpr("*", f"zeroifnull(try_element_at(by_window, {WINDOW})) AS b")
         .selectExpr("*", "try_divide(a, baseline_count) AS p", "try_divide(b, window_count) AS q")
     )
@@ -148,12 +155,6 @@ def _grade(names: Sequence[str]) -> Column:
     )
 
 
-def _ordered_bins(observed: DataFrame, monitor: Monitor, area: bool) -> DataFrame:
-    counts = value_counts(observed, monitor.group, monitor.numeric)
-    ordering = value_ordering(observed, monitor.series, monitor.numeric)
-    return binning.ordered_bins(counts, monitor, ordering, area)
-
-
 def _window_totals(bins: DataFrame, monitor: Monitor) -> DataFrame:
     """Per window and column: both counts, the mean, and what ordered bins say about the CDFs."""
     absent = dict.fromkeys(sorted({"gap", "area"} - set(bins.columns)), F.expr("double(null)"))
@@ -179,7 +180,7 @@ def _window_totals(bins: DataFrame, monitor: Monitor) -> DataFrame:
             "window_count",
             F.try_divide("total", "window_count").alias("avg_value"),
             F.expr(f"if({_COMPARABLE}, gap, null) AS ks_statistic"),
-            F.expr(f"if({_COMPARABLE}, abs(area), null) AS wasserstein_distance"),
+            F.expr(f"if({_COMPARABLE}, area, null) AS wasserstein_distance"),
         )
     )
 

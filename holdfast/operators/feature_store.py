@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +22,7 @@ def publish_features(
 ) -> None:
     """Replace a feature table once its key is checked, and publish its on-demand functions."""
     require_key(features, keys)
-    definitions = {function.name: function.definition for function in functions}
+    definitions = {function.name: asdict(function) for function in functions}
     table.replace(
         features, keys=list(keys), description=description, functions=definitions, **properties
     )
@@ -32,17 +32,29 @@ def publish_features(
 
 @dataclass(frozen=True)
 class FeatureLookup:
-    """Features with one row per value of ``keys``; ``source`` says where they came from."""
+    """Features with one row per value of ``keys``, and the on-demand functions that go with them.
+
+    ``source`` says where they came from: a table and its version, or how they were computed.
+    """
 
     features: DataFrame
     keys: Sequence[str]
     source: str
+    functions: Sequence[OnDemandFeature] = ()
 
     @classmethod
     def of(cls, table: Table) -> FeatureLookup:
-        """Look up the current version of a published feature table by its recorded key."""
+        """A published feature table, with the key and the functions that were published with it."""
         version = table.version
-        return cls(table.read(), version.properties["keys"], f"{table.path}@{version.number}")
+        functions = [OnDemandFeature(**fields) for fields in version.properties["functions"].values()]
+        source = f"{table.path}@{version.number}"
+        return cls(table.read(), version.properties["keys"], source, functions)
+
+    def with_on_demand(self) -> DataFrame:
+        rows = self.features
+        for function in self.functions:
+            rows = function.add_to(rows)
+        return rows
 
 
 @dataclass(frozen=True)
@@ -72,6 +84,7 @@ def assemble_training_set(
     rows = rows.drop(*exclude)
     lineage = {
         "feature_tables": [source.source for source in lookups],
+        "lookup_keys": [",".join(source.keys) for source in lookups],
         "feature_functions": [function.name for function in functions],
     }
     return TrainingSet(rows, [name for name in rows.columns if name not in labels.columns], lineage)

@@ -81,7 +81,12 @@ def audit_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             name: f"string({quoted(name)}{' + 0' if kind in ('float', 'double') else ''})"
             for name, kind in rows.dtypes
         }
-        counts = LongForm.of(rows, [], readings).aggregate("cell", rows="count(*)")
+        # A long text is shuffled as its length and digest.
+        counts = (
+            LongForm.of(rows, [], readings)
+            .derive(chars="length(cell)", value="if(length(cell) > 64, sha2(cell, 256), cell)")
+            .aggregate("chars", "value", rows="count(*)")
+        )
         return counts.withColumn("table_name", F.lit(table))
 
     column = ["table_name", "column_name"]
@@ -90,9 +95,9 @@ def audit_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy(*column)
         .agg(
             F.sum("rows").alias("row_count"),
-            F.sum(F.when(F.isnotnull("cell"), F.col("rows"))).alias("filled_count"),
-            F.count("cell").alias("distinct_count"),
-            F.sum(F.length("cell") * F.col("rows")).alias("total_chars"),
+            F.sum(F.when(F.isnotnull("value"), F.col("rows"))).alias("filled_count"),
+            F.count("value").alias("distinct_count"),
+            F.sum(F.col("chars") * F.col("rows")).alias("total_chars"),
         )
     )
     declared = literal_rows(

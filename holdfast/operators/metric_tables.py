@@ -7,15 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.numeric import rounded
+from holdfast.operators.binning import ValueCounts
 from holdfast.operators.keys import union_all
 from holdfast.operators.observations import SLICE, WINDOW, Monitor, log_type
-from holdfast.operators.profile import column_statistics, table_metrics
-from holdfast.operators.sketches import sketch_profile
+from holdfast.operators.profile import statistics_of_counts, table_metrics
+from holdfast.operators.quantiles import quantiles_of
 from holdfast.operators.skew import join_groups
 
 # The ``column_name`` of rows that describe a whole window rather than one of its columns.
@@ -39,14 +40,14 @@ def whole_table_rows(observed: DataFrame, monitor: Monitor) -> DataFrame:
     return as_metric_table(metrics.withColumn("column_name", F.lit(WHOLE_TABLE)), monitor)
 
 
-def profile_table(observed: DataFrame, monitor: Monitor) -> DataFrame:
-    """``whole_table_rows``, and each column's statistics with sketched percentiles if numeric."""
-    whole = whole_table_rows(observed, monitor)
-    columns = column_statistics(observed, monitor)
+def profile_table(counts: ValueCounts, whole: DataFrame, monitor: Monitor) -> DataFrame:
+    """The ``whole_table_rows``, and each column's statistics with its percentiles if numeric."""
+    sizes = whole.select(*monitor.group, F.col("value_count").alias("row_count"))
+    columns = statistics_of_counts(counts, sizes, monitor)
     if monitor.numeric:
-        key = [*monitor.group, "column_name"]
-        percentiles = sketch_profile(observed, monitor).select(*key, "quantiles")
-        columns = join_groups(columns, percentiles, key, "left")
+        ranked = counts.ordering.running_sums(counts.numbers, n=[WINDOW])
+        percentiles = quantiles_of(ranked, monitor.group, 100).drop("value_count")
+        columns = join_groups(columns, percentiles, [*monitor.group, "column_name"], "left")
     return union_all([as_metric_table(columns, monitor), whole])
 
 
@@ -63,14 +64,20 @@ def window_manifest(profile: DataFrame, monitor: Monitor) -> DataFrame:
     return profile.where(F.col("column_name") == WHOLE_TABLE).select(*key).distinct().orderBy(*key)
 
 
-def coverage(profile: DataFrame, drift: DataFrame) -> DataFrame:
-    """One row that counts the profiled baseline columns, profiled windows and compared windows."""
-    compared = drift.where("psi IS NOT NULL").select(F.col(WINDOW).alias("drift_window"))
-    in_baseline = F.isnull(WINDOW) & (F.col("column_name") != WHOLE_TABLE)
-    return union_all([profile.select(WINDOW, "column_name"), compared]).agg(
+def coverage(profile: DataFrame, monitor: Monitor) -> DataFrame:
+    """One row that counts the profiled baseline columns, profiled windows and compared windows.
+
+    A window is compared if one of its columns has values both there and in the baseline.
+    """
+    in_baseline, filled = F.isnull(WINDOW), F.col("value_count") > 0
+    same_column = Window.partitionBy(*monitor.series, "column_name")
+    columns = profile.where(F.col("column_name") != WHOLE_TABLE).withColumn(
+        "compared", filled & F.bool_or(in_baseline & filled).over(same_column)
+    )
+    return columns.agg(
         F.count_distinct(F.when(in_baseline, F.col("column_name"))).alias("baseline_columns"),
         F.count_distinct(WINDOW).alias("input_windows"),
-        F.count_distinct("drift_window").alias("drift_windows"),
+        F.count_distinct(F.when(F.col("compared"), F.col(WINDOW))).alias("drift_windows"),
     )
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import quoted, text_literal
+from holdfast.functions.numeric import rounded
 
 # The first day of a row's window. It is null in baseline rows.
 WINDOW = "window_day"
@@ -26,10 +27,9 @@ def window_start(time_col: str, granularity: str = "1 day") -> Column:
     return F.expr(GRANULARITIES[granularity].format(f"date({quoted(time_col)})"))
 
 
-def in_windows_of(rows: DataFrame) -> Column:
-    """A filter for the windows that ``rows`` fall into, as literal days that a scan can skip by."""
-    days = rows.where(F.isnotnull(WINDOW)).select(WINDOW).distinct().collect()
-    return F.col(WINDOW).isin([day for (day,) in days])
+def windows_of(rows: DataFrame) -> list[date]:
+    """The windows that ``rows`` fall into. As literals in a filter, they let a scan skip the rest."""
+    return [day for (day,) in rows.where(F.isnotnull(WINDOW)).select(WINDOW).distinct().collect()]
 
 
 def log_type() -> Column:
@@ -59,7 +59,9 @@ class Monitor:
     """Settings of a monitor.
 
     With a ``run_date``, only the ``lookback_days`` before it are watched. Each model is compared
-    with its own baseline, and so is each value of the ``slices`` columns.
+    with its own baseline, and so is each value of the ``slices`` columns. ``decimals`` rounds the
+    named columns on both sides, so that float noise does not count as drift. Jobs read the tables
+    named by ``log_table`` and ``baseline_table``.
     """
 
     time_col: str
@@ -74,6 +76,9 @@ class Monitor:
     granularity: str = "1 day"
     slices: Sequence[str] = ()
     custom_metrics: Sequence[CustomMetric] = ()
+    decimals: Mapping[str, int] = field(default_factory=dict)
+    log_table: str = "inference_log"
+    baseline_table: str = "baseline_log"
 
     @property
     def columns(self) -> list[str]:
@@ -105,22 +110,30 @@ class Monitor:
             categorical=[name for name in self.categorical if name in wanted],
         )
 
+    def in_lookback(self, rows: DataFrame, time_col: str) -> DataFrame:
+        """The rows whose time lies in the days before the run date; all of them if there is none."""
+        if not self.run_date:
+            return rows
+        time, kind = F.col(time_col), rows.schema[time_col].dataType
+        first_day = self.run_date - timedelta(days=self.lookback_days)
+        start, end = F.lit(first_day).cast(kind), F.lit(self.run_date).cast(kind)
+        return rows.where((time >= start) & (time < end))
+
     def windows(self, log: DataFrame) -> DataFrame:
         """The watched rows of a log or a log stream, each with its window and slice."""
-        if self.run_date:
-            time, kind = F.col(self.time_col), log.schema[self.time_col].dataType
-            first_day = self.run_date - timedelta(days=self.lookback_days)
-            start, end = F.lit(first_day).cast(kind), F.lit(self.run_date).cast(kind)
-            log = log.where((time >= start) & (time < end))
-        return self._sliced(log.withColumn(WINDOW, window_start(self.time_col, self.granularity)))
+        rows = self._rounded(self.in_lookback(log, self.time_col))
+        return self._sliced(rows.withColumn(WINDOW, window_start(self.time_col, self.granularity)))
 
     def baseline(self, rows: DataFrame) -> DataFrame:
-        return self._sliced(rows.withColumn(WINDOW, F.lit(None).cast("date")))
+        return self._sliced(self._rounded(rows).withColumn(WINDOW, F.lit(None).cast("date")))
 
     def observe(self, log: DataFrame, baseline: DataFrame) -> DataFrame:
         """Window rows and baseline rows together, as the profile and drift operators take them."""
         return self.windows(log).unionByName(self.baseline(baseline), allowMissingColumns=True)
 
+    def _rounded(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: rounded(name, kept) for name, kept in self.decimals.items()})
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Each row once for the whole population, which has a null key, and once per slice."""
         if not self.slices:

@@ -1,7 +1,7 @@
 """Statistics of each window and baseline of a monitor.
 
-Every function takes the rows of ``Monitor.observe`` or ``Monitor.windows`` and reads them in one
-aggregation, however many columns are watched.
+The rows of ``Monitor.observe`` or ``Monitor.windows`` are read in one aggregation, however many
+columns are watched.
 """
 
 from __future__ import annotations
@@ -13,8 +13,11 @@ from pyspark.sql.types import NumericType
 from holdfast.functions.columns import expressions, quoted
 from holdfast.functions.numeric import finite, finite_sql
 from holdfast.operators import evaluation
+from holdfast.operators.binning import ValueCounts
+from holdfast.operators.keys import union_all
 from holdfast.operators.long_form import LongForm
 from holdfast.operators.observations import Monitor
+from holdfast.operators.skew import broadcast_if_small, join_groups
 
 
 def column_statistics(observed: DataFrame, monitor: Monitor) -> DataFrame:
@@ -47,6 +50,41 @@ def column_statistics(observed: DataFrame, monitor: Monitor) -> DataFrame:
     )
 
 
+def statistics_of_counts(counts: ValueCounts, sizes: DataFrame, monitor: Monitor) -> DataFrame:
+    """``column_statistics`` without a scan, given each group's ``row_count`` in ``sizes``."""
+    parts = []
+    if monitor.numeric:
+        parts.append(counts.numbers.withColumn("total", F.expr("n * zeroifnull(value)")))
+    if monitor.categorical:
+        parts.append(counts.levels.withColumn("value", F.expr("nvl2(total, double(bin), null)")))
+    values, key = union_all(parts), [*monitor.group, "column_name"]
+    first_pass = {
+        "value_count": "sum(n)",
+        "zeros": "sum(if(value = 0, n, 0)) FILTER (WHERE total IS NOT NULL)",
+        "avg_value": "try_divide(sum(total), sum(n))",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+    }
+    totals = values.groupBy(*key).agg(*expressions(first_pass))
+    totals = broadcast_if_small(join_groups(totals, sizes, monitor.group))
+    squares = F.expr("sum(n * pow(value - avg_value, 2)) AS squares")
+    return (
+        join_groups(values, totals, key)
+        .groupBy(*totals.columns)
+        .agg(squares)
+        .select(
+            *key,
+            "value_count",
+            F.expr("100 * (row_count - value_count) / row_count AS percent_null"),
+            F.expr("100 * zeros / row_count AS percent_zeros"),
+            "avg_value",
+            F.expr("sqrt(try_divide(squares, value_count - 1)) * int(min_value < max_value) AS stddev_value"),
+            "min_value",
+            "max_value",
+        )
+    )
+
+
 def table_metrics(observed: DataFrame, monitor: Monitor) -> DataFrame:
     """Volume, classification quality and custom metrics; also works on a stream.
 

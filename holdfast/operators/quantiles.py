@@ -39,7 +39,11 @@ def exact_quantiles(
     Unlike Spark's ``percentile``, this never holds a group's distinct values in one task.
     """
     counts = value_counts(rows, by, columns)
-    ranked = value_ordering(rows, by, columns).running_sums(counts, n=())
+    return quantiles_of(value_ordering(rows, by, columns).running_sums(counts, n=()), by, parts)
+
+
+def quantiles_of(ranked: DataFrame, by: Sequence[str], parts: int) -> DataFrame:
+    """``exact_quantiles`` from ``value_counts`` that carry their group's running sums of ``n``."""
     inner = f"sort_array(collect_list(if(step < {parts}, value, null)))"
     return (
         at_quantiles(ranked, "n", parts, "step")

@@ -33,11 +33,16 @@ def load_sample(rows: DataFrame) -> DataFrame | None:
     return rows.sample(min(1.0, SAMPLES_PER_TASK / load), seed=0)
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", row_id: str | None = None
+) -> DataFrame:
     """Join each fact to its key's row of ``dimension``, spreading hot keys over several tasks.
 
     Only the dimension rows of hot keys are copied, each in proportion to its key's load. A null
     key matches nothing but is spread like any other. ``how`` is ``left`` or ``inner``.
+
+    Facts are spread by the hash of ``row_id``, which lets later filters reach their scan. Without
+    one they are spread by input partition, which separates even identical rows; filter those first.
     """
     splits = _hot_key_splits(facts, key)
     if not splits:
@@ -47,8 +52,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
         F.from_json(F.lit(str(list(splits.values()))), "array<int>"),
     )
     ways = F.coalesce(F.try_element_at(split_counts, F.xxhash64(key)), F.lit(1))
-    # The input partition separates even identical rows, and is the same when a task is rerun.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % ways)
+    spread = F.hash(row_id) if row_id else F.spark_partition_id()
+    salted = facts.withColumn("_salt", F.pmod(spread, ways))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 

@@ -1,13 +1,17 @@
 """How each model's daily traffic differs from its baseline.
 
 The jobs return one row per model, day and column. Missing values are left out, and a measure is
-null where the day or the model's baseline has no values.
+null where the day or the model's baseline has no values. The statuses, alerts and reports read the
+drift table that ``monitor_refresh`` left in ``metrics_dir`` or the input folder, if it is current.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +22,7 @@ from holdfast.operators import drift
 from holdfast.operators.observations import SLICE, WINDOW, Monitor
 from holdfast.operators.sketches import sketch_drift
 from holdfast.plans.monitoring import log_and_baseline
+from holdfast.plans.refresh import DRIFT_TABLE, refreshed_table
 from holdfast.plans.settings import CHURN_MONITOR, CUSTOMER_SLICES
 from holdfast.reporting import logger
 from holdfast.session import materialize
@@ -37,7 +42,7 @@ def drift_ks(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITO
     The statistic is the widest gap between the two distribution functions. The p-value is
     asymptotic and has 6 decimals.
     """
-    measured = drift.cdf_drift(*log_and_baseline(spark, data_dir), monitor, wasserstein=False)
+    measured = drift.cdf_drift(*log_and_baseline(spark, data_dir, monitor), monitor, wasserstein=False)
     return _show(measured, monitor, *_COUNTS, "ks_statistic", _pvalue("ks_pvalue"))
 
 
@@ -48,7 +53,7 @@ def drift_wasserstein(
 
     The distance is the area between the two distribution functions.
     """
-    measured = drift.cdf_drift(*log_and_baseline(spark, data_dir), monitor)
+    measured = drift.cdf_drift(*log_and_baseline(spark, data_dir, monitor), monitor)
     return _show(measured, monitor, *_COUNTS, "wasserstein_distance")
 
 
@@ -57,7 +62,7 @@ def drift_psi(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONIT
 
     Numbers are binned at the baseline's deciles, and each share is floored at 0.0001.
     """
-    measured = drift.share_drift(*log_and_baseline(spark, data_dir), monitor)
+    measured = drift.share_drift(*log_and_baseline(spark, data_dir, monitor), monitor)
     return _show(measured, monitor, *_COUNTS, "psi")
 
 
@@ -69,7 +74,7 @@ def drift_chi_squared(
     The levels are those seen on either side. None is pooled, and there is no continuity correction.
     """
     monitor = monitor.watching(monitor.categorical)
-    measured = drift.share_drift(*log_and_baseline(spark, data_dir), monitor)
+    measured = drift.share_drift(*log_and_baseline(spark, data_dir, monitor), monitor)
     test = "chi2_statistic", "degrees_of_freedom", _pvalue("chi2_pvalue")
     return _show(measured, monitor, *_COUNTS, *test)
 
@@ -79,7 +84,7 @@ def drift_js(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITO
 
     It uses the bins of ``drift_psi``, base-2 logarithms and no floor.
     """
-    measured = drift.share_drift(*log_and_baseline(spark, data_dir), monitor)
+    measured = drift.share_drift(*log_and_baseline(spark, data_dir, monitor), monitor)
     return _show(measured, monitor, "js_distance")
 
 
@@ -88,7 +93,7 @@ def drift_tv(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITO
 
     It uses the bins of ``drift_psi``, without a floor.
     """
-    measured = drift.share_drift(*log_and_baseline(spark, data_dir), monitor)
+    measured = drift.share_drift(*log_and_baseline(spark, data_dir, monitor), monitor)
     return _show(measured, monitor, "tv_distance", "max_share_gap")
 
 
@@ -96,7 +101,7 @@ def numeric_drift_approx(
     spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR
 ) -> DataFrame:
     """Kolmogorov-Smirnov and Wasserstein estimated from sketches, without sorting the log."""
-    return sketch_drift(monitor.observe(*log_and_baseline(spark, data_dir)), monitor)
+    return sketch_drift(monitor.observe(*log_and_baseline(spark, data_dir, monitor)), monitor)
 
 
 def sliced_drift(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR) -> DataFrame:
@@ -106,7 +111,7 @@ def sliced_drift(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MO
     deciles.
     """
     monitor = replace(monitor.watching([monitor.probability_col]), slices=CUSTOMER_SLICES)
-    measured = drift.all_drift(*log_and_baseline(spark, data_dir), monitor, wasserstein=False)
+    measured = drift.all_drift(*log_and_baseline(spark, data_dir, monitor), monitor, wasserstein=False)
     return measured.select(monitor.model_col, WINDOW, *SLICE, *_COUNTS, "ks_statistic", "psi")
 
 
@@ -122,32 +127,45 @@ def event_table_drift(
     return _show(measured, EVENT_MONITOR, *_COUNTS, *measures)
 
 
-def drift_status(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR) -> DataFrame:
+def drift_status(
+    spark: SparkSession,
+    data_dir: str,
+    monitor: Monitor = CHURN_MONITOR,
+    metrics_dir: str | None = None,
+) -> DataFrame:
     """Every model, day and column graded from stable to major drift, and ranked by PSI.
 
     A PSI above 0.2 is major and above 0.1 moderate. Otherwise a p-value below 0.05 is significant,
     and the rest is stable, also without a baseline.
     """
-    return drift.statuses(drift.all_drift(*log_and_baseline(spark, data_dir), monitor), monitor)
+    return drift.statuses(current_drift(spark, data_dir, metrics_dir, monitor), monitor)
 
 
-def drift_alerts(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR) -> DataFrame:
+def drift_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    monitor: Monitor = CHURN_MONITOR,
+    metrics_dir: str | None = None,
+) -> DataFrame:
     """The models, days and columns whose drift needs attention, greatest PSI first.
 
     These are the rows of ``drift_status`` that are not stable. Their number is logged.
     """
-    measured = drift.all_drift(*log_and_baseline(spark, data_dir), monitor, wasserstein=False)
+    measure = partial(drift.all_drift, wasserstein=False)
+    measured = current_drift(spark, data_dir, metrics_dir, monitor, measure=measure)
     alerts = materialize(drift.alerts(measured, monitor))
-    logger.info("%d drift alerts fire", alerts.count())
+    log_alert_count(alerts)
     return alerts.orderBy(F.desc("psi"), *monitor.group, "column_name")
 
 
 def numeric_drift_report(
-    spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR
+    spark: SparkSession,
+    data_dir: str,
+    monitor: Monitor = CHURN_MONITOR,
+    metrics_dir: str | None = None,
 ) -> DataFrame:
     """Wasserstein, Kolmogorov-Smirnov and PSI side by side for the charges and tenure."""
-    monitor = monitor.watching(REPORTED_NUMBERS)
-    measured = drift.all_drift(*log_and_baseline(spark, data_dir), monitor)
+    measured = current_drift(spark, data_dir, metrics_dir, monitor, REPORTED_NUMBERS)
     measures = (
         rounded("wasserstein_distance", 4).alias("wasserstein"),
         _statistic("ks_statistic"),
@@ -158,11 +176,15 @@ def numeric_drift_report(
 
 
 def categorical_drift_report(
-    spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR
+    spark: SparkSession,
+    data_dir: str,
+    monitor: Monitor = CHURN_MONITOR,
+    metrics_dir: str | None = None,
 ) -> DataFrame:
     """Chi-squared, Jensen-Shannon and total variation for three key inputs and the prediction."""
-    monitor = monitor.watching(REPORTED_CATEGORIES)
-    measured = drift.share_drift(*log_and_baseline(spark, data_dir), monitor)
+    measured = current_drift(
+        spark, data_dir, metrics_dir, monitor, REPORTED_CATEGORIES, drift.share_drift
+    )
     measures = (
         _statistic("chi2_statistic"),
         _pvalue("chi2_pvalue"),
@@ -172,6 +194,27 @@ def categorical_drift_report(
     return _show(measured, monitor, *measures).orderBy("column_name", WINDOW, *monitor.series)
 
 
+def current_drift(
+    spark: SparkSession,
+    data_dir: str,
+    metrics_dir: str | None,
+    monitor: Monitor,
+    columns: Sequence[str] = (),
+    measure: Callable[[DataFrame, DataFrame, Monitor], DataFrame] = drift.all_drift,
+) -> DataFrame:
+    """Drift of all or some columns: from the refreshed table, or else by ``measure`` on the log."""
+    watched = monitor.watching(columns or monitor.columns)
+    stored = refreshed_table(spark, data_dir, metrics_dir, monitor, DRIFT_TABLE)
+    if stored is None:
+        return measure(*log_and_baseline(spark, data_dir, monitor), watched)
+    return stored.where(F.col("column_name").isin(watched.columns))
+
+
+def log_alert_count(alerts: DataFrame) -> None:
+    count = alerts.count()
+    logger.log(logging.WARNING if count else logging.INFO, "%d drift alerts fire", count)
+
+
 def _show(measured: DataFrame, monitor: Monitor, *measures: Column | str) -> DataFrame:
     return measured.select(*monitor.group, "column_name", *measures)
 

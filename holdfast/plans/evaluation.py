@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,19 +9,19 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import rounded
 from holdfast.models.classifiers import PROBABILITY
-from holdfast.models.registry import CHAMPION, ModelVersion, Registry
+from holdfast.models.registry import CHAMPION, Registry
 from holdfast.models.validation import compare_models
 from holdfast.operators import evaluation
+from holdfast.operators.keys import union_all
 from holdfast.operators.observations import WINDOW, window_start
 from holdfast.operators.sketches import sketch_auc
 from holdfast.plans.features import current_features, current_training_set, split_inputs
 from holdfast.plans.settings import MODEL_NAME
 from holdfast.session import concurrently, materialize
-from holdfast.sources.inputs import literal_rows, read_table
+from holdfast.sources.inputs import read_table
 from holdfast.sources.tables import Warehouse
 
 _MODEL = ["model_id"]
-_VERSION_COLUMNS = {"model_id": "string", "model_name": "string", "model_version": "bigint"}
 _SCALAR_METRICS = (
     "example_count",
     *evaluation.CELLS,
@@ -35,9 +34,10 @@ _SCALAR_METRICS = (
 )
 
 
-def validation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The labelled rows of the val split, with or without features."""
-    return current_training_set(spark, data_dir).rows.where("split = 'val' AND label IS NOT NULL")
+    rows = current_training_set(spark, data_dir, output_dir).rows
+    return rows.where("split = 'val' AND label IS NOT NULL")
 
 
 def store_evaluation(warehouse: Warehouse, model_id: str, scored: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def champion_evaluation(
     One row. Labelled val customers without features are scored too, as they would be in service.
     """
     champion = Registry.open(spark, registry_dir or data_dir).load(MODEL_NAME, CHAMPION)
-    scored = champion.model.with_probability(validation_rows(spark, data_dir))
+    scored = champion.model.with_probability(validation_rows(spark, data_dir, output_dir))
     return store_evaluation(Warehouse(spark, output_dir), champion.model_id, scored)
 
 
@@ -90,8 +90,8 @@ def champion_comparison(
     registry = Registry.open(spark, registry_dir or data_dir)
     labels = read_table(spark, data_dir, "churn_labels").where("churn IS NOT NULL")
     holdout = split_inputs(labels, current_features(spark, data_dir), "test")
-    champions = registry.load_all(registry.holders(CHAMPION))
-    results = _version_metrics(holdout.withColumnRenamed("churn_label", "label"), champions)
+    holdout = materialize(holdout.withColumnRenamed("churn_label", "label"))
+    results = _version_metrics(holdout, registry, registry.holders(CHAMPION))
     return (
         registry.read("model_versions")
         .select("model_name")
@@ -115,8 +115,8 @@ def model_version_leaderboard(
     Versions without an alias take part. Ties go by ``model_id``.
     """
     registry = Registry.open(spark, registry_dir or data_dir)
-    versions = registry.load_all(registry.read("model_versions"))
-    return _version_metrics(validation_rows(spark, data_dir), versions).select(
+    rows = materialize(validation_rows(spark, data_dir))
+    return _version_metrics(rows, registry, registry.read("model_versions")).select(
         "model_id",
         "example_count",
         F.expr("tp + fp AS predicted_churners"),
@@ -193,11 +193,15 @@ def _logged_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.sweep_thresholds(log, _MODEL, "churn_label", PROBABILITY)
 
 
-def _version_metrics(rows: DataFrame, versions: Sequence[ModelVersion]) -> DataFrame:
-    """``summary_metrics`` of each version on the same rows, also if there are no rows."""
-    records = (dict(zip(_VERSION_COLUMNS, (v.model_id, v.name, v.version))) for v in versions)
-    listed = literal_rows(rows.sparkSession, records, _VERSION_COLUMNS)
-    metrics = compare_models(rows, {v.model_id: v.model for v in versions}, "model_id")
+def _version_metrics(rows: DataFrame, registry: Registry, versions: DataFrame) -> DataFrame:
+    """``summary_metrics`` of each version on the same stored rows, also if there are no rows.
+
+    The rows are scored once per group of versions that can be loaded together.
+    """
+    groups = ({v.model_id: v.model for v in group} for group in registry.load_in_groups(versions))
+    measured = [compare_models(rows, models, "model_id") for models in groups]
+    metrics = union_all(measured or [compare_models(rows, {}, "model_id")])
+    listed = versions.select("model_id", "model_name", "model_version")
     return listed.join(metrics, _MODEL, "left").fillna(0, ["example_count", "tp", "fp", "f1_score"])
 
 

@@ -13,6 +13,7 @@ from holdfast.operators.activity import Activity
 from holdfast.operators.keys import union_all
 from holdfast.operators.ordering import rank_rows
 from holdfast.plans.settings import KEY
+from holdfast.session import materialize
 from holdfast.sources.inputs import read_table
 from holdfast.sources.schemas import TEXT_INPUTS
 
@@ -93,13 +94,16 @@ def ticket_mix_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("retained")
     )
     cohorts = read_table(spark, data_dir, "customers").select(KEY, cohort.alias("cohort"))
-    return (
+    counts = materialize(
         per_account.join(cohorts, KEY, "left")
         .fillna("unmatched", "cohort")
         .groupBy("cohort", "category")
         .agg(F.sum("count").alias("ticket_count"), F.count(KEY).alias("customer_count"))
-        .withColumn("pct_of_cohort", _share("ticket_count", "cohort"))
     )
+    # There are four cohorts, but any number of categories.
+    totals = F.broadcast(counts.groupBy("cohort").agg(F.sum("ticket_count").alias("total")))
+    share = percent("ticket_count", "total").alias("pct_of_cohort")
+    return counts.join(totals, "cohort").select(*counts.columns, share)
 
 
 def order_activity_by_churn(

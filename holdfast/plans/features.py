@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,12 @@ from holdfast.operators.feature_store import (
     publish_features,
 )
 from holdfast.plans.settings import KEY
+from holdfast.reporting import logger
 from holdfast.sources.inputs import read_table
 from holdfast.sources.schemas import ADD_ONS, MODEL_INPUTS
 from holdfast.sources.tables import Table, Warehouse
 
-FEATURE_TABLE = "customer_features"
+FEATURE_TABLE = "churn_feature_table"
 FEATURE_DESCRIPTION = "Profile, services and support history of each customer."
 
 TICKET_ACTIVITY = Activity(
@@ -66,15 +67,37 @@ def customer_features(
     return TICKET_ACTIVITY.attach(profiles, tickets).select(KEY, *STORED_FEATURES, *mean_parts)
 
 
-def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``customer_features`` straight from the input tables, for jobs that store no features."""
+def computed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``customer_features`` straight from the input tables."""
     tickets = read_table(spark, data_dir, "service_tickets")
     return customer_features(read_table(spark, data_dir, "customers"), tickets)
 
 
+def feature_lookup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> FeatureLookup:
+    """The features that models use: those published in the output folder or the input folder.
+
+    Only where neither has a feature table are they computed from customers and tickets.
+    """
+    for folder in filter(None, (output_dir, data_dir)):
+        table = Warehouse(spark, folder).table(FEATURE_TABLE)
+        if table.exists():
+            return FeatureLookup.of(table)
+    features = computed_features(spark, data_dir)
+    return FeatureLookup(features, [KEY], f"computed from {data_dir}", [PRICE_RATIO])
+
+
+def current_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The rows of ``feature_lookup`` with their on-demand features."""
+    return feature_lookup(spark, data_dir, output_dir).with_on_demand()
+
+
 def model_inputs(features: DataFrame) -> DataFrame:
     """Each customer's key and the 19 model inputs."""
-    return PRICE_RATIO.add_to(features).select(KEY, *MODEL_INPUTS)
+    return features.select(KEY, *MODEL_INPUTS)
 
 
 def split_inputs(labels: DataFrame, features: DataFrame, split: str) -> DataFrame:
@@ -91,12 +114,14 @@ def training_set(labels: DataFrame, features: FeatureLookup) -> TrainingSet:
         KEY, "split", encode_label("churn").alias("label")
     )
     bookkeeping = [name for name in features.features.columns if name not in (KEY, *MODEL_INPUTS)]
-    return assemble_training_set(targets, [features], [PRICE_RATIO], exclude=bookkeeping)
+    return assemble_training_set(targets, [features], features.functions, exclude=bookkeeping)
 
 
-def current_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    features = FeatureLookup(current_features(spark, data_dir), [KEY], f"computed from {data_dir}")
-    return training_set(read_table(spark, data_dir, "churn_labels"), features)
+def current_training_set(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> TrainingSet:
+    labels = read_table(spark, data_dir, "churn_labels")
+    return training_set(labels, feature_lookup(spark, data_dir, output_dir))
 
 
 def publish_customer_features(table: Table, features: DataFrame, **properties) -> None:
@@ -121,7 +146,7 @@ def feature_table_build(
     Nothing is written if ``customer_id`` is null or repeated.
     """
     table = Warehouse(spark, output_dir).table(FEATURE_TABLE)
-    publish_customer_features(table, current_features(spark, data_dir))
+    publish_customer_features(table, computed_features(spark, data_dir))
     return table.read()
 
 
@@ -149,7 +174,7 @@ def training_set_lookup(
     stored table's properties name the model inputs and their sources.
     """
     warehouse = Warehouse(spark, output_dir)
-    publish_customer_features(warehouse.table(FEATURE_TABLE), current_features(spark, data_dir))
+    publish_customer_features(warehouse.table(FEATURE_TABLE), computed_features(spark, data_dir))
     return store_training_set(warehouse, read_table(spark, data_dir, "churn_labels"))
 
 
@@ -189,30 +214,43 @@ def merge_ticket_batch(table: Table, tickets: DataFrame, batch_no: int) -> None:
         table.upsert(changed.withColumn("last_batch", F.lit(batch_no)), [KEY], last_batch=batch_no)
 
 
-def feature_table_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    boundaries: Sequence[date] = LOAD_BOUNDARIES,
-) -> DataFrame:
-    """Publish features from the tickets loaded before the first boundary, then merge later loads.
+def merge_ticket_loads(table: Table, data_dir: str, boundaries: Sequence[date]) -> Iterator[int]:
+    """Publish a mergeable table and merge each later load, pausing with the last batch merged.
 
-    Each boundary starts a batch, and only the customers with tickets in it are rewritten.
+    It pauses before every merge and after the last, so a caller that acts at each pause misses no
+    state of the table, also when it resumes after a stop.
     """
-    tickets = read_table(spark, data_dir, "service_tickets")
+    tickets = read_table(table.spark, data_dir, "service_tickets")
     loaded_since = [F.col("loaded_at") >= time_literal(day) for day in boundaries]
     first_load, *batches = (
         tickets.where(started & ~ended)
         for started, ended in zip([F.lit(True), *loaded_since], [*loaded_since, F.lit(False)])
     )
-    table = Warehouse(spark, output_dir).table("mergeable_customer_features")
-    if not table.exists():
-        customers = read_table(spark, data_dir, "customers")
+    if "last_batch" not in table.properties:
+        customers = read_table(table.spark, data_dir, "customers")
         first = customer_features(customers, first_load, mergeable=True)
         first = first.withColumn("last_batch", F.lit(0))
         publish_features(table, first, [KEY], FEATURE_DESCRIPTION, [PRICE_RATIO], last_batch=0)
-    for batch_no, batch in enumerate(batches, 1):
+    merged = table.properties["last_batch"]
+    yield merged
+    for batch_no, batch in enumerate(batches[merged:], merged + 1):
         merge_ticket_batch(table, batch, batch_no)
+        yield batch_no
+
+
+def feature_table_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boundaries: Sequence[date] = LOAD_BOUNDARIES,
+) -> DataFrame:
+    """Publish features from the tickets loaded before the first boundary, then merge later loads.
+
+    Each boundary starts a batch, and only the customers with tickets in it change.
+    """
+    table = Warehouse(spark, output_dir).table(FEATURE_TABLE)
+    for batch_no in merge_ticket_loads(table, data_dir, boundaries):
+        logger.info("%s holds ticket batch %d", table.path, batch_no)
     return table.read().drop(*TICKET_ACTIVITY.mean_parts)
 
 

@@ -13,7 +13,6 @@ from holdfast.operators.csv_lines import infer_column_types, parse_lines
 from holdfast.operators.keys import audit_columns, audit_keys, union_all
 from holdfast.operators.skew import lookup
 from holdfast.plans.settings import KEY
-from holdfast.reporting import report
 from holdfast.session import concurrently, fresh_folder, materialize
 from holdfast.sources import schemas
 from holdfast.sources.csv_files import export_csv, read_csv_tables
@@ -40,18 +39,21 @@ def load_csv_folder(
     csv_dir: str,
     output_dir: str | None = None,
     declared: Mapping[str, schemas.Schema] = UPLOADED_TABLES,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Replace the three raw tables from a folder of CSV files and audit the written columns.
 
-    The types of a table that has no ``declared`` schema are inferred.
+    The types of a table that has no ``declared`` schema are inferred. Turn ``multi_line`` off if no
+    value holds a line break, so that many tasks can share a large file.
     """
     warehouse = Warehouse(spark, output_dir)
-    scans = read_csv_tables(spark, csv_dir, {name: declared.get(name) for name in UPLOADED_TABLES})
+    wanted = {name: declared.get(name) for name in UPLOADED_TABLES}
+    scans = read_csv_tables(spark, csv_dir, wanted, multi_line)
     saves = [partial(warehouse.save, name, rows) for name, rows in scans.items()]
     tables = dict(zip(scans, concurrently(spark, saves)))
     audit = materialize(audit_columns(tables))
-    report("Loaded tables", audit.select("table_name", "row_count").distinct())
-    report("Customers per churn class", tables["customers"].groupBy("churn").count())
+    warehouse.report("loaded_tables", audit.select("table_name", "row_count").distinct())
+    warehouse.report("customers_per_class", tables["customers"].groupBy("churn").count())
     return audit
 
 
@@ -87,8 +89,9 @@ def upload_load_report(
     lines = read_table(spark, data_dir, "upload_lines")
     files = materialize(_expected_files(lines))
     complete = files.where("status = 'loaded'").select("upload_id").distinct()
-    accepted = lookup(lines, complete, "upload_id", "inner")
-    parsed = {table: parse_uploaded(accepted, table) for table in UPLOADED_TABLES}
+    accepted = lookup(lines, complete, "upload_id", "inner", row_id="line_id")
+    parsing = [partial(materialize, parse_uploaded(accepted, table)) for table in UPLOADED_TABLES]
+    parsed = dict(zip(UPLOADED_TABLES, concurrently(spark, parsing)))
     file = ["upload_id", "file_name"]
 
     def load(table: str) -> DataFrame:

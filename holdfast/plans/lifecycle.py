@@ -19,34 +19,38 @@ from holdfast.plans.refresh import DRIFT_TABLE, PROFILE_TABLE, refresh_metric_ta
 from holdfast.plans.settings import CHURN_MONITOR, KEY, MODEL_NAME, RUN_DATE
 from holdfast.plans.training import train_champion
 from holdfast.reporting import logger
-from holdfast.sources.inputs import literal_rows, read_table
+from holdfast.sources.inputs import file_stamp, literal_rows, read_table
 from holdfast.sources.tables import Warehouse
 
+_BASELINE, _LOG = CHURN_MONITOR.baseline_table, CHURN_MONITOR.log_table
+_SCORING_READS = (features.FEATURE_TABLE, "model_aliases")
+
 
 class Stage(NamedTuple):
-    """The tables that a stage reads from the warehouse, and those it writes, its main one first."""
+    """A stage's input tables, the stored tables it reads, and those it writes, its main one first."""
 
+    inputs: Sequence[str]
     reads: Sequence[str]
     writes: Sequence[str]
 
 
 STAGES = {
-    "features": Stage([], [features.FEATURE_TABLE]),
-    "training_set": Stage([features.FEATURE_TABLE], ["training_set"]),
-    "model": Stage(["training_set"], ["trained_model"]),
-    "predictions": Stage([features.FEATURE_TABLE, "model_aliases"], ["predictions"]),
-    "baseline": Stage([features.FEATURE_TABLE, "model_aliases"], ["baseline"]),
-    "log": Stage([features.FEATURE_TABLE, "model_aliases"], ["log"]),
-    "drift": Stage(["baseline", "log"], [DRIFT_TABLE, PROFILE_TABLE]),
-    "status": Stage([DRIFT_TABLE], ["drift_status", "drift_alerts"]),
+    "features": Stage(["customers", "service_tickets"], [], [features.FEATURE_TABLE]),
+    "training_set": Stage(["churn_labels"], [features.FEATURE_TABLE], ["training_set"]),
+    "model": Stage([], ["training_set"], ["trained_model"]),
+    "predictions": Stage(["churn_labels"], _SCORING_READS, ["predictions"]),
+    "baseline": Stage(["churn_labels"], _SCORING_READS, [_BASELINE]),
+    "log": Stage(["churn_labels"], _SCORING_READS, [_LOG]),
+    "drift": Stage([], [_BASELINE, _LOG], [DRIFT_TABLE, PROFILE_TABLE]),
+    "status": Stage([], [DRIFT_TABLE], ["drift_status", "drift_alerts"]),
 }
 
 
 class Lifecycle:
     """Eight stages that pass on nothing but stored tables and the Champion alias.
 
-    A stage stamps its tables with the run and with the versions of the tables it read. It is done
-    when all its tables carry the stamp it would give them now.
+    A stage stamps its tables with the run date, its input files and the versions of the tables it
+    read. It is done when all its tables carry the stamp it would give them now.
     """
 
     def __init__(self, warehouse: Warehouse, data_dir: str, run_date: date):
@@ -95,11 +99,12 @@ class Lifecycle:
 
     def _stamp(self, stage: Stage) -> str:
         versions = [f"{name}@{self._warehouse.table(name).version.number}" for name in stage.reads]
-        return " ".join([str(self._run_date), str(self._data_dir), *versions])
+        files = file_stamp(self._spark, self._data_dir, *stage.inputs) if stage.inputs else ""
+        return " ".join([str(self._run_date), files, *versions])
 
     def _build_features(self, stamp: str) -> None:
         table = self._warehouse.table(features.FEATURE_TABLE)
-        rows = features.current_features(self._spark, self._data_dir)
+        rows = features.computed_features(self._spark, self._data_dir)
         features.publish_customer_features(table, rows, stamp=stamp)
 
     def _build_training_set(self, stamp: str) -> None:
@@ -107,7 +112,8 @@ class Lifecycle:
 
     def _train_model(self, stamp: str) -> None:
         table = self._warehouse.table("training_set")
-        examples = Examples.prepare(table.read(), table.properties["inputs"], KEY)
+        lineage = {name: value for name, value in table.properties.items() if name != "stamp"}
+        examples = Examples.prepare(table.read(), lineage["inputs"], KEY, lineage)
         description = f"Boosted trees of the run of {self._run_date}."
         version, metrics = train_champion(self._registry, examples, description, request_key=stamp)
         record = {"model_id": model_id_of(MODEL_NAME, version), **metrics}
@@ -121,15 +127,14 @@ class Lifecycle:
 
     def _build_baseline(self, stamp: str) -> None:
         given = self._labels(), self._features(), self._champion(), self._run_date
-        self._warehouse.table("baseline").replace(scoring.baseline_rows(*given), stamp=stamp)
+        self._warehouse.table(_BASELINE).replace(scoring.baseline_rows(*given), stamp=stamp)
 
     def _build_log(self, stamp: str) -> None:
         given = self._labels(), self._features(), self._champion(), self._run_date
-        self._warehouse.table("log").replace(scoring.windowed_predictions(*given), stamp=stamp)
+        self._warehouse.table(_LOG).replace(scoring.windowed_predictions(*given), stamp=stamp)
 
     def _measure_drift(self, stamp: str) -> None:
-        log, baseline = self._warehouse.read("log"), self._warehouse.read("baseline")
-        refresh_metric_tables(self._warehouse, log, baseline, self._monitor, stamp=stamp)
+        refresh_metric_tables(self._warehouse, self._warehouse.path, self._monitor, stamp=stamp)
 
     def _grade_drift(self, stamp: str) -> None:
         measured = self._warehouse.read(DRIFT_TABLE)
@@ -140,7 +145,7 @@ class Lifecycle:
         return read_table(self._spark, self._data_dir, "churn_labels")
 
     def _features(self) -> DataFrame:
-        return self._warehouse.read(features.FEATURE_TABLE)
+        return features.current_features(self._spark, self._warehouse.path)
 
     def _champion(self) -> ModelVersion:
         return self._registry.load(MODEL_NAME, CHAMPION)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,18 @@ from holdfast.sources.tables import Warehouse
 # Numbers closer than this count as equal when logged and offline inputs are compared.
 SKEW_TOLERANCE = 1e-9
 
+# The day on which a row reached the log. Tables that follow the log are partitioned by it.
+LOGGED_DAY = "logged_day"
+
+
+def with_logged_day(log: DataFrame) -> DataFrame:
+    return log.withColumn(LOGGED_DAY, F.to_date("logged_at"))
+
+
+def rows_per_logged_day(log: DataFrame) -> dict[date, int]:
+    """How far a log has grown. Unlike its latest time, this shows rows with old or tied stamps."""
+    return dict(log.groupBy(LOGGED_DAY).count().collect())
+
 
 def class_summary(scored: DataFrame) -> DataFrame:
     return scored.groupBy("model_id", "prediction").agg(
@@ -42,10 +54,9 @@ def batch_summary() -> list[Column]:
 
 def merge_labels(log: DataFrame, labels: DataFrame) -> DataFrame:
     """Fill the log's missing labels, setting their ``label_source`` to ``merged`` or ``none``."""
-    truth = labels.where("churn IS NOT NULL").select(KEY, encode_label("churn").alias("_truth"))
     # Labelled rows bypass the join, so only the rest is shuffled.
     labelled = log.where("churn_label IS NOT NULL")
-    filled = lookup(log.where("churn_label IS NULL"), truth, KEY).withColumns(
+    filled = lookup(log.where("churn_label IS NULL"), _truth(labels), KEY).withColumns(
         {"churn_label": F.col("_truth"), "label_source": F.expr("nvl2(_truth, 'merged', 'none')")}
     )
     return labelled.unionByName(filled.drop("_truth"))
@@ -71,16 +82,16 @@ def late_label_merge(
 ) -> DataFrame:
     """Bring the stored copy of the log up to date, and merge ground truth into it.
 
-    Every logged row stays, and a label that was logged is never overwritten. Merging the same
-    labels again changes nothing.
+    Every logged row stays, and a label that was logged is never overwritten. The copy is
+    partitioned by ``logged_day``, and only days that gained rows or labels are written again.
     """
     table = Warehouse(spark, output_dir).table("labelled_inference_log")
+    labels = read_table(spark, data_dir, "churn_labels")
     log = read_table(spark, data_dir, "inference_log").withColumn("label_source", F.lit("log"))
+    log = with_logged_day(log)
     if table.exists():
-        stored = table.read()
-        copied_until = stored.agg(F.max("logged_at")).first()[0] or datetime.min
-        log = stored.unionByName(log.where(F.col("logged_at") > time_literal(copied_until)))
-    table.replace(merge_labels(log, read_table(spark, data_dir, "churn_labels")))
+        log = _outdated_days(table.read(), log, labels)
+    table.replace_partitions(merge_labels(log, labels), LOGGED_DAY)
     return table.read().select(
         KEY, "model_id", "inference_timestamp", "prediction", "churn_label", "label_source"
     )
@@ -121,4 +132,25 @@ def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _truth(labels: DataFrame) -> DataFrame:
+    return labels.where("churn IS NOT NULL").select(KEY, encode_label("churn").alias("_truth"))
+
+
+def _outdated_days(stored: DataFrame, log: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows, as they were logged, of each day whose stored copy lacks rows or current labels."""
+    logged, copied = rows_per_logged_day(log), rows_per_logged_day(stored)
+    merged = stored.where("label_source != 'log'").select(LOGGED_DAY, KEY, "churn_label").distinct()
+    relabelled = merged.join(_truth(labels), KEY, "left").where("NOT churn_label <=> _truth")
+    grown = [day for day, rows in logged.items() if rows > copied.get(day, 0)]
+    others = [day for day in rows_per_logged_day(relabelled) if day not in grown]
+    recent = F.col("logged_at") >= time_literal(min(grown, default=date.max))
+    as_logged = {
+        "churn_label": F.expr("if(label_source = 'log', churn_label, null)"),
+        "label_source": F.lit("log"),
+    }
+    return log.where(recent & F.col(LOGGED_DAY).isin(grown)).unionByName(
+        stored.where(F.col(LOGGED_DAY).isin(others)).withColumns(as_logged)
+    )
+
+
 JOBS = (prediction_summary, log_manifest, late_label_merge, training_serving_skew)

@@ -26,8 +26,8 @@ HEADLINE_METRICS = (
 )
 
 
-def log_and_baseline(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "inference_log"), read_table(spark, data_dir, "baseline_log")
+def log_and_baseline(spark: SparkSession, data_dir: str, monitor: Monitor) -> list[DataFrame]:
+    return [read_table(spark, data_dir, n) for n in (monitor.log_table, monitor.baseline_table)]
 
 
 def column_profile(
@@ -38,7 +38,7 @@ def column_profile(
     Baseline rows have a null ``window_day``. Percentages are of all the group's rows, and text
     columns only have their count and missing share.
     """
-    observed = monitor.observe(*log_and_baseline(spark, data_dir))
+    observed = monitor.observe(*log_and_baseline(spark, data_dir, monitor))
     return column_statistics(observed, monitor).select(log_type(), "*")
 
 
@@ -49,7 +49,7 @@ def profile_quantiles(
 
     ``quantiles`` lists 99 values of the column, and is null where the column has none.
     """
-    observed = monitor.observe(*log_and_baseline(spark, data_dir))
+    observed = monitor.observe(*log_and_baseline(spark, data_dir, monitor))
     return exact_quantiles(observed, monitor.group, monitor.numeric, 100).select(log_type(), "*")
 
 
@@ -57,7 +57,7 @@ def profile_sketches_approx(
     spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR
 ) -> DataFrame:
     """Estimated percentiles and distinct counts of every numeric column, from a single scan."""
-    observed = monitor.observe(*log_and_baseline(spark, data_dir))
+    observed = monitor.observe(*log_and_baseline(spark, data_dir, monitor))
     return sketch_profile(observed, monitor).select(log_type(), "*")
 
 
@@ -129,7 +129,7 @@ def monitor_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _window_metrics(spark: SparkSession, data_dir: str, monitor: Monitor) -> DataFrame:
-    return table_metrics(monitor.windows(read_table(spark, data_dir, "inference_log")), monitor)
+    return table_metrics(monitor.windows(read_table(spark, data_dir, monitor.log_table)), monitor)
 
 
 JOBS = (

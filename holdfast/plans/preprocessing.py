@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from holdfast.plans.features import current_training_set
 from holdfast.plans.settings import KEY
 from holdfast.session import materialize
 from holdfast.sources.inputs import literal_rows
+from holdfast.sources.schemas import MODEL_INPUTS, NUMERIC_INPUTS, TEXT_INPUTS
 from holdfast.sources.tables import Warehouse
 
 SLOT_TABLE = "feature_slots"
@@ -31,7 +33,7 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
     A missing value becomes 0, and a constant input is only centred. The fitted statistics are
     stored in ``feature_slots``.
     """
-    rows, encoder = _fit_and_store(spark, data_dir, output_dir)
+    rows, encoder = _fit_and_store(spark, data_dir, output_dir, NUMERIC_INPUTS)
     return rows.select(KEY, "split", *encoder.scaled())
 
 
@@ -41,7 +43,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
     Levels are in code point order. A null or unseen value gives all zeros. The fitted levels are
     stored in ``feature_slots``.
     """
-    rows, encoder = _fit_and_store(spark, data_dir, output_dir)
+    rows, encoder = _fit_and_store(spark, data_dir, output_dir, TEXT_INPUTS)
     return rows.select(KEY, "split", *encoder.indicators())
 
 
@@ -50,7 +52,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The slots are those of ``standard_scale`` followed by those of ``one_hot_encode``.
     """
-    rows, encoder = _fit_and_store(spark, data_dir, output_dir)
+    rows, encoder = _fit_and_store(spark, data_dir, output_dir, list(MODEL_INPUTS))
     return rows.select(KEY, "split", "label", encoder.features())
 
 
@@ -60,11 +62,11 @@ def stored_encoder(warehouse: Warehouse) -> Encoder:
 
 
 def _fit_and_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None
+    spark: SparkSession, data_dir: str, output_dir: str | None, inputs: Sequence[str]
 ) -> tuple[DataFrame, Encoder]:
-    assembled = current_training_set(spark, data_dir)
-    rows = materialize(assembled.rows)
-    encoder = Encoder.fit(rows.where("split = 'train'"), assembled.inputs)
+    assembled = current_training_set(spark, data_dir, output_dir)
+    rows = materialize(assembled.rows.select(KEY, "split", "label", *inputs))
+    encoder = Encoder.fit(rows.where("split = 'train'"), inputs)
     slots = (
         (at, slot, name, level, encoder.means.get(name), encoder.deviations.get(name))
         for at, (slot, (name, level)) in enumerate(zip(encoder.slot_names, encoder.slots))

@@ -1,9 +1,14 @@
-"""Keeping the monitor's stored metric tables current, and reporting from them."""
+"""Keeping the monitor's stored metric tables current, and reporting from them.
+
+A report reads the tables that ``monitor_refresh`` left in ``metrics_dir``, by default the input
+folder. It only goes back to the log if they are absent, or were made from other files or settings.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from dataclasses import replace
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +17,17 @@ from pyspark.sql import functions as F
 from holdfast.clock import time_literal
 from holdfast.functions.numeric import rounded
 from holdfast.operators import binning, drift, metric_tables
-from holdfast.operators.observations import WINDOW, Monitor, in_windows_of
+from holdfast.operators.keys import union_all
+from holdfast.operators.metric_tables import WHOLE_TABLE
+from holdfast.operators.observations import WINDOW, Monitor, windows_of
 from holdfast.operators.profile import column_statistics
 from holdfast.operators.skew import join_groups
+from holdfast.plans.logs import LOGGED_DAY, rows_per_logged_day, with_logged_day
 from holdfast.plans.monitoring import log_and_baseline
 from holdfast.plans.settings import CHURN_MONITOR
-from holdfast.reporting import logger, report
-from holdfast.session import concurrently
-from holdfast.sources.inputs import read_table
+from holdfast.reporting import logger
+from holdfast.session import concurrently, materialize
+from holdfast.sources.inputs import file_stamp, read_table
 from holdfast.sources.tables import Warehouse
 
 PROFILE_TABLE = "profile_metrics"
@@ -34,17 +42,39 @@ HEADLINE_COLUMNS = ("monthly_charges", "tenure_months", "contract_type", "predic
 
 
 def refresh_metric_tables(
-    warehouse: Warehouse, log: DataFrame, baseline: DataFrame, monitor: Monitor, **properties
+    warehouse: Warehouse, data_dir: str, monitor: Monitor, **properties
 ) -> tuple[DataFrame, DataFrame]:
-    """Replace the profile table and the drift table, and return both as stored."""
-    profile = metric_tables.profile_table(monitor.observe(log, baseline), monitor)
+    """Replace the profile table and the drift table, and return both as stored.
+
+    The watched columns are read once, and both tables are derived from their value counts.
+    """
+    spark = warehouse.spark
+    properties["made_from"] = _sources(spark, data_dir, monitor)
+    observed = monitor.observe(*log_and_baseline(spark, data_dir, monitor))
+    whole = metric_tables.whole_table_rows(observed, monitor)
+    whole, counts = concurrently(
+        spark, [lambda: materialize(whole), lambda: binning.ValueCounts.of(observed, monitor)]
+    )
+
+    def save_profile() -> DataFrame:
+        profile = metric_tables.profile_table(counts, whole, monitor)
+        return warehouse.save(PROFILE_TABLE, profile, **properties)
 
     def save_drift() -> DataFrame:
-        measured = metric_tables.as_metric_table(drift.all_drift(log, baseline, monitor), monitor)
+        measured = metric_tables.as_metric_table(drift.drift_of_counts(counts, monitor), monitor)
         return warehouse.save(DRIFT_TABLE, measured, **properties)
 
-    saves = [lambda: warehouse.save(PROFILE_TABLE, profile, **properties), save_drift]
-    return tuple(concurrently(warehouse.spark, saves))
+    return tuple(concurrently(spark, [save_profile, save_drift]))
+
+
+def refreshed_table(
+    spark: SparkSession, data_dir: str, metrics_dir: str | None, monitor: Monitor, name: str
+) -> DataFrame | None:
+    """A stored metric table, if it was made by this monitor from the files that are there now."""
+    table = Warehouse(spark, metrics_dir or data_dir).table(name)
+    if table.exists() and table.properties.get("made_from") == _sources(spark, data_dir, monitor):
+        return table.read()
+    return None
 
 
 def monitor_refresh(
@@ -56,13 +86,17 @@ def monitor_refresh(
     """Rewrite both metric tables, check their coverage, and return profile rows with drift.
 
     One row per window or baseline and column, plus one named ``:table`` with accuracy and the
-    custom metrics. A warning is logged if the monitor covers less than ``MIN_COVERAGE``.
+    custom metrics. The windows are listed in ``monitored_windows`` and counted in
+    ``monitor_coverage``, and a warning is logged if that is less than ``MIN_COVERAGE``.
     """
     warehouse = Warehouse(spark, output_dir)
-    profile, drifts = refresh_metric_tables(warehouse, *log_and_baseline(spark, data_dir), monitor)
-    report("Monitored windows", metric_tables.window_manifest(profile, monitor))
-    found = metric_tables.coverage(profile, drifts).first().asDict()
-    logger.info("Monitor coverage: %s", found)
+    profile, drifts = refresh_metric_tables(warehouse, data_dir, monitor)
+    windows = metric_tables.window_manifest(profile, monitor)
+    reports = [
+        lambda: warehouse.report("monitor_coverage", metric_tables.coverage(profile, monitor)),
+        lambda: warehouse.report("monitored_windows", windows),
+    ]
+    found = concurrently(spark, reports)[0].first()
     for name, least in MIN_COVERAGE.items():
         if found[name] < least:
             logger.warning("The monitor has %d %s but needs at least %d", found[name], name, least)
@@ -75,29 +109,45 @@ def monitor_refresh(
 
 
 def metric_coverage(
-    spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR
+    spark: SparkSession,
+    data_dir: str,
+    monitor: Monitor = CHURN_MONITOR,
+    metrics_dir: str | None = None,
 ) -> DataFrame:
-    """How many baseline columns, windows and comparable windows a refresh would cover."""
-    log, baseline = log_and_baseline(spark, data_dir)
-    profile = column_statistics(monitor.observe(log, baseline), monitor)
-    return metric_tables.coverage(profile, drift.share_drift(log, baseline, monitor))
+    """How many baseline columns, windows and comparable windows a refresh covers."""
+    profile = refreshed_table(spark, data_dir, metrics_dir, monitor, PROFILE_TABLE)
+    if profile is None:
+        observed = monitor.observe(*log_and_baseline(spark, data_dir, monitor))
+        profile = column_statistics(observed, monitor)
+    return metric_tables.coverage(profile, monitor)
 
 
 def metric_manifest(
-    spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR
+    spark: SparkSession,
+    data_dir: str,
+    monitor: Monitor = CHURN_MONITOR,
+    metrics_dir: str | None = None,
 ) -> DataFrame:
     """The baselines and windows of each model that the monitor reports on."""
-    observed = monitor.observe(*log_and_baseline(spark, data_dir))
-    return metric_tables.window_manifest(metric_tables.whole_table_rows(observed, monitor), monitor)
+    profile = refreshed_table(spark, data_dir, metrics_dir, monitor, PROFILE_TABLE)
+    if profile is None:
+        observed = monitor.observe(*log_and_baseline(spark, data_dir, monitor))
+        profile = metric_tables.whole_table_rows(observed, monitor)
+    return metric_tables.window_manifest(profile, monitor)
 
 
 def feature_profile_report(
-    spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITOR
+    spark: SparkSession,
+    data_dir: str,
+    monitor: Monitor = CHURN_MONITOR,
+    metrics_dir: str | None = None,
 ) -> DataFrame:
     """Charges, tenure, contract type and the prediction, profiled day after day."""
+    profile = refreshed_table(spark, data_dir, metrics_dir, monitor, PROFILE_TABLE)
     monitor = monitor.watching(HEADLINE_COLUMNS)
-    windows = monitor.windows(read_table(spark, data_dir, "inference_log"))
-    profile = metric_tables.as_metric_table(column_statistics(windows, monitor), monitor)
+    if profile is None:
+        windows = monitor.windows(read_table(spark, data_dir, monitor.log_table))
+        profile = metric_tables.as_metric_table(column_statistics(windows, monitor), monitor)
     return metric_tables.columns_by_window(profile, monitor, HEADLINE_COLUMNS)
 
 
@@ -106,70 +156,86 @@ def quality_report(
     data_dir: str,
     output_dir: str | None = None,
     monitor: Monitor = CHURN_MONITOR,
+    metrics_dir: str | None = None,
 ) -> DataFrame:
-    """Store each window's quality metrics and flatten them into a daily report.
+    """Flatten the stored quality metrics into a daily report, storing them first if need be.
 
     One row per model and day that has labels, to 4 decimals.
     """
-    windows = monitor.windows(read_table(spark, data_dir, "inference_log"))
-    metrics = metric_tables.whole_table_rows(windows, monitor)
-    stored = Warehouse(spark, output_dir).save("quality_metrics", metrics)
+    stored = refreshed_table(spark, data_dir, metrics_dir, monitor, PROFILE_TABLE)
+    if stored is None:
+        windows = monitor.windows(read_table(spark, data_dir, monitor.log_table))
+        metrics = metric_tables.whole_table_rows(windows, monitor)
+        stored = Warehouse(spark, output_dir).save("quality_metrics", metrics)
     return metric_tables.quality_by_window(stored, monitor)
 
 
 class IncrementalMonitor:
-    """Count, mean and PSI per window and column, kept current while each log row is read once.
+    """Count, mean and PSI of every window and column of a growing log.
 
-    A refresh appends the bin counts of the rows logged since the last one, together with how far
-    it read. It then recomputes, from counts alone, the windows that gained rows. The baseline is
-    counted by the first refresh and must not change afterwards.
+    Bin counts are stored by the day on which their rows were logged, together with each day's
+    number of rows. A refresh recounts the days that have grown, which also catches rows that are
+    delivered with an old or tied ``logged_at``. It then recomputes, from counts alone, the windows
+    that gained rows. The baseline is counted by the first refresh and must not change afterwards.
     """
 
     def __init__(self, warehouse: Warehouse, baseline: DataFrame, monitor: Monitor):
         self.metrics = warehouse.table("incremental_metrics")
         self._bins = warehouse.table("incremental_bins")
-        self._baseline, self._monitor = monitor.baseline(baseline), monitor
+        # Rows outside today's lookback are counted too, because a later run date may need them.
+        self._baseline, self._monitor = monitor.baseline(baseline), replace(monitor, run_date=None)
 
     def refresh(self, log: DataFrame, until: date | datetime | None = None) -> None:
         """Take in the rows whose ``logged_at`` is before ``until``, or all of them."""
-        if until is None:
-            latest = log.agg(F.max("logged_at")).first()[0] or datetime.min
-            until = latest + timedelta(microseconds=1)
-        until = datetime.fromisoformat(str(until))
-        progress = self._bins.properties
-        if not progress or datetime.fromisoformat(progress["read_until"]) < until:
-            self._count_new_rows(log, progress, until)
-        if self.metrics.properties.get("refresh") != self._bins.properties["refresh"]:
+        self._update_metrics()
+        until = str(datetime.fromisoformat(str(until or datetime.max)))
+        log = with_logged_day(log.where(F.col("logged_at") < time_literal(until)))
+        progress = {"refresh": 0, "read_until": "", "counted": {}} | self._bins.properties
+        sizes = {str(day): rows for day, rows in rows_per_logged_day(log).items()}
+        grown = {day: rows for day, rows in sizes.items() if rows > progress["counted"].get(day, 0)}
+        if grown or until > progress["read_until"]:
+            recent = F.col("logged_at") >= time_literal(min(grown, default=until))
+            gained = log.where(recent & F.col(LOGGED_DAY).isin([*map(date.fromisoformat, grown)]))
+            self._bins.replace_partitions(
+                self._count(gained, with_baseline=not progress["refresh"]),
+                LOGGED_DAY,
+                refresh=progress["refresh"] + 1,
+                read_until=max(until, progress["read_until"]),
+                counted=progress["counted"] | grown,
+            )
             self._update_metrics()
 
-    def _count_new_rows(self, log: DataFrame, progress: dict, until: datetime) -> None:
-        rows = self._monitor.windows(log.where(F.col("logged_at") < time_literal(until)))
-        if progress:
-            rows = rows.where(F.col("logged_at") >= time_literal(progress["read_until"]))
-        else:
-            rows = rows.unionByName(self._baseline, allowMissingColumns=True)
-        number = progress.get("refresh", 0) + 1
-        bins = binning.share_bins(rows, self._monitor, self._edges)
-        self._bins.append(
-            bins.withColumn("refresh", F.lit(number)), refresh=number, read_until=str(until)
-        )
+    def _count(self, log: DataFrame, with_baseline: bool) -> DataFrame:
+        """Bin counts per logged day, with each window's number of rows under ``WHOLE_TABLE``."""
+        rows = self._monitor.windows(log)
+        sizes = rows.groupBy(*self._monitor.group, LOGGED_DAY).agg(F.count("*").alias("n"))
+        if with_baseline:
+            rows = union_all([rows, self._baseline])
+        bins = binning.share_bins(rows, self._monitor, self._edges, apart=[LOGGED_DAY])
+        return union_all([bins, sizes.withColumn("column_name", F.lit(WHOLE_TABLE))])
 
     def _update_metrics(self) -> None:
+        number = self._bins.properties.get("refresh")
+        if number == self.metrics.properties.get("refresh"):
+            return
         group, bins = self._monitor.group, self._bins.read()
-        gained = bins.where(F.col("refresh") > self.metrics.properties.get("refresh", 0))
-        changed = gained.groupBy(*group).agg(F.max("refresh").alias("last_refresh"))
-        needed = bins.where(F.isnull(WINDOW) | in_windows_of(gained))
-        merged = binning.merge_bins(needed, self._monitor)
-        measured = drift.compare_bins(merged, self._monitor)
+        is_size = F.col("column_name") == WHOLE_TABLE
+        changed = bins.where(is_size).groupBy(*group).agg(F.sum("n").alias("row_count"))
+        if self.metrics.exists():
+            changed = join_groups(changed, self.metrics.read(), changed.columns, "left_anti")
+        changed = materialize(changed)
+        needed = bins.where(~is_size & (F.isnull(WINDOW) | F.col(WINDOW).isin(windows_of(changed))))
+        measured = drift.compare_bins(materialize(binning.merge_bins(needed, self._monitor)), self._monitor)
         rows = join_groups(measured, changed, group).select(
             *group,
             "column_name",
             F.col("window_count").alias("value_count"),
             "avg_value",
             "psi",
-            "last_refresh",
+            F.lit(number).alias("last_refresh"),
+            "row_count",
         )
-        self.metrics.upsert(rows, [*group, "column_name"], refresh=self._bins.properties["refresh"])
+        self.metrics.upsert(rows, [*group, "column_name"], WINDOW, refresh=number)
 
     @cached_property
     def _edges(self) -> DataFrame | None:
@@ -185,14 +251,19 @@ def monitor_incremental_refresh(
 ) -> DataFrame:
     """Run scheduled refreshes that redo only the windows with new rows, however late those are.
 
-    The final table is the same as if it were computed at once. ``last_refresh`` is the last refresh
-    at which a window gained rows, and repeating a refresh changes nothing.
+    The result is the same as if it were computed at once. ``last_refresh`` is the last refresh at
+    which a window gained rows, and repeating a refresh changes nothing. The stored table also holds
+    the windows outside the monitor's lookback.
     """
-    log, baseline = log_and_baseline(spark, data_dir)
+    log, baseline = log_and_baseline(spark, data_dir, monitor)
     incremental = IncrementalMonitor(Warehouse(spark, output_dir), baseline, monitor)
     for until in refresh_times:
         incremental.refresh(log, until)
-    return incremental.metrics.read()
+    return monitor.in_lookback(incremental.metrics.read(), WINDOW).drop("row_count")
+
+
+def _sources(spark: SparkSession, data_dir: str, monitor: Monitor) -> str:
+    return f"{file_stamp(spark, data_dir, monitor.log_table, monitor.baseline_table)} {monitor}"
 
 
 JOBS = (

@@ -9,8 +9,8 @@ from holdfast.models.registry import CHAMPION, Registry, WritableRegistry
 from holdfast.models.validation import measure_model
 from holdfast.operators import drift
 from holdfast.operators.observations import Monitor
+from holdfast.plans.drift import current_drift
 from holdfast.plans.evaluation import validation_rows
-from holdfast.plans.monitoring import log_and_baseline
 from holdfast.plans.settings import CHURN_MONITOR, MODEL_NAME
 from holdfast.plans.training import churn_examples, train_champion
 from holdfast.session import concurrently
@@ -33,23 +33,29 @@ def drift_triggered_retrain(
     data_dir: str,
     output_dir: str | None = None,
     monitor: Monitor = CHURN_MONITOR,
+    registry_dir: str | None = None,
+    metrics_dir: str | None = None,
 ) -> DataFrame:
     """If the Champion has drift alerts, train and promote a successor in a copy of the registry.
 
-    The same alerts never register a second version.
+    The same alerts never register a second version. Pass the output folder as ``registry_dir`` from
+    then on, so that the loop watches the Champion that it promoted.
     """
-    source = Registry.open(spark, data_dir)
+    source = Registry.open(spark, registry_dir or data_dir)
     champion = source.load(MODEL_NAME, CHAMPION)
+    own = F.col(monitor.model_col) == champion.model_id
+
+    def measure_drift(log: DataFrame, baseline: DataFrame, watched: Monitor) -> DataFrame:
+        return drift.all_drift(log.where(own), baseline.where(own), watched, wasserstein=False)
 
     def count_alerts() -> tuple[int, int | None]:
-        own = F.col(monitor.model_col) == champion.model_id
-        log, baseline = (rows.where(own) for rows in log_and_baseline(spark, data_dir))
-        alerts = drift.alerts(drift.all_drift(log, baseline, monitor, wasserstein=False), monitor)
+        measured = current_drift(spark, data_dir, metrics_dir, monitor, measure=measure_drift)
+        alerts = drift.alerts(measured.where(own), monitor)
         fingerprint = F.bit_xor(F.xxhash64(*monitor.group, "column_name", "status"))
         return alerts.agg(F.count("*"), fingerprint).first()
 
     def measure_champion() -> dict:
-        return measure_model(validation_rows(spark, data_dir), champion.model)
+        return measure_model(validation_rows(spark, data_dir, output_dir), champion.model)
 
     (alert_count, fingerprint), before = concurrently(spark, [count_alerts, measure_champion])
     outcome = {
@@ -64,7 +70,7 @@ def drift_triggered_retrain(
         registry.start_from(source)
         version, after = train_champion(
             registry,
-            churn_examples(spark, data_dir),
+            churn_examples(spark, data_dir, output_dir),
             f"Boosted trees retrained after {alert_count} drift alerts on {champion.model_id}.",
             request_key=f"alerts {fingerprint} on {champion.model_id}",
         )

@@ -1,11 +1,13 @@
 """Scoring customers and logged traffic with registered models.
 
 Models are found by alias in ``registry_dir``: the input folder by default, or the output folder
-of a training job.
+of a training job. Features come from the published table, if the input or output folder has one.
+The baseline and the log are stored under the names that the monitor reads.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -17,14 +19,22 @@ from holdfast.functions.draws import Draws
 from holdfast.functions.labels import is_class
 from holdfast.models.classifiers import PROBABILITY, Classifier
 from holdfast.models.registry import CHALLENGER, CHAMPION, ModelVersion, Registry
+from holdfast.operators.feature_store import FeatureLookup
 from holdfast.operators.observations import WINDOW, window_start
-from holdfast.plans.features import PRICE_RATIO, current_features, model_inputs, split_inputs
+from holdfast.plans.features import (
+    FEATURE_TABLE,
+    LOAD_BOUNDARIES,
+    PRICE_RATIO,
+    current_features,
+    merge_ticket_loads,
+    model_inputs,
+    split_inputs,
+)
 from holdfast.plans.logs import batch_summary, class_summary
-from holdfast.plans.settings import KEY, MODEL_NAME, RUN_DATE
-from holdfast.reporting import report
+from holdfast.plans.settings import CHURN_MONITOR, KEY, MODEL_NAME, RUN_DATE
 from holdfast.sources.inputs import read_table
 from holdfast.sources.schemas import MODEL_INPUTS, SCORED_CALLS
-from holdfast.sources.tables import Warehouse
+from holdfast.sources.tables import Table, Warehouse
 
 # How many days before the run date the baseline and the log's two windows are stamped.
 BASELINE_AGE = 25
@@ -99,7 +109,7 @@ def windowed_predictions(
     return (
         version.model.score(inputs)
         .withColumns({"inference_timestamp": stamp, "model_id": F.lit(version.model_id)})
-        .select(*SCORED_CALLS)
+        .select(*SCORED_CALLS, F.col("inference_timestamp").alias("logged_at"))
     )
 
 
@@ -116,10 +126,55 @@ def batch_inference(
     """
     champion = Registry.open(spark, registry_dir or data_dir).load(MODEL_NAME, CHAMPION)
     labels = read_table(spark, data_dir, "churn_labels")
-    scored = predictions(labels, current_features(spark, data_dir), champion.model)
+    scored = predictions(labels, current_features(spark, data_dir, output_dir), champion.model)
     return Warehouse(spark, output_dir).save("predictions", scored, model_id=champion.model_id)
 
 
+def rescore_changed(scores: Table, features: Table, version: ModelVersion) -> None:
+    """Bring stored scores up to a mergeable feature table, scoring only the customers that changed.
+
+    Everyone is scored afresh if the stored scores are another model's, or of a later table.
+    """
+    state = {"model_id": version.model_id, "last_batch": features.properties["last_batch"]}
+    stored = scores.properties
+    if stored == state:
+        return
+    rows = FeatureLookup.of(features).with_on_demand().select(
+        KEY, F.lit(version.model_id).alias("model_id"), *MODEL_INPUTS, "last_batch"
+    )
+    if stored.get("model_id") != version.model_id or stored["last_batch"] > state["last_batch"]:
+        history = {"first_probability": F.col(PROBABILITY), "class_changes": F.lit(0)}
+        scores.replace(version.model.score(rows).withColumns(history), **state)
+        return
+    earlier = scores.read().selectExpr(KEY, "prediction AS earlier", "first_probability", "class_changes")
+    changed = version.model.score(rows.where(F.col("last_batch") > stored["last_batch"]))
+    changes = F.expr("class_changes + int(prediction != earlier)")
+    scores.upsert(changed.join(earlier, KEY).withColumn("class_changes", changes).drop("earlier"), [KEY], **state)
+
+
+def feature_store_rescoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
+    boundaries: Sequence[date] = LOAD_BOUNDARIES,
+) -> DataFrame:
+    """Score everyone from the published features, and rescore those whom a ticket load changes.
+
+    One row per customer, with their first and latest score and how often their class changed. The
+    table ``customer_scores`` also holds their inputs.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    champion = Registry.open(spark, registry_dir or data_dir).load(MODEL_NAME, CHAMPION)
+    features, scores = warehouse.table(FEATURE_TABLE), warehouse.table("customer_scores")
+    for _ in merge_ticket_loads(features, data_dir, boundaries):
+        rescore_changed(scores, features, champion)
+    return scores.read().select(
+        *(KEY, "model_id", "total_tickets", "last_batch"),
+        *("first_probability", PROBABILITY, "prediction", "class_changes"),
+    )
+
+
 def baseline_table_build(
     spark: SparkSession,
     data_dir: str,
@@ -133,9 +188,10 @@ def baseline_table_build(
     """
     champion = Registry.open(spark, registry_dir or data_dir).load(MODEL_NAME, CHAMPION)
     labels = read_table(spark, data_dir, "churn_labels")
-    rows = baseline_rows(labels, current_features(spark, data_dir), champion, run_date)
-    baseline = Warehouse(spark, output_dir).save("baseline", rows)
-    report("Baseline per predicted class", class_summary(baseline))
+    rows = baseline_rows(labels, current_features(spark, data_dir, output_dir), champion, run_date)
+    warehouse = Warehouse(spark, output_dir)
+    baseline = warehouse.save(CHURN_MONITOR.baseline_table, rows)
+    warehouse.report("baseline_classes", class_summary(baseline))
     return baseline
 
 
@@ -153,10 +209,11 @@ def windowed_predictions_build(
     """
     champion = Registry.open(spark, registry_dir or data_dir).load(MODEL_NAME, CHAMPION)
     labels = read_table(spark, data_dir, "churn_labels")
-    rows = windowed_predictions(labels, current_features(spark, data_dir), champion, run_date)
-    log = Warehouse(spark, output_dir).save("log", rows)
-    report("Log windows", log.groupBy("inference_timestamp").agg(*batch_summary()))
-    return log
+    features, warehouse = current_features(spark, data_dir, output_dir), Warehouse(spark, output_dir)
+    rows = windowed_predictions(labels, features, champion, run_date)
+    log = warehouse.save(CHURN_MONITOR.log_table, rows)
+    warehouse.report("log_windows", log.groupBy("inference_timestamp").agg(*batch_summary()))
+    return log.drop("logged_at")
 
 
 def top_risk_customers(
@@ -240,6 +297,7 @@ def _days_before(run_date: date, days: int) -> Column:
 
 JOBS = (
     batch_inference,
+    feature_store_rescoring,
     baseline_table_build,
     windowed_predictions_build,
     top_risk_customers,

@@ -1,7 +1,7 @@
 """DuckDB statements of the scoring jobs' results."""
 
 from holdfast.plans.common_sql import CHALLENGER, INPUT_LIST, count_where, scored
-from holdfast.plans.features_sql import CUSTOMER_INPUTS, split_inputs
+from holdfast.plans.features_sql import CUSTOMER_INPUTS, FEATURE_TABLE_UPSERT, split_inputs
 
 BATCH_INFERENCE = f"""
     SELECT customer_id, {INPUT_LIST}, prediction, churn_probability
@@ -56,3 +56,21 @@ CHALLENGER_SHADOW_SCORING = f"""
            {count_where('served IN (0, 1) AND served = churn_label')} AS served_correct,
            {count_where('served IN (0, 1) AND prediction = churn_label')} AS challenger_correct
     FROM ({scored(_LOGGED_CALLS, CHALLENGER)}) GROUP BY served_by, window_day"""
+
+
+def _scores_before(day: str) -> str:
+    """Every customer's scores from the tickets loaded before a day."""
+    loaded = f"service_tickets AS (FROM main.service_tickets WHERE loaded_at < '{day}')"
+    return scored(f"WITH {loaded} {CUSTOMER_INPUTS}")
+
+
+FEATURE_STORE_RESCORING = f"""
+    SELECT customer_id, latest.model_id, latest.total_tickets, last_batch,
+           published.churn_probability AS first_probability,
+           latest.churn_probability, latest.prediction,
+           (published.prediction <> merged.prediction)::INT
+               + (merged.prediction <> latest.prediction)::INT AS class_changes
+    FROM ({_scores_before('2025-11-01')}) published
+    JOIN ({_scores_before('2025-12-01')}) merged USING (customer_id)
+    JOIN ({scored(CUSTOMER_INPUTS)}) latest USING (customer_id)
+    JOIN ({FEATURE_TABLE_UPSERT}) USING (customer_id)"""

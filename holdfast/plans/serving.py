@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.registry import CHAMPION, Registry
+from holdfast.models.registry import CHAMPION, ModelVersion, Registry
 from holdfast.operators.requests import decode_requests, encode_request
 from holdfast.plans.features import current_features, model_inputs
 from holdfast.plans.settings import KEY, MODEL_NAME
@@ -13,6 +13,19 @@ from holdfast.sources.inputs import read_table
 from holdfast.sources.schemas import MODEL_INPUTS
 
 
+def scored_records(decoded: DataFrame, version: ModelVersion) -> DataFrame:
+    """One log row per record of the valid ``decode_requests`` rows, with its inputs and scores."""
+    records = decoded.select("*", F.posexplode("records").alias("record_no", "record")).select(
+        "request_id",
+        "record_no",
+        F.get("customer_ids", "record_no").alias(KEY),
+        F.col("received_at").alias("inference_timestamp"),
+        F.lit(version.model_id).alias("model_id"),
+        "record.*",
+    )
+    return version.model.score(records)
+
+
 def request_scoring(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None
 ) -> DataFrame:

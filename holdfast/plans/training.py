@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,26 @@ from holdfast.models.tracking import record_search
 from holdfast.models.validation import measure_model
 from holdfast.operators import trials
 from holdfast.plans.evaluation import store_evaluation
-from holdfast.plans.features import current_training_set
+from holdfast.plans.features import (
+    FEATURE_TABLE,
+    LOAD_BOUNDARIES,
+    current_training_set,
+    merge_ticket_loads,
+)
 from holdfast.plans.settings import KEY, MODEL_NAME
 from holdfast.session import concurrently
 from holdfast.sources.inputs import literal_rows, read_table
 from holdfast.sources.tables import Warehouse
 
 AUTO_MODEL_NAME = "churn_auto"
-TAGGED_METRICS = ("f1_score", "roc_auc")
+TAGGED_METRICS = (
+    "f1_score",
+    "precision_score",
+    "recall_score",
+    "accuracy_score",
+    "roc_auc",
+    "log_loss",
+)
 
 _SETTING_COLUMNS = {
     "n_estimators": "int",
@@ -46,9 +59,9 @@ _RESULT_COLUMNS = {
 }
 
 
-def churn_examples(spark: SparkSession, data_dir: str) -> Examples:
-    assembled = current_training_set(spark, data_dir)
-    return Examples.prepare(assembled.rows, assembled.inputs, KEY)
+def churn_examples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Examples:
+    assembled = current_training_set(spark, data_dir, output_dir)
+    return Examples.prepare(assembled.rows, assembled.inputs, KEY, assembled.lineage)
 
 
 def fit_boosted_trees(
@@ -66,14 +79,18 @@ def register_model(
     description: str,
     request_key: str | None = None,
 ) -> int:
-    """Store a model, test the stored copy, and register it tagged with its validation metrics."""
+    """Store a model, test the stored copy, and register it with its lineage and val metrics."""
     artifact = store_model(model, registry.artifact_folder, examples.val)
     tags = {key: f"{metrics[key]:.4f}" for key in TAGGED_METRICS if metrics[key] is not None}
-    return registry.register(name, artifact, description, tags, request_key)
+    lineage = {"inputs": list(model.signature), "train_rows": examples.train_rows, **examples.lineage}
+    nodes = sum(map(len, model.trees)) if isinstance(model, TreeEnsemble) else 0
+    return registry.register(name, artifact, description, tags, lineage, nodes, request_key)
 
 
-def promote(registry: WritableRegistry, name: str, version: int) -> None:
-    registry.point_aliases(name, version, [CHALLENGER, CHAMPION])
+def promote(
+    registry: WritableRegistry, name: str, version: int, request_key: str | None = None
+) -> None:
+    registry.point_aliases(name, version, [CHALLENGER, CHAMPION], request_key)
 
 
 def train_champion(
@@ -81,7 +98,7 @@ def train_champion(
 ) -> tuple[int, dict]:
     """Make default boosted trees the Champion, and return its version and validation metrics.
 
-    A repeated ``request_key`` finds the version it registered before and only promotes that.
+    A repeated ``request_key`` neither registers nor promotes a second time.
     """
     earlier = registry.registered_for(MODEL_NAME, request_key)
     model = earlier.model if earlier else fit_boosted_trees(examples)
@@ -92,7 +109,7 @@ def train_champion(
         version = register_model(
             registry, MODEL_NAME, model, examples, metrics, description, request_key
         )
-    promote(registry, MODEL_NAME, version)
+    promote(registry, MODEL_NAME, version, request_key)
     return version, metrics
 
 
@@ -107,7 +124,7 @@ def boosted_trees_train(
     Examples are the labelled rows of the training set. The stored model is reloaded and must score
     the val examples the same.
     """
-    examples = churn_examples(spark, data_dir)
+    examples = churn_examples(spark, data_dir, output_dir)
     model = fit_boosted_trees(examples, settings)
     store_model(model, Warehouse(spark, output_dir).model_folder, examples.val)
     return _scored(examples.rows, model)
@@ -121,7 +138,7 @@ def logistic_regression_fit(
     The model works on the slots of ``feature_matrix``. The job fails unless the train split holds
     both classes.
     """
-    examples = churn_examples(spark, data_dir)
+    examples = churn_examples(spark, data_dir, output_dir)
     fitted = families.fit_logistic_regression(examples)
     intercept, weights = families.linear_weights(fitted)
     terms = [("(intercept)", intercept), *zip(examples.encoder.slot_names, weights)]
@@ -145,7 +162,7 @@ def hyperparameter_search(
     One row per trial, with its settings and validation results; ties go to the earlier trial. The
     trials are appended to ``tuning_trials`` and their parent run to ``tuning_searches``.
     """
-    examples = churn_examples(spark, data_dir)
+    examples = churn_examples(spark, data_dir, output_dir)
     results = search.random_search(examples, trial_count)
     record_search(Warehouse(spark, output_dir), "random search", results)
     return _trial_table(examples, results, _SETTING_COLUMNS, {"trial_rank": "int"})
@@ -162,7 +179,7 @@ def adaptive_hyperparameter_search(
     The rows are those of ``hyperparameter_search``, with both penalties and with ``guided``, which
     is false in the random first wave.
     """
-    examples = churn_examples(spark, data_dir)
+    examples = churn_examples(spark, data_dir, output_dir)
     results = search.guided_search(examples, waves)
     record_search(Warehouse(spark, output_dir), "guided search", results)
     settings = _SETTING_COLUMNS | _PENALTY_COLUMNS
@@ -180,7 +197,7 @@ def train_tune_register(
     """
     warehouse = Warehouse(spark, output_dir)
     registry = WritableRegistry(warehouse)
-    examples = churn_examples(spark, data_dir)
+    examples = churn_examples(spark, data_dir, output_dir)
     results = search.random_search(examples, trial_count)
     run_id = record_search(warehouse, "random search", results)
     best = search.ranked(results)[0]
@@ -218,14 +235,14 @@ def model_family_search(
     """Search four model families within a budget and promote the best by F1 as ``churn_auto``.
 
     Only labelled, known customers are used. Every family gets a trial. Further waves start while
-    trials and time remain and the last wave raised the best F1.
+    trials and time remain.
     """
     warehouse = Warehouse(spark, output_dir)
-    assembled = current_training_set(spark, data_dir)
+    assembled = current_training_set(spark, data_dir, output_dir)
     # Ticket counts are null only where the lookup found no customer.
     known = assembled.rows.where("label IS NOT NULL AND total_tickets IS NOT NULL")
     stored = warehouse.save("family_search_training", known, **assembled.lineage)
-    examples = Examples.prepare(stored, assembled.inputs, KEY)
+    examples = Examples.prepare(stored, assembled.inputs, KEY, assembled.lineage)
     results = search.family_search(examples, max_trials, 60 * budget_minutes)
     run_id = record_search(warehouse, "family search", results)
 
@@ -237,6 +254,42 @@ def model_family_search(
     return _trial_table(examples, results, described, {"is_best": "boolean"})
 
 
+def model_lineage_training(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    boundaries: Sequence[date] = LOAD_BOUNDARIES,
+) -> DataFrame:
+    """Train a version on the first published features, and another once all loads are merged.
+
+    One row per version and val example, with the features' lineage and the metric tags that the
+    registry holds for that version. Each version becomes Champion, and a restart trains none twice.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    registry, scores = WritableRegistry(warehouse), warehouse.table("validation_scores")
+    for batch_no in merge_ticket_loads(warehouse.table(FEATURE_TABLE), data_dir, boundaries):
+        assembled = current_training_set(spark, data_dir, warehouse.path)
+        (source,) = assembled.lineage["feature_tables"]
+        if batch_no in (0, len(boundaries)) and scores.properties.get("features") != source:
+            lineage = {"feature_table": FEATURE_TABLE, "feature_batch": batch_no, **assembled.lineage}
+            examples = Examples.prepare(assembled.rows, assembled.inputs, KEY, lineage)
+            train_champion(registry, examples, f"Boosted trees on {source}.", request_key=source)
+            trained = registry.registered_for(MODEL_NAME, source)
+            scored = trained.model.with_probability(examples.val).select(
+                F.lit(trained.model_id).alias("model_id"), KEY, "label", "total_tickets", PROBABILITY
+            )
+            scores.append(scored, features=source)
+    return scores.read().join(registry.read("model_versions"), "model_id").selectExpr(
+        *("model_version", KEY, "label", "total_tickets", PROBABILITY),
+        "lineage.feature_table AS feature_table",
+        "lineage.feature_functions AS feature_function",
+        "int(lineage.feature_batch) AS feature_batch",
+        "bigint(lineage.train_rows) AS train_rows",
+        *(f"double(tags.{name}_score) AS {name}_tag" for name in ("f1", "precision", "recall")),
+        "double(tags.roc_auc) AS roc_auc_tag",
+    )
+
+
 def trial_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished trials of every tracked search in order of F1, and how the best F1 grew.
 
@@ -295,6 +348,7 @@ JOBS = (
     adaptive_hyperparameter_search,
     train_tune_register,
     model_family_search,
+    model_lineage_training,
     trial_leaderboard,
     best_trial_per_search,
     trial_parameter_effects,

@@ -1,4 +1,4 @@
-"""Short summaries that jobs write to the ``holdfast`` logger."""
+"""The ``holdfast`` logger, on which jobs say where their tables went and what they found."""
 
 from __future__ import annotations
 
@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame
 
 logger = logging.getLogger("holdfast")
 
-MAX_LOGGED_ROWS = 200
 
-
-def report(title: str, summary: DataFrame) -> None:
-    """Log a small summary table, one line per row, saying so if it is too long to show."""
-    rows = summary.take(MAX_LOGGED_ROWS + 1)
-    lines = [", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in rows]
-    if len(lines) > MAX_LOGGED_ROWS:
-        lines[-1] = "(more rows not shown)"
-    logger.info("%s:\n  %s", title, "\n  ".join(lines))
+def log_table(title: str, summary: DataFrame) -> None:
+    """Log every row of a summary at level INFO. Nothing is computed if that level is off."""
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%s:", title)
+        for row in summary.toLocalIterator():
+            logger.info("  %s", ", ".join(f"{name}={value}" for name, value in row.asDict().items()))

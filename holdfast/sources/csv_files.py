@@ -32,12 +32,13 @@ def export_csv(rows: DataFrame, folder: str, name: str) -> None:
 
 
 def read_csv_tables(
-    spark: SparkSession, folder: str, schemas: Mapping[str, Schema | None]
+    spark: SparkSession, folder: str, schemas: Mapping[str, Schema | None], multi_line: bool = True
 ) -> dict[str, DataFrame]:
     """Scan one CSV input per table, inferring the types of a table whose schema is None.
 
     Raises ``FileNotFoundError`` naming every missing input before anything is read. A header or
-    value that contradicts a declared schema fails the scan rather than turning into null.
+    value that contradicts a declared schema fails the scan rather than turning into null. With
+    ``multi_line`` values may hold line breaks, but each file is read by a single task.
     """
     present = set(Folder(spark, folder).names())
     missing = [f"{name}.csv" for name in schemas if f"{name}.csv" not in present]
@@ -46,7 +47,7 @@ def read_csv_tables(
 
     def scan(name: str, schema: Schema | None) -> DataFrame:
         reader = spark.read.options(
-            **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST"
+            **_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST"
         )
         reader = reader.schema(ddl(schema)) if schema else reader.option("inferSchema", True)
         return widen_integers(reader.csv(f"{folder}/{name}.csv"))

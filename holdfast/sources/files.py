@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """Lists a folder and reads and writes JSON documents in it. It never removes anything."""
+    """Lists, renames, reads and writes entries by their relative path. It never removes anything."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -25,11 +26,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The folder's entries in name order; none if it does not exist."""
-        if not self._system.exists(self._root):
+    def names(self, within: str = ".") -> list[str]:
+        """The entries of the folder, or of one ``within`` it, in name order; none if it is absent."""
+        if not self.has(within):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._root))
+        return sorted(e.getPath().getName() for e in self._system.listStatus(self._child(within)))
 
     def read_json(self, name: str) -> dict:
         stream = self._system.open(self._child(name))
@@ -40,7 +41,7 @@ class Folder:
 
     def create_json(self, name: str, document: dict) -> None:
         """Write a new document that appears whole or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(self._child(draft), False)
         try:
             stream.write(json.dumps(document).encode())
@@ -50,8 +51,13 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry, never over or into another one."""
-        if self.has(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
+        target = self._child(new_name)
+        if self._system.exists(target):
             raise FileExistsError(f"{self.path}/{new_name} was written by another run")
+        if not self._system.exists(target.getParent()):
+            self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._child(name), target):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
     def _child(self, name: str):
         return self._make_path(self._root, name)

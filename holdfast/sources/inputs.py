@@ -6,9 +6,11 @@ from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdfast.sources.files import Folder
 from holdfast.sources.schemas import TABLES, Schema, ddl
 from holdfast.sources.tables import Warehouse
 
@@ -29,6 +31,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table's files as they arrive, with its declared schema."""
+    if not Folder(spark, folder).has(f"{name}.parquet"):
+        raise FileNotFoundError(f"There is no table {name}.parquet in {folder}")
     reader = spark.readStream.schema(ddl(TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -36,6 +40,14 @@ def stream_table(
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
+def file_stamp(spark: SparkSession, folder: str, *names: str) -> str:
+    """A digest of the names, sizes and times of the tables' files. Their contents are not read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([f"{folder}/{name}.parquet" for name in names])
+    digest = F.xxhash64("_metadata.file_name", "length", "modificationTime").cast("decimal(38)")
+    return "{} files {}".format(*files.agg(F.count("*"), F.sum(digest)).first())
+
+
 def literal_rows(spark: SparkSession, records: Iterable[Mapping], schema: Schema) -> DataFrame:
     """A few records of settings or metadata as a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(ddl(schema))

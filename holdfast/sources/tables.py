@@ -1,62 +1,54 @@
-"""Output tables that a stopped job never leaves half written.
+"""Output tables: plain Parquet folders that a stopped job never leaves half written.
 
-Spark's ``overwrite`` mode deletes the old rows before the new ones exist. Here every change is
-written to a new Parquet folder, and a small version file, created last, names the folders that
-make up the table. The version file also holds the table's properties, so a job records its
-progress in the same step as its rows. A table has one writer at a time, and nothing is deleted.
+``<folder>/<name>.parquet`` holds a table's current rows and no others, so any tool can read it.
+Spark's ``overwrite`` mode deletes the old rows before the new ones exist. Here the new rows are
+staged first, and then renamed into place. The list of renames is stored before the first of them, so
+that whoever opens the table next completes what a stopped job began. Replaced rows are moved to the
+staging folder and never deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.session import fresh_folder, shared_folder
+from holdfast.operators.skew import join_groups
+from holdfast.reporting import log_table, logger
+from holdfast.session import fresh_folder, materialize, shared_folder
 from holdfast.sources.files import Folder
 
-# Readers resolve upserts with a join, so a table is rewritten once this many are pending.
-MAX_PENDING_UPSERTS = 16
+STAGING = "_staging"
 
-_CHANGE = "_change"
+_STATE = "_table.json"
 
 
 @dataclass(frozen=True)
 class Version:
-    """A table's state after a change. Number 0 is a table that was never written."""
+    """A table's state after its ``number``-th write. Properties change in one step with the rows."""
 
     number: int = 0
     schema: dict = field(default_factory=dict)
-    folders: Sequence[str] = ()
-    upsert_keys: Sequence[str] = ()
     properties: dict = field(default_factory=dict)
 
 
 class Table:
     """A stored table. Keyword arguments of the writing methods become its properties."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._versions = Folder(spark, f"{path}/_versions")
-        self._current = Version()
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self.spark, self.name = spark, name
+        self.path = f"{folder}/{name}.parquet"
+        self._folder, self._home = Folder(spark, folder), f"{name}.parquet"
+        self._pending = f"{STAGING}/{name}/pending.json"
 
     @property
     def version(self) -> Version:
-        # Versions have no gaps, so the latest is found by doubling and halving the stride.
-        number, stride = self._current.number, 1
-        while stride:
-            if self._versions.has(f"{number + stride}.json"):
-                number, stride = number + stride, 2 * stride
-            else:
-                stride //= 2
-        if number > self._current.number:
-            self._current = Version(**self._versions.read_json(f"{number}.json"))
-        return self._current
+        self._complete_renames()
+        state = f"{self._home}/{_STATE}"
+        return Version(**self._folder.read_json(state)) if self._folder.has(state) else Version()
 
     @property
     def properties(self) -> dict:
@@ -66,82 +58,88 @@ class Table:
         return self.version.number > 0
 
     def read(self) -> DataFrame:
-        """The rows of the current version. Later changes do not affect the returned DataFrame."""
+        """The current rows, in the written column order. Read again after changing the table."""
         version = self.version
         if not version.number:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         schema = StructType.fromJson(version.schema)
-        rows = (
-            self.spark.read.schema(StructType(list(schema)).add(_CHANGE, "string"))
-            .option("basePath", self.path)
-            .parquet(*[f"{self.path}/{folder}" for folder in version.folders])
-        )
-        if version.upsert_keys and len(version.folders) > 1:
-            rows = _latest_per_key(rows, version)
-        return rows.select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **properties) -> None:
         """Replace the table's rows, schema and properties."""
         base = Version(self.version.number)
-        self._publish(base, rows, self._write(base, rows, partition_by), properties)
-
-    def append(self, rows: DataFrame, **properties) -> None:
-        base = self._version_to_extend(rows)
-        self._publish(base, rows, [*base.folders, *self._write(base, rows)], properties)
+        self._commit(base, rows, self._stage(rows, partition_by), [""], properties)
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str, **properties) -> None:
-        """Replace the partitions that ``rows`` falls into, and leave the others untouched."""
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: str, days: Iterable[date] = (), **properties
+    ) -> None:
+        """Replace the partitions that ``rows`` falls into, and those of ``days`` even if by nothing."""
+        base, staged = self._version_to_extend(rows), self._stage(rows, partition_by)
+        written = {name for name in self._folder.names(f"{staged}/new") if "=" in name}
+        partitions = sorted(written | {f"{partition_by}={day}" for day in days})
+        self._commit(base, rows, staged, [*partitions, _STATE], properties)
+
+    def append(self, rows: DataFrame, partition_by: str | None = None, **properties) -> None:
+        base, staged = self._version_to_extend(rows), self._stage(rows, partition_by)
+        files = self._folder.names(f"{staged}/new")
+        if partition_by:
+            partitions = [name for name in files if "=" in name]
+            files = [f"{p}/{name}" for p in partitions for name in self._folder.names(f"{staged}/new/{p}")]
+        files = [name for name in files if name.endswith(".parquet")]
+        self._commit(base, rows, staged, [*files, _STATE], properties)
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], partition_by: str | None = None, **properties
+    ) -> None:
+        """Put ``rows`` in place of those with their keys, rewriting only the partitions they fall in."""
         base = self._version_to_extend(rows)
-        written = self._write(base, rows, partition_by)
-        replaced = {_partition(folder) for folder in written}
-        kept = [folder for folder in base.folders if _partition(folder) not in replaced]
-        self._publish(base, rows, kept + written, properties)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], **properties) -> None:
-        """Add ``rows`` in place of stored rows with the same keys, writing only ``rows``."""
-        if len(self.version.folders) > MAX_PENDING_UPSERTS:
-            self.compact()
-        base = self._version_to_extend(rows, keys)
-        self._publish(base, rows, [*base.folders, *self._write(base, rows)], properties, keys)
-
-    def compact(self, partition_by: str | None = None) -> None:
-        """Rewrite the rows of many small changes as one, keeping the properties."""
-        self.replace(self.read(), partition_by, **self.properties)
-
-    def unused_folders(self) -> list[str]:
-        """Folders left by earlier versions and stopped writes, for a retention policy to remove."""
-        used = {folder.split("/")[0] for folder in self.version.folders}
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{n}" for n in names if n.startswith(_CHANGE) and n not in used]
-
-    def _version_to_extend(self, rows: DataFrame, keys: Sequence[str] = ()) -> Version:
+        if base.number:
+            rows, stored = materialize(rows), self.read()
+            if partition_by:
+                touched = [value for (value,) in rows.select(partition_by).distinct().collect()]
+                column = stored[partition_by]
+                stored = stored.where(column.isin(touched) | (column.isNull() & (None in touched)))
+            rows = rows.unionByName(join_groups(stored, rows.select(*keys), keys, "left_anti"))
+        write = self.replace_partitions if partition_by else self.replace
+        write(rows, partition_by, **(base.properties | properties))
+
+    def _version_to_extend(self, rows: DataFrame) -> Version:
         version = self.version
         if version.number:
             stored = StructType.fromJson(version.schema).simpleString()
             if stored != rows.schema.simpleString():
                 raise ValueError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
-        if version.upsert_keys and list(keys) != list(version.upsert_keys):
-            raise ValueError(f"{self.path} only takes upserts by {list(version.upsert_keys)}")
         return version
 
-    def _write(self, base: Version, rows: DataFrame, partition_by: str | None = None) -> list[str]:
-        change = f"{_CHANGE}={base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/{change}", partitionBy=partition_by)
-        names = Folder(self.spark, f"{self.path}/{change}").names() if partition_by else []
-        return [f"{change}/{name}" for name in names if "=" in name] or [change]
-
-    def _publish(
-        self,
-        base: Version,
-        rows: DataFrame,
-        folders: list[str],
-        properties: dict,
-        keys: Sequence[str] = (),
+    def _stage(self, rows: DataFrame, partition_by: str | None) -> str:
+        staged = fresh_folder(f"{STAGING}/{self.name}", "write")
+        # Otherwise every task would write a small file into every partition.
+        rows = rows.hint("rebalance", partition_by) if partition_by else rows
+        rows.write.parquet(f"{self._folder.path}/{staged}/new", partitionBy=partition_by)
+        return staged
+
+    def _commit(
+        self, base: Version, rows: DataFrame, staged: str, entries: Sequence[str], properties: dict
     ) -> None:
-        """Create the version after ``base``. This fails if another writer has created it since."""
-        schema, properties = rows.schema.jsonValue(), base.properties | properties
-        version = Version(base.number + 1, schema, folders, list(keys), properties)
-        self._versions.create_json(f"{version.number}.json", asdict(version))
+        """Swap the staged ``entries`` for the table's own; the empty name is the whole folder."""
+        if self.version.number != base.number or not base.number and self._folder.has(self._home):
+            raise FileExistsError(f"{self.path} was written by someone else")
+        version = Version(base.number + 1, rows.schema.jsonValue(), base.properties | properties)
+        self._folder.create_json(f"{staged}/new/{_STATE}", asdict(version))
+        renames = []
+        for entry in entries if base.number else [""]:
+            renames += [(f"{self._home}/{entry}", f"{staged}/replaced/{entry}")]
+            renames += [(f"{staged}/new/{entry}", f"{self._home}/{entry}")]
+        renames = [(source, target) for source, target in renames if self._folder.has(source)]
+        renames.append((self._pending, f"{staged}/completed.json"))
+        self._folder.create_json(self._pending, {"number": version.number, "renames": renames})
+        self._complete_renames()
+
+    def _complete_renames(self) -> None:
+        if self._folder.has(self._pending):
+            for source, target in self._folder.read_json(self._pending)["renames"]:
+                if not self._folder.has(target):
+                    self._folder.rename(source, target)
 
 
 class Warehouse:
@@ -151,9 +149,11 @@ class Warehouse:
         self.spark = spark
         self.path = str(path or fresh_folder(shared_folder(spark), "warehouse")).rstrip("/")
         self.model_folder = f"{self.path}/models"
+        if not path:
+            logger.warning("No output folder was given, so tables are written to %s", self.path)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}")
+        return Table(self.spark, self.path, name)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -164,17 +164,8 @@ class Warehouse:
         table.replace(rows, **options)
         return table.read()
 
-
-def _partition(folder: str) -> str:
-    return folder.partition("/")[2]
-
-
-def _latest_per_key(rows: DataFrame, version: Version) -> DataFrame:
-    """Drop every row whose key was written again by a later change."""
-    first_change = version.folders[0].split("/")[0].partition("=")[2]
-    later = rows.where(F.col(_CHANGE) > first_change).alias("later")
-    superseded = [
-        F.col(f"stored.{key}").eqNullSafe(F.col(f"later.{key}")) for key in version.upsert_keys
-    ]
-    superseded.append(F.col(f"stored.{_CHANGE}") < F.col(f"later.{_CHANGE}"))
-    return rows.alias("stored").join(later, superseded, "left_anti")
+    def report(self, name: str, summary: DataFrame) -> DataFrame:
+        """Store a job's summary whole, as a table beside its output, and show it in the log."""
+        stored = self.save(name, summary)
+        log_table(self.table(name).path, stored)
+        return stored

@@ -46,7 +46,9 @@ def computed_once(batch: DataFrame) -> Iterator[None]:
         batch.unpersist()
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+def append_once(
+    table: Table, rows: DataFrame, batch_id: int, partition_by: str | None = None
+) -> None:
     """Append a batch's rows unless the table, which records its last batch, already has them."""
     if table.properties.get("batch_id", -1) < batch_id:
-        table.append(rows, batch_id=batch_id)
+        table.append(rows, partition_by, batch_id=batch_id)

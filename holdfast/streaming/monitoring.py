@@ -10,13 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.operators import binning, drift
 from holdfast.operators.keys import union_all
-from holdfast.operators.observations import WINDOW, Monitor, in_windows_of
-from holdfast.operators.ordering import Ordering
+from holdfast.operators.observations import WINDOW, Monitor, windows_of
 from holdfast.operators.profile import table_metrics
 from holdfast.operators.quantiles import value_counts
 from holdfast.plans.monitoring import HEADLINE_METRICS
 from holdfast.plans.settings import CHURN_MONITOR
-from holdfast.session import materialize
 from holdfast.sources.inputs import read_table, stream_table
 from holdfast.sources.tables import Warehouse
 from holdfast.streaming.batches import append_once, for_each_batch
@@ -49,22 +47,20 @@ def start_drift_alerts(
     """Raise, update and withdraw the alerts of the windows that each batch touches.
 
     Exact tests need every value of a window, which is too much for a state store. Each batch
-    appends its value counts to a table instead, and the first also appends the baseline's.
+    appends its value counts to a table instead, and the first also appends the baseline's. Counts
+    and alerts are partitioned by window, so a batch reads and rewrites only its own days.
     """
     count_table, alert_table = warehouse.table(COUNT_TABLE), warehouse.table(ALERT_TABLE)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         rows = monitor.windows(batch) if count_table.exists() else monitor.observe(batch, baseline)
         gained = _count_values(rows, monitor).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        append_once(count_table, gained, batch_id)
+        append_once(count_table, gained, batch_id, WINDOW)
 
-        counts = count_table.read()
-        touched = in_windows_of(counts.where(F.col("batch_id") == batch_id))
-        measured = _drift_of_counts(counts.where(F.isnull(WINDOW) | touched), monitor)
-        alerts = drift.alerts(measured, monitor)
-        if alert_table.exists():
-            alerts = alerts.unionByName(alert_table.read().where(~touched))
-        alert_table.replace(alerts, batch_id=batch_id)
+        days = windows_of(monitor.windows(batch))
+        counts = count_table.read().where(F.isnull(WINDOW) | F.col(WINDOW).isin(days))
+        alerts = drift.alerts(_drift_of_batches(counts, monitor), monitor)
+        alert_table.replace_partitions(alerts, WINDOW, days, batch_id=batch_id)
 
     return for_each_batch(log, warehouse, "drift_alerts", update, interval)
 
@@ -77,7 +73,7 @@ def stream_window_metrics(
 ) -> DataFrame:
     """Each model's daily volume, risk and accuracy over all of the log that has arrived."""
     warehouse, monitor = Warehouse(spark, output_dir), replace(CHURN_MONITOR, run_date=None)
-    log = stream_table(spark, data_dir, "inference_log", files_per_batch)
+    log = stream_table(spark, data_dir, monitor.log_table, files_per_batch)
     start_window_metrics(log, monitor, warehouse).awaitTermination()
     return warehouse.read(METRIC_TABLE).select(*monitor.group, *HEADLINE_METRICS)
 
@@ -94,8 +90,8 @@ def stream_drift_alerts(
     They equal those of ``drift_alerts``, however the log was ordered or cut into batches.
     """
     warehouse = Warehouse(spark, output_dir)
-    log = stream_table(spark, data_dir, "inference_log", files_per_batch)
-    baseline = read_table(spark, data_dir, "baseline_log")
+    log = stream_table(spark, data_dir, monitor.log_table, files_per_batch)
+    baseline = read_table(spark, data_dir, monitor.baseline_table)
     start_drift_alerts(log, baseline, monitor, warehouse).awaitTermination()
     return warehouse.read(ALERT_TABLE)
 
@@ -108,16 +104,16 @@ def _count_values(observed: DataFrame, monitor: Monitor) -> DataFrame:
     return union_all(counts)
 
 
-def _drift_of_counts(counts: DataFrame, monitor: Monitor) -> DataFrame:
+def _drift_of_batches(counts: DataFrame, monitor: Monitor) -> DataFrame:
     """Drift from ``_count_values`` rows of any number of batches."""
-    is_numeric = F.col("column_name").isin(*monitor.numeric)
-    bins = [binning.merge_bins(counts.where(~is_numeric), monitor)] if monitor.categorical else []
+    is_numeric, levels, numbers = F.col("column_name").isin(*monitor.numeric), None, None
+    if monitor.categorical:
+        levels = binning.merge_bins(counts.where(~is_numeric), monitor)
     if monitor.numeric:
-        numbers = counts.where(is_numeric)
-        ordering = Ordering.balanced(numbers, [*monitor.series, "column_name"], ["value"])
-        merged = numbers.groupBy(*monitor.group, "column_name", "value").agg(F.sum("n").alias("n"))
-        bins.append(binning.ordered_bins(merged, monitor, ordering, area=False))
-    return drift.compare_bins(materialize(union_all(bins)), monitor)
+        by_value = counts.where(is_numeric).groupBy(*monitor.group, "column_name", "value")
+        numbers = by_value.agg(F.sum("n").alias("n"))
+    merged = binning.ValueCounts.store(levels, numbers, monitor)
+    return drift.drift_of_counts(merged, monitor, wasserstein=False)
 
 
 JOBS = (stream_window_metrics, stream_drift_alerts)

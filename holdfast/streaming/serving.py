@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.models.classifiers import PROBABILITY
 from holdfast.models.registry import CHAMPION, ModelVersion, Registry
 from holdfast.operators.requests import decode_requests
+from holdfast.plans.serving import scored_records
 from holdfast.plans.settings import KEY, MODEL_NAME
 from holdfast.sources.inputs import stream_table
 from holdfast.sources.tables import Warehouse
@@ -28,19 +28,11 @@ def start_request_scoring(
     scored_table, reject_table = warehouse.table(INFERENCE_TABLE), warehouse.table(REJECT_TABLE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        records = batch.select("*", F.posexplode("records").alias("record_no", "record")).select(
-            "request_id",
-            "record_no",
-            F.get("customer_ids", "record_no").alias(KEY),
-            F.col("received_at").alias("inference_timestamp"),
-            F.lit(version.model_id).alias("model_id"),
-            "record.*",
-        )
         with computed_once(batch):
-            append_once(scored_table, version.model.score(records), batch_id)
+            append_once(scored_table, scored_records(batch, version), batch_id)
             append_once(reject_table, batch.where("status != 'ok'").drop("records"), batch_id)
 
-    unanswered = decode_requests(requests, version.model.signature).dropDuplicates(["request_id"])
+    unanswered = decode_requests(requests.dropDuplicates(["request_id"]), version.model.signature)
     return for_each_batch(unanswered, warehouse, "request_scoring", store, interval)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.plans.features import TICKET_ACTIVITY
+from holdfast.plans.features import FEATURE_TABLE as PUBLISHED_TABLE
+from holdfast.plans.features import STORED_FEATURES, TICKET_ACTIVITY, publish_customer_features
 from holdfast.plans.ingest import parse_uploaded
 from holdfast.plans.settings import KEY
 from holdfast.sources.inputs import read_table, stream_table
@@ -72,13 +73,19 @@ def stream_ticket_features(
     """Every customer's ticket features over the tickets that have arrived.
 
     They equal those of ``feature_table_build``, however the tickets were ordered or cut into
-    batches.
+    batches. If the output folder has a published feature table, it takes them over once the stream
+    has caught up, so that models see them.
     """
     warehouse = Warehouse(spark, output_dir)
     tickets = stream_table(spark, data_dir, "service_tickets", files_per_batch)
     customers = read_table(spark, data_dir, "customers")
     start_ticket_features(tickets, customers, warehouse).awaitTermination()
-    return warehouse.read(FEATURE_TABLE)
+    live, published = warehouse.read(FEATURE_TABLE), warehouse.table(PUBLISHED_TABLE)
+    if published.exists():
+        profiles = published.read().drop(*TICKET_ACTIVITY.feature_names)
+        current = profiles.join(live, KEY, "left").fillna(0, TICKET_ACTIVITY.feature_names)
+        publish_customer_features(published, current.select(KEY, *STORED_FEATURES))
+    return live
 
 
 def stream_ticket_upload_upsert(

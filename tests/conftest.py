@@ -45,13 +45,20 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def tables_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tiny_dir(tables_root) -> str:
+    return str(tables_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def data_dir(tables_root) -> str:
+    return str(tables_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

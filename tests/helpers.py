@@ -8,13 +8,17 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.sources.files import Folder
 from holdfast.sources.inputs import literal_rows
+from holdfast.sources.schemas import TABLES, ddl
+from holdfast.sources.tables import Table
 
 
 class Stopped(Exception):
@@ -34,11 +38,11 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
 
 @contextmanager
 def stopping_at(table: str, version: int = 1, after: bool = False) -> Iterator[None]:
-    """Expect the enclosed job to die just before, or just ``after``, it publishes a version."""
+    """Expect the enclosed job to die just before, or just ``after``, it commits a version."""
     create = Folder.create_json
 
     def create_or_stop(folder: Folder, name: str, document: dict) -> None:
-        fatal = folder.path.endswith(f"/{table}/_versions") and name == f"{version}.json"
+        fatal = name.endswith(f"/{table}/pending.json") and document["number"] == version
         if after or not fatal:
             create(folder, name, document)
         if fatal:
@@ -90,17 +94,28 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
         assert not differing, f"{differing} in {wanted}"
 
 
-def copy_tables(source: str, target: Path, **changed: str) -> str:
+def copy_tables(source: str, target: Path, without: Sequence[str] = (), **changed: str) -> str:
     """A folder with the source's tables, some replaced by the result of a SQL statement."""
     target.mkdir(parents=True, exist_ok=True)
     for path in Path(source).glob("*.parquet"):
         if path.stem in changed:
             duck(source).execute(f"COPY ({changed[path.stem]}) TO '{target / path.name}'")
-        else:
+        elif path.stem not in without:
             (target / path.name).symlink_to(path)
     return str(target)
 
 
+def write_table(folder: str | Path, name: str, columns: str, *records: Sequence) -> None:
+    """Write an input table with its declared schema. The columns that are not named are null."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl(TABLES[name])))
+    rows = [dict(zip(columns.split(), record, strict=True)) for record in records]
+    pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")
+
+
+def data_files(table: Table) -> set[str]:
+    return {str(path.relative_to(table.path)) for path in Path(table.path).rglob("part-*.parquet")}
+
+
 def shuffled_parts(source: str, target: Path, table: str, parts: int) -> str:
     """A folder with the source's tables, one of them shuffled and cut into several files."""
     rows = pq.read_table(f"{source}/{table}.parquet")

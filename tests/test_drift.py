@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 from holdfast.operators import drift
 from holdfast.operators.observations import Monitor
 from holdfast.operators.sketches import sketch_drift
+from holdfast.operators.skew import ROWS_PER_TASK
 from holdfast.plans import drift as jobs
 from holdfast.plans.drift_sql import DAILY_DRIFT
-from tests.helpers import frame, rows_of, sql_rows
+from tests.helpers import frame, rows_of, session_settings, sql_rows
 
 NUMBERS = Monitor(time_col="day", numeric=["x"])
 LEVELS = Monitor(time_col="day", categorical=["x"])
@@ -72,6 +73,28 @@ def test_a_copy_has_no_drift_and_a_move_has_its_length(spark, small_tasks):
     assert (empty.window_count, empty.ks_statistic, empty.psi) == (0, None, None)
 
 
+@pytest.mark.parametrize("rows_per_task", ["250000", "20"])
+def test_wasserstein_is_exact_beside_huge_outliers(spark, rows_per_task):
+    draw = np.random.default_rng(1)
+    outliers = {"a": -1e15, "b": 1e15, "c": -(2.0**63), "d": 2.0**63}
+    baseline, window, longer = (draw.normal(mean, 9, size).round(1) for mean, size in ((0, 299), (5, 299), (5, 300)))
+
+    def rows(values: Sequence[float], day: int, with_outlier: bool = True) -> list[tuple]:
+        cells = [[float(value)] * 4 for value in values] + [list(outliers.values())] * with_outlier
+        return [(date(2025, 1, day), *row) for row in cells]
+
+    schema, monitor = "day date, a double, b double, c double, d double", Monitor("day", list(outliers))
+    log = rows(window, 1) + rows(longer, 2) + rows(window, 3, with_outlier=False)
+    with session_settings(spark, {ROWS_PER_TASK: rows_per_task}):
+        found = drift.cdf_drift(frame(spark, schema, log), frame(spark, schema, rows(baseline, 1)), monitor).collect()
+    assert len(found) == 12
+    for row in found:
+        column = 1 + list(outliers).index(row.column_name)
+        values = [cells[column] for cells in log if cells[0] == row.window_day]
+        _, expected = cdf_distances([*baseline, outliers[row.column_name]], values)
+        assert row.wasserstein_distance == pytest.approx(expected, rel=1e-9)
+
+
 samples = st.lists(st.integers(-20, 20).map(float) | st.floats(-1e3, 1e3), min_size=1, max_size=60)
 
 

@@ -4,12 +4,21 @@ from datetime import date, datetime, timezone
 
 import pytest
 
-from holdfast.models.encoder import Encoder
+from holdfast.models.encoder import MAX_SLOTS, Encoder
 from holdfast.operators.feature_store import publish_features
 from holdfast.operators.keys import KeyViolation
 from holdfast.plans import features, features_sql, preprocessing
 from holdfast.sources.schemas import MODEL_INPUTS
-from tests.helpers import assert_same_rows, frame, rows_of, sql_rows, stopping_at
+from tests.helpers import (
+    assert_same_rows,
+    copy_tables,
+    data_files,
+    frame,
+    rows_of,
+    session_settings,
+    sql_rows,
+    stopping_at,
+)
 
 
 def test_the_feature_table_has_one_row_per_customer_after_a_rerun(spark, awkward_dir, warehouse):
@@ -36,7 +45,8 @@ def test_the_training_set_records_its_inputs_and_lineage(spark, tiny_dir, wareho
     features.training_set_lookup(spark, tiny_dir, warehouse.path)
     assert warehouse.table("training_set").properties == {
         "inputs": list(MODEL_INPUTS),
-        "feature_tables": [f"{warehouse.path}/customer_features@1"],
+        "feature_tables": [f"{warehouse.path}/churn_feature_table.parquet@1"],
+        "lookup_keys": ["customer_id"],
         "feature_functions": ["avg_price_increase"],
     }
 
@@ -44,19 +54,19 @@ def test_the_training_set_records_its_inputs_and_lineage(spark, tiny_dir, wareho
 def test_backfilling_one_date_rewrites_only_that_date(spark, tiny_dir, warehouse):
     features.feature_history_backfill(spark, tiny_dir, warehouse.path)
     table = warehouse.table("customer_feature_history")
-    before = set(table.version.folders)
+    before = data_files(table)
     again = features.feature_history_backfill(spark, tiny_dir, warehouse.path, [date(2025, 7, 1)])
-    assert [name[-10:] for name in set(table.version.folders) - before] == ["2025-07-01"]
+    assert {name.partition("/")[0] for name in data_files(table) - before} == {"as_of=2025-07-01"}
     assert_same_rows(again, sql_rows(tiny_dir, features_sql.FEATURE_HISTORY_BACKFILL))
 
 
 @pytest.mark.parametrize("after", [False, True])
 def test_each_ticket_batch_is_merged_once_across_a_stop(spark, tiny_dir, warehouse, after):
-    with stopping_at("mergeable_customer_features", version=2, after=after):
+    with stopping_at(features.FEATURE_TABLE, version=2, after=after):
         features.feature_table_upsert(spark, tiny_dir, warehouse.path)
     features.feature_table_upsert(spark, tiny_dir, warehouse.path)
     merged = features.feature_table_upsert(spark, tiny_dir, warehouse.path)
-    assert warehouse.table("mergeable_customer_features").version.number == 3
+    assert warehouse.table(features.FEATURE_TABLE).version.number == 3
     assert_same_rows(merged, sql_rows(tiny_dir, features_sql.FEATURE_TABLE_UPSERT))
 
 
@@ -79,6 +89,19 @@ def test_identifiers_and_other_types_are_refused_as_inputs(spark):
         Encoder.fit(rows, ["name"])
     with pytest.raises(TypeError, match="day"):
         Encoder.fit(rows, ["day"])
+    with session_settings(spark, {MAX_SLOTS: "20000"}):
+        assert len(Encoder.fit(rows, ["name"]).slots) == 20_000
+
+
+def test_scaling_ignores_a_text_input_with_very_many_levels(spark, tiny_dir, tmp_path):
+    many = "SELECT t.* REPLACE (range::VARCHAR AS customer_id, {}) FROM (FROM {} LIMIT 1) t, range(20000)"
+    folder = copy_tables(
+        tiny_dir,
+        tmp_path,
+        customers=many.format("range::VARCHAR AS payment_method", "customers"),
+        churn_labels=many.format("'train' AS split", "churn_labels"),
+    )
+    assert preprocessing.standard_scale(spark, folder).count() == 20_000
 
 
 def test_the_stored_encoder_encodes_later_rows_alike(spark, tiny_dir, warehouse):

@@ -15,7 +15,7 @@ from holdfast.operators.profile import table_metrics
 from holdfast.operators.sketches import sketch_profile
 from holdfast.plans import monitoring, monitoring_sql, refresh, refresh_sql
 from holdfast.plans.settings import CHURN_MONITOR
-from tests.helpers import assert_same_rows, frame, sql_rows, stopping_at
+from tests.helpers import assert_same_rows, copy_tables, data_files, frame, sql_rows, stopping_at
 
 RENAMED = Monitor(time_col="at", prediction_col="the guess", label_col="truth")
 
@@ -111,5 +111,31 @@ def test_incremental_refreshes_resume_and_skip_quiet_windows(spark, tiny_dir, wa
     assert_same_rows(final, sql_rows(tiny_dir, refresh_sql.MONITOR_INCREMENTAL_REFRESH))
     metrics = warehouse.table("incremental_metrics")
     assert metrics.version.number == 3
-    last_write = spark.read.parquet(f"{metrics.path}/{metrics.version.folders[-1]}")
-    assert last_write.count() == final.where("last_refresh = 3").count() < final.count()
+    written_by = final.groupBy("window_day").agg(F.max("last_refresh")).collect()
+    writes = {name[11:21]: name.partition("part-")[2][6:42] for name in data_files(metrics)}
+    assert len({(refresh_no, writes[str(day)]) for day, refresh_no in written_by}) == 3
+
+
+def test_incremental_refreshes_lose_no_row_to_tied_stamps_or_the_run_date(spark, tiny_dir, warehouse, tmp_path):
+    delivered = "FROM inference_log WHERE logged_at < '2025-12-20 12:00' AND hash(customer_id) % 3 > 0"
+    morning = copy_tables(tiny_dir, tmp_path / "morning", inference_log=delivered)
+    that_day = replace(CHURN_MONITOR, run_date=date(2025, 12, 20))
+    refresh.monitor_incremental_refresh(spark, morning, warehouse.path, that_day, [None])
+    final = refresh.monitor_incremental_refresh(spark, tiny_dir, warehouse.path, refresh_times=[None])
+    at_once = f"SELECT * EXCLUDE (last_refresh) FROM ({refresh_sql.MONITOR_INCREMENTAL_REFRESH})"
+    assert_same_rows(final.drop("last_refresh"), sql_rows(tiny_dir, at_once))
+
+
+def test_a_refresh_of_ten_models_stores_every_window_and_exact_profiles(spark, tiny_dir, warehouse, tmp_path):
+    ten = "SELECT log.* REPLACE ('model ' || range AS model_id) FROM inference_log log, range(10)"
+    folder = copy_tables(tiny_dir, tmp_path / "ten", inference_log=ten)
+    refresh.monitor_refresh(spark, folder, warehouse.path)
+    windows = sql_rows(folder, refresh_sql.METRIC_MANIFEST)
+    assert len(windows) > 300
+    assert_same_rows(warehouse.read("monitored_windows"), windows)
+    assert_same_rows(warehouse.read("monitor_coverage"), sql_rows(folder, refresh_sql.METRIC_COVERAGE))
+    for statement in (monitoring_sql.COLUMN_PROFILE, monitoring_sql.PROFILE_QUANTILES):
+        expected = sql_rows(folder, statement)
+        of_columns = F.col("column_name").isin({row["column_name"] for row in expected})
+        stored = warehouse.read(refresh.PROFILE_TABLE).where(of_columns)
+        assert_same_rows(stored.select(*expected[0]), expected)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from holdfast.models.classifiers import with_probabilities
 from holdfast.models.registry import Registry
-from holdfast.operators.skew import ROWS_PER_TASK
+from holdfast.operators import requests
+from holdfast.operators.skew import ROWS_PER_TASK, lookup
 from holdfast.plans import (
     drift,
     evaluation,
@@ -17,9 +19,14 @@ from holdfast.plans import (
     ingest,
     logs,
     monitoring,
+    refresh,
     scoring,
 )
-from tests.helpers import plan_of, session_settings
+from holdfast.plans.settings import CHURN_MONITOR
+from holdfast.sources.inputs import read_table, stream_table
+from holdfast.sources.schemas import MODEL_INPUTS
+from holdfast.streaming.monitoring import start_window_metrics
+from tests.helpers import assert_same_rows, plan_of, session_settings, sql_rows
 
 
 @pytest.fixture(autouse=True)
@@ -78,3 +85,36 @@ def test_many_models_share_one_python_worker(spark, tiny_dir):
     inputs = features.model_inputs(features.current_features(spark, tiny_dir))
     scored = with_probabilities(inputs, {version.model_id: version.model for version in versions})
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan_of(scored))) == 1
+
+
+def test_filters_reach_the_scan_through_a_salted_lookup(spark, tiny_dir):
+    lines = read_table(spark, tiny_dir, "upload_lines")
+    accepted = lookup(lines, spark.range(9).toDF("upload_id"), "upload_id", "inner", "line_id")
+    plan = plan_of(ingest.parse_uploaded(accepted, "customers"))
+    assert "_salt" in plan and re.search(r"PushedFilters: .*EqualTo\(file_name,customers.csv", plan)
+
+
+def test_a_refresh_scans_each_watched_column_of_the_log_once(spark, tiny_dir, warehouse, monkeypatch):
+    plans, checkpoint, write = [], type(spark.range(0)).checkpoint, DataFrameWriter.parquet
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, *a, **k: plans.append(plan_of(w._df)) or write(w, *a, **k))
+    refresh.monitor_refresh(spark, tiny_dir, warehouse.path)
+    scans = re.findall(r"inference_log.parquet\]\n.*\nReadSchema: (.*)", "\n".join(plans))
+    assert len(scans) == 3
+    assert all(sum(f"{name}:" in scan for scan in scans) == 1 for name in MODEL_INPUTS)
+
+
+def test_ordinary_payloads_never_reach_the_python_decoder(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(requests, "_verdict", lambda *_: {"status": "from Python"})
+    sent = read_table(spark, data_dir, "serving_requests")
+    decoded = requests.decode_requests(sent, MODEL_INPUTS).where("status = 'from Python'")
+    unreadable = "SELECT request_id FROM serving_requests WHERE json_valid(payload) IS NOT true"
+    assert_same_rows(decoded.select("request_id"), sql_rows(data_dir, unreadable))
+    assert plan_of(decoded).count("parseJson") == 1
+
+
+def test_stream_state_is_kept_off_the_heap(spark, tiny_dir, warehouse):
+    log = stream_table(spark, tiny_dir, "inference_log")
+    query = start_window_metrics(log, CHURN_MONITOR, warehouse)
+    query.awaitTermination()
+    assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)

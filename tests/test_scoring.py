@@ -8,7 +8,7 @@ import pytest
 from holdfast.models import registry as registry_module
 from holdfast.models.classifiers import SignatureError
 from holdfast.models.registry import CHAMPION, AliasNotSet, Registry, WritableRegistry
-from holdfast.plans import common_sql, features, scoring, scoring_sql
+from holdfast.plans import common_sql, evaluation, evaluation_sql, features, scoring, scoring_sql
 from holdfast.sources.schemas import MODEL_INPUTS
 from tests.helpers import assert_same_rows, copy_tables, rows_of, sql_rows
 
@@ -40,9 +40,17 @@ def test_a_model_too_large_to_ship_is_refused(spark, tiny_dir, monkeypatch):
         Registry.open(spark, tiny_dir).load("churn_risk")
 
 
+def test_a_registry_beyond_the_load_limits_is_scored_in_groups(spark, tiny_dir, monkeypatch):
+    sizes = "SELECT sum(len(nodes))::INT AS nodes FROM model_trees GROUP BY model_id"
+    monkeypatch.setattr(registry_module, "MAX_LOADED_VERSIONS", 3)
+    monkeypatch.setattr(registry_module, "MAX_LOADED_NODES", max(r["nodes"] for r in sql_rows(tiny_dir, sizes)))
+    ranked = evaluation.model_version_leaderboard(spark, tiny_dir)
+    assert_same_rows(ranked, sql_rows(tiny_dir, evaluation_sql.MODEL_VERSION_LEADERBOARD))
+
+
 def test_rows_that_break_the_signature_are_not_scored(spark, tiny_dir):
     model = Registry.open(spark, tiny_dir).load("churn_risk").model
-    rows = features.current_features(spark, tiny_dir)
+    rows = features.computed_features(spark, tiny_dir)
     with pytest.raises(SignatureError, match="partner should be string but is int.*is absent"):
         model.score(rows.withColumn("partner", rows.num_optional_services))
 

@@ -1,13 +1,17 @@
 from __future__ import annotations
 
+import itertools
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.sources import tables
-from holdfast.sources.inputs import read_table
-from tests.helpers import frame, stopping_at
+from holdfast.sources.files import Folder
+from holdfast.sources.inputs import read_table, stream_table
+from holdfast.sources.tables import Table
+from tests.helpers import Stopped, data_files, frame, stopping_at
 
 
 @pytest.fixture
@@ -16,16 +20,21 @@ def pairs(spark):
 
 
 def content(table):
-    return sorted(map(tuple, table.read().collect()), key=repr)
+    """The table's rows, after checking that a plain Parquet reader gets the same."""
+    rows = sorted(map(tuple, table.read().collect()), key=repr)
+    plain = table.spark.read.parquet(table.path).select(table.read().columns)
+    assert sorted(map(tuple, plain.collect()), key=repr) == rows
+    return rows
 
 
 def test_replace_changes_rows_schema_and_properties(spark, warehouse, pairs):
     warehouse.table("t").replace(pairs(("a", 1)), note="first")
-    earlier = warehouse.read("t")
     warehouse.table("t").replace(spark.range(2))
     assert content(warehouse.table("t")) == [(0,), (1,)]
     assert warehouse.table("t").properties == {}
-    assert earlier.collect() == [("a", 1)]
+    assert len(pq.read_table(f"{warehouse.path}/t.parquet")) == 2
+    (replaced,) = Path(warehouse.path).glob("_staging/t/*/replaced")
+    assert pq.read_table(replaced).to_pylist() == [{"k": "a", "v": 1}]
 
 
 def test_a_failed_or_stopped_write_is_invisible(warehouse, pairs):
@@ -36,27 +45,51 @@ def test_a_failed_or_stopped_write_is_invisible(warehouse, pairs):
     with stopping_at("t", version=2):
         table.append(pairs(("c", 3)))
     assert content(warehouse.table("t")) == [("a", 1)]
-    assert table.unused_folders()
-    assert all(Path(folder).exists() for folder in table.unused_folders())
 
 
-def test_upserts_keep_the_latest_row_per_key_through_compaction(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+@pytest.mark.parametrize("write", [Table.replace, Table.replace_partitions])
+def test_a_stop_between_any_two_renames_leaves_all_of_a_write_or_none(warehouse, pairs, write):
+    table, rename = warehouse.table("t"), Folder.rename
+    write(table, pairs(("a", 0), ("b", 0)), "k", step=0)
+    for step in itertools.count(1):
+        calls = itertools.count(1)
+
+        def rename_or_stop(*arguments):
+            if next(calls) == step:
+                raise Stopped
+            rename(*arguments)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Folder, "rename", rename_or_stop)
+            try:
+                write(table, pairs(("a", step), ("b", step)), "k", step=step)
+                break
+            except Stopped:
+                pass
+        stored = table.properties["step"]
+        assert content(table) == [("a", stored), ("b", stored)]
+    assert step > 4 and stored == step - 1
+
+
+@pytest.mark.parametrize("partition_by", [None, "k"])
+def test_upserts_keep_the_latest_row_per_key(warehouse, pairs, partition_by):
     table, expected = warehouse.table("t"), {}
     for step, keys in enumerate([["a", "b", None], ["b"], [None, "c"], [], ["a", "c"]]):
         expected |= dict.fromkeys(keys, step)
-        table.upsert(pairs(*[(key, step) for key in keys]), ["k"], step=step)
+        table.upsert(pairs(*[(key, step) for key in keys]), ["k"], partition_by, step=step)
         assert content(table) == sorted(expected.items(), key=repr)
-    assert len(table.version.folders) <= 3
     assert table.properties == {"step": 4}
 
 
-def test_replacing_a_partition_leaves_the_others(warehouse, pairs):
+def test_replacing_or_adding_to_a_partition_leaves_the_others(warehouse, pairs):
     table = warehouse.table("t")
-    table.replace_partitions(pairs(("a b/c", 1), ("d", 2), ("d", 3)), "k")
-    table.replace_partitions(pairs(), "k")
+    table.replace_partitions(pairs(("a b/c:", 1), ("d", 2), ("d", 3), ("2025-01-01", 0)), "k")
+    untouched = {name for name in data_files(table) if name.startswith("k=a")}
+    table.replace_partitions(pairs(), "k", [date(2025, 1, 1)])
     table.replace_partitions(pairs(("d", 4)), "k")
-    assert content(table) == [("a b/c", 1), ("d", 4)]
+    table.append(pairs(("d", 5), ("e", 6)), "k")
+    assert content(table) == [("a b/c:", 1), ("d", 4), ("d", 5), ("e", 6)]
+    assert untouched and untouched < data_files(table)
 
 
 def test_an_empty_table_keeps_its_schema(warehouse, pairs):
@@ -72,18 +105,23 @@ def test_changes_that_do_not_fit_are_refused(spark, warehouse, pairs):
     table.upsert(pairs(("a", 1)), ["k"])
     with pytest.raises(ValueError, match="holds"):
         table.upsert(spark.range(1), ["k"])
-    with pytest.raises(ValueError, match="only takes upserts"):
-        table.append(pairs(("a", 2)))
+
+
+def test_an_input_of_the_same_name_is_never_replaced(spark, warehouse, pairs):
+    pairs(("theirs", 1)).write.parquet(f"{warehouse.path}/t.parquet")
+    with pytest.raises(FileExistsError):
+        warehouse.table("t").replace(pairs(("ours", 2)))
+    assert read_table(spark, warehouse.path, "t").collect() == [("theirs", 1)]
 
 
 def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(warehouse, pairs, monkeypatch):
-    slow, write = warehouse.table("t"), tables.Table._write
+    slow = warehouse.table("t")
 
     def overtaken(*arguments):
         warehouse.table("t").append(pairs(("first", 1)))
-        return write(slow, *arguments)
+        return Table._stage(slow, *arguments)
 
-    monkeypatch.setattr(slow, "_write", overtaken)
+    monkeypatch.setattr(slow, "_stage", overtaken)
     with pytest.raises(FileExistsError):
         slow.append(pairs(("second", 2)))
     assert content(slow) == [("first", 1)]
@@ -93,3 +131,5 @@ def test_an_output_folder_can_be_read_as_an_input_folder(spark, warehouse, pairs
     warehouse.table("t").append(pairs(("a", 1)))
     warehouse.table("t").append(pairs(("a", 1)))
     assert read_table(spark, warehouse.path, "t").count() == 2
+    with pytest.raises(FileNotFoundError, match="service_tickets"):
+        stream_table(spark, warehouse.path, "service_tickets")

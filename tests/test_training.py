@@ -7,13 +7,15 @@ import os
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from holdfast.models import search
 from holdfast.models.artifacts import load_model, store_model
-from holdfast.models.families import fit_decision_tree
+from holdfast.models.families import fit_decision_tree, fit_random_forest
+from holdfast.models.growth import BoostingSettings
 from holdfast.models.registry import Registry
 from holdfast.plans import explanation, features_sql, preprocessing_sql, scoring, training
-from tests.helpers import pairwise_auc, rows_of, sql_rows
+from tests.helpers import copy_tables, pairwise_auc, rows_of, session_settings, sql_rows, stopping_at
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +94,8 @@ def test_tuning_promotes_a_champion_that_other_jobs_can_use(spark, data_dir, war
 
     (version,) = warehouse.read("model_versions").collect()
     assert version.model_version == first["model_version"] == 1
-    assert version.tags == {name: f"{first[name]:.4f}" for name in ("f1_score", "roc_auc")}
+    assert set(version.tags) == set(training.TAGGED_METRICS)
+    assert all(version.tags[name] == f"{first[name]:.4f}" for name in ("f1_score", "roc_auc"))
     assert Registry.open(spark, warehouse.path).load("churn_risk", "Challenger").version == 1
     (best,) = training.best_trial_per_search(spark, warehouse.path).collect()
     assert (best.trial_count, best.best_f1) == (10, first["f1_score"])
@@ -132,6 +135,57 @@ def test_every_family_is_tried_without_a_budget(spark, data_dir, warehouse, tick
     assert Registry.open(spark, warehouse.path).load("churn_auto").version == 1
 
 
+def test_the_family_search_uses_all_its_trials_even_if_none_improves(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(search._Search, "_fit", lambda _, planned: dict.fromkeys(planned))
+    falling = {number: {"f1_score": 1 / (1 + number)} for number in range(20)}
+    monkeypatch.setattr(search._Search, "_validate", lambda _, models: falling)
+    trials = search.family_search(training.churn_examples(spark, tiny_dir))
+    assert [trial.family for trial in trials] == 5 * list(search.SEARCH_SPACES)
+
+
+def test_the_forest_is_the_same_on_any_number_of_cores(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("holdfast.models.examples.MIN_ROWS_PER_PARTITION", 500)
+    scores = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": str(cores)}):
+            examples = training.churn_examples(spark, data_dir)
+            scores.append(sorted(fit_random_forest(examples, 5, 3).score(examples.val).select("customer_id", "churn_probability").collect()))
+    assert scores[0] == scores[1]
+
+
+def test_flipping_the_val_labels_changes_no_score(spark, tiny_dir, tmp_path):
+    flipped = "SELECT * REPLACE (if(split = 'val', if(churn = 'Yes', 'No', 'Yes'), churn) AS churn) FROM churn_labels"
+    folders = tiny_dir, copy_tables(tiny_dir, tmp_path, churn_labels=flipped)
+    short = BoostingSettings(n_estimators=8)
+    scored = (training.boosted_trees_train(spark, folder, settings=short) for folder in folders)
+    before, after = (set(rows.select("customer_id", "churn_probability").collect()) for rows in scored)
+    assert before and before <= after
+
+
+def test_each_version_records_the_features_it_saw_across_a_stop(spark, data_dir, warehouse, labelled):
+    with stopping_at("model_versions", after=True):
+        training.model_lineage_training(spark, data_dir, warehouse.path)
+    training.model_lineage_training(spark, data_dir, warehouse.path)
+    scored = rows_of(training.model_lineage_training(spark, data_dir, warehouse.path))
+    assert warehouse.read("model_aliases").count() == 4
+    assert Registry.open(spark, warehouse.path).load("churn_risk").version == 2
+
+    val = f"FROM ({features_sql.TRAINING_SET_LOOKUP}) WHERE split = 'val' AND label IS NOT NULL"
+    early = "WITH service_tickets AS (FROM main.service_tickets WHERE loaded_at < '2025-11-01') "
+    for version, batch, statement in ((1, 0, early + val), (2, 2, val)):
+        rows = [row for row in scored if row["model_version"] == version]
+        tickets = [sorted((r["customer_id"], r["total_tickets"]) for r in side) for side in (rows, sql_rows(data_dir, statement))]
+        assert tickets[0] == tickets[1]
+        labels, scores = labels_and_scores(rows)
+        hits, flagged, auc = labels @ (scores > 0.5), (scores > 0.5).sum(), pairwise_auc(labels, scores)
+        assert auc > pairwise_auc(labels, [row["total_tickets"] or 0 for row in rows])
+        metrics = [2 * hits / (flagged + labels.sum()), hits / flagged, hits / labels.sum(), auc]
+        recorded = list(rows[0].values())[5:]
+        assert recorded[:4] == ["churn_feature_table", "avg_price_increase", batch, len(labelled) - len(rows)]
+        assert recorded[4:] == pytest.approx(metrics, abs=5.1e-5)
+
+
 def test_a_new_models_attributions_add_up_to_its_scores(spark, data_dir, ticket_auc):
     rows = rows_of(explanation.trained_model_attributions(spark, data_dir))
     assert pairwise_auc(*labels_and_scores(rows)) > ticket_auc

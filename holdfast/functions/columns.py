@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -14,6 +14,14 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import unused_name
 from holdfast.session import materialize
 
 # Session setting: how many rows of one key or group a task may get before they are split up.
@@ -52,10 +53,11 @@ def lookup(
         F.from_json(F.lit(str(list(splits.values()))), "array<int>"),
     )
     ways = F.coalesce(F.try_element_at(split_counts, F.xxhash64(key)), F.lit(1))
+    salt = unused_name(facts, "_salt")
     spread = F.hash(row_id) if row_id else F.spark_partition_id()
-    salted = facts.withColumn("_salt", F.pmod(spread, ways))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    salted = facts.withColumn(salt, F.pmod(spread, ways))
+    copies = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copies, [key, salt], how).drop(salt)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -18,9 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import unused_name
 from holdfast.llm import ragged
 from holdfast.llm.fm_index import FmIndex
-from holdfast.llm.frames import unused_name, with_fields
+from holdfast.llm.frames import with_fields
 from holdfast.llm.spans import replace_spans
 from holdfast.llm.texts import Words, character_positions, text_or_empty, text_udf, word_rule
 from holdfast.operators.ordering import Ordering

@@ -17,8 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import unused_name
 from holdfast.llm import ragged, viterbi
-from holdfast.llm.frames import hash_share, unused_name, with_fields
+from holdfast.llm.frames import hash_share, with_fields
 from holdfast.llm.texts import (
     SPACE,
     Words,

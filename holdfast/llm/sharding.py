@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from holdfast.llm.frames import hash_share, number_within, unused_name
+from holdfast.functions.columns import unused_name
+from holdfast.llm.frames import hash_share, number_within
 from holdfast.operators.skew import lookup
 from holdfast.session import materialize
 

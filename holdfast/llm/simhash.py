@@ -16,10 +16,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import ColumnOrName
+from holdfast.functions.columns import ColumnOrName, unused_name
 from holdfast.llm import ragged
 from holdfast.llm.components import connected_components, unite
-from holdfast.llm.frames import row_key, unused_name
+from holdfast.llm.frames import row_key
 from holdfast.llm.gray_index import GrayIndex
 from holdfast.llm.texts import Words, text_udf, word_rule
 from holdfast.operators.skew import lookup

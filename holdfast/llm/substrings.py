@@ -23,8 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import unused_name
 from holdfast.llm import ragged
-from holdfast.llm.frames import row_key, stored, unused_name, with_fields
+from holdfast.llm.frames import row_key, stored, with_fields
 from holdfast.llm.lempel_ziv import ReferenceBlock
 from holdfast.llm.texts import Words, binaries, text_udf, word_rule
 

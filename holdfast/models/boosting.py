@@ -63,7 +63,9 @@ class Booster:
                 break
             if pass_no % PASSES_PER_CHECKPOINT == 0 and any(model.unstarted for model in models):
                 outdated = blocks
-                blocks = _stored_blocks(outdated, partial(histograms.apply_updates, updates=updates))
+                blocks = _stored_blocks(
+                    outdated, partial(histograms.apply_updates, updates=updates)
+                )
                 outdated.unpersist()
                 updates = []
             for trees in self._within_memory(growing):

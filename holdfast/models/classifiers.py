@@ -165,7 +165,8 @@ def with_own_probability(
     def log_odds(*columns: pa.Array) -> pa.Array:
         keys, totals = columns[0], np.full(len(columns[0]), np.nan)
         for key in flat.keys() & keys.unique().to_pylist():
-            (base_margin, trees), own = flat[key], pc.indices_nonzero(pc.equal(keys, key)).to_numpy()
+            base_margin, trees = flat[key]
+            own = pc.indices_nonzero(pc.equal(keys, key)).to_numpy()
             values = {name: column.take(own) for name, column in zip(inputs, columns[1:])}
             totals[own] = trees.add_leaves(np.full(len(own), base_margin), values)
         return pa.array(totals, mask=np.isnan(totals))
@@ -175,7 +176,9 @@ def with_own_probability(
         model.check_signature(rows)
         if key not in ensembles:
             chosen = F.when(F.col(model_col) == key, F.col("_other")).otherwise(F.col(name))
-            scored = model.with_probability(scored, "_other").withColumn(name, chosen).drop("_other")
+            scored = (
+                model.with_probability(scored, "_other").withColumn(name, chosen).drop("_other")
+            )
     return scored
 
 

@@ -83,7 +83,7 @@ class Registry:
         return found[0]
 
     def load_all(self, versions: DataFrame) -> list[ModelVersion]:
-        """Load the models of some rows of the versions table, which must fit the limits together."""
+        """Load some rows of the versions table, whose models must fit the limits together."""
         return self._load(_fetch(versions, MAX_LOADED_VERSIONS, "model versions"))
 
     def load_in_groups(self, versions: DataFrame) -> Iterator[list[ModelVersion]]:
@@ -187,7 +187,7 @@ class WritableRegistry(Registry):
             self._move(name, model_id_of(name, version), aliases, request_key)
 
     def promote_challenger(self, name: str, request_key: str | None = None) -> bool:
-        """Make the Challenger, if there is one, the Champion. Returns whether the request moved it."""
+        """Make the Challenger, if any, the Champion. Returns whether the request moved it."""
         if self._was_requested(name, request_key):
             return True
         challenger, champion = (self._recent(name, alias)[:1] for alias in (CHALLENGER, CHAMPION))
@@ -215,7 +215,9 @@ class WritableRegistry(Registry):
         same = (F.col("model_name") == name) & (F.col("request_key") == request_key)
         return request_key is not None and not self.read("model_aliases").where(same).isEmpty()
 
-    def _move(self, name: str, model_id: str, aliases: Sequence[str], request_key: str | None) -> None:
+    def _move(
+        self, name: str, model_id: str, aliases: Sequence[str], request_key: str | None
+    ) -> None:
         """Record moves that are numbered after, and timed no earlier than, all before them."""
         moves = self.read("model_aliases")
         last_change, last_time = moves.agg(F.max("change_id"), F.max("set_at")).first()

@@ -56,8 +56,8 @@ class FlatTrees:
     """An ensemble as flat arrays, in which a row takes one step per level of each tree.
 
     Every input is read as a number, text by the number of its level. A row goes left if that lies
-    from ``low`` to ``high``, which NaN does and infinity does not; so a missing value is read as one
-    or the other. A leaf leads to itself.
+    from ``low`` to ``high``, which NaN does and infinity does not; so a missing value is read as
+    one or the other. A leaf leads to itself.
     """
 
     def __init__(self, trees: Sequence[Tree]):

@@ -47,17 +47,23 @@ class ValueCounts:
     def of(cls, observed: DataFrame, monitor: Monitor) -> ValueCounts:
         """Read each watched column once."""
         levels = level_bins(observed, monitor) if monitor.categorical else None
-        numbers = value_counts(observed, monitor.group, monitor.numeric) if monitor.numeric else None
+        numbers = (
+            value_counts(observed, monitor.group, monitor.numeric) if monitor.numeric else None
+        )
         return cls.store(levels, numbers, monitor)
 
     @classmethod
-    def store(cls, levels: DataFrame | None, numbers: DataFrame | None, monitor: Monitor) -> ValueCounts:
+    def store(
+        cls, levels: DataFrame | None, numbers: DataFrame | None, monitor: Monitor
+    ) -> ValueCounts:
         """Compute both tables, and cut the ordering at a sample of the stored numbers."""
         if numbers is None:
             return cls(materialize(levels), None, None)
         both = [lambda: levels and materialize(levels), lambda: materialize(numbers)]
         levels, numbers = concurrently(numbers.sparkSession, both)
-        return cls(levels, numbers, Ordering.balanced(numbers, [*monitor.series, "column_name"], ["value"]))
+        return cls(
+            levels, numbers, Ordering.balanced(numbers, [*monitor.series, "column_name"], ["value"])
+        )
 
 
 def level_bins(observed: DataFrame, monitor: Monitor, apart: Sequence[str] = ()) -> DataFrame:
@@ -166,9 +172,12 @@ def _with_area(values: DataFrame, counts: ValueCounts) -> DataFrame:
     def in_blocks(steps: DataFrame, baseline_size: str) -> DataFrame:
         blocks = f"greatest({baseline_size} div {_STEPS_PER_BLOCK}, {ordering.most_ranges})"
         first, last = (
-            f"floor(try_divide({end}, n_total) * {blocks})" for end in ("n_through - n", "n_through")
+            f"floor(try_divide({end}, n_total) * {blocks})"
+            for end in ("n_through - n", "n_through")
+        )
+        return steps.selectExpr(
+            "*", f"posexplode_outer(sequence({first}, {last})) AS (copy, block)"
         )
-        return steps.selectExpr("*", f"posexplode_outer(sequence({first}, {last})) AS (copy, block)")
 
     baseline = ordering.running_sums(counts.numbers.where(f"{WINDOW} IS NULL AND n > 0"), n=())
     step = F.expr("struct(n_through - n AS low, n_through AS high, value, copy)")
@@ -181,9 +190,12 @@ def _with_area(values: DataFrame, counts: ValueCounts) -> DataFrame:
         return f"double({count} - if(share_before > 0.5, {total}, 0)) * {other_total}"
 
     low, high = (position(end, "n_total", "base_total") for end in ("n_through - n", "n_through"))
-    step_low, step_high = (position(end, "base_total", "n_total") for end in ("step.low", "step.high"))
+    step_low, step_high = (
+        position(end, "base_total", "n_total") for end in ("step.low", "step.high")
+    )
+    shared = f"least({high}, {step_high}) - greatest({low}, {step_low})"
     # Two steps that share several blocks count in the one where the later of them begins.
-    overlap = f"if(least(copy, step.copy) = 0, least({high}, {step_high}) - greatest({low}, {step_low}), 0)"
+    overlap = f"if(least(copy, step.copy) = 0, {shared}, 0)"
     return (
         pairs.selectExpr("*", "posexplode_outer(steps) AS (step_no, step)")
         .selectExpr("*", f"{overlap} AS overlap", "nvl(copy, 0) + nvl(step_no, 0) = 0 AS is_first")

@@ -48,7 +48,9 @@ def cdf_drift(
     log: DataFrame, baseline: DataFrame, monitor: Monitor, wasserstein: bool = True
 ) -> DataFrame:
     """Kolmogorov-Smirnov and, at the cost of a second shuffle, Wasserstein for numeric columns."""
-    counts = binning.ValueCounts.of(monitor.observe(log, baseline), monitor.watching(monitor.numeric))
+    counts = binning.ValueCounts.of(
+        monitor.observe(log, baseline), monitor.watching(monitor.numeric)
+    )
     bins = binning.ordered_bins(counts, monitor, wasserstein)
     return _with_ks_pvalue(_window_totals(bins, monitor))
 

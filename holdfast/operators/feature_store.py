@@ -46,7 +46,9 @@ class FeatureLookup:
     def of(cls, table: Table) -> FeatureLookup:
         """A published feature table, with the key and the functions that were published with it."""
         version = table.version
-        functions = [OnDemandFeature(**fields) for fields in version.properties["functions"].values()]
+        functions = [
+            OnDemandFeature(**fields) for fields in version.properties["functions"].values()
+        ]
         source = f"{table.path}@{version.number}"
         return cls(table.read(), version.properties["keys"], source, functions)
 

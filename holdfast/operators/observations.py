@@ -28,7 +28,7 @@ def window_start(time_col: str, granularity: str = "1 day") -> Column:
 
 
 def windows_of(rows: DataFrame) -> list[date]:
-    """The windows that ``rows`` fall into. As literals in a filter, they let a scan skip the rest."""
+    """The windows that ``rows`` fall into. As literals, they let a scan skip the others."""
     return [day for (day,) in rows.where(F.isnotnull(WINDOW)).select(WINDOW).distinct().collect()]
 
 
@@ -111,7 +111,7 @@ class Monitor:
         )
 
     def in_lookback(self, rows: DataFrame, time_col: str) -> DataFrame:
-        """The rows whose time lies in the days before the run date; all of them if there is none."""
+        """The rows whose time lies in the days before the run date; without one, all of them."""
         if not self.run_date:
             return rows
         time, kind = F.col(time_col), rows.schema[time_col].dataType

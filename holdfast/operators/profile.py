@@ -68,6 +68,7 @@ def statistics_of_counts(counts: ValueCounts, sizes: DataFrame, monitor: Monitor
     totals = values.groupBy(*key).agg(*expressions(first_pass))
     totals = broadcast_if_small(join_groups(totals, sizes, monitor.group))
     squares = F.expr("sum(n * pow(value - avg_value, 2)) AS squares")
+    deviation = "sqrt(try_divide(squares, value_count - 1)) * int(min_value < max_value)"
     return (
         join_groups(values, totals, key)
         .groupBy(*totals.columns)
@@ -78,7 +79,7 @@ def statistics_of_counts(counts: ValueCounts, sizes: DataFrame, monitor: Monitor
             F.expr("100 * (row_count - value_count) / row_count AS percent_null"),
             F.expr("100 * zeros / row_count AS percent_zeros"),
             "avg_value",
-            F.expr("sqrt(try_divide(squares, value_count - 1)) * int(min_value < max_value) AS stddev_value"),
+            F.expr(deviation).alias("stddev_value"),
             "min_value",
             "max_value",
         )

@@ -47,7 +47,10 @@ def decode_requests(requests: DataFrame, signature: Schema) -> DataFrame:
     def decode_exactly(payloads: pa.Array) -> pa.Array:
         reader = json.JSONDecoder(parse_int=Decimal, parse_float=_exact, parse_constant=_refuse)
         coded = payloads.dictionary_encode()
-        verdicts = [_verdict(_listed_records(text, reader), signature) for text in coded.dictionary.to_pylist()]
+        verdicts = [
+            _verdict(_listed_records(text, reader), signature)
+            for text in coded.dictionary.to_pylist()
+        ]
         return pa.array(verdicts, arrow_type).take(coded.indices)
 
     unsettled = F.when(F.isnull("_verdict"), F.coalesce("payload", F.lit("")))
@@ -62,9 +65,12 @@ def _with_plain_verdict(requests: DataFrame, signature: Schema) -> DataFrame:
     sealed = """try_parse_json(concat('[', payload, ',"', _seal, '"]'))"""
     listed = f"try_variant_get(_sealed, '$[0].{RECORDS_FIELD}', 'array<variant>')"
     as_fields = f"try_cast(record AS struct<{ddl(dict.fromkeys(signature, 'variant'))}>)"
-    problems = ", ".join(_problem(f"record.{quoted(name)}", kind) for name, kind in signature.items())
+    problems = ", ".join(
+        _problem(f"record.{quoted(name)}", kind) for name, kind in signature.items()
+    )
     values = ", ".join(
-        f"try_cast(record.{quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in signature.items()
+        f"try_cast(record.{quoted(name)} AS {kind}) AS {quoted(name)}"
+        for name, kind in signature.items()
     )
     violation = "named_struct('record_no', int({}), 'input_name', string({}), 'problem', {})".format
     names = f"array({', '.join(map(text_literal, signature))})"
@@ -79,14 +85,18 @@ def _with_plain_verdict(requests: DataFrame, signature: Schema) -> DataFrame:
         named_struct(
             'status', nvl2(_records, if(size(_violations) = 0, 'ok', 'bad_record'), 'bad_payload'),
             'record_count', array_size(_records),
-            'records', if(size(_violations) = 0, transform(_records, record -> struct({values})), null),
+            'records', transform(
+                if(size(_violations) = 0, _records, null), record -> struct({values})),
             'violations', nvl(_violations, array({violation("null", "null", "'bad_payload'")}))),
         null)"""
     return (
         requests.withColumn("_seal", F.md5("payload"))
         .withColumn("_sealed", F.expr(sealed))
         .withColumn("_records", F.expr(f"transform({listed}, record -> {as_fields})"))
-        .withColumn("_violations", F.expr(f"flatten(transform(_records, (record, record_no) -> {of_record}))"))
+        .withColumn(
+            "_violations",
+            F.expr(f"flatten(transform(_records, (record, record_no) -> {of_record}))"),
+        )
         .withColumn("_verdict", F.expr(verdict))
     )
 

@@ -42,7 +42,9 @@ def drift_ks(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MONITO
     The statistic is the widest gap between the two distribution functions. The p-value is
     asymptotic and has 6 decimals.
     """
-    measured = drift.cdf_drift(*log_and_baseline(spark, data_dir, monitor), monitor, wasserstein=False)
+    measured = drift.cdf_drift(
+        *log_and_baseline(spark, data_dir, monitor), monitor, wasserstein=False
+    )
     return _show(measured, monitor, *_COUNTS, "ks_statistic", _pvalue("ks_pvalue"))
 
 
@@ -111,7 +113,9 @@ def sliced_drift(spark: SparkSession, data_dir: str, monitor: Monitor = CHURN_MO
     deciles.
     """
     monitor = replace(monitor.watching([monitor.probability_col]), slices=CUSTOMER_SLICES)
-    measured = drift.all_drift(*log_and_baseline(spark, data_dir, monitor), monitor, wasserstein=False)
+    measured = drift.all_drift(
+        *log_and_baseline(spark, data_dir, monitor), monitor, wasserstein=False
+    )
     return measured.select(monitor.model_col, WINDOW, *SLICE, *_COUNTS, "ks_statistic", "psi")
 
 

@@ -27,7 +27,7 @@ _SCORING_READS = (features.FEATURE_TABLE, "model_aliases")
 
 
 class Stage(NamedTuple):
-    """A stage's input tables, the stored tables it reads, and those it writes, its main one first."""
+    """A stage's input tables, the stored ones it reads, and those it writes, main one first."""
 
     inputs: Sequence[str]
     reads: Sequence[str]

@@ -225,7 +225,9 @@ class IncrementalMonitor:
             changed = join_groups(changed, self.metrics.read(), changed.columns, "left_anti")
         changed = materialize(changed)
         needed = bins.where(~is_size & (F.isnull(WINDOW) | F.col(WINDOW).isin(windows_of(changed))))
-        measured = drift.compare_bins(materialize(binning.merge_bins(needed, self._monitor)), self._monitor)
+        measured = drift.compare_bins(
+            materialize(binning.merge_bins(needed, self._monitor)), self._monitor
+        )
         rows = join_groups(measured, changed, group).select(
             *group,
             "column_name",

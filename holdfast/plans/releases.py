@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,13 +77,14 @@ def champion_promote_rollback(
     labels = read_table(spark, data_dir, "churn_labels")
     customers = split_inputs(labels, current_features(spark, data_dir, output_dir), "test")
     customers = materialize(customers.drop("churn_label"))
-    for (name,) in sorted(registry.read("model_versions").select("model_name").distinct().collect()):
-        for action, act in ACTIONS.items():
-            request_key, done = f"{action} {name}", outcomes.properties["done"]
-            if request_key not in done:
-                outcome = {"model_name": name, "action": action, "moved": act(registry, name, request_key)}
-                outcome |= _republish(predictions_table(warehouse, name), registry, name, action, customers)
-                outcomes.append(literal_rows(spark, [outcome], _OUTCOME), done=[*done, request_key])
+    names = sorted(registry.read("model_versions").select("model_name").distinct().collect())
+    for (name,), (action, act) in product(names, ACTIONS.items()):
+        request_key, done = f"{action} {name}", outcomes.properties["done"]
+        if request_key not in done:
+            moved, table = act(registry, name, request_key), predictions_table(warehouse, name)
+            outcome = {"model_name": name, "action": action, "moved": moved}
+            outcome |= _republish(table, registry, name, action, customers)
+            outcomes.append(literal_rows(spark, [outcome], _OUTCOME), done=[*done, request_key])
     return outcomes.read()
 
 
@@ -99,7 +101,9 @@ def _act_alone(
     return champion.select("model_name", "model_id", F.lit(moved).alias("moved"))
 
 
-def _republish(table: Table, registry: Registry, name: str, action: str, customers: DataFrame) -> dict:
+def _republish(
+    table: Table, registry: Registry, name: str, action: str, customers: DataFrame
+) -> dict:
     """Replace the predictions by the Champion's, once per action, and summarise what is stored."""
     if table.properties.get("action") != action:
         try:
@@ -115,7 +119,9 @@ def _republish(table: Table, registry: Registry, name: str, action: str, custome
         F.count("*").alias("scored_rows"),
         F.expr("count_if(prediction = 1) AS predicted_churners"),
         F.avg(PROBABILITY).alias("mean_probability"),
-        F.when(F.lit(table.version.number > 1), F.expr("count_if(prediction != previous_prediction)")).alias("changed_predictions"),
+        F.when(
+            F.lit(table.version.number > 1), F.expr("count_if(prediction != previous_prediction)")
+        ).alias("changed_predictions"),
     )
     return summary.first().asDict()
 

@@ -146,10 +146,16 @@ def rescore_changed(scores: Table, features: Table, version: ModelVersion) -> No
         history = {"first_probability": F.col(PROBABILITY), "class_changes": F.lit(0)}
         scores.replace(version.model.score(rows).withColumns(history), **state)
         return
-    earlier = scores.read().selectExpr(KEY, "prediction AS earlier", "first_probability", "class_changes")
+    earlier = scores.read().selectExpr(
+        KEY, "prediction AS earlier", "first_probability", "class_changes"
+    )
     changed = version.model.score(rows.where(F.col("last_batch") > stored["last_batch"]))
     changes = F.expr("class_changes + int(prediction != earlier)")
-    scores.upsert(changed.join(earlier, KEY).withColumn("class_changes", changes).drop("earlier"), [KEY], **state)
+    scores.upsert(
+        changed.join(earlier, KEY).withColumn("class_changes", changes).drop("earlier"),
+        [KEY],
+        **state,
+    )
 
 
 def feature_store_rescoring(
@@ -209,8 +215,9 @@ def windowed_predictions_build(
     """
     champion = Registry.open(spark, registry_dir or data_dir).load(MODEL_NAME, CHAMPION)
     labels = read_table(spark, data_dir, "churn_labels")
-    features, warehouse = current_features(spark, data_dir, output_dir), Warehouse(spark, output_dir)
+    features = current_features(spark, data_dir, output_dir)
     rows = windowed_predictions(labels, features, champion, run_date)
+    warehouse = Warehouse(spark, output_dir)
     log = warehouse.save(CHURN_MONITOR.log_table, rows)
     warehouse.report("log_windows", log.groupBy("inference_timestamp").agg(*batch_summary()))
     return log.drop("logged_at")

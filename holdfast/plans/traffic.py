@@ -51,14 +51,20 @@ def served_model_audit(
     that is not registered is never the Champion and has no compared rows.
     """
     registry = Registry.open(spark, registry_dir or data_dir)
-    log = read_table(spark, data_dir, "inference_log").withColumn(WINDOW, window_start("inference_timestamp"))
-    in_term = "inference_timestamp >= term.set_at AND nvl(inference_timestamp < term.ended_at, true)"
+    log = read_table(spark, data_dir, "inference_log").withColumn(
+        WINDOW, window_start("inference_timestamp")
+    )
+    in_term = (
+        "inference_timestamp >= term.set_at AND nvl(inference_timestamp < term.ended_at, true)"
+    )
     volume = materialize(
         log.join(broadcast_if_small(_champion_terms(registry)), "model_id", "left")
         .groupBy(*_DAY)
         .agg(
             F.count("*").alias("row_count"),
-            F.expr(f"count_if(NOT nvl(exists(terms, term -> {in_term}), false)) AS off_champion_rows"),
+            F.expr(
+                f"count_if(NOT nvl(exists(terms, term -> {in_term}), false)) AS off_champion_rows"
+            ),
         )
     )
     served = registry.read("model_versions").join(volume, "model_id", "left_semi")
@@ -92,7 +98,9 @@ def served_traffic_monitor(
         warehouse.save(monitor.baseline_table, rows)
 
     requests = read_table(spark, data_dir, "serving_requests").dropDuplicates(["request_id"])
-    calls = materialize(scored_records(decode_requests(requests, champion.model.signature), champion))
+    calls = materialize(
+        scored_records(decode_requests(requests, champion.model.signature), champion)
+    )
     log = lookup(calls, labels.select(KEY, encode_label("churn").alias("churn_label")), KEY)
     concurrently(spark, [save_baseline, partial(warehouse.save, monitor.log_table, log)])
 
@@ -130,7 +138,9 @@ def _replay(log: DataFrame, models: dict[str, Classifier]) -> DataFrame:
     """How the given models' logged scores differ from what they give now, from one scan."""
     compared = log.where(F.col("model_id").isin(list(models)) & finite(PROBABILITY).isNotNull())
     gap = F.abs(F.col("replayed") - F.col(PROBABILITY))
-    other_class = is_class(F.col("prediction")) & (F.col("prediction") != predicted_class("replayed"))
+    other_class = is_class(F.col("prediction")) & (
+        F.col("prediction") != predicted_class("replayed")
+    )
     return (
         with_own_probability(compared, models, "model_id", "replayed")
         .groupBy(*_DAY)

@@ -27,7 +27,8 @@ SERVED_MODEL_AUDIT = f"""
            count(gap) AS compared_rows, {count_where('gap > 0.000001')} AS score_mismatches,
            {count_where('other_class')} AS class_mismatches,
            {half_up('max(gap)', 6)} AS max_score_gap
-    FROM calls LEFT JOIN replayed USING (call_no) LEFT JOIN champions USING (call_no) GROUP BY ALL"""
+    FROM calls LEFT JOIN replayed USING (call_no) LEFT JOIN champions USING (call_no)
+    GROUP BY ALL"""
 
 _ROUNDED_HOURS = f"* REPLACE ({half_up(finite('avg_resolution_hours'), 6)} AS avg_resolution_hours)"
 

@@ -82,7 +82,9 @@ def register_model(
     """Store a model, test the stored copy, and register it with its lineage and val metrics."""
     artifact = store_model(model, registry.artifact_folder, examples.val)
     tags = {key: f"{metrics[key]:.4f}" for key in TAGGED_METRICS if metrics[key] is not None}
-    lineage = {"inputs": list(model.signature), "train_rows": examples.train_rows, **examples.lineage}
+    lineage = {
+        "inputs": list(model.signature), "train_rows": examples.train_rows, **examples.lineage
+    }
     nodes = sum(map(len, model.trees)) if isinstance(model, TreeEnsemble) else 0
     return registry.register(name, artifact, description, tags, lineage, nodes, request_key)
 
@@ -271,12 +273,18 @@ def model_lineage_training(
         assembled = current_training_set(spark, data_dir, warehouse.path)
         (source,) = assembled.lineage["feature_tables"]
         if batch_no in (0, len(boundaries)) and scores.properties.get("features") != source:
-            lineage = {"feature_table": FEATURE_TABLE, "feature_batch": batch_no, **assembled.lineage}
+            lineage = {
+                "feature_table": FEATURE_TABLE, "feature_batch": batch_no, **assembled.lineage
+            }
             examples = Examples.prepare(assembled.rows, assembled.inputs, KEY, lineage)
             train_champion(registry, examples, f"Boosted trees on {source}.", request_key=source)
             trained = registry.registered_for(MODEL_NAME, source)
             scored = trained.model.with_probability(examples.val).select(
-                F.lit(trained.model_id).alias("model_id"), KEY, "label", "total_tickets", PROBABILITY
+                F.lit(trained.model_id).alias("model_id"),
+                KEY,
+                "label",
+                "total_tickets",
+                PROBABILITY,
             )
             scores.append(scored, features=source)
     return scores.read().join(registry.read("model_versions"), "model_id").selectExpr(

@@ -14,4 +14,6 @@ def log_table(title: str, summary: DataFrame) -> None:
     if logger.isEnabledFor(logging.INFO):
         logger.info("%s:", title)
         for row in summary.toLocalIterator():
-            logger.info("  %s", ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+            logger.info(
+                "  %s", ", ".join(f"{name}={value}" for name, value in row.asDict().items())
+            )

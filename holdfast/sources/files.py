@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """Lists, renames, reads and writes entries by their relative path. It never removes anything."""
+    """Lists, renames, reads and writes entries by relative path. It never removes anything."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -27,7 +27,7 @@ class Folder:
         return self._system.exists(self._child(name))
 
     def names(self, within: str = ".") -> list[str]:
-        """The entries of the folder, or of one ``within`` it, in name order; none if it is absent."""
+        """The entries of the folder, or of one ``within`` it, in name order; none if absent."""
         if not self.has(within):
             return []
         return sorted(e.getPath().getName() for e in self._system.listStatus(self._child(within)))

@@ -2,9 +2,9 @@
 
 ``<folder>/<name>.parquet`` holds a table's current rows and no others, so any tool can read it.
 Spark's ``overwrite`` mode deletes the old rows before the new ones exist. Here the new rows are
-staged first, and then renamed into place. The list of renames is stored before the first of them, so
-that whoever opens the table next completes what a stopped job began. Replaced rows are moved to the
-staging folder and never deleted. A table has one writer at a time.
+staged first, and then renamed into place. The list of renames is stored before the first of them,
+so that whoever opens the table next completes what a stopped job began. Replaced rows are moved to
+the staging folder and never deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ _STATE = "_table.json"
 
 @dataclass(frozen=True)
 class Version:
-    """A table's state after its ``number``-th write. Properties change in one step with the rows."""
+    """A table's state after its ``number``-th write. Properties change together with the rows."""
 
     number: int = 0
     schema: dict = field(default_factory=dict)
@@ -73,7 +73,7 @@ class Table:
     def replace_partitions(
         self, rows: DataFrame, partition_by: str, days: Iterable[date] = (), **properties
     ) -> None:
-        """Replace the partitions that ``rows`` falls into, and those of ``days`` even if by nothing."""
+        """Replace the partitions of ``rows``, and those of ``days`` even if by nothing."""
         base, staged = self._version_to_extend(rows), self._stage(rows, partition_by)
         written = {name for name in self._folder.names(f"{staged}/new") if "=" in name}
         partitions = sorted(written | {f"{partition_by}={day}" for day in days})
@@ -84,14 +84,18 @@ class Table:
         files = self._folder.names(f"{staged}/new")
         if partition_by:
             partitions = [name for name in files if "=" in name]
-            files = [f"{p}/{name}" for p in partitions for name in self._folder.names(f"{staged}/new/{p}")]
+            files = [
+                f"{p}/{name}"
+                for p in partitions
+                for name in self._folder.names(f"{staged}/new/{p}")
+            ]
         files = [name for name in files if name.endswith(".parquet")]
         self._commit(base, rows, staged, [*files, _STATE], properties)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], partition_by: str | None = None, **properties
     ) -> None:
-        """Put ``rows`` in place of those with their keys, rewriting only the partitions they fall in."""
+        """Put ``rows`` in place of those with their keys, rewriting only their partitions."""
         base = self._version_to_extend(rows)
         if base.number:
             rows, stored = materialize(rows), self.read()
@@ -138,8 +142,12 @@ class Table:
     def _complete_renames(self) -> None:
         if self._folder.has(self._pending):
             for source, target in self._folder.read_json(self._pending)["renames"]:
-                if not self._folder.has(target):
+                try:
                     self._folder.rename(source, target)
+                except OSError:
+                    # A stopped writer, or a reader at the same time, may have done this one.
+                    if not self._folder.has(target):
+                        raise
 
 
 class Warehouse:

@@ -56,7 +56,9 @@ def test_from_features_to_alerts_through_one_folder(spark, tiny_dir, tmp_path, s
 
 
 def test_streamed_tickets_reach_the_models(spark, tiny_dir, warehouse, tmp_path):
-    earlier = copy_tables(tiny_dir, tmp_path / "earlier", service_tickets="FROM service_tickets LIMIT 9")
+    earlier = copy_tables(
+        tiny_dir, tmp_path / "earlier", service_tickets="FROM service_tickets LIMIT 9"
+    )
     features.feature_table_build(spark, earlier, warehouse.path)
     stream_ticket_features(spark, tiny_dir, warehouse.path)
     predictions = scoring.batch_inference(spark, earlier, warehouse.path)
@@ -65,7 +67,9 @@ def test_streamed_tickets_reach_the_models(spark, tiny_dir, warehouse, tmp_path)
 
 def test_a_new_session_takes_the_on_demand_function_as_it_was_published(spark, tiny_dir, warehouse):
     doubled = OnDemandFeature("doubled", {"tenure_months": "BIGINT"}, "BIGINT", "2 * tenure_months")
-    table, rows = warehouse.table(features.FEATURE_TABLE), features.computed_features(spark, tiny_dir)
+    table, rows = (
+        warehouse.table(features.FEATURE_TABLE), features.computed_features(spark, tiny_dir)
+    )
     publish_features(table, rows, ["customer_id"], "", [doubled])
     found = features.current_features(spark.newSession(), warehouse.path)
     assert found.where("doubled <=> 2 * tenure_months").count() == rows.count()

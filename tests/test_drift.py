@@ -77,16 +77,22 @@ def test_a_copy_has_no_drift_and_a_move_has_its_length(spark, small_tasks):
 def test_wasserstein_is_exact_beside_huge_outliers(spark, rows_per_task):
     draw = np.random.default_rng(1)
     outliers = {"a": -1e15, "b": 1e15, "c": -(2.0**63), "d": 2.0**63}
-    baseline, window, longer = (draw.normal(mean, 9, size).round(1) for mean, size in ((0, 299), (5, 299), (5, 300)))
+    baseline, window, longer = (
+        draw.normal(mean, 9, size).round(1) for mean, size in ((0, 299), (5, 299), (5, 300))
+    )
 
     def rows(values: Sequence[float], day: int, with_outlier: bool = True) -> list[tuple]:
         cells = [[float(value)] * 4 for value in values] + [list(outliers.values())] * with_outlier
         return [(date(2025, 1, day), *row) for row in cells]
 
-    schema, monitor = "day date, a double, b double, c double, d double", Monitor("day", list(outliers))
+    schema, monitor = (
+        "day date, a double, b double, c double, d double", Monitor("day", list(outliers))
+    )
     log = rows(window, 1) + rows(longer, 2) + rows(window, 3, with_outlier=False)
     with session_settings(spark, {ROWS_PER_TASK: rows_per_task}):
-        found = drift.cdf_drift(frame(spark, schema, log), frame(spark, schema, rows(baseline, 1)), monitor).collect()
+        found = drift.cdf_drift(
+            frame(spark, schema, log), frame(spark, schema, rows(baseline, 1)), monitor
+        ).collect()
     assert len(found) == 12
     for row in found:
         column = 1 + list(outliers).index(row.column_name)

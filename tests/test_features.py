@@ -94,7 +94,10 @@ def test_identifiers_and_other_types_are_refused_as_inputs(spark):
 
 
 def test_scaling_ignores_a_text_input_with_very_many_levels(spark, tiny_dir, tmp_path):
-    many = "SELECT t.* REPLACE (range::VARCHAR AS customer_id, {}) FROM (FROM {} LIMIT 1) t, range(20000)"
+    many = (
+        "SELECT t.* REPLACE (range::VARCHAR AS customer_id, {})"
+        " FROM (FROM {} LIMIT 1) t, range(20000)"
+    )
     folder = copy_tables(
         tiny_dir,
         tmp_path,

@@ -12,7 +12,9 @@ from tests.helpers import copy_tables, duck, sql_rows, stopping_at
 
 
 def test_a_stopped_lifecycle_resumes_without_redoing_or_doubling(spark, data_dir, warehouse):
-    for table, after in (("model_versions", True), ("inference_log", False), ("drift_status", False)):
+    for table, after in (
+        ("model_versions", True), ("inference_log", False), ("drift_status", False)
+    ):
         with stopping_at(table, after=after):
             churn_lifecycle_run(spark, data_dir, warehouse.path)
     summary = churn_lifecycle_run(spark, data_dir, warehouse.path)
@@ -60,7 +62,9 @@ def test_alerts_lead_to_one_new_champion_across_a_stop(spark, data_dir, warehous
     assert warehouse.read("model_versions").count() == 8
     assert Registry.open(spark, warehouse.path).load("churn_risk").version == 6
 
-    next_turn = drift_triggered_retrain(spark, data_dir, warehouse.path, registry_dir=warehouse.path)
+    next_turn = drift_triggered_retrain(
+        spark, data_dir, warehouse.path, registry_dir=warehouse.path
+    )
     assert next_turn.first()[:3] == ("churn_risk version 6", 0, False)
 
 
@@ -68,7 +72,9 @@ def test_a_lifecycle_starts_over_when_its_input_has_grown(spark, tiny_dir, wareh
     folder = copy_tables(tiny_dir, tmp_path / "input", customers="FROM customers LIMIT 400")
     churn_lifecycle_run(spark, folder, warehouse.path)
     duck(tiny_dir).execute(f"COPY (FROM customers) TO '{folder}/customers.parquet'")
-    counts = dict(churn_lifecycle_run(spark, folder, warehouse.path).select("stage", "row_count").collect())
+    counts = dict(
+        churn_lifecycle_run(spark, folder, warehouse.path).select("stage", "row_count").collect()
+    )
     assert counts["features"] == len(sql_rows(tiny_dir, "FROM customers")) > 400
     assert counts["predictions"] == len(sql_rows(tiny_dir, scoring_sql.BATCH_INFERENCE))
     assert Registry.open(spark, warehouse.path).load("churn_risk").version == 2

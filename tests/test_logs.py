@@ -26,12 +26,18 @@ def test_labels_are_merged_once_while_the_log_grows(spark, tiny_dir, warehouse,
     assert stored.columns == [*TABLES["inference_log"], "label_source", "logged_day"]
 
 
-def test_rows_with_old_and_tied_stamps_arrive_in_a_second_delivery(spark, tiny_dir, warehouse, tmp_path):
+def test_rows_with_old_and_tied_stamps_arrive_in_a_second_delivery(
+    spark, tiny_dir, warehouse, tmp_path
+):
     held_back = "day(logged_at) IN (5, 31) AND hash(customer_id) % 2 = 0"
-    first = copy_tables(tiny_dir, tmp_path / "first", inference_log=f"FROM inference_log WHERE NOT ({held_back})")
+    first = copy_tables(
+        tiny_dir, tmp_path / "first", inference_log=f"FROM inference_log WHERE NOT ({held_back})"
+    )
     logs.late_label_merge(spark, first, warehouse.path)
     before = data_files(warehouse.table(STORED_LOG))
     merged = logs.late_label_merge(spark, tiny_dir, warehouse.path)
     assert_same_rows(merged, sql_rows(tiny_dir, logs_sql.LATE_LABEL_MERGE))
-    rewritten = {name.partition("/")[0][-2:] for name in data_files(warehouse.table(STORED_LOG)) - before}
+    rewritten = {
+        name.partition("/")[0][-2:] for name in data_files(warehouse.table(STORED_LOG)) - before
+    }
     assert rewritten == {"05", "31"}

@@ -116,24 +116,34 @@ def test_incremental_refreshes_resume_and_skip_quiet_windows(spark, tiny_dir, wa
     assert len({(refresh_no, writes[str(day)]) for day, refresh_no in written_by}) == 3
 
 
-def test_incremental_refreshes_lose_no_row_to_tied_stamps_or_the_run_date(spark, tiny_dir, warehouse, tmp_path):
-    delivered = "FROM inference_log WHERE logged_at < '2025-12-20 12:00' AND hash(customer_id) % 3 > 0"
+def test_incremental_refreshes_lose_no_row_to_tied_stamps_or_the_run_date(
+    spark, tiny_dir, warehouse, tmp_path
+):
+    delivered = (
+        "FROM inference_log WHERE logged_at < '2025-12-20 12:00' AND hash(customer_id) % 3 > 0"
+    )
     morning = copy_tables(tiny_dir, tmp_path / "morning", inference_log=delivered)
     that_day = replace(CHURN_MONITOR, run_date=date(2025, 12, 20))
     refresh.monitor_incremental_refresh(spark, morning, warehouse.path, that_day, [None])
-    final = refresh.monitor_incremental_refresh(spark, tiny_dir, warehouse.path, refresh_times=[None])
+    final = refresh.monitor_incremental_refresh(
+        spark, tiny_dir, warehouse.path, refresh_times=[None]
+    )
     at_once = f"SELECT * EXCLUDE (last_refresh) FROM ({refresh_sql.MONITOR_INCREMENTAL_REFRESH})"
     assert_same_rows(final.drop("last_refresh"), sql_rows(tiny_dir, at_once))
 
 
-def test_a_refresh_of_ten_models_stores_every_window_and_exact_profiles(spark, tiny_dir, warehouse, tmp_path):
+def test_a_refresh_of_ten_models_stores_every_window_and_exact_profiles(
+    spark, tiny_dir, warehouse, tmp_path
+):
     ten = "SELECT log.* REPLACE ('model ' || range AS model_id) FROM inference_log log, range(10)"
     folder = copy_tables(tiny_dir, tmp_path / "ten", inference_log=ten)
     refresh.monitor_refresh(spark, folder, warehouse.path)
     windows = sql_rows(folder, refresh_sql.METRIC_MANIFEST)
     assert len(windows) > 300
     assert_same_rows(warehouse.read("monitored_windows"), windows)
-    assert_same_rows(warehouse.read("monitor_coverage"), sql_rows(folder, refresh_sql.METRIC_COVERAGE))
+    assert_same_rows(
+        warehouse.read("monitor_coverage"), sql_rows(folder, refresh_sql.METRIC_COVERAGE)
+    )
     for statement in (monitoring_sql.COLUMN_PROFILE, monitoring_sql.PROFILE_QUANTILES):
         expected = sql_rows(folder, statement)
         of_columns = F.col("column_name").isin({row["column_name"] for row in expected})

@@ -94,10 +94,20 @@ def test_filters_reach_the_scan_through_a_salted_lookup(spark, tiny_dir):
     assert "_salt" in plan and re.search(r"PushedFilters: .*EqualTo\(file_name,customers.csv", plan)
 
 
-def test_a_refresh_scans_each_watched_column_of_the_log_once(spark, tiny_dir, warehouse, monkeypatch):
+def test_a_refresh_scans_each_watched_column_of_the_log_once(
+    spark, tiny_dir, warehouse, monkeypatch
+):
     plans, checkpoint, write = [], type(spark.range(0)).checkpoint, DataFrameWriter.parquet
-    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, *a, **k: plans.append(plan_of(w._df)) or write(w, *a, **k))
+    monkeypatch.setattr(
+        type(spark.range(0)),
+        "checkpoint",
+        lambda rows: plans.append(plan_of(rows)) or checkpoint(rows),
+    )
+    monkeypatch.setattr(
+        DataFrameWriter,
+        "parquet",
+        lambda w, *a, **k: plans.append(plan_of(w._df)) or write(w, *a, **k),
+    )
     refresh.monitor_refresh(spark, tiny_dir, warehouse.path)
     scans = re.findall(r"inference_log.parquet\]\n.*\nReadSchema: (.*)", "\n".join(plans))
     assert len(scans) == 3

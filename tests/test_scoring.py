@@ -43,7 +43,9 @@ def test_a_model_too_large_to_ship_is_refused(spark, tiny_dir, monkeypatch):
 def test_a_registry_beyond_the_load_limits_is_scored_in_groups(spark, tiny_dir, monkeypatch):
     sizes = "SELECT sum(len(nodes))::INT AS nodes FROM model_trees GROUP BY model_id"
     monkeypatch.setattr(registry_module, "MAX_LOADED_VERSIONS", 3)
-    monkeypatch.setattr(registry_module, "MAX_LOADED_NODES", max(r["nodes"] for r in sql_rows(tiny_dir, sizes)))
+    monkeypatch.setattr(
+        registry_module, "MAX_LOADED_NODES", max(r["nodes"] for r in sql_rows(tiny_dir, sizes))
+    )
     ranked = evaluation.model_version_leaderboard(spark, tiny_dir)
     assert_same_rows(ranked, sql_rows(tiny_dir, evaluation_sql.MODEL_VERSION_LEADERBOARD))
 

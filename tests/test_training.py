@@ -15,7 +15,14 @@ from holdfast.models.families import fit_decision_tree, fit_random_forest
 from holdfast.models.growth import BoostingSettings
 from holdfast.models.registry import Registry
 from holdfast.plans import explanation, features_sql, preprocessing_sql, scoring, training
-from tests.helpers import copy_tables, pairwise_auc, rows_of, session_settings, sql_rows, stopping_at
+from tests.helpers import (
+    copy_tables,
+    pairwise_auc,
+    rows_of,
+    session_settings,
+    sql_rows,
+    stopping_at,
+)
 
 
 @pytest.fixture(scope="module")
@@ -150,20 +157,34 @@ def test_the_forest_is_the_same_on_any_number_of_cores(spark, data_dir, monkeypa
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": str(cores)}):
             examples = training.churn_examples(spark, data_dir)
-            scores.append(sorted(fit_random_forest(examples, 5, 3).score(examples.val).select("customer_id", "churn_probability").collect()))
+            scores.append(
+                sorted(
+                    fit_random_forest(examples, 5, 3)
+                    .score(examples.val)
+                    .select("customer_id", "churn_probability")
+                    .collect()
+                )
+            )
     assert scores[0] == scores[1]
 
 
 def test_flipping_the_val_labels_changes_no_score(spark, tiny_dir, tmp_path):
-    flipped = "SELECT * REPLACE (if(split = 'val', if(churn = 'Yes', 'No', 'Yes'), churn) AS churn) FROM churn_labels"
+    flipped = (
+        "SELECT * REPLACE (if(split = 'val', if(churn = 'Yes', 'No', 'Yes'), churn) AS churn)"
+        " FROM churn_labels"
+    )
     folders = tiny_dir, copy_tables(tiny_dir, tmp_path, churn_labels=flipped)
     short = BoostingSettings(n_estimators=8)
     scored = (training.boosted_trees_train(spark, folder, settings=short) for folder in folders)
-    before, after = (set(rows.select("customer_id", "churn_probability").collect()) for rows in scored)
+    before, after = (
+        set(rows.select("customer_id", "churn_probability").collect()) for rows in scored
+    )
     assert before and before <= after
 
 
-def test_each_version_records_the_features_it_saw_across_a_stop(spark, data_dir, warehouse, labelled):
+def test_each_version_records_the_features_it_saw_across_a_stop(
+    spark, data_dir, warehouse, labelled
+):
     with stopping_at("model_versions", after=True):
         training.model_lineage_training(spark, data_dir, warehouse.path)
     training.model_lineage_training(spark, data_dir, warehouse.path)
@@ -175,14 +196,21 @@ def test_each_version_records_the_features_it_saw_across_a_stop(spark, data_dir,
     early = "WITH service_tickets AS (FROM main.service_tickets WHERE loaded_at < '2025-11-01') "
     for version, batch, statement in ((1, 0, early + val), (2, 2, val)):
         rows = [row for row in scored if row["model_version"] == version]
-        tickets = [sorted((r["customer_id"], r["total_tickets"]) for r in side) for side in (rows, sql_rows(data_dir, statement))]
+        tickets = [
+            sorted((r["customer_id"], r["total_tickets"]) for r in side)
+            for side in (rows, sql_rows(data_dir, statement))
+        ]
         assert tickets[0] == tickets[1]
         labels, scores = labels_and_scores(rows)
-        hits, flagged, auc = labels @ (scores > 0.5), (scores > 0.5).sum(), pairwise_auc(labels, scores)
+        hits, flagged, auc = (
+            labels @ (scores > 0.5), (scores > 0.5).sum(), pairwise_auc(labels, scores)
+        )
         assert auc > pairwise_auc(labels, [row["total_tickets"] or 0 for row in rows])
         metrics = [2 * hits / (flagged + labels.sum()), hits / flagged, hits / labels.sum(), auc]
         recorded = list(rows[0].values())[5:]
-        assert recorded[:4] == ["churn_feature_table", "avg_price_increase", batch, len(labelled) - len(rows)]
+        assert recorded[:4] == [
+            "churn_feature_table", "avg_price_increase", batch, len(labelled) - len(rows)
+        ]
         assert recorded[4:] == pytest.approx(metrics, abs=5.1e-5)
 
 

@@ -68,7 +68,10 @@ def folder(spark, tmp_path_factory) -> str:
     )
     labels = [("a", "Yes"), ("b", "Yes"), ("c", "No"), ("x", None)]
     write_table(
-        path, "churn_labels", "customer_id churn label_date split", *((*row, CUTOFF, "test") for row in labels)
+        path,
+        "churn_labels",
+        "customer_id churn label_date split",
+        *((*row, CUTOFF, "test") for row in labels),
     )
     write_table(
         path,
@@ -176,7 +179,9 @@ def test_order_activity_by_churn(spark, folder, check):
     customer = spark.createDataFrame(buyers, "c_custkey bigint, c_mktsegment string")
     customer.write.parquet(f"{folder}/customer.parquet")
     dated = spark.createDataFrame(orders, "o_custkey bigint, day string, o_orderpriority string")
-    dated.selectExpr("*", "to_timestamp_ntz(day) AS o_orderdate").write.parquet(f"{folder}/orders.parquet")
+    dated.selectExpr("*", "to_timestamp_ntz(day) AS o_orderdate").write.parquet(
+        f"{folder}/orders.parquet"
+    )
     check(
         exploration.order_activity_by_churn,
         ("CARS", False, 1, 100 / 3, 0, 1, 1, 1.0),
@@ -233,7 +238,19 @@ def test_model_quality(check):
 def test_column_profile(check):
     check(
         monitoring.column_profile,
-        ("INPUT", FIRST, MONDAY, "monthly_charges", 4, 20.0, 20.0, 60.0, math.sqrt(1_800), 0.0, 90.0),
+        (
+            "INPUT",
+            FIRST,
+            MONDAY,
+            "monthly_charges",
+            4,
+            20.0,
+            20.0,
+            60.0,
+            math.sqrt(1_800),
+            0.0,
+            90.0,
+        ),
         ("INPUT", FIRST, MONDAY, "contract_type", 3, 40.0, *[None] * 5),
         ("INPUT", FIRST, TUESDAY, "monthly_charges", 1, 0.0, 0.0, 94.0, None, 94.0, 94.0),
         ("INPUT", FIRST, TUESDAY, "contract_type", 1, 0.0, *[None] * 5),
@@ -255,7 +272,7 @@ def test_sliced_metrics(check):
 
 
 def test_sliced_drift(check):
-    # The baseline's halves end at 0.4 and 0.8. The monthly slice has one third and two thirds there.
+    # The baseline's halves end at 0.4 and 0.8. The monthly slice has 1/3 and 2/3 there.
     check(
         drift.sliced_drift,
         (FIRST, MONDAY, None, None, 2, 4, 0.25, 0.0),
@@ -371,4 +388,6 @@ def test_promotion_and_rollback_each_run_alone(spark, folder, warehouse):
         releases.promote_challenger(spark, folder)
     steps = [releases.promote_challenger] * 2 + [releases.roll_back_champion]
     outcomes = [rows_of(step(spark, folder, warehouse.path))[0] for step in steps]
-    assert [(o["model_id"], o["moved"]) for o in outcomes] == [(SECOND, True), (SECOND, False), (FIRST, True)]
+    assert [(o["model_id"], o["moved"]) for o in outcomes] == [
+        (SECOND, True), (SECOND, False), (FIRST, True)
+    ]

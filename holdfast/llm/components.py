@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm import ragged
+from holdfast.operators.skew import lookup
 from holdfast.session import materialize
 
 _STARS = "node long, root long, changed boolean"
@@ -22,14 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves get no row; links with a null end are ignored. Each pass moves every link to
     its smaller end's smallest neighbour, then contracts the links that meet in a task to stars.
     Links are dealt by their larger end, so the centre of a huge star is only ever the key of an
-    aggregate, or of a join that adaptive execution splits. Passes are checkpointed.
+    aggregate, or of a join that is split. Passes are checkpointed.
     """
     pairs = links.toDF("node", "root").dropna()
     pairs = pairs.selectExpr("bigint(node) AS node", "bigint(root) AS root", "true AS changed")
     stars = materialize(pairs.mapInArrow(lambda batches: map(_contract, batches), _STARS))
     while not stars.where("changed").isEmpty():
-        lowest = stars.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-        moved = stars.join(lowest, "root", "left").selectExpr(
+        lowest = materialize(stars.groupBy("node").agg(F.min("root")).toDF("root", "lowest"))
+        moved = lookup(stars, lowest, "root", row_id="node").selectExpr(
             "node", "coalesce(lowest, root) AS root", "lowest IS NOT NULL AS changed"
         )
         by_node = moved.repartition("node").sortWithinPartitions("node")

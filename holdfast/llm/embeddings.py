@@ -3,6 +3,9 @@
 Equal vectors collapse into one weighted node. Bucket sizes are counted on hashes alone, so a vector
 travels only to the buckets that it shares. A large bucket is cut into blocks, and each pair of
 blocks is a tile for one task. Tasks count the links and hand on a spanning forest, never the pairs.
+
+Tiles alone would still be quadratic in a huge group of near copies. But vectors within half the
+linking angle of one centre all link with each other, so such a clique's links are just counted.
 """
 
 from __future__ import annotations
@@ -22,8 +25,11 @@ from holdfast.llm.frames import stored
 from holdfast.operators.skew import lookup
 
 _MAX_BITS = 31
+_MAX_CLIQUES = 1_024
+_NO_CLIQUE = -1
 _ROWS_HELD = 8_192
 _ROWS_PER_PRODUCT = 128
+_TILE_COLUMNS = ["tile", "side", "table_no", "clique"]
 
 
 def table_layout(rows: int, threshold: float, miss_rate: float) -> tuple[int, int]:
@@ -71,10 +77,11 @@ def near_duplicate_vectors(
             {"node": F.monotonically_increasing_id(), "codes": _sign_codes(tables, bits, seed)}
         )
     )
+    nodes = nodes.withColumn("family", F.xxhash64("label", F.size("vector")))
+    nodes = _with_clique(nodes, threshold, block_rows)
     tiles = _tiles(nodes, block_rows).repartition("tile").sortWithinPartitions("tile", "side")
-    found = stored(
-        tiles.mapInArrow(partial(_verify, threshold), "node long, root long, links long")
-    )
+    verified = tiles.mapInArrow(partial(_verify, threshold), "node long, root long, links long")
+    found = stored(verified.unionByName(_clique_links(nodes)))
     roots = connected_components(found.where("node != root").select("node", "root"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = stored(
@@ -124,24 +131,84 @@ def _sign_codes(tables: int, bits: int, seed: int) -> Column:
     return F.arrow_udf(codes_of, "array<int>")("vector")
 
 
+def _with_clique(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Add ``clique``: the first centre, if any, within half the linking angle of the node.
+
+    The centres are those of the first table's most crowded buckets, at most ``_MAX_CLIQUES``.
+    """
+    bucketed = nodes.withColumn("code", F.col("codes")[0])
+    sizes = bucketed.groupBy("family", "code").count().where(F.col("count") > block_rows // 4)
+    crowded = F.broadcast(sizes.orderBy(F.desc("count"), "family", "code").limit(_MAX_CLIQUES))
+    bucket = ["count", "family", "code"]
+    centres = (
+        bucketed.join(crowded, ["family", "code"])
+        .select(*bucket, F.posexplode("vector"))
+        .groupBy(*bucket, "pos")
+        .agg(F.avg("col").alias("mean"))
+        .groupBy(*bucket)
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
+        .where(_has_direction(F.col("centre")))
+        .toArrow()
+        .sort_by([(name, "descending") for name in bucket])
+    )
+    if not len(centres):
+        return nodes.withColumn("clique", F.lit(_NO_CLIQUE))
+    # The margin is far above any rounding error, so every pair in a clique would pass the check.
+    least_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
+    families = centres["family"].to_numpy()
+    by_length = {u.shape[1]: (at, u) for at, u in _unit_vectors(centres["centre"].combine_chunks())}
+
+    def clique_of(vectors: pa.Array, family: pa.Array) -> pa.Array:
+        cliques = np.full(len(vectors), _NO_CLIQUE)
+        for rows, units in _unit_vectors(vectors):
+            if units.shape[1] in by_length:
+                numbers, directions = by_length[units.shape[1]]
+                inside = units @ directions.T >= least_cosine
+                inside &= family.to_numpy()[rows, None] == families[numbers]
+                cliques[rows] = np.where(inside.any(axis=1), numbers[inside.argmax(axis=1)], _NO_CLIQUE)
+        return pa.array(cliques)
+
+    return stored(nodes.withColumn("clique", F.arrow_udf(clique_of, "long")("vector", "family")))
+
+
+def _clique_links(nodes: DataFrame) -> DataFrame:
+    members = nodes.where(F.col("clique") != _NO_CLIQUE)
+    cliques = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("weight").alias("total"))
+    return members.join(F.broadcast(cliques), "clique").selectExpr("node", "root", "total - weight AS links")
+
+
 def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
-    """Each node once for every tile it takes part in. ``side`` is 0 in a block's tile with itself."""
+    """Each node once for every tile it takes part in. ``side`` is 0 in a block's tile with itself.
+
+    A bucket's largest clique is its core. The core's blocks come after the ``loose`` ones, and need
+    no tiles with each other.
+    """
     entries = nodes.select("*", F.posexplode("codes").alias("table_no", "code")).select(
-        "node", "table_no", F.xxhash64("label", F.size("vector"), "table_no", "code").alias("bucket")
+        "node", "clique", "table_no", F.xxhash64("family", "table_no", "code").alias("bucket")
+    )
+    cliques = entries.where(F.col("clique") != _NO_CLIQUE).groupBy("bucket", "clique").count()
+    cores = cliques.groupBy("bucket").agg(F.max(F.struct("count", "clique")).alias("core"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = sizes.join(cores, "bucket", "left").where("n > nvl(core.count, 1)").selectExpr(
+        "bucket",
+        "core.clique AS core",
+        f"ceil((n - nvl(core.count, 0)) / {block_rows}) AS loose",
+        f"ceil(nvl(core.count, 0) / {block_rows}) AS tight",
     )
-    sizes = entries.groupBy("bucket").count().where("count > 1")
-    shared = stored(sizes.select("bucket", F.ceil(F.col("count") / block_rows).alias("blocks")))
-    visits = lookup(entries, shared, "bucket", "inner").groupBy("node")
-    visits = visits.agg(F.collect_list(F.struct("table_no", "bucket", "blocks")).alias("visits"))
+    visits = lookup(entries.drop("clique"), stored(shared), "bucket", "inner", row_id="node")
+    visits = visits.groupBy("node").agg(F.collect_list(F.struct("table_no", *shared.columns)).alias("visits"))
     return (
         nodes.join(visits, "node")
-        .selectExpr("node", "weight", "vector", "codes", "inline(visits)")
-        .selectExpr("*", "pmod(xxhash64(node), blocks) AS own")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+        .selectExpr("node", "clique", "weight", "vector", "codes", "inline(visits)")
+        .selectExpr(
+            "*",
+            "if(clique = core, loose + pmod(xxhash64(node), tight), pmod(xxhash64(node), loose)) AS own",
+            "explode(sequence(0, loose + if(clique = core, 0, tight) - 1)) AS other",
+        )
         .selectExpr(
             "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
             "int(sign(own - other)) AS side",
-            *("table_no", "node", "weight", "vector", "codes"),
+            *("table_no", "clique", "node", "weight", "vector", "codes"),
         )
     )
 
@@ -165,7 +232,7 @@ def _close_pairs(
     rows: pa.RecordBatch, units: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The linked pairs of each tile. A pair counts only in the first table that brings it together."""
-    tile, side, table_no = (rows[name].to_numpy() for name in ("tile", "side", "table_no"))
+    tile, side, table_no, clique = map(np.asarray, rows.select(_TILE_COLUMNS).columns)
     codes = rows["codes"].flatten().to_numpy().reshape(len(rows), -1).T.copy()
     bounds = np.append(np.flatnonzero(ragged.run_starts(tile)), len(rows))
     for part in ragged.slices(bounds, _ROWS_PER_PRODUCT):
@@ -174,7 +241,8 @@ def _close_pairs(
         close = units[left] @ units[right].T >= threshold
         at_left, at_right = np.nonzero(close & (left[:, None] < right))
         one, other = left[at_left], right[at_right]
-        fresh = tile[one] == tile[other]
+        counted = (clique[one] == clique[other]) & (clique[one] != _NO_CLIQUE)
+        fresh = (tile[one] == tile[other]) & ~counted
         for earlier, code in enumerate(codes):
             one, other = one[fresh], other[fresh]
             if not len(one):

@@ -18,7 +18,10 @@ def test_links_and_groups_equal_a_comparison_of_all_pairs(spark, block_rows):
     # A third of the rows scatter around one centre, many of them close to the threshold.
     centre = np.append(np.zeros(200, int), draw.integers(1, 120, 400))
     vectors = draw.normal(size=(120, 24))[centre] + draw.normal(0, 0.14, (600, 24))
-    vectors = np.vstack([vectors, vectors[:40], 2 * vectors[:5]]).astype(np.float32)
+    # Two tight groups of near copies lie inside that cloud, and partly link with each other.
+    tight = vectors[:200].mean(axis=0) + draw.normal(0, 0.1, (2, 24)).repeat(120, axis=0)
+    tight += draw.normal(0, 0.04, tight.shape)
+    vectors = np.vstack([vectors, tight, vectors[:40], tight[:9], 2 * vectors[:5]]).astype(np.float32)
     labels = draw.integers(2, size=len(vectors))
     units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
@@ -30,6 +33,14 @@ def test_links_and_groups_equal_a_comparison_of_all_pairs(spark, block_rows):
     assert linked.sum() > 1_000 and sorted(found.collect()) == expected
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "_close_pairs", lambda *_: iter(()))
+    near = "transform(sequence(1, 16), at -> float(at + pmod(xxhash64(id, at), 100) / 500))"
+    rows = spark.range(20_000).selectExpr("id AS vec_id", f"{near} AS embedding", "0 AS label")
+    found = embeddings.near_duplicate_vectors(rows).groupBy("n_links", "component_id").count()
+    assert found.collect() == [(19_999, 0, 20_000)]
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     lonely = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     records = [(at, vector, 1) for at, vector in enumerate(lonely * 2)]

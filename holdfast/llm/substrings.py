@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import unused_name
 from holdfast.llm import ragged
-from holdfast.llm.frames import row_key, stored, with_fields
+from holdfast.llm.frames import stored, with_fields
 from holdfast.llm.lempel_ziv import ReferenceBlock
-from holdfast.llm.texts import Words, binaries, text_udf, word_rule
+from holdfast.llm.texts import Words, binaries, text_key, text_udf, word_rule
+from holdfast.operators.skew import lookup
 
 ANCHOR_WORDS = 8
 
@@ -41,7 +42,6 @@ _RESULT = (
 
 def remove_repeated_passages(
     docs: DataFrame,
-    id_col: str = "doc_id",
     text_col: str = "text",
     window_words: int = 35,
     passages_per_anchor: int = 1_000,
@@ -53,16 +53,16 @@ def remove_repeated_passages(
     occurrence is spared. ``kept_text`` is the other words joined by single spaces.
 
     Null and empty texts have no words, and long ones count whole. Every row is a document of its
-    own, whether its id is null or repeated, so repeated rows remove each other's windows. Other
-    columns pass through, except those with the four names. ``passages_per_anchor`` bounds one
-    anchor's share of a block and never changes the result.
+    own, so repeated rows remove each other's windows. Other columns pass through, null or not,
+    except those with the four names. ``passages_per_anchor`` bounds one anchor's share of a block
+    and never changes the result.
     """
-    texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    texts = docs.select(text_key(text_col).alias("key"), F.col(text_col).alias("text"))
     passages = _shared_passages(texts, window_words, passages_per_anchor)
     spans = _duplicate_spans(passages, window_words).groupBy("key")
     key, found = unused_name(docs, "_key"), unused_name(docs, "_spans")
     spans = stored(spans.agg(F.collect_list(F.struct("first", "stop"))).toDF(key, found))
-    marked = docs.withColumn(key, row_key(id_col, text_col)).join(spans, key, "left")
+    marked = lookup(docs.withColumn(key, text_key(text_col)), spans, key)
     remove = text_udf(_remove, _RESULT)
     return with_fields(marked, remove(text_col, found)).drop(key, found)
 
@@ -78,9 +78,9 @@ def _shared_passages(texts: DataFrame, window: int, passages_per_anchor: int) ->
     shared = stored(counts.where("uses > 1").select("anchor", ways))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("key", "first"), "ways")).alias("block")
     passage = F.struct("first", "stop", block, (F.col("ways") > 1).alias("is_split"))
-    wanted = anchors.join(shared, "anchor").groupBy("key").agg(F.collect_set(passage).alias("wanted"))
+    wanted = lookup(anchors, shared, "anchor", "inner").groupBy("key").agg(F.collect_set(passage).alias("wanted"))
 
-    # Two copies of a repeated row already match in full, and all copies share one key and result.
+    # Two copies of a text already match in full, and all copies share one key and result.
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     sources = texts.withColumn("copy", copy).where("copy <= 2").join(stored(wanted), "key")
     cut = sources.select("key", "wanted", text_udf(_cut, "array<string>")("text", "wanted").alias("text"))
@@ -95,7 +95,7 @@ def _duplicate_spans(passages: DataFrame, window: int) -> DataFrame:
     parsed = stored(blocks.mapInArrow(partial(_parse_blocks, window), schema))
     reported = parsed.where("digest IS NOT NULL")
     repeated = stored(reported.groupBy("digest").count().where("count > 1"))
-    across_blocks = reported.join(repeated, "digest", "left_semi")
+    across_blocks = lookup(reported, repeated.select("digest"), "digest", "inner")
     return parsed.where("digest IS NULL").unionByName(across_blocks).drop("digest")
 
 

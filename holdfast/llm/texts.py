@@ -24,6 +24,11 @@ def text_or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(F.make_valid_utf8(as_column(text).cast("string")), F.lit(""))
 
 
+def text_key(text: ColumnOrName) -> Column:
+    """128 bits of the text's SHA-256: a join key that is never null, and equal for its copies."""
+    return F.unhex(F.substring(F.sha2(text_or_empty(text), 256), 1, 32))
+
+
 def text_udf(
     function: Callable[..., pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:

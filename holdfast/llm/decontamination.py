@@ -2,12 +2,11 @@
 
 Each task builds an FM-index over one shard of its documents at a time and searches it for every
 window of the benchmark, so the corpus is never shuffled. The benchmark is broadcast in blocks of a
-checked size, with one pass over the documents per block.
+checked size. Usually there is one; each further block costs a scan that hands on only its hits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -23,25 +22,35 @@ from holdfast.llm import ragged
 from holdfast.llm.fm_index import FmIndex
 from holdfast.llm.frames import with_fields
 from holdfast.llm.spans import replace_spans
-from holdfast.llm.texts import Words, character_positions, text_or_empty, text_udf, word_rule
+from holdfast.llm.texts import Words, character_positions, text_key, text_or_empty, text_udf, word_rule
+from holdfast.operators.keys import union_all
 from holdfast.operators.ordering import Ordering
+from holdfast.operators.skew import lookup
 from holdfast.session import materialize
 
 SHARD_BYTES = 1 << 20
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 16 << 20
+SEED_WORDS = 4
 
 _WORD_RULE = word_rule(rb"[^0-9A-Za-z\x80-\xff]", fold_case=True)
 _END_OF_SHARD, _END_OF_TEXT, _FIRST_WORD = range(3)
 _SPANS = "array<struct<first_word:int,stop_word:int,start:int,end:int>>"
+_HITS = f"n_words long, n_hit long, item_ids array<string>, hit_spans {_SPANS}"
 
 
 class _Windows(NamedTuple):
-    """A benchmark block's distinct windows, as ranges of ``words``, and the items that have each."""
+    """A benchmark block's distinct windows, as ranges of ``words``, and the items that have each.
+
+    Neighbouring windows share a ``seed``, a short phrase that lies inside all of them.
+    """
 
     vocabulary: pa.Array
     words: np.ndarray
     ends: np.ndarray
     lengths: np.ndarray
+    seed: np.ndarray
+    seed_ends: np.ndarray
+    seed_lengths: np.ndarray
     items: pa.ListArray
     item_ids: pa.Array
 
@@ -79,13 +88,14 @@ def decontaminate(
     window_words: int = 13,
     one_word_in: int = 20,
     cut_spans: bool = False,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Drop the documents that ``find_contamination`` marks, keeping the columns of the others.
 
     With ``cut_spans``, the few hit passages of those others are removed from their texts.
     """
     name = unused_name(docs, "_hits")
-    found = _search_blocks(docs, benchmark, text_col, window_words, BLOCK_BYTES, name)
+    found = _search_blocks(docs, benchmark, text_col, window_words, block_bytes, name)
     kept = found.where(~_is_contaminated(F.col(name), one_word_in))
     if cut_spans:
         kept = kept.withColumn(text_col, replace_spans(text_col, F.col(name)["hit_spans"]))
@@ -99,37 +109,42 @@ def _is_contaminated(hits: Column, one_word_in: int) -> Column:
 def _search_blocks(
     docs: DataFrame, benchmark: DataFrame, text_col: str, window: int, block_bytes: int, name: str
 ) -> DataFrame:
-    """Add the struct ``name``. Each block's pass adds its hits to those of the passes before."""
-    item_ids, spans = F.array().cast("array<string>"), F.array().cast(_SPANS)
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        windows = docs.sparkSession.sparkContext.broadcast(tuple(_windows_of(block, window)))
-        search = text_udf(
-            partial(_search_shard, windows),
-            f"n_words long, n_hit long, item_ids array<string>, hit_spans {_SPANS}",
-            # Every shard is searched for every window, so shards grow with the block.
-            chunk_bytes=max(SHARD_BYTES, 2 * min(block.nbytes, block_bytes)),
-        )
-        docs = materialize(docs) if number else docs
-        docs = docs.withColumn(name, search(text_col, item_ids, spans))
-        item_ids, spans = F.col(name)["item_ids"], F.col(name)["hit_spans"]
-    return docs
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items, in at least one table. None holds more than ``block_bytes`` plus one item."""
+    """Add the struct ``name``. The last block's pass merges in the hits of any before it."""
+
+    def search(block: DataFrame, item_ids: Column, spans: Column) -> Column:
+        items = block.toArrow()
+        windows = docs.sparkSession.sparkContext.broadcast(tuple(_windows_of(items, window)))
+        # Every shard is searched for every seed, so shards grow with the block.
+        shard_bytes = max(SHARD_BYTES, min(items.nbytes, block_bytes) // 2)
+        return text_udf(partial(_search_shard, windows), _HITS, shard_bytes)(text_col, item_ids, spans)
+
+    *earlier, last = _blocks(benchmark, block_bytes)
+    nothing = F.array().cast("array<string>"), F.array().cast(_SPANS)
+    if not earlier:
+        return docs.withColumn(name, search(last, *nothing))
+    key, fields = unused_name(docs, "_key"), ("item_ids", "hit_spans")
+    keyed = docs.withColumn(key, text_key(text_col))
+    hits = union_all(
+        materialize(keyed.select(key, search(block, *nothing).alias("hits")).where("hits.n_hit > 0"))
+        for block in earlier
+    )
+    merged = F.struct(*(F.flatten(F.collect_set(f"hits.{field}")).alias(field) for field in fields))
+    marked = lookup(keyed, materialize(hits.groupBy(key).agg(merged.alias(name))), key)
+    so_far = (F.coalesce(F.col(name)[field], empty) for field, empty in zip(fields, nothing))
+    return marked.withColumn(name, search(last, *so_far)).drop(key)
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The items, in at least one block. None holds more than ``block_bytes`` plus one item."""
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty("text").alias("text"))
-    items = items.withColumn("size", F.octet_length(F.concat_ws(" ", "item_id", "text")) + 8)
-    total = items.agg(F.sum("size")).first()[0] or 0
-    if total <= block_bytes:
-        yield items.toArrow()
-        return
-    items = materialize(items.withColumn("place", F.monotonically_increasing_id()))
-    placed = Ordering.balanced(items, [], ["place"]).running_sums(items, size=())
+    sized = items.withColumn("size", F.octet_length(F.concat_ws(" ", "item_id", "text")) + 8)
+    if (sized.agg(F.sum("size")).first()[0] or 0) <= block_bytes:
+        return [items]
+    sized = materialize(sized.withColumn("place", F.monotonically_increasing_id()))
+    placed = Ordering.balanced(sized, [], ["place"]).running_sums(sized, size=())
     placed = materialize(placed.withColumn("block", F.floor(F.col("size_before") / block_bytes)))
-    for number in range(-(-total // block_bytes)):
-        block = placed.where(F.col("block") == number).select("item_id", "text").toArrow()
-        if len(block):
-            yield block
+    numbers = sorted(placed.select("block").distinct().collect())
+    return [placed.where(F.col("block") == number).select(items.columns) for (number,) in numbers]
 
 
 def _windows_of(block: pa.Table, window: int) -> _Windows:
@@ -140,11 +155,20 @@ def _windows_of(block: pa.Table, window: int) -> _Windows:
     item, first = ragged.owners(counts), ragged.ranges(words.offsets[:-1], counts)
     phrases = pa.array(words.phrases(first, first + width[item]), pa.large_binary())
     phrase = phrases.dictionary_encode().indices.to_numpy().astype(np.int64)
+    owner, member = _distinct_pairs(phrase, item)
+
     _, example = np.unique(phrase, return_index=True)
-    owner, member = np.divmod(np.unique(phrase * len(block) + item), max(len(block), 1))
-    items = ragged.lists_by_owner(owner, len(example), pa.array(member))
-    lengths, item_ids = width[item[example]], block["item_id"].combine_chunks()
-    return _Windows(vocabulary, numbers, first[example] + lengths, lengths, items, item_ids)
+    item, first = item[example], first[example]
+    seed_width = np.minimum(width[item], SEED_WORDS)
+    seed_first = first + (words.offsets[item] - first) % (width[item] - seed_width + 1)
+    fresh = ragged.run_starts(seed_first)
+    seeds = np.cumsum(fresh) - 1, (seed_first + seed_width)[fresh], seed_width[fresh]
+    return _Windows(
+        vocabulary,
+        *(array.astype(np.int32) for array in (numbers, first + width[item], width[item], *seeds)),
+        ragged.lists_by_owner(owner, len(example), pa.array(member, pa.int32())),
+        block["item_id"].combine_chunks(),
+    )
 
 
 def _search_shard(
@@ -179,11 +203,14 @@ def _occurrences(windows: _Windows, words: Words) -> tuple[np.ndarray, np.ndarra
     shard[-1] = _END_OF_SHARD
     index = FmIndex(shard)
     symbols = pc.add(pc.index_in(windows.vocabulary, vocabulary), _FIRST_WORD).fill_null(-1)
-    low, high = index.search(symbols.to_numpy()[windows.words], windows.ends, windows.lengths)
+    phrases = symbols.to_numpy()[windows.words]
+    low, high = index.search(phrases, windows.seed_ends, windows.seed_lengths)
+    seeded = np.flatnonzero((low < high)[windows.seed])
+    low, high = index.search(phrases, windows.ends[seeded], windows.lengths[seeded])
     positions = index.locate(ragged.ranges(low, high - low))
     text_starts = words.offsets + np.arange(len(words.offsets))
     owner = text_starts.searchsorted(positions, "right") - 1
-    return ragged.owners(high - low), owner, positions - text_starts[owner]
+    return seeded.repeat(high - low), owner, positions - text_starts[owner]
 
 
 def _item_ids(windows: _Windows, window: np.ndarray, owner: np.ndarray, earlier: pa.Array) -> pa.Array:

@@ -77,7 +77,8 @@ class FmIndex:
             alive = alive[(lengths[alive] >= depth) & (bounds[0, alive] < bounds[1, alive])]
             wanted = symbols[ends[alive] - depth]
             known = (wanted >= 0) & (wanted <= self._largest)
-            bounds[:, alive] = self._transform.sorted_rank(bounds[:, alive], wanted) * known
+            bounds[:, alive[~known]], alive = 0, alive[known]
+            bounds[:, alive] = self._transform.sorted_rank(bounds[:, alive], wanted[known])
         return bounds
 
     def locate(self, suffixes: np.ndarray) -> np.ndarray:

@@ -58,6 +58,13 @@ def test_hits_items_and_verdicts_whatever_the_block_size(spark, block_bytes):
     assert rows[0].hit_spans == [(1, 16, 2, len(texts[0]) - 3)]
 
 
+def test_every_window_of_a_long_item_is_found_on_its_own(spark):
+    words = [f"w{number}" for number in range(60)]
+    texts = [" ".join(words[at : at + length]) for length in (13, 12) for at in range(48)]
+    found = decontamination.find_contamination(documents(spark, texts), benchmark(spark, (1, " ".join(words))))
+    assert [row.n_hit for row in found.collect()] == [13] * 48 + [0] * 48
+
+
 def test_odd_and_repeated_rows_pass_through_without_a_shuffle(spark):
     texts = [*ODD_TEXTS, ITEM, ITEM, f"{ODD_TEXTS[-1]}é{chr(10)}{ITEM}."]
     docs = with_bystanders(documents(spark, texts, [*range(7), 8, 8, None]), "n_words")

@@ -61,7 +61,8 @@ _MIN_SCRIPT_SHARE = 0.02
 # No single word, however long, leads by more than this. A script that rules a language out does.
 _MAX_LEAD = 10.0
 _RULED_OUT = -1e6
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
+_VOCABULARY_STEP = 16_384
 _RESULT = "lang_pred string, score double, lang_spans array<struct<lang:string,start:int,end:int>>"
 
 
@@ -220,7 +221,9 @@ def _identify(shipped: Broadcast, switch_penalty: float, texts: pa.Array) -> pa.
     count, names = len(model.languages), pa.array([*model.languages, UNDETERMINED])
     words = Words.split(texts, _WORD_RULE)
     numbers, vocabulary = words.encoded()
-    scores, letters, known = _score_vocabulary(model, vocabulary)
+    steps = range(0, len(vocabulary) + 1, _VOCABULARY_STEP)
+    scored = (_score_vocabulary(model, vocabulary[at : at + _VOCABULARY_STEP]) for at in steps)
+    scores, letters, known = map(np.concatenate, zip(*scored))
     lettered = np.flatnonzero((letters > 0)[numbers])
     numbers, lengths = numbers[lettered], np.diff(lettered.searchsorted(words.offsets))
     scores, owner = scores.take(numbers, axis=0), ragged.owners(lengths)

@@ -15,17 +15,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import unused_name
 from holdfast.llm import lstm_crf, ragged
 from holdfast.llm.frames import bounded_sample
 from holdfast.llm.lstm_crf import Network
 from holdfast.llm.pii_examples import Example, weakly_labelled
 from holdfast.llm.pii_rules import KINDS, TRIGGER, match_rules
-from holdfast.llm.spans import FINDINGS, Finding, findings_array, replace_spans, texts_matching
+from holdfast.llm.spans import FINDINGS, Finding, findings_array, replaced_texts, texts_matching
 from holdfast.llm.texts import text_or_empty, text_udf
 
 EXCERPT_CHARS = 160
 
+_CHUNK_BYTES = 1 << 20
+
 # The least that a tagged span must look like to be reported as each kind.
 _PLAUSIBLE = {
     "email": re.compile(r"\S.{0,80}(@|[\[(]at[\])]).{1,80}(\.|dot).{1,80}", re.I),
@@ -92,15 +93,14 @@ def find_personal_data(
     empty texts have no findings, and long ones are read whole. Each row is judged alone, repeated
     or not. Other columns pass through, except one named ``output_col``.
     """
-    find = text_udf(partial(_findings, tagger), FINDINGS, chunk_bytes=1 << 20)
+    find = text_udf(partial(_findings, tagger), FINDINGS, _CHUNK_BYTES)
     return docs.withColumn(output_col, find(text_col))
 
 
 def redact_personal_data(docs: DataFrame, tagger: Network, text_col: str = "text") -> DataFrame:
     """Replace each finding by a marker such as ``<email>``. All else stays, null texts included."""
-    found = unused_name(docs, "_findings")
-    redacted = replace_spans(text_col, found, "<{kind}>")
-    return find_personal_data(docs, tagger, text_col, found).withColumn(text_col, redacted).drop(found)
+    redacted = text_udf(partial(_redacted, tagger), "string", _CHUNK_BYTES)(text_col)
+    return docs.withColumn(text_col, F.coalesce(redacted, text_col))
 
 
 def _excerpt(text: Column, first: Column) -> Column:
@@ -118,6 +118,10 @@ def _findings(tagger: Network, texts: pa.Array) -> pa.Array:
     return findings_array(found, len(texts))
 
 
+def _redacted(tagger: Network, texts: pa.Array) -> pa.Array:
+    return replaced_texts("<{kind}>", texts, _findings(tagger, texts))
+
+
 def _tagged_spans(text: str, tags: np.ndarray, by_rule: Sequence[Finding]) -> Iterator[Finding]:
     """Each run of tags outside the rules' spans, in whole words, as its most-voted likely kind."""
     taken = np.zeros(len(text), bool)

@@ -57,17 +57,18 @@ def replace_spans(text: ColumnOrName, spans: ColumnOrName, marker: str = "") ->
     """
     text, spans = as_column(text), as_column(spans)
     affected = F.size(spans) > 0
-    replaced = text_udf(partial(_replace, marker), "string")(F.when(affected, text), spans)
+    replaced = text_udf(partial(replaced_texts, marker), "string")(F.when(affected, text), spans)
     return F.when(affected, replaced).otherwise(text)
 
 
-def _replace(marker: str, texts: pa.Array, spans: pa.Array) -> pa.Array:
+def replaced_texts(marker: str, texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The work of ``replace_spans`` within a task. A text without spans gives null."""
     results = []
-    for text, own in zip(texts.to_pylist(), spans.to_pylist()):
-        parts, done = [], 0
+    for value, own in zip(texts, spans.to_pylist()):
+        text, parts, done = value.as_py() if own else None, [], 0
         for span in sorted(own or (), key=lambda span: span["start"]):
             if span["start"] >= done:
                 parts += [text[done : span["start"]], marker.format(**span)]
             done = max(done, span["end"])
-        results.append("".join(parts) + text[done:])
+        results.append(text and "".join(parts) + text[done:])
     return pa.array(results, pa.string())

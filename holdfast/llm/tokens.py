@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -12,16 +13,19 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from holdfast.llm import ragged
-from holdfast.llm.texts import SPACE, binaries, raw_bytes, text_udf
+from holdfast.llm.texts import SPACE, binaries, raw_bytes, text_or_empty
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
 _WORDS_PER_CALL = 256
-_PIECES = "array<struct<start:long,length:long,doc_tokens:long,ids:binary>>"
+_VOCABULARY_BYTES = 8 << 20
+_OUTPUT_BYTES = 1 << 19
+_PIECE = "start long, length long, doc_tokens long, ids binary"
 
 
 def token_pieces(
@@ -44,9 +48,9 @@ def token_pieces(
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
     cutter = _Cutter(definition, _is_word_local(json.loads(definition.value)), max_tokens, end_id)
-    pieces = text_udf(cutter.pieces, _PIECES, chunk_bytes=8 << 20)(text_col)
-    nested = docs.select(F.col(id_col).alias("id"), pieces.alias("pieces"))
-    return nested.select(F.col("id").alias(id_col), F.inline("pieces"))
+    texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    pieces = texts.mapInArrow(cutter.pieces, StructType([texts.schema["id"], *StructType.fromDDL(_PIECE)]))
+    return pieces.withColumnRenamed("id", id_col)
 
 
 def _is_word_local(definition: dict) -> bool:
@@ -90,15 +94,23 @@ class _Cutter:
             sizes[number] = len(token.content.encode())
         return sizes
 
-    def pieces(self, texts: pa.Array) -> pa.Array:
-        ids, offsets = self._encode_by_word(texts) if self._by_word else self._encode(texts)
+    def pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].cast(pa.large_string())
+            for chunk in ragged.slices(raw_bytes(texts)[1], _VOCABULARY_BYTES):
+                own, names = texts[chunk], batch["id"][chunk]
+                encode = self._word_encoder(own) if self._by_word else lambda at: self._encode(own[at])
+                for part in ragged.slices(raw_bytes(own)[1], _OUTPUT_BYTES):
+                    yield self._cut(names[part], *encode(part))
+
+    def _cut(self, names: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         ids, totals = np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
         counts = -(-totals // self._max_tokens)
         owner, start = ragged.owners(counts), ragged.ranges(0, counts) * self._max_tokens
         length = np.minimum(totals[owner] - start, self._max_tokens)
-        packed = binaries(ids.view(np.uint8), ID_BYTES * ragged.offsets_of(length)).cast(pa.binary())
-        pieces = ragged.structs(start=start, length=length, doc_tokens=totals[owner], ids=packed)
-        return ragged.lists_by_owner(owner, len(texts), pieces)
+        packed = binaries(ids.view(np.uint8), ID_BYTES * ragged.offsets_of(length))
+        columns = [names.take(owner), start, length, totals[owner], packed.cast(pa.binary())]
+        return pa.record_batch(columns, ["id", "start", "length", "doc_tokens", "ids"])
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All the texts' ids in one array, and each text's offset in it."""
@@ -108,8 +120,8 @@ class _Cutter:
             ids += [np.array(encoding.ids, "<u4") for encoding in encoded]
         return np.concatenate(ids), np.cumsum([len(own) for own in ids])
 
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The same as ``_encode``, from the ids of the distinct words with their leading space."""
+    def _word_encoder(self, texts: pa.Array) -> Callable[[slice], tuple[np.ndarray, np.ndarray]]:
+        """``_encode`` for a slice of the texts, from the ids of each distinct word and its space."""
         data, offsets = raw_bytes(texts)
         is_cut = _word_ends(data)
         is_cut[offsets] = True
@@ -122,10 +134,15 @@ class _Cutter:
         ids, _ = self._encode(binaries(spelled, bounds[apart]).view(pa.large_string()))
         first = ragged.offsets_of(self._token_bytes[ids]).searchsorted(bounds)
 
-        numbers = words.indices.to_numpy()
-        counts = np.diff(first)[numbers]
-        text_offsets = ragged.offsets_of(counts)[cuts.searchsorted(offsets)]
-        return ids[ragged.ranges(first[numbers], counts)], text_offsets
+        numbers, sizes, text_words = words.indices.to_numpy(), np.diff(first), cuts.searchsorted(offsets)
+
+        def encode(part: slice) -> tuple[np.ndarray, np.ndarray]:
+            ends = text_words[part.start : part.stop + 1]
+            own = numbers[ends[0] : ends[-1]]
+            counts = sizes[own]
+            return ids[ragged.ranges(first[own], counts)], ragged.offsets_of(counts)[ends - ends[0]]
+
+        return encode
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

@@ -23,6 +23,7 @@ from holdfast.llm.frames import hash_share, with_fields
 from holdfast.llm.texts import (
     SPACE,
     Words,
+    bound_batches,
     character_positions,
     raw_bytes,
     text_or_empty,
@@ -61,7 +62,7 @@ _MIN_SCRIPT_SHARE = 0.02
 # No single word, however long, leads by more than this. A script that rules a language out does.
 _MAX_LEAD = 10.0
 _RULED_OUT = -1e6
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 3 << 20
 _VOCABULARY_STEP = 16_384
 _RESULT = "lang_pred string, score double, lang_spans array<struct<lang:string,start:int,end:int>>"
 
@@ -94,6 +95,7 @@ def fit_languages(
     languages = sorted(sizes)
     counts = np.zeros((_GRAMS + len(_SCRIPTS), len(languages)))
     if languages:
+        bound_batches(rows.sparkSession)
         number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
         shares = F.lit([texts_per_language / sizes[language] for language in languages])
         sample = rows.where(hash_share("text") < F.get(shares, number))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import ColumnOrName, as_column
@@ -17,6 +19,25 @@ from holdfast.llm import ragged
 
 SPACE = 0x20
 CHUNK_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless it has a limit of its own.
+
+    The JVM and Python each hold a batch several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, so that a reused worker does not stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def text_or_empty(text: ColumnOrName) -> Column:
@@ -41,10 +62,11 @@ def text_udf(
     def evaluate(*columns: pa.Array) -> pa.Array:
         texts = columns[0].cast(pa.large_string())
         parts = ragged.slices(raw_bytes(texts)[1], chunk_bytes)
-        return pa.concat_arrays(
-            [function(texts[part], *(other[part] for other in columns[1:])) for part in parts]
-        )
+        results = [function(texts[at], *(other[at] for other in columns[1:])) for at in parts]
+        release_memory()
+        return pa.concat_arrays(results)
 
+    bound_batches(SparkSession.active())
     # The mark keeps Catalyst from evaluating the function again in every filter on its result.
     udf = F.arrow_udf(evaluate, returns).asNondeterministic()
     return lambda text, *others: udf(text_or_empty(text), *others)

@@ -17,13 +17,20 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from holdfast.llm import ragged
-from holdfast.llm.texts import SPACE, binaries, raw_bytes, text_or_empty
+from holdfast.llm.texts import (
+    BATCH_BYTES,
+    SPACE,
+    binaries,
+    bound_batches,
+    raw_bytes,
+    release_memory,
+    text_or_empty,
+)
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
 _WORDS_PER_CALL = 256
-_VOCABULARY_BYTES = 8 << 20
 _OUTPUT_BYTES = 1 << 19
 _PIECE = "start long, length long, doc_tokens long, ids binary"
 
@@ -48,6 +55,7 @@ def token_pieces(
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
     cutter = _Cutter(definition, _is_word_local(json.loads(definition.value)), max_tokens, end_id)
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     pieces = texts.mapInArrow(cutter.pieces, StructType([texts.schema["id"], *StructType.fromDDL(_PIECE)]))
     return pieces.withColumnRenamed("id", id_col)
@@ -97,11 +105,12 @@ class _Cutter:
     def pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].cast(pa.large_string())
-            for chunk in ragged.slices(raw_bytes(texts)[1], _VOCABULARY_BYTES):
+            for chunk in ragged.slices(raw_bytes(texts)[1], BATCH_BYTES):
                 own, names = texts[chunk], batch["id"][chunk]
                 encode = self._word_encoder(own) if self._by_word else lambda at: self._encode(own[at])
                 for part in ragged.slices(raw_bytes(own)[1], _OUTPUT_BYTES):
                     yield self._cut(names[part], *encode(part))
+            release_memory()
 
     def _cut(self, names: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         ids, totals = np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1

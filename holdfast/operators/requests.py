@@ -1,13 +1,15 @@
 """JSON scoring requests: ``{"dataframe_records": [{input: value, ...}, ...]}``.
 
-Payloads are parsed and held to a model's signature in the JVM, as variants. The few that a variant
-cannot settle go to Python's JSON reader: those that do not parse, repeat a field, or give a whole
-number with an exponent or more than 38 digits.
+Payloads are held to a model's signature in the JVM. One that lists exactly the inputs, in order, is
+recognised by a pattern and read directly; any other is examined as a variant. The few that a
+variant cannot settle go to Python's JSON reader: those that do not parse, repeat a field, or give a
+whole number with an exponent or more than 38 digits.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from decimal import Decimal, InvalidOperation
 
 import pyarrow as pa
@@ -53,16 +55,46 @@ def decode_requests(requests: DataFrame, signature: Schema) -> DataFrame:
         ]
         return pa.array(verdicts, arrow_type).take(coded.indices)
 
-    unsettled = F.when(F.isnull("_verdict"), F.coalesce("payload", F.lit("")))
-    verdict = F.coalesce("_verdict", decode_exactly.asNondeterministic()(unsettled))
-    decoded = _with_plain_verdict(requests, signature).withColumn("_verdict", verdict)
-    return decoded.select(*requests.drop("payload").columns, "_verdict.*")
+    standard = F.when(F.col("payload").rlike(_standard_layout(signature)), F.col("payload"))
+    listed = F.from_json(standard, f"{RECORDS_FIELD} array<struct<{ddl(signature)}>>")
+    accepted = F.expr("nvl2(_standard, struct('ok', size(_standard), _standard, array()), null)")
+    unsettled = F.when(F.isnull("_verdict"), F.col("_other"))
+    exact = decode_exactly.asNondeterministic()(unsettled)
+    return (
+        requests.withColumn("_standard", listed[RECORDS_FIELD])
+        .withColumn("_other", F.expr("nvl2(_standard, null, nvl(payload, ''))"))
+        .transform(_with_variant_verdict, signature)
+        .withColumn("_verdict", F.coalesce(accepted.cast(verdict_type), "_verdict", exact))
+        .select(*requests.drop("payload").columns, "_verdict.*")
+    )
+
+
+def _standard_layout(signature: Schema) -> str:
+    """A pattern for valid payloads with the inputs in order, without escapes or extreme numbers."""
+
+    def value(kind: str) -> str:
+        if kind == "string":
+            return r'"[^"\\\x00-\x1f]*+"'
+        if kind in _INTEGER_LIMITS:
+            return f"-?(?:0|[1-9][0-9]{{0,{len(str(_INTEGER_LIMITS[kind])) - 2}}}+)"
+        return r"-?(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,30}+)?"
+
+    def spaced(*parts: str) -> str:
+        return r"[ \t\n\r]*+".join(["", *parts])
+
+    fields = (
+        spaced(re.escape(json.dumps(name)), ":", f"(?:{value(kind)}|null)")
+        for name, kind in signature.items()
+    )
+    record = spaced(r"\{") + spaced(",").join(fields) + spaced(r"\}")
+    opening, closing = spaced(r"\{", f'"{RECORDS_FIELD}"', ":", r"\["), spaced(r"\]", r"\}", r"\z")
+    return rf"\A{opening}{record}(?:{spaced(',')}{record})*+{closing}"
 
 
-def _with_plain_verdict(requests: DataFrame, signature: Schema) -> DataFrame:
-    """Add the struct ``_verdict``, or null where only an exact reader can tell."""
+def _with_variant_verdict(requests: DataFrame, signature: Schema) -> DataFrame:
+    """Add the ``_verdict`` on the payload ``_other``, or null if only an exact reader can tell."""
     # The parser ignores what follows a value, so the payload must be followed by its own digest.
-    sealed = """try_parse_json(concat('[', payload, ',"', _seal, '"]'))"""
+    sealed = """try_parse_json(concat('[', _other, ',"', _seal, '"]'))"""
     listed = f"try_variant_get(_sealed, '$[0].{RECORDS_FIELD}', 'array<variant>')"
     as_fields = f"try_cast(record AS struct<{ddl(dict.fromkeys(signature, 'variant'))}>)"
     problems = ", ".join(
@@ -90,7 +122,7 @@ def _with_plain_verdict(requests: DataFrame, signature: Schema) -> DataFrame:
             'violations', nvl(_violations, array({violation("null", "null", "'bad_payload'")}))),
         null)"""
     return (
-        requests.withColumn("_seal", F.md5("payload"))
+        requests.withColumn("_seal", F.md5("_other"))
         .withColumn("_sealed", F.expr(sealed))
         .withColumn("_records", F.expr(f"transform({listed}, record -> {as_fields})"))
         .withColumn(

@@ -129,7 +129,7 @@ def find_secrets(
     """Add ``output_col``: the text's findings, ordered by start and then by kind as in ``KINDS``.
 
     Every match of ``RULES`` is kept; an assignment's span includes its key word. Kind ``random`` is
-    added for tokens outside those that have ``min_length`` characters and score ``min_bits``. Null
+    added for tokens outside those that have ``min_length`` characters, a letter among them, and score ``min_bits``. Null
     and empty texts have no findings, and long ones are read whole. Each row is judged alone,
     repeated or not. Other columns pass through, except one named ``output_col``.
     """
@@ -168,8 +168,10 @@ def _findings(log_ratios: np.ndarray, min_length: int, min_bits: float, texts: p
     steps = words.bounds[tokens + 1] - words.bounds[tokens]
     # A space precedes every packed word; for the first one, index -1 finds the last word's.
     places = ragged.ranges(words.bounds[tokens], steps)
-    bits = np.bincount(ragged.owners(steps), log_ratios[words.packed[places - 1], words.packed[places]])
-    tokens = tokens[bits >= min_bits]
+    token, characters = ragged.owners(steps), words.packed[places]
+    bits = np.bincount(token, log_ratios[words.packed[places - 1], characters])
+    letters = np.bincount(token, np.strings.isalpha(characters.view("S1")))
+    tokens = tokens[(bits >= min_bits) & (letters > 0)]
     owner = words.text_of(tokens)
     spans = character_positions(texts, owner, words.byte_spans(tokens, tokens + 1))
     for at, start, end in zip(owner.tolist(), *spans.tolist()):

@@ -52,6 +52,7 @@ def test_held_out_keys_are_flagged_and_real_identifiers_are_not(spark, log_ratio
     names = [name for module in modules for name in dir(module) if len(name) >= 16]
     assert flagged_share(spark, log_ratios, keys) > 0.97
     assert len(names) > 80 and flagged_share(spark, log_ratios, names) < 0.02
+    assert flagged_share(spark, log_ratios, [str(draw.getrandbits(70)) for _ in range(20)]) == 0
 
 
 def test_odd_and_repeated_rows_are_judged_alone(spark, log_ratios):

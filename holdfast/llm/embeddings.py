@@ -50,7 +50,7 @@ def near_duplicate_vectors(
     vector_col: str = "embedding",
     label_col: str | None = "label",
     threshold: float = 0.98,
-    miss_rate: float = 1e-4,
+    miss_rate: float = 1e-6,
     block_rows: int = 512,
     seed: int = 0,
 ) -> DataFrame:

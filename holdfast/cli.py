@@ -20,6 +20,10 @@ def iso_date(text: str) -> date:
     return date.fromisoformat(text)
 
 
+def yes_or_no(text: str) -> bool:
+    return bool(["no", "yes"].index(text))
+
+
 # Job parameters that can be set by a flag: the flag, its type and its help.
 OPTIONS = {
     "output_dir": ("--output", str, "folder of the stored tables"),
@@ -28,6 +32,7 @@ OPTIONS = {
     "model_name": ("--model", str, "name of the registered model"),
     "run_date": ("--run-date", iso_date, "the day of the run, as YYYY-MM-DD"),
     "files_per_batch": ("--files-per-batch", int, "most input files per micro-batch"),
+    "multi_line": ("--multi-line", yes_or_no, "no, if no CSV value holds a line break"),
     "trial_count": ("--trials", int, "number of trials"),
     "count": ("--count", int, "how many to list"),
 }

@@ -14,7 +14,7 @@ from holdfast.plans import ingest
 from holdfast.session import fresh_folder
 from holdfast.sources.csv_files import export_csv, read_csv_tables
 from holdfast.sources.schemas import ddl
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of, session_settings
 
 # Made-up text that CSV readers tend to damage.
 TRICKY_TEXTS = [" a ", '"', '""', "a\r\nb", "\r", "\n", "\\", '\\"', "#x", "null", "\0"]
@@ -83,3 +83,11 @@ def test_loading_uploads_twice_stores_each_line_once(spark, data_dir, warehouse)
         assert warehouse.read(f"uploaded_{table}").count() == loaded > 0
     rejected = warehouse.read("upload_quarantine").select("line_id", "problem").dropna().distinct()
     assert rejected.count() == sum(file.rejected_rows for file in files) > 0
+
+
+def test_a_large_file_without_line_breaks_in_values_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("id\n" + "".join(f"{number}\n" for number in range(5_000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        (rows,) = read_csv_tables(spark, str(tmp_path), {"t": {"id": "bigint"}}, False).values()
+        tasks = rows.selectExpr("count(DISTINCT id)", "count(DISTINCT _metadata.file_block_start)")
+        assert tasks.first() == (5_000, 6)

@@ -53,13 +53,14 @@ def batch_summary() -> list[Column]:
 
 
 def merge_labels(log: DataFrame, labels: DataFrame) -> DataFrame:
-    """Fill the log's missing labels, setting their ``label_source`` to ``merged`` or ``none``."""
+    """Fill the missing labels of a log ``with_logged_day``, marking them ``merged`` or ``none``."""
     # Labelled rows bypass the join, so only the rest is shuffled.
     labelled = log.where("churn_label IS NOT NULL")
     filled = lookup(log.where("churn_label IS NULL"), _truth(labels), KEY).withColumns(
         {"churn_label": F.col("_truth"), "label_source": F.expr("nvl2(_truth, 'merged', 'none')")}
     )
-    return labelled.unionByName(filled.drop("_truth"))
+    # After the join each task holds every day, and would write a small file for each.
+    return labelled.unionByName(filled.drop("_truth").hint("rebalance", LOGGED_DAY))
 
 
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:

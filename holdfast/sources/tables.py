@@ -117,8 +117,6 @@ class Table:
 
     def _stage(self, rows: DataFrame, partition_by: str | None) -> str:
         staged = fresh_folder(f"{STAGING}/{self.name}", "write")
-        # Otherwise every task would write a small file into every partition.
-        rows = rows.hint("rebalance", partition_by) if partition_by else rows
         rows.write.parquet(f"{self._folder.path}/{staged}/new", partitionBy=partition_by)
         return staged
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.types import FractionalType, NumericType
 
 from holdfast.functions.columns import quoted, text_literal
 from holdfast.functions.numeric import finite_sql
+from holdfast.operators.baseline_ranks import with_baseline_ranks
 from holdfast.operators.keys import union_all
 from holdfast.operators.long_form import LongForm
 from holdfast.operators.observations import WINDOW, Monitor
@@ -45,25 +47,17 @@ class ValueCounts:
 
     @classmethod
     def of(cls, observed: DataFrame, monitor: Monitor) -> ValueCounts:
-        """Read each watched column once."""
-        levels = level_bins(observed, monitor) if monitor.categorical else None
-        numbers = (
-            value_counts(observed, monitor.group, monitor.numeric) if monitor.numeric else None
-        )
-        return cls.store(levels, numbers, monitor)
+        """Read each watched column once, and cut the ordering at a sample of the stored numbers."""
 
-    @classmethod
-    def store(
-        cls, levels: DataFrame | None, numbers: DataFrame | None, monitor: Monitor
-    ) -> ValueCounts:
-        """Compute both tables, and cut the ordering at a sample of the stored numbers."""
-        if numbers is None:
-            return cls(materialize(levels), None, None)
-        both = [lambda: levels and materialize(levels), lambda: materialize(numbers)]
-        levels, numbers = concurrently(numbers.sparkSession, both)
-        return cls(
-            levels, numbers, Ordering.balanced(numbers, [*monitor.series, "column_name"], ["value"])
-        )
+        def count_levels() -> DataFrame | None:
+            return materialize(level_bins(observed, monitor)) if monitor.categorical else None
+
+        if not monitor.numeric:
+            return cls(count_levels(), None, None)
+        count_numbers = partial(materialize, value_counts(observed, monitor.group, monitor.numeric))
+        levels, numbers = concurrently(observed.sparkSession, [count_levels, count_numbers])
+        ordering = Ordering.balanced(numbers, [*monitor.series, "column_name"], ["value"])
+        return cls(levels, numbers, ordering)
 
 
 def level_bins(observed: DataFrame, monitor: Monitor, apart: Sequence[str] = ()) -> DataFrame:
@@ -137,7 +131,21 @@ def ordered_bins(counts: ValueCounts, monitor: Monitor, area: bool) -> DataFrame
     the baseline is never shuffled once per window.
     """
     numbers = counts.numbers.withColumn("base", F.when(F.isnull(WINDOW), F.col("n")))
-    ranked = counts.ordering.running_sums(numbers, n=[WINDOW], base=()).selectExpr(
+    values = _with_gaps(counts.ordering.running_sums(numbers, n=[WINDOW], base=()))
+    return _sum_by_bin(_with_area(values, counts) if area else values, monitor)
+
+
+def ordered_bins_against(numbers: DataFrame, blocks: DataFrame, monitor: Monitor) -> DataFrame:
+    """``ordered_bins`` without areas, of stored ``value_counts`` against stored ``rank_blocks``."""
+    ordering = Ordering.balanced(numbers, [*monitor.group, "column_name"], ["value"])
+    ranked = ordering.running_sums(numbers, n=())
+    ranked = with_baseline_ranks(ranked, blocks, [*monitor.series, "column_name"])
+    return _sum_by_bin(_with_gaps(ranked), monitor)
+
+
+def _with_gaps(ranked: DataFrame) -> DataFrame:
+    """Add each value's ``bin`` and ``gap``, from its running counts in its window and baseline."""
+    shares = ranked.selectExpr(
         "*",
         "try_divide(n_through - n, n_total) AS share_before",
         "try_divide(n_through, n_total) AS share",
@@ -148,13 +156,14 @@ def ordered_bins(counts: ValueCounts, monitor: Monitor, area: bool) -> DataFrame
     edges_below = f"({NUMERIC_BINS} * base_before) div nullif(base_total, 0)"
     # A window's CDF is flat between its own values, so the gap peaks on either side of one.
     gap = "greatest(abs(share - base_share), abs(share_before - base_share_before))"
-    values = ranked.selectExpr(
+    return shares.selectExpr(
         "*", f"least({edges_below}, {NUMERIC_BINS - 1}) AS bin", f"{gap} AS gap"
     )
+
+
+def _sum_by_bin(values: DataFrame, monitor: Monitor) -> DataFrame:
     measures = ["sum(n) AS n", "sum(n * value) AS total", "max(gap) AS gap"]
-    if area:
-        values = _with_area(values, counts)
-        measures.append("sum(area) AS area")
+    measures += ["sum(area) AS area"] if "area" in values.columns else []
     bins = values.groupBy(*monitor.group, "column_name", "bin").agg(*map(F.expr, measures))
     return bins.withColumn("bin", F.col("bin").cast("string"))
 

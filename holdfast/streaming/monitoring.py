@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.operators import binning, drift
+from holdfast.operators.baseline_ranks import rank_blocks
 from holdfast.operators.keys import union_all
 from holdfast.operators.observations import WINDOW, Monitor, windows_of
 from holdfast.operators.profile import table_metrics
 from holdfast.operators.quantiles import value_counts
 from holdfast.plans.monitoring import HEADLINE_METRICS
 from holdfast.plans.settings import CHURN_MONITOR
+from holdfast.session import materialize
 from holdfast.sources.inputs import read_table, stream_table
 from holdfast.sources.tables import Warehouse
 from holdfast.streaming.batches import append_once, for_each_batch
@@ -22,6 +25,8 @@ from holdfast.streaming.batches import append_once, for_each_batch
 METRIC_TABLE = "live_window_metrics"
 ALERT_TABLE = "live_drift_alerts"
 COUNT_TABLE = "live_value_counts"
+RANK_TABLE = "live_baseline_ranks"
+BASELINE_BIN_TABLE = "live_baseline_bins"
 
 
 def start_window_metrics(
@@ -47,19 +52,37 @@ def start_drift_alerts(
     """Raise, update and withdraw the alerts of the windows that each batch touches.
 
     Exact tests need every value of a window, which is too much for a state store. Each batch
-    appends its value counts to a table instead, and the first also appends the baseline's. Counts
-    and alerts are partitioned by window, so a batch reads and rewrites only its own days.
+    appends its value counts to a table instead. Counts and alerts are partitioned by window, so a
+    batch reads and rewrites only its own days. The baseline is sorted and binned by the first batch
+    alone, and must not change afterwards.
     """
     count_table, alert_table = warehouse.table(COUNT_TABLE), warehouse.table(ALERT_TABLE)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        rows = monitor.windows(batch) if count_table.exists() else monitor.observe(batch, baseline)
-        gained = _count_values(rows, monitor).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        append_once(count_table, gained, batch_id, WINDOW)
+    def store_baseline() -> DataFrame:
+        counts = binning.ValueCounts.of(monitor.baseline(baseline), monitor)
+        bins = [counts.levels] if monitor.categorical else []
+        if monitor.numeric:
+            blocks = warehouse.save(RANK_TABLE, rank_blocks(counts.numbers, counts.ordering.by))
+            bins.append(binning.ordered_bins_against(counts.numbers, blocks, monitor))
+        return warehouse.save(BASELINE_BIN_TABLE, union_all(bins))
+
+    def bins_of(counts: DataFrame) -> Iterator[DataFrame]:
+        stored = warehouse.table(BASELINE_BIN_TABLE)
+        yield stored.read() if stored.exists() else store_baseline()
+        is_numeric = F.col("column_name").isin(*monitor.numeric)
+        if monitor.categorical:
+            yield binning.merge_bins(counts.where(~is_numeric), monitor)
+        if monitor.numeric:
+            by_value = counts.where(is_numeric).groupBy(*monitor.group, "column_name", "value")
+            numbers = materialize(by_value.agg(F.sum("n").alias("n")))
+            yield binning.ordered_bins_against(numbers, warehouse.read(RANK_TABLE), monitor)
 
-        days = windows_of(monitor.windows(batch))
-        counts = count_table.read().where(F.isnull(WINDOW) | F.col(WINDOW).isin(days))
-        alerts = drift.alerts(_drift_of_batches(counts, monitor), monitor)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = monitor.windows(batch)
+        append_once(count_table, _count_values(rows, monitor), batch_id, WINDOW)
+        days = windows_of(rows)
+        bins = union_all(bins_of(count_table.read().where(F.col(WINDOW).isin(days))))
+        alerts = drift.alerts(drift.compare_bins(materialize(bins), monitor), monitor)
         alert_table.replace_partitions(alerts, WINDOW, days, batch_id=batch_id)
 
     return for_each_batch(log, warehouse, "drift_alerts", update, interval)
@@ -104,16 +127,4 @@ def _count_values(observed: DataFrame, monitor: Monitor) -> DataFrame:
     return union_all(counts)
 
 
-def _drift_of_batches(counts: DataFrame, monitor: Monitor) -> DataFrame:
-    """Drift from ``_count_values`` rows of any number of batches."""
-    is_numeric, levels, numbers = F.col("column_name").isin(*monitor.numeric), None, None
-    if monitor.categorical:
-        levels = binning.merge_bins(counts.where(~is_numeric), monitor)
-    if monitor.numeric:
-        by_value = counts.where(is_numeric).groupBy(*monitor.group, "column_name", "value")
-        numbers = by_value.agg(F.sum("n").alias("n"))
-    merged = binning.ValueCounts.store(levels, numbers, monitor)
-    return drift.drift_of_counts(merged, monitor, wasserstein=False)
-
-
 JOBS = (stream_window_metrics, stream_drift_alerts)

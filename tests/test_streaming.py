@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from holdfast.plans import ingest_sql
@@ -14,7 +16,7 @@ from holdfast.streaming import (
     tickets,
     tickets_sql,
 )
-from tests.helpers import assert_same_rows, shuffled_parts, sql_rows, stopping_at
+from tests.helpers import assert_same_rows, plan_of, shuffled_parts, sql_rows, stopping_at
 
 
 @pytest.fixture
@@ -43,9 +45,13 @@ def test_window_metrics_count_each_row_once(interrupted, data_dir):
     assert_same_rows(final, sql_rows(data_dir, monitoring_sql.STREAM_WINDOW_METRICS))
 
 
-def test_early_alerts_are_updated_or_withdrawn(interrupted, data_dir):
+def test_early_alerts_are_updated_or_withdrawn(interrupted, data_dir, warehouse):
     final = interrupted(monitoring.stream_drift_alerts, "inference_log", monitoring.COUNT_TABLE)
     assert_same_rows(final, sql_rows(data_dir, monitoring_sql.STREAM_DRIFT_ALERTS))
+    assert warehouse.table(monitoring.RANK_TABLE).version.number == 1
+    for name in (monitoring.COUNT_TABLE, monitoring.ALERT_TABLE):
+        one_day = warehouse.read(name).where("window_day = DATE '2025-12-20'")
+        assert re.search(r"PartitionFilters: .*2025-12-20", plan_of(one_day))
 
 
 def test_ticket_features_count_each_ticket_once(interrupted, data_dir):

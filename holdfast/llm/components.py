@@ -27,6 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = links.toDF("node", "root").dropna()
     pairs = pairs.selectExpr("bigint(node) AS node", "bigint(root) AS root", "true AS changed")
+    # Links often come out of Python, and a second Python step in that task would need a worker too.
+    pairs = materialize(pairs)
     stars = materialize(pairs.mapInArrow(lambda batches: map(_contract, batches), _STARS))
     while not stars.where("changed").isEmpty():
         lowest = materialize(stars.groupBy("node").agg(F.min("root")).toDF("root", "lowest"))

@@ -6,6 +6,7 @@ both directions of many windows. Tag 0 means outside any span.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -50,48 +51,44 @@ def tag(network: Network, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarra
     return decode(tag_scores(network, symbols, lengths), lengths, network.transitions)
 
 
-def tag_scores(network: Network, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Scores by (tag, symbol), from overlapping windows over each text.
+def tag_scores(network: Network, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Scores by (tag, symbol) for one run of symbols after another, from overlapping windows.
 
     A symbol takes its scores from the window in which it has ``MARGIN`` symbols of context on both
     sides. Windows are laid from the start of their own text, so batching changes nothing.
     """
     counts = -(-lengths // _CORE)
-    origins = ragged.offsets_of(counts * _CORE + 2 * MARGIN)
-    padded = np.full(origins[-1] + WINDOW, PADDING, np.uint8)
-    padded[ragged.ranges(origins[:-1] + MARGIN, lengths)] = symbols
-    passed = ragged.ranges(0, counts) * _CORE
-    starts = np.repeat(origins[:-1], counts) + passed
+    sections = np.column_stack([np.full_like(lengths, MARGIN), lengths, -lengths % _CORE])
+    is_text = np.tile([False, True, False], len(lengths)).repeat(sections.ravel())
+    padded = np.full(len(is_text) + WINDOW, PADDING, np.uint8)
+    padded[: len(is_text)][is_text] = symbols
     windows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)
 
-    scores = np.empty((len(network.bias), len(starts), _CORE), np.float32)
+    passed = ragged.ranges(0, counts) * _CORE
+    starts = ragged.offsets_of(sections.sum(axis=1))[:-1].repeat(counts) + passed
+    remaining = lengths.repeat(counts) - passed
     for at in range(0, len(starts), _WINDOWS_AT_ONCE):
         batch = slice(at, at + _WINDOWS_AT_ONCE)
         cores = emissions(network, windows[starts[batch]].T)[MARGIN:-MARGIN]
-        scores[:, batch] = cores.transpose(1, 2, 0)
-    in_text = np.arange(_CORE) < (np.repeat(lengths, counts) - passed)[:, None]
-    return np.stack([of_tag[in_text] for of_tag in scores])
+        in_text = np.arange(_CORE) < remaining[batch, None]
+        yield np.stack([of_tag[in_text] for of_tag in cores.transpose(1, 2, 0)])
 
 
-def decode(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+def decode(scores: Iterable[np.ndarray], lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The best tag path through each whole text, which reconciles the windows at their seams.
 
     Where tag 0 leads by more than any two transitions could make up, the best path must take it.
-    Those symbols cut the text into short independent stretches, and only these need Viterbi.
+    Only the scores of the other symbols are kept and searched.
     """
     through = transitions[:, :, None] + transitions[None, :, :]
-    in_doubt = scores[0] - scores[1:].max(axis=0) <= (through[:, 1:] - through[:, :1]).max()
-    searched = in_doubt.copy()
-    searched[1:] |= in_doubt[:-1]
-    searched[:-1] |= in_doubt[1:]
-    places = np.flatnonzero(searched)
-    text = ragged.offsets_of(lengths).searchsorted(places, "right")
-    opens = ragged.run_starts(places - np.arange(len(places))) | ragged.run_starts(text)
-    stretches = np.diff(np.flatnonzero(opens), append=len(places))
-    tags = np.zeros(scores.shape[1], np.int8)
+    decisive_lead = (through[:, 1:] - through[:, :1]).max()
+    known, doubtful = [np.zeros(0, np.int8)], [np.zeros((0, len(transitions)))]
+    for run in scores:
+        in_doubt = run[0] - run[1:].max(axis=0) <= decisive_lead
+        known.append(in_doubt * np.int8(viterbi.UNKNOWN))
+        doubtful.append(run[:, in_doubt].T)
     step = viterbi.with_transitions(transitions)
-    tags[places] = viterbi.best_paths(scores[:, places].T.astype(np.float64), stretches, step)
-    return tags
+    return viterbi.fill_paths(np.concatenate(known), np.concatenate(doubtful), lengths, step)
 
 
 def emissions(network: Network, windows: np.ndarray, trace: list | None = None) -> np.ndarray:

@@ -140,8 +140,10 @@ def _tagged_spans(text: str, tags: np.ndarray, by_rule: Sequence[Finding]) -> It
         reached = end
         while start < end and not text[end - 1].isalnum():
             end -= 1
-        while start < end and not (text[start].isalnum() or text[start] in "+("):
+        while start < end and not text[start].isalnum():
             start += 1
+        for opening in "+(" if ")" in text[start:end] else "+":
+            start -= text.endswith(opening, 0, start)
         voted = [KINDS[tag - 1] for tag in np.argsort(-votes, kind="stable") if votes[tag]]
         kinds = [kind for kind in voted if _PLAUSIBLE[kind].fullmatch(text, start, end)]
         if kinds and not taken[start:end].any():

@@ -36,12 +36,13 @@ LAYOUTS = {
         "0## #### ####", "0# ## ## ## ##", "0###/#######",
     ),
 }
-# Layouts of dates, times, amounts, versions, references and hashes, which are not personal data.
+# Layouts of dates, times, amounts, versions, references, hashes and long runs: no personal data.
 LOOK_ALIKES = (
     "Y", "Y-M-M", "M/M/Y", "M.M.Y", "Y-Y", "(Y)", "Y-M-M M:M:M", "M:M", "#", "##", "###", "#####",
     "N######", "N#######", "#.#", "#.##.#", "v#.#.#", "$#,###.##", "#,###,###", "##.#%", "+#.#",
     "#.######", "pp. ###-###", "#, ##, ###", "@W", "W-####", "[W]", "(W)", "W.T", "at W",
-    "https://W.T/W/###", "H" * 8, "H" * 32, 'W = "' + "H" * 40 + '"',
+    "https://W.T/W/###", "H" * 8, "H" * 32, 'W = "' + "H" * 40 + '"', "H" * 96, "W" * 6,
+    "W" * 24, "a" * 96, "x" * 96, "#" * 96,
 )
 
 _DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk")

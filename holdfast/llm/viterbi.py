@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 
 from holdfast.llm import ragged
 
+UNKNOWN = -1
+
 # From path scores (sequence, label): the best score on entering each label, and the label left.
 Step = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -24,22 +27,43 @@ def best_paths(scores: np.ndarray, lengths: np.ndarray, step: Step) -> np.ndarra
     rows = starts[ragged.ranges(0, running)] + ragged.owners(running)
     totals = scores.take(rows, axis=0)
     came_from = np.empty(totals.shape, np.int16)
-    at = ragged.offsets_of(running).tolist()
-    moves = list(zip(at, at[1:], running[1:].tolist()))
-    for before, here, count in moves:
-        entering, came_from[here : here + count] = step(totals[before : before + count])
+    counts, here = running.tolist(), 0
+    for before, count in pairwise(counts):
+        entering, left = step(totals[here : here + count])
+        here += before
         totals[here : here + count] += entering
+        came_from[here : here + count] = left
 
-    labels = totals.argmax(axis=1)
-    numbers = np.arange(len(labels))
-    for before, here, count in reversed(moves):
+    labels, numbers = totals.argmax(axis=1), np.arange(len(totals))
+    for count, before in pairwise(reversed(counts)):
         now = slice(here, here + count)
-        labels[before : before + count] = came_from[numbers[now], labels[now]]
+        here -= before
+        labels[here : here + count] = came_from[numbers[now], labels[now]]
     paths = np.empty_like(labels)
     paths[rows] = labels
     return paths
 
 
+def fill_paths(known: np.ndarray, scores: np.ndarray, lengths: np.ndarray, step: Step) -> np.ndarray:
+    """``best_paths`` when most labels are ``known``; the others are ``UNKNOWN`` and have ``scores``.
+
+    Known labels cut the sequences into independent stretches, so only the unknown places and their
+    neighbours are searched, and a very long sequence costs no more steps than its longest stretch.
+    """
+    unknown = known == UNKNOWN
+    searched = unknown.copy()
+    searched[1:] |= unknown[:-1]
+    searched[:-1] |= unknown[1:]
+    places = np.flatnonzero(searched)
+    sequence = ragged.offsets_of(lengths).searchsorted(places, "right")
+    opens = ragged.run_starts(places - np.arange(len(places))) | ragged.run_starts(sequence)
+    given = np.where(known[places, None] == np.arange(scores.shape[1]), 0, -np.inf)
+    given[unknown[places]] = scores
+    labels = known.copy()
+    labels[places] = best_paths(given, np.diff(np.flatnonzero(opens), append=len(places)), step)
+    return labels
+
+
 def with_transitions(transitions: np.ndarray) -> Step:
     """Moving from label ``a`` to label ``b`` adds ``transitions[a, b]``."""
 

@@ -76,13 +76,13 @@ def test_decoding_only_the_doubtful_stretches_equals_viterbi_over_whole_texts():
     scores = draw.normal(size=(4, lengths.sum()))
     scores[0] += draw.choice([0, 3, 12], lengths.sum())
     whole = viterbi.best_paths(scores.T, lengths, viterbi.with_transitions(moves))
-    assert whole.any() and lstm_crf.decode(scores, lengths, moves).tolist() == whole.tolist()
+    assert whole.any() and lstm_crf.decode(np.array_split(scores, 3, axis=1), lengths, moves).tolist() == whole.tolist()
 
 
 def test_scores_do_not_depend_on_the_other_texts_of_a_batch(tagger):
     texts = pa.array([prose(1, 90), "", "é (555) 010-9999 " + prose(2, 70)], pa.large_string())
-    together = lstm_crf.tag_scores(tagger, *lstm_crf.symbols_of(texts))
-    alone = lstm_crf.tag_scores(tagger, *lstm_crf.symbols_of(texts[2:]))
+    together = np.hstack([*lstm_crf.tag_scores(tagger, *lstm_crf.symbols_of(texts))])
+    alone = np.hstack([*lstm_crf.tag_scores(tagger, *lstm_crf.symbols_of(texts[2:]))])
     assert np.allclose(together[:, -alone.shape[1] :], alone, atol=1e-3)
 
 

@@ -147,6 +147,23 @@ def keep_identified(
     return judged.where(accepted).drop(name)
 
 
+def label_words(
+    scores: np.ndarray, words: np.ndarray, lengths: np.ndarray, switch_penalty: float
+) -> np.ndarray:
+    """The Viterbi language of each word of several texts; a word is a row number of ``scores``.
+
+    A run of words that all favour one language, together by more than two switches cost, is surely
+    in it. Only the words between such runs are searched.
+    """
+    leads = np.ptp(np.sort(scores, axis=1)[:, -2:], axis=1)[words]
+    favourite = scores.argmax(axis=1)[words]
+    runs = np.flatnonzero(ragged.run_starts(ragged.owners(lengths) * scores.shape[1] + favourite))
+    decided = np.where(np.add.reduceat(leads, runs) > 2 * switch_penalty, favourite[runs], viterbi.UNKNOWN)
+    known = decided.repeat(np.diff(runs, append=len(words)))
+    step = viterbi.with_switch_penalty(switch_penalty, scores.shape[1])
+    return viterbi.fill_paths(known, scores[words[known == viterbi.UNKNOWN]], lengths, step)
+
+
 def _identifier(docs: DataFrame, model: LanguageModel, switch_penalty: float):
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(model))
     # Word scores take a row per word and a column per language.
@@ -228,8 +245,8 @@ def _identify(shipped: Broadcast, switch_penalty: float, texts: pa.Array) -> pa.
     scores, letters, known = map(np.concatenate, zip(*scored))
     lettered = np.flatnonzero((letters > 0)[numbers])
     numbers, lengths = numbers[lettered], np.diff(lettered.searchsorted(words.offsets))
+    labels = label_words(scores, numbers, lengths, switch_penalty)
     scores, owner = scores.take(numbers, axis=0), ragged.owners(lengths)
-    labels = viterbi.best_paths(scores, lengths, viterbi.with_switch_penalty(switch_penalty, count))
 
     opens = ragged.run_starts(owner * count + labels)
     firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))

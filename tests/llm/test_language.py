@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import zlib
 
+import numpy as np
 import pytest
 
-from holdfast.llm import language, queries
+from holdfast.llm import language, queries, viterbi
 from tests.helpers import copy_tables, frame, plan_of, rows_of
 from tests.llm.corpus import assert_bystanders_kept, documents, prose, table, with_bystanders
 
@@ -28,6 +29,14 @@ def model(spark):
     return language.fit_languages(frame(spark, "text string, lang string", records))
 
 
+def test_skipping_decided_runs_equals_viterbi_over_all_words():
+    draw = np.random.default_rng(4)
+    scores, lengths = draw.normal(size=(30, 4)), np.array([1_500, 0, 2, 498])
+    words = draw.integers(30, size=2_000).repeat(draw.integers(1, 9, 2_000))[:2_000]
+    whole = viterbi.best_paths(scores[words], lengths, viterbi.with_switch_penalty(2.0, 4))
+    assert language.label_words(scores, words, lengths, 2.0).tolist() == whole.tolist()
+
+
 def test_spans_of_mixed_text_are_labelled_and_one_loan_word_is_not(spark, model):
     parts = [written_in("bb", 12), written_in("aa", 40).upper(), "муда", written_in("aa", 9)]
     loan = f"{written_in('aa', 10)} schtzung {written_in('aa', 10)}"

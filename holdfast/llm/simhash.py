@@ -30,6 +30,7 @@ SEED = 42
 _WORD_RULE = word_rule(rb"[\x09-\x0d]", fold_case=True)
 _BYTE_BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(float)
 _INDEX_ROWS = 200_000
+_SHINGLES_AT_ONCE = 100_000
 
 
 def fingerprint(text: ColumnOrName, shingle_words: int = 3) -> Column:
@@ -153,12 +154,14 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     width = np.minimum(words.counts, shingle_words)
     counts = np.where(width > 0, words.counts - width + 1, 0)
     first, owner = ragged.ranges(words.offsets[:-1], counts), ragged.owners(counts)
-    shingles = words.phrases(first, first + width[owner])
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8", len(first))
-    # Counting byte values first takes eight passes over the hashes instead of sixty-four.
-    votes = [
-        np.bincount(owner * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BYTE_BITS
-        for byte in hashes.view(np.uint8).reshape(-1, 8).T
-    ]
-    majority = 2 * np.hstack(votes) > counts[:, None]
+    votes = np.zeros((len(texts), 64))
+    for at in range(0, len(first), _SHINGLES_AT_ONCE):
+        starts, own = first[at : at + _SHINGLES_AT_ONCE], owner[at : at + _SHINGLES_AT_ONCE]
+        shingles = words.phrases(starts, starts + width[own])
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8", len(own))
+        # Counting byte values first takes eight passes over the hashes instead of sixty-four.
+        for place, byte in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
+            values = np.bincount(own * 256 + byte, minlength=256 * len(texts))
+            votes[:, 8 * place : 8 * place + 8] += values.reshape(-1, 256) @ _BYTE_BITS
+    majority = 2 * votes > counts[:, None]
     return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())

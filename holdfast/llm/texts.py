@@ -144,9 +144,10 @@ class Words:
 
     def phrases(self, first: np.ndarray, stop: np.ndarray) -> list[bytes]:
         """The non-empty word ranges from ``first`` up to ``stop``, joined by single spaces."""
-        packed = self.packed.tobytes()
-        starts, ends = self.bounds[first].tolist(), (self.bounds[stop] - 1).tolist()
-        return [packed[start:end] for start, end in zip(starts, ends)]
+        starts, ends = self.bounds[first], self.bounds[stop] - 1
+        origin = starts.min(initial=len(self.packed))
+        packed = self.packed[origin : ends.max(initial=0)].tobytes()
+        return [packed[a:b] for a, b in zip((starts - origin).tolist(), (ends - origin).tolist())]
 
     def byte_spans(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """Two rows: where each non-empty word range starts and ends in its original text."""

@@ -62,7 +62,8 @@ def remove_repeated_passages(
     spans = _duplicate_spans(passages, window_words).groupBy("key")
     key, found = unused_name(docs, "_key"), unused_name(docs, "_spans")
     spans = stored(spans.agg(F.collect_list(F.struct("first", "stop"))).toDF(key, found))
-    marked = lookup(docs.withColumn(key, text_key(text_col)), spans, key)
+    # Sampling for hot keys would take another scan of the texts; adaptive execution splits them.
+    marked = docs.withColumn(key, text_key(text_col)).join(spans, key, "left")
     remove = text_udf(_remove, _RESULT)
     return with_fields(marked, remove(text_col, found)).drop(key, found)
 

@@ -22,6 +22,7 @@ from holdfast.llm import (
     tokens,
     warc,
 )
+from holdfast.llm.texts import text_or_empty
 from holdfast.session import fresh_folder, shared_folder
 from holdfast.sources.inputs import read_table
 
@@ -103,7 +104,7 @@ def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
 
     Shards follow language, source and length, and copies of a text stay together where they fit.
     """
-    payload = F.coalesce("text", F.lit("")).cast("binary")
+    payload = text_or_empty("text").cast("binary")
     dimensions = ("lang", "source", "n_chars")
     manifest = read_table(spark, folder, "documents").select(
         "doc_id",

@@ -1,9 +1,14 @@
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from holdfast.llm import queries, queries_sql
-from tests.helpers import assert_same_rows, copy_tables, sql_rows
+from tests.helpers import assert_same_rows, copy_tables, rows_of, sql_rows
+from tests.llm.corpus import WORKING_NAMES
+
+TABLES = ("documents", "embeddings", "pages", "benchmark")
 
 SCHEMAS = {
     queries.personal_data_report: "doc_id:bigint,n_email:bigint,n_ip:bigint,n_card:bigint,"
@@ -28,8 +33,7 @@ SCHEMAS = {
 
 @pytest.fixture(scope="module")
 def empty_dir(tiny_dir, tmp_path_factory) -> str:
-    names = ("documents", "embeddings", "pages", "benchmark")
-    nothing = {name: f"SELECT * FROM {name} LIMIT 0" for name in names}
+    nothing = {name: f"SELECT * FROM {name} LIMIT 0" for name in TABLES}
     return copy_tables(tiny_dir, tmp_path_factory.mktemp("empty"), **nothing)
 
 
@@ -40,7 +44,8 @@ def damaged_dir(data_dir, tmp_path_factory) -> str:
     def damaged(name: str, key: str, text: str) -> str:
         return f"""
             SELECT * REPLACE (
-                if({key} % 19 = 3, NULL, {key}) AS {key}, if({key} % 23 = 5, NULL, {text}) AS {text})
+                if({key} % 19 = 3, NULL, {key}) AS {key},
+                if({key} % 23 = 5, NULL, {text}) AS {text})
             FROM (FROM {name} UNION ALL FROM {name} WHERE {key} % 11 = 0
                   UNION ALL SELECT * REPLACE ({key} + 1 AS {key}) FROM {name} WHERE {key} % 13 = 0)
         """
@@ -50,6 +55,7 @@ def damaged_dir(data_dir, tmp_path_factory) -> str:
         tmp_path_factory.mktemp("damaged"),
         documents=damaged("documents", "doc_id", "text"),
         benchmark=damaged("benchmark", "item_id", "text"),
+        embeddings=damaged("embeddings", "vec_id", "embedding"),
         pages=damaged("pages", "page_id", "html"),
     )
 
@@ -62,8 +68,20 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, empty_dir, repor
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "damaged_dir"])
-@pytest.mark.parametrize("name", ["contamination_report", "archive_round_trip", "repeated_passages_report"])
+@pytest.mark.parametrize(
+    "name", ["contamination_report", "archive_round_trip", "repeated_passages_report"]
+)
 def test_reports_match_their_sql(spark, request, name, folder):
     folder = request.getfixturevalue(folder)
     expected = sql_rows(folder, getattr(queries_sql, name.upper()))
     assert_same_rows(getattr(queries, name)(spark, folder), expected)
+
+
+@pytest.mark.parametrize("report", SCHEMAS, ids=lambda report: report.__name__)
+def test_extra_columns_and_row_order_change_nothing(spark, damaged_dir, tmp_path, report):
+    outputs = set(re.findall(r"(\w+):", ",".join(SCHEMAS.values())))
+    names = outputs - {"doc_id", "vec_id", "page_id"} | {*WORKING_NAMES, "findings", "hits", "f"}
+    extra = ", ".join(f"""'mine' AS "{name.upper()}" """ for name in sorted(names))
+    cluttered = {table: f"SELECT {extra}, * FROM {table} t ORDER BY hash(t)" for table in TABLES}
+    folder = copy_tables(damaged_dir, tmp_path, **cluttered)
+    assert_same_rows(report(spark, folder), rows_of(report(spark, damaged_dir)))

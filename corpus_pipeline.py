@@ -36,7 +36,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     before = unused_name(docs, "_text_hash")
     marked = docs.withColumn(before, F.xxhash64("text"))
     redacted = pii.redact_personal_data(marked, pii.bootstrap_tagger(docs))
-    length = F.when(F.xxhash64("text") != F.col(before), F.length("text")).otherwise(F.col("n_chars"))
+    length = F.when(F.xxhash64("text") != F.col(before), F.length("text")).otherwise(
+        F.col("n_chars")
+    )
     return redacted.withColumn("n_chars", length).drop(before)
 
 

@@ -33,7 +33,9 @@ _CAPTURE = pa.schema(
         *(field for field in warc.RECORD if field.name != "payload"),
     ]
 )
-_URL = re.compile(r"([a-z][a-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*?)(:[0-9]*)?(/[^?#]*)?(?:\?([^#]*))?(?:#|$)")
+_URL = re.compile(
+    r"([a-z][a-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*?)(:[0-9]*)?(/[^?#]*)?(?:\?([^#]*))?(?:#|$)"
+)
 _DEFAULT_PORTS = {"http": ":80", "https": ":443"}
 
 
@@ -68,7 +70,9 @@ def merge_runs(runs: DataFrame, captures_per_task: int = 200_000) -> DataFrame:
     runs = materialize(runs.select(*_CAPTURE.names))
     cores = runs.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(runs.count() / captures_per_task), cores)
-    slices = runs.repartitionByRange(tasks, *INDEX_ORDER).sortWithinPartitions("archive", "run_position")
+    slices = runs.repartitionByRange(tasks, *INDEX_ORDER).sortWithinPartitions(
+        "archive", "run_position"
+    )
     merged = slices.mapInArrow(_merge, from_arrow_schema(_CAPTURE).add("index_line", "long"))
     return merged.withColumn("index_part", F.spark_partition_id())
 
@@ -76,7 +80,8 @@ def merge_runs(runs: DataFrame, captures_per_task: int = 200_000) -> DataFrame:
 def write_index(index: DataFrame, folder: str) -> None:
     """Write ``merge_runs``' result as CDXJ lines. The files, in name order, are one sorted list."""
     fields = ("url", "record_type", "payload_digest", "archive", "offset", "stored_bytes")
-    index.select(F.concat_ws(" ", "url_key", "timestamp", F.to_json(F.struct(*fields)))).write.text(folder)
+    line = F.concat_ws(" ", "url_key", "timestamp", F.to_json(F.struct(*fields)))
+    index.select(line).write.text(folder)
 
 
 def loser_tree_merge(runs: Sequence[Iterable[T]]) -> Iterator[T]:

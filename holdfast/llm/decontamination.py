@@ -22,7 +22,14 @@ from holdfast.llm import ragged
 from holdfast.llm.fm_index import FmIndex
 from holdfast.llm.frames import with_fields
 from holdfast.llm.spans import replace_spans
-from holdfast.llm.texts import Words, character_positions, text_key, text_or_empty, text_udf, word_rule
+from holdfast.llm.texts import (
+    Words,
+    character_positions,
+    text_key,
+    text_or_empty,
+    text_udf,
+    word_rule,
+)
 from holdfast.operators.keys import union_all
 from holdfast.operators.ordering import Ordering
 from holdfast.operators.skew import lookup
@@ -116,7 +123,8 @@ def _search_blocks(
         windows = docs.sparkSession.sparkContext.broadcast(tuple(_windows_of(items, window)))
         # Every shard is searched for every seed, so shards grow with the block.
         shard_bytes = max(SHARD_BYTES, min(items.nbytes, block_bytes) // 2)
-        return text_udf(partial(_search_shard, windows), _HITS, shard_bytes)(text_col, item_ids, spans)
+        find = text_udf(partial(_search_shard, windows), _HITS, shard_bytes)
+        return find(text_col, item_ids, spans)
 
     *earlier, last = _blocks(benchmark, block_bytes)
     nothing = F.array().cast("array<string>"), F.array().cast(_SPANS)
@@ -125,7 +133,9 @@ def _search_blocks(
     key, fields = unused_name(docs, "_key"), ("item_ids", "hit_spans")
     keyed = docs.withColumn(key, text_key(text_col))
     hits = union_all(
-        materialize(keyed.select(key, search(block, *nothing).alias("hits")).where("hits.n_hit > 0"))
+        materialize(
+            keyed.select(key, search(block, *nothing).alias("hits")).where("hits.n_hit > 0")
+        )
         for block in earlier
     )
     merged = F.struct(*(F.flatten(F.collect_set(f"hits.{field}")).alias(field) for field in fields))
@@ -213,8 +223,10 @@ def _occurrences(windows: _Windows, words: Words) -> tuple[np.ndarray, np.ndarra
     return seeded.repeat(high - low), owner, positions - text_starts[owner]
 
 
-def _item_ids(windows: _Windows, window: np.ndarray, owner: np.ndarray, earlier: pa.Array) -> pa.Array:
-    """Each text's ``earlier`` item ids and those of the windows found in it, distinct and sorted."""
+def _item_ids(
+    windows: _Windows, window: np.ndarray, owner: np.ndarray, earlier: pa.Array
+) -> pa.Array:
+    """Each text's ``earlier`` item ids and those of its windows, distinct and sorted."""
     owner, window = _distinct_pairs(owner, window)
     items = windows.items.take(window)
     owner, item = _distinct_pairs(
@@ -228,7 +240,9 @@ def _item_ids(windows: _Windows, window: np.ndarray, owner: np.ndarray, earlier:
     )
     pairs = pairs.drop_null().group_by(["owner", "id"], use_threads=False).aggregate([])
     pairs = pairs.sort_by([("owner", "ascending"), ("id", "ascending")])
-    return ragged.lists_by_owner(pairs["owner"].to_numpy(), len(earlier), pairs["id"].combine_chunks())
+    return ragged.lists_by_owner(
+        pairs["owner"].to_numpy(), len(earlier), pairs["id"].combine_chunks()
+    )
 
 
 def _distinct_pairs(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

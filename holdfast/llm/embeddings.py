@@ -57,10 +57,11 @@ def near_duplicate_vectors(
     """For each row: its id, ``n_links``, ``component_id`` (its group's smallest id) and ``kept``.
 
     Rows link when their labels and lengths are equal and their cosine, in double precision, reaches
-    ``threshold``. A row links with nothing if its label is null, or its vector is null, empty, zero
-    or has a null or non-finite component. Repeated rows are separate vectors and link with each
-    other. A null id joins its group but never names it, and is not kept. Other columns are not
-    read. ``block_rows`` bounds a task's share of a bucket and never changes the result.
+    ``threshold``; hashing misses a link with a chance of at most ``miss_rate``. A row links with
+    nothing if its label is null, or its vector is null, empty, zero or has a null or non-finite
+    component. Repeated rows are separate vectors and link with each other. A null id joins its
+    group but never names it, and is not kept. Other columns are not read. ``block_rows`` bounds a
+    task's share of a bucket and never changes the result.
     """
     vector, label = F.col(vector_col), F.col(label_col) if label_col else F.lit(0)
     content = F.struct(*(F.xxhash64(F.lit(half), label, vector).alias(half) for half in "ab"))
@@ -165,7 +166,9 @@ def _with_clique(nodes: DataFrame, threshold: float, block_rows: int) -> DataFra
                 numbers, directions = by_length[units.shape[1]]
                 inside = units @ directions.T >= least_cosine
                 inside &= family.to_numpy()[rows, None] == families[numbers]
-                cliques[rows] = np.where(inside.any(axis=1), numbers[inside.argmax(axis=1)], _NO_CLIQUE)
+                cliques[rows] = np.where(
+                    inside.any(axis=1), numbers[inside.argmax(axis=1)], _NO_CLIQUE
+                )
         return pa.array(cliques)
 
     return stored(nodes.withColumn("clique", F.arrow_udf(clique_of, "long")("vector", "family")))
@@ -173,8 +176,12 @@ def _with_clique(nodes: DataFrame, threshold: float, block_rows: int) -> DataFra
 
 def _clique_links(nodes: DataFrame) -> DataFrame:
     members = nodes.where(F.col("clique") != _NO_CLIQUE)
-    cliques = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("weight").alias("total"))
-    return members.join(F.broadcast(cliques), "clique").selectExpr("node", "root", "total - weight AS links")
+    cliques = members.groupBy("clique").agg(
+        F.min("node").alias("root"), F.sum("weight").alias("total")
+    )
+    return members.join(F.broadcast(cliques), "clique").selectExpr(
+        "node", "root", "total - weight AS links"
+    )
 
 
 def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
@@ -196,13 +203,15 @@ def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
         f"ceil(nvl(core.count, 0) / {block_rows}) AS tight",
     )
     visits = lookup(entries.drop("clique"), stored(shared), "bucket", "inner", row_id="node")
-    visits = visits.groupBy("node").agg(F.collect_list(F.struct("table_no", *shared.columns)).alias("visits"))
+    visits = visits.groupBy("node").agg(
+        F.collect_list(F.struct("table_no", *shared.columns)).alias("visits")
+    )
     return (
         nodes.join(visits, "node")
         .selectExpr("node", "clique", "weight", "vector", "codes", "inline(visits)")
         .selectExpr(
             "*",
-            "if(clique = core, loose + pmod(xxhash64(node), tight), pmod(xxhash64(node), loose)) AS own",
+            "if(clique = core, loose + pmod(hash(node), tight), pmod(hash(node), loose)) AS own",
             "explode(sequence(0, loose + if(clique = core, 0, tight) - 1)) AS other",
         )
         .selectExpr(
@@ -214,7 +223,7 @@ def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _verify(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node with links in a tile: their total weight, and a node that it is connected to."""
+    """For each node with links in a tile: their total weight, and a node it is connected to."""
     for held in ragged.whole_groups(batches, "tile", _ROWS_HELD):
         for chosen, units in _unit_vectors(held["vector"]):
             rows = held.drop_columns("vector").take(chosen)
@@ -231,7 +240,7 @@ def _verify(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def _close_pairs(
     rows: pa.RecordBatch, units: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked pairs of each tile. A pair counts only in the first table that brings it together."""
+    """The linked pairs of each tile. A pair counts only in the first table where it meets."""
     tile, side, table_no, clique = map(np.asarray, rows.select(_TILE_COLUMNS).columns)
     codes = rows["codes"].flatten().to_numpy().reshape(len(rows), -1).T.copy()
     bounds = np.append(np.flatnonzero(ragged.run_starts(tile)), len(rows))

@@ -1,4 +1,4 @@
-"""An FM-index over word numbers (Ferragina and Manzini, 2000), searched for many phrases at once."""
+"""An FM-index over word numbers (Ferragina and Manzini, 2000), for many phrases at once."""
 
 from __future__ import annotations
 
@@ -44,7 +44,7 @@ class WaveletTree:
             symbols = np.concatenate([zeros, symbols.compress(is_one)])
 
     def sorted_rank(self, places: np.ndarray, symbols: np.ndarray | None = None) -> np.ndarray:
-        """All smaller symbols, plus the equal ones before each place; by default of the one there."""
+        """All smaller symbols, plus the equal ones before each place; by default its own."""
         for bit, (vector, zeros) in enumerate(self._levels):
             is_one = vector.get(places) if symbols is None else symbols & (1 << bit) != 0
             ones = vector.rank(places)
@@ -69,7 +69,7 @@ class FmIndex:
     def search(self, symbols: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Backward search: two rows that bound the suffixes starting with each phrase.
 
-        Phrase ``i`` is the ``lengths[i]`` symbols before ``ends[i]``. An absent one has equal bounds.
+        Phrase ``i`` is the ``lengths[i]`` symbols before ``ends[i]``. If absent, its bounds meet.
         """
         bounds = np.repeat([[0], [self._size]], len(ends), axis=1)
         alive = np.arange(len(ends))

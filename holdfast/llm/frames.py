@@ -50,7 +50,9 @@ def bounded_sample(rows: DataFrame, limit: int, key: Column, *columns: Column) -
     rows between them, so what they hand on does not grow with the table.
     """
     draw = hash_share(key)
-    drawn = rows.where(draw < 2 * limit / max(rows.count(), 1)).select(draw.alias("_draw"), *columns)
+    drawn = rows.where(draw < 2 * limit / max(rows.count(), 1)).select(
+        draw.alias("_draw"), *columns
+    )
     return drawn.distinct().orderBy(*drawn.columns).limit(limit).drop("_draw").collect()
 
 

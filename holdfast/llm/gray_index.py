@@ -19,7 +19,7 @@ _MAX_FRONTIER = 1 << 17
 
 
 class _Level(NamedTuple):
-    """Per node: the bits it decides, their values, its first leaf, and the offsets of its children."""
+    """Per node: the bits it decides, their values, its first leaf, and its children's offsets."""
 
     mask: np.ndarray
     pattern: np.ndarray
@@ -56,7 +56,7 @@ class GrayIndex:
         self._levels.append(level)
 
     def close_pairs(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions in ``leaves`` of each bucket's pairs within ``max_distance``, in bounded lots."""
+        """Positions in ``leaves`` of each bucket's pairs within ``max_distance``, lot by lot."""
         everyone = np.arange(len(self.leaves))
         pending = [(len(self._levels) - 1, everyone, self._tree, np.zeros(len(everyone), np.uint8))]
         while pending:

@@ -68,7 +68,7 @@ _RESULT = "lang_pred string, score double, lang_spans array<struct<lang:string,s
 
 
 class LanguageModel(NamedTuple):
-    """``weights`` are log ratios by (hashed n-gram, language); ``scripts`` one bit set per language."""
+    """Log-ratio ``weights`` by (hashed n-gram, language), and each language's script bits."""
 
     languages: list[str]
     weights: np.ndarray
@@ -81,7 +81,7 @@ def fit_languages(
     lang_col: str = "lang",
     texts_per_language: int = 10_000,
 ) -> LanguageModel:
-    """Count n-grams and scripts in a hash sample of about ``texts_per_language`` texts per language.
+    """Count n-grams and scripts in a sample of about ``texts_per_language`` texts per language.
 
     Rows with a null language teach nothing. Counting runs on the executors, and the model is half a
     megabyte per language, for at most ``MAX_LANGUAGES``.
@@ -158,7 +158,9 @@ def label_words(
     leads = np.ptp(np.sort(scores, axis=1)[:, -2:], axis=1)[words]
     favourite = scores.argmax(axis=1)[words]
     runs = np.flatnonzero(ragged.run_starts(ragged.owners(lengths) * scores.shape[1] + favourite))
-    decided = np.where(np.add.reduceat(leads, runs) > 2 * switch_penalty, favourite[runs], viterbi.UNKNOWN)
+    decided = np.where(
+        np.add.reduceat(leads, runs) > 2 * switch_penalty, favourite[runs], viterbi.UNKNOWN
+    )
     known = decided.repeat(np.diff(runs, append=len(words)))
     step = viterbi.with_switch_penalty(switch_penalty, scores.shape[1])
     return viterbi.fill_paths(known, scores[words[known == viterbi.UNKNOWN]], lengths, step)
@@ -217,7 +219,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _score_vocabulary(
     model: LanguageModel, vocabulary: pa.Array
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per word: its score in each language, its letters, and whether any language has its script."""
+    """Per word: its score in each language, its letters, and whether its script is known."""
     spelling, size = _Spelling(vocabulary), len(vocabulary)
     scores = np.zeros((size, len(model.languages)), np.float32)
     for word, gram in spelling.grams():
@@ -228,7 +230,9 @@ def _score_vocabulary(
     shared = np.bitwise_count(scripts[:, None] & model.scripts)
     candidate = shared == shared.max(axis=1, keepdims=True)
     best = np.where(candidate, scores, -np.inf).max(axis=1, keepdims=True)
-    scores = np.where(candidate, np.maximum((scores - best) / _LONGEST_GRAM, -_MAX_LEAD), _RULED_OUT)
+    scores = np.where(
+        candidate, np.maximum((scores - best) / _LONGEST_GRAM, -_MAX_LEAD), _RULED_OUT
+    )
     return scores, np.bincount(spelling.letter_word, minlength=size), shared.any(axis=1)
 
 

@@ -25,7 +25,9 @@ class ReferenceBlock:
 
     def longest_matches(self, places: np.ndarray) -> np.ndarray:
         """How many words from each place on also stand at some other place of the block."""
-        return np.maximum(self.shared_with_neighbour(places, -1), self.shared_with_neighbour(places, 1))
+        return np.maximum(
+            self.shared_with_neighbour(places, -1), self.shared_with_neighbour(places, 1)
+        )
 
     def shared_with_neighbour(self, places: np.ndarray, side: int) -> np.ndarray:
         """The common prefix with the suffix just before (-1) or after (1) in sorted order."""

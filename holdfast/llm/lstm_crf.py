@@ -74,7 +74,9 @@ def tag_scores(network: Network, symbols: np.ndarray, lengths: np.ndarray) -> It
         yield np.stack([of_tag[in_text] for of_tag in cores.transpose(1, 2, 0)])
 
 
-def decode(scores: Iterable[np.ndarray], lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+def decode(
+    scores: Iterable[np.ndarray], lengths: np.ndarray, transitions: np.ndarray
+) -> np.ndarray:
     """The best tag path through each whole text, which reconciles the windows at their seams.
 
     Where tag 0 leads by more than any two transitions could make up, the best path must take it.
@@ -182,7 +184,7 @@ def train(
     rate: float = 0.03,
     seed: int = 0,
 ) -> Network:
-    """Fit a network with Adam on windows of a tagged stream, half of them around a tagged symbol."""
+    """Fit a network with Adam on windows of a tagged stream, half of them around a span."""
     random = np.random.default_rng(seed)
     network = initial_network(random, tag_count, hidden, embedding)
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))

@@ -22,7 +22,9 @@ from holdfast.sources.inputs import literal_rows
 # The pieces of one sequence, in order: each length and how many pieces of it follow each other.
 Pattern = tuple[tuple[int, int], ...]
 
-_SLOT = dict.fromkeys(("length", "first_rank", "stop_rank", "copies", "sequence", "offset"), "bigint")
+_SLOT = dict.fromkeys(
+    ("length", "first_rank", "stop_rank", "copies", "sequence", "offset"), "bigint"
+)
 
 
 def plan_patterns(histogram: Mapping[int, int], max_tokens: int) -> list[tuple[Pattern, int]]:
@@ -98,7 +100,7 @@ def assemble_sequences(placed: DataFrame, max_tokens: int, pad_id: int = 0) -> D
 
 
 def _slots(patterns: Sequence[tuple[Pattern, int]]) -> Iterator[dict]:
-    """For each length of each pattern: the ranks that it takes, and where the first of them goes."""
+    """For each length of each pattern: the ranks that it takes, and where the first one goes."""
     taken, sequence = Counter(), 0
     for pattern, count in patterns:
         offset = 0

@@ -66,7 +66,9 @@ def bootstrap_tagger(
     """Train without annotations, on weakly labelled excerpts of at most ``max_excerpts`` texts."""
     text = text_or_empty(text_col)
     first = F.pmod(F.hash(text), F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(1)))
-    excerpts = [row.excerpt for row in bounded_sample(docs, max_excerpts, text, _excerpt(text, first))]
+    excerpts = [
+        row.excerpt for row in bounded_sample(docs, max_excerpts, text, _excerpt(text, first))
+    ]
     return train_tagger(weakly_labelled(excerpts, 2 * max_excerpts), steps)
 
 

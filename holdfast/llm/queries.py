@@ -1,4 +1,4 @@
-"""The corpus operators applied to a folder of tables, each reduced to a compact, comparable report."""
+"""The corpus operators applied to a folder of tables, each reduced to a compact report."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Per vector: its links at a cosine of 0.98 within its label, its group, and whether it stays."""
+    """Per vector: its links at a cosine of 0.98 within its label, its group, and if it stays."""
     return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
 
 
@@ -78,7 +78,9 @@ def packed_pieces(docs: DataFrame, with_ids: bool = False) -> DataFrame:
     return placed.select(*described, "sequence_id", "offset", *ids)
 
 
-def archive_round_trip(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+def archive_round_trip(
+    spark: SparkSession, folder: str, output_dir: str | None = None
+) -> DataFrame:
     """Archive the pages, and list each one's record from the merged index of those archives.
 
     The archives go to ``output_dir``, by default a fresh folder in the cluster's shared one.
@@ -117,7 +119,13 @@ def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
         manifest, dimensions, ("doc_id", "text_hash"), shards=SHARDS, group_col="text_hash"
     )
     return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
@@ -136,7 +144,9 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
     docs = read_table(spark, folder, "documents").withColumn("held_out", fold == 2)
     model = language.fit_languages(docs.where("NOT held_out"))
-    return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    return language.identify_languages(docs, model).select(
+        "doc_id", "held_out", "lang_pred", "score"
+    )
 
 
 def _findings_report(docs: DataFrame, kinds: Iterable[str]) -> DataFrame:

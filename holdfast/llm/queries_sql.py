@@ -38,7 +38,8 @@ WITH payloads AS (
     FROM pages
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
-    if(is_revisit, 'revisit', 'response') AS record_type, if(is_revisit, original, NULL) AS refers_to
+    if(is_revisit, 'revisit', 'response') AS record_type,
+    if(is_revisit, original, NULL) AS refers_to
 FROM payloads
 """
 
@@ -54,7 +55,8 @@ WITH split AS MATERIALIZED (
 ), counted AS (
     SELECT row_no, word, place, count(phrase) OVER (PARTITION BY phrase) > 1 AS repeats FROM windows
 ), covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 34 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY row_no ORDER BY place ROWS 34 PRECEDING) AS removed
     FROM counted
 ), totals AS (
     SELECT row_no, count(*) FILTER (removed) AS n_removed,

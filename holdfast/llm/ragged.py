@@ -65,7 +65,9 @@ def lists_by_owner(owner: np.ndarray, count: int, values: pa.Array) -> pa.ListAr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, rows: int
+) -> Iterator[pa.RecordBatch]:
     """Recut batches sorted by ``key`` to about ``rows`` rows each, never within a key."""
     held = None
     for batch in batches:

@@ -1,7 +1,8 @@
 """Secrets: fixed rules, plus character Markov models that tell random strings from identifiers.
 
 Two first-order models are counted from labelled samples. A token's score is the log-likelihood
-ratio between them, so a long word or ``camelCaseName`` passes and a key of the same length does not.
+ratio between them, so a long word or ``camelCaseName`` passes and a key of the same length does
+not.
 """
 
 from __future__ import annotations
@@ -81,7 +82,9 @@ def labelled_samples(
     """
     text = text_or_empty(text_col)
     first = F.pmod(F.hash(text), F.greatest(F.length(text) - _EXCERPT_CHARS, F.lit(1)))
-    rows = bounded_sample(docs, max_texts, text, F.substring(text, first + 1, _EXCERPT_CHARS).alias("t"))
+    rows = bounded_sample(
+        docs, max_texts, text, F.substring(text, first + 1, _EXCERPT_CHARS).alias("t")
+    )
     words = [word.lower() for row in rows for word in re.findall(r"\b[A-Za-z][a-z]+\b", row.t)]
     draw, samples = random.Random(0), []
     for _ in range(per_class):
@@ -129,9 +132,10 @@ def find_secrets(
     """Add ``output_col``: the text's findings, ordered by start and then by kind as in ``KINDS``.
 
     Every match of ``RULES`` is kept; an assignment's span includes its key word. Kind ``random`` is
-    added for tokens outside those that have ``min_length`` characters, a letter among them, and score ``min_bits``. Null
-    and empty texts have no findings, and long ones are read whole. Each row is judged alone,
-    repeated or not. Other columns pass through, except one named ``output_col``.
+    added for tokens outside those that have ``min_length`` characters, a letter among them, and
+    score ``min_bits``. Null and empty texts have no findings, and long ones are read whole. Each
+    row is judged alone, repeated or not. Other columns pass through, except one named
+    ``output_col``.
     """
     find = text_udf(partial(_findings, log_ratios, min_length, min_bits), FINDINGS)
     return docs.withColumn(output_col, find(text_col))
@@ -156,7 +160,9 @@ def _step_probabilities(counts: np.ndarray) -> np.ndarray:
     return (1 - _BACK_OFF) * after + _BACK_OFF * anywhere
 
 
-def _findings(log_ratios: np.ndarray, min_length: int, min_bits: float, texts: pa.Array) -> pa.Array:
+def _findings(
+    log_ratios: np.ndarray, min_length: int, min_bits: float, texts: pa.Array
+) -> pa.Array:
     found: dict[int, list[Finding]] = {}
     for kind, (pattern, shortest) in RULES.items():
         for at, text in texts_matching(texts, pattern):

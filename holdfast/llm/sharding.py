@@ -81,7 +81,9 @@ def assign_shards(
     heaviest = max(max_group_share * total / shards, largest)
     rows = _with_unit(rows, unit, identity, group_col, size, heaviest)
     point = F.array(*(F.min(_scaled(*axis)) for axis in zip(positions, lows, highs)))
-    units = rows.groupBy(F.col(unit).alias("unit")).agg(F.sum(size).alias("weight"), point.alias("point"))
+    units = rows.groupBy(F.col(unit).alias("unit")).agg(
+        F.sum(size).alias("weight"), point.alias("point")
+    )
     units = units.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
     for _ in range((shards - 1).bit_length()):
         units = _split_level(materialize(units))
@@ -91,7 +93,7 @@ def assign_shards(
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:
-    """Write one Parquet file per shard, in slot order, under a ``folder`` that does not yet exist."""
+    """Write one Parquet file per shard, in slot order, under a new ``folder``."""
     in_order = placed.repartition("shard").sortWithinPartitions("shard", "slot")
     in_order.write.parquet(folder, partitionBy="shard")
 
@@ -110,14 +112,21 @@ def _scaled(position: Column, low: float | None, high: float | None) -> Column:
 
 
 def _with_unit(
-    rows: DataFrame, name: str, identity: Sequence[str], group: str | None, size: Column, limit: float
+    rows: DataFrame,
+    name: str,
+    identity: Sequence[str],
+    group: str | None,
+    size: Column,
+    limit: float,
 ) -> DataFrame:
     """Add the key of what moves as one: a group that weighs up to ``limit``, or else a row."""
     if group is None:
         return rows.withColumn(name, F.xxhash64(*identity))
     weight = unused_name(rows, "_weight")
     rows = rows.withColumn(name, F.xxhash64(group))
-    heavy = materialize(rows.groupBy(name).agg(F.sum(size).alias(weight)).where(F.col(weight) > limit))
+    heavy = materialize(
+        rows.groupBy(name).agg(F.sum(size).alias(weight)).where(F.col(weight) > limit)
+    )
     key = F.when(F.col(weight).isNull(), F.col(name)).otherwise(F.xxhash64(name, *identity))
     return materialize(lookup(rows, heavy, name).withColumn(name, key).drop(weight))
 
@@ -142,7 +151,8 @@ def _split_level(units: DataFrame) -> DataFrame:
         "widest.weight / leaves * (leaves div 2) AS needed",
     )
     cell = F.floor(F.try_divide(F.get("point", "axis") - F.col("low"), "width") * _CELLS)
-    order = F.shiftleft(F.coalesce(cell, F.lit(0)), _TIE_BITS) + F.pmod("unit", F.lit(1 << _TIE_BITS))
+    tie_break = F.pmod("unit", F.lit(1 << _TIE_BITS))
+    order = F.shiftleft(F.coalesce(cell, F.lit(0)), _TIE_BITS) + tie_break
     for shift in (2 * _BIN_BITS, _BIN_BITS, 0):
         cuts = _for_all_tasks(cuts)
         bins = (

@@ -108,7 +108,12 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, max_bucket: i
 
 
 def _group(
-    docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int, max_bucket: int
+    docs: DataFrame,
+    id_col: str,
+    text_col: str,
+    shingle_words: int,
+    max_distance: int,
+    max_bucket: int,
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's key and fingerprint; and each fingerprint's root and its group's leading row."""
     members = materialize(
@@ -122,20 +127,24 @@ def _group(
     links = close_fingerprints(classes.select("fingerprint"), max_distance, max_bucket)
     roots = connected_components(links).toDF("fingerprint", "root")
     rooted = materialize(
-        classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+        classes.join(roots, "fingerprint", "left").withColumn(
+            "root", F.coalesce("root", "fingerprint")
+        )
     )
     leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"))
     return members, lookup(rooted.drop("leader"), materialize(leaders), "root")
 
 
 def _deal(rows: DataFrame, masks: Sequence[int], parts: int) -> DataFrame:
-    """Copy each row once per part of its ``free`` bits, into the bucket that fixes that part too."""
+    """Copy each row once per part of its ``free`` bits, into the bucket that fixes that part."""
     entries = []
     for mask in masks:
         bits = np.int64(1) << np.flatnonzero(mask >> np.arange(64) & 1)
         remaining = [mask & ~int(part.sum()) for part in np.array_split(bits, parts)]
         entries += [F.lit(mask).cast("long"), F.lit(remaining).cast("array<long>")]
-    dealt = rows.select("fingerprint", F.explode(F.create_map(*entries)[F.col("free")]).alias("free"))
+    dealt = rows.select(
+        "fingerprint", F.explode(F.create_map(*entries)[F.col("free")]).alias("free")
+    )
     return dealt.withColumn("bucket", F.expr("xxhash64(free, fingerprint & ~free)"))
 
 

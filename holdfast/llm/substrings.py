@@ -79,13 +79,20 @@ def _shared_passages(texts: DataFrame, window: int, passages_per_anchor: int) ->
     shared = stored(counts.where("uses > 1").select("anchor", ways))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("key", "first"), "ways")).alias("block")
     passage = F.struct("first", "stop", block, (F.col("ways") > 1).alias("is_split"))
-    wanted = lookup(anchors, shared, "anchor", "inner").groupBy("key").agg(F.collect_set(passage).alias("wanted"))
+    wanted = (
+        lookup(anchors, shared, "anchor", "inner")
+        .groupBy("key")
+        .agg(F.collect_set(passage).alias("wanted"))
+    )
 
     # Two copies of a text already match in full, and all copies share one key and result.
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     sources = texts.withColumn("copy", copy).where("copy <= 2").join(stored(wanted), "key")
-    cut = sources.select("key", "wanted", text_udf(_cut, "array<string>")("text", "wanted").alias("text"))
-    return cut.select("key", F.inline(F.arrays_zip("wanted", "text"))).select("key", "wanted.*", "text")
+    return (
+        sources.withColumn("text", text_udf(_cut, "array<string>")("text", "wanted"))
+        .select("key", F.inline(F.arrays_zip("wanted", "text")))
+        .select("key", "wanted.*", "text")
+    )
 
 
 def _duplicate_spans(passages: DataFrame, window: int) -> DataFrame:
@@ -146,11 +153,13 @@ def _cut(texts: pa.Array, wanted: pa.Array) -> pa.Array:
     words = Words.split(texts, _WORD_RULE)
     owner, first, stop = _word_ranges(wanted)
     passages = words.phrases(words.offsets[owner] + first, words.offsets[owner] + stop)
-    return ragged.lists_by_owner(owner, len(texts), pa.array(passages, pa.binary()).view(pa.string()))
+    return ragged.lists_by_owner(
+        owner, len(texts), pa.array(passages, pa.binary()).view(pa.string())
+    )
 
 
 def _parse_blocks(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's duplicate spans, and then, with digests, the distinct windows of split anchors."""
+    """Each block's duplicate spans, and the digests of the distinct windows of split anchors."""
     for rows in ragged.whole_groups(batches, "block", _PASSAGES_PER_BLOCK):
         words = Words.split(rows["text"].cast(pa.large_string()), _WORD_RULE)
         block = ReferenceBlock(words.encoded()[0], words.offsets)

@@ -32,7 +32,7 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sorted_with_moves(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and where they came from. Packed into one word, both sort several times faster."""
+    """Sorted keys and where they came from. Packed into one word, they sort much faster."""
     bits = len(keys).bit_length()
     if int(keys.max()).bit_length() + bits > 63:
         moves = np.argsort(keys)

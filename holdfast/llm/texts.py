@@ -99,7 +99,7 @@ def character_positions(texts: pa.Array, owner: np.ndarray, positions: np.ndarra
 
 
 def word_rule(separators: bytes, fold_case: bool = False) -> bytes:
-    """A byte table that turns the pattern ``separators`` into spaces, and optionally A-Z into a-z."""
+    """A byte table that turns the pattern ``separators`` into spaces, and may fold A-Z to a-z."""
     table = re.sub(separators, b" ", bytes(range(256)))
     return table.lower() if fold_case else table
 

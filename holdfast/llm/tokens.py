@@ -57,7 +57,9 @@ def token_pieces(
     cutter = _Cutter(definition, _is_word_local(json.loads(definition.value)), max_tokens, end_id)
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    pieces = texts.mapInArrow(cutter.pieces, StructType([texts.schema["id"], *StructType.fromDDL(_PIECE)]))
+    pieces = texts.mapInArrow(
+        cutter.pieces, StructType([texts.schema["id"], *StructType.fromDDL(_PIECE)])
+    )
     return pieces.withColumnRenamed("id", id_col)
 
 
@@ -107,7 +109,9 @@ class _Cutter:
             texts = batch["text"].cast(pa.large_string())
             for chunk in ragged.slices(raw_bytes(texts)[1], BATCH_BYTES):
                 own, names = texts[chunk], batch["id"][chunk]
-                encode = self._word_encoder(own) if self._by_word else lambda at: self._encode(own[at])
+                encode = (
+                    self._word_encoder(own) if self._by_word else lambda at: self._encode(own[at])
+                )
                 for part in ragged.slices(raw_bytes(own)[1], _OUTPUT_BYTES):
                     yield self._cut(names[part], *encode(part))
             release_memory()
@@ -125,12 +129,14 @@ class _Cutter:
         """All the texts' ids in one array, and each text's offset in it."""
         ids = [np.zeros(0, "<u4")]
         for part in ragged.slices(raw_bytes(texts)[1], 1 << 18):
-            encoded = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
+            encoded = self._tokenizer.encode_batch_fast(
+                texts[part].to_pylist(), add_special_tokens=False
+            )
             ids += [np.array(encoding.ids, "<u4") for encoding in encoded]
         return np.concatenate(ids), np.cumsum([len(own) for own in ids])
 
     def _word_encoder(self, texts: pa.Array) -> Callable[[slice], tuple[np.ndarray, np.ndarray]]:
-        """``_encode`` for a slice of the texts, from the ids of each distinct word and its space."""
+        """``_encode`` for a slice of the texts, from the ids of their distinct words."""
         data, offsets = raw_bytes(texts)
         is_cut = _word_ends(data)
         is_cut[offsets] = True
@@ -143,7 +149,8 @@ class _Cutter:
         ids, _ = self._encode(binaries(spelled, bounds[apart]).view(pa.large_string()))
         first = ragged.offsets_of(self._token_bytes[ids]).searchsorted(bounds)
 
-        numbers, sizes, text_words = words.indices.to_numpy(), np.diff(first), cuts.searchsorted(offsets)
+        numbers, sizes = words.indices.to_numpy(), np.diff(first)
+        text_words = cuts.searchsorted(offsets)
 
         def encode(part: slice) -> tuple[np.ndarray, np.ndarray]:
             ends = text_words[part.start : part.stop + 1]

@@ -44,8 +44,10 @@ def best_paths(scores: np.ndarray, lengths: np.ndarray, step: Step) -> np.ndarra
     return paths
 
 
-def fill_paths(known: np.ndarray, scores: np.ndarray, lengths: np.ndarray, step: Step) -> np.ndarray:
-    """``best_paths`` when most labels are ``known``; the others are ``UNKNOWN`` and have ``scores``.
+def fill_paths(
+    known: np.ndarray, scores: np.ndarray, lengths: np.ndarray, step: Step
+) -> np.ndarray:
+    """``best_paths`` when most labels are ``known``; only the ``UNKNOWN`` ones have ``scores``.
 
     Known labels cut the sequences into independent stretches, so only the unknown places and their
     neighbours are searched, and a very long sequence costs no more steps than its longest stretch.

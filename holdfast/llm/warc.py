@@ -78,7 +78,9 @@ def write_archives(
     )
     large = captures.where(F.length("payload") >= min_revisit_bytes)
     large = materialize(large.select("capture", "capture.content"))
-    originals = large.groupBy("content").agg(F.max("capture").alias("original"), F.count("*").alias("n"))
+    originals = large.groupBy("content").agg(
+        F.max("capture").alias("original"), F.count("*").alias("n")
+    )
     revisits = (
         lookup(large, materialize(originals.where("n > 1")), "content", "inner")
         .where("NOT capture.page_id <=> original.page_id")
@@ -166,7 +168,8 @@ def _records(path: str, archive: memoryview) -> Iterator[dict]:
     try:
         for offset, size, headers, block in warc_format.decode_records(archive):
             if headers.get("warc-type") in ("response", "revisit"):
-                yield {"archive": path, "offset": offset, "stored_bytes": size} | _fields(headers, block)
+                place = {"archive": path, "offset": offset, "stored_bytes": size}
+                yield place | _fields(headers, block)
     except ValueError as error:
         raise ValueError(f"{path}: {error}") from error
 

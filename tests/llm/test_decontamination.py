@@ -42,7 +42,9 @@ def test_hits_items_and_verdicts_whatever_the_block_size(spark, block_bytes):
         f"{window} {prose(1, 248)}",
         f"{ITEM} and {ITEM}",
     ]
-    items = [(10, ITEM), (9, "short item"), (2, window), (2, window), (None, "and"), (7, None), (8, "?!")]
+    items = [
+        (10, ITEM), (9, "short item"), (2, window), (2, window), (None, "and"), (7, None), (8, "?!")
+    ]
     found = decontamination.find_contamination(
         documents(spark, texts).coalesce(1), benchmark(spark, *items), block_bytes=block_bytes
     )
@@ -61,7 +63,9 @@ def test_hits_items_and_verdicts_whatever_the_block_size(spark, block_bytes):
 def test_every_window_of_a_long_item_is_found_on_its_own(spark):
     words = [f"w{number}" for number in range(60)]
     texts = [" ".join(words[at : at + length]) for length in (13, 12) for at in range(48)]
-    found = decontamination.find_contamination(documents(spark, texts), benchmark(spark, (1, " ".join(words))))
+    found = decontamination.find_contamination(
+        documents(spark, texts), benchmark(spark, (1, " ".join(words)))
+    )
     assert [row.n_hit for row in found.collect()] == [13] * 48 + [0] * 48
 
 

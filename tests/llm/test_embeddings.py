@@ -21,10 +21,14 @@ def test_links_and_groups_equal_a_comparison_of_all_pairs(spark, block_rows):
     # Two tight groups of near copies lie inside that cloud, and partly link with each other.
     tight = vectors[:200].mean(axis=0) + draw.normal(0, 0.1, (2, 24)).repeat(120, axis=0)
     tight += draw.normal(0, 0.04, tight.shape)
-    vectors = np.vstack([vectors, tight, vectors[:40], tight[:9], 2 * vectors[:5]]).astype(np.float32)
+    vectors = np.vstack(
+        [vectors, tight, vectors[:40], tight[:9], 2 * vectors[:5]]
+    ).astype(np.float32)
     labels = draw.integers(2, size=len(vectors))
     units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(
+        len(units), dtype=bool
+    )
     groups = smallest_reachable(range(len(units)), np.argwhere(linked).tolist())
     expected = [(at, linked[at].sum(), root, at == root) for at, root in groups.items()]
 
@@ -48,7 +52,9 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     alone = [(at, 0, at, True) for at, _, _ in records]
     records += [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (None, [1e30, 2e30], 1), (None, None, 1)]
     rows = with_bystanders(frame(spark, SCHEMA, records), "n_links", "kept", "vector", "content")
-    expected = [*alone, (30, 2, 30, True), (30, 2, 30, True), (None, 2, 30, False), (None, 0, None, False)]
+    expected = [
+        *alone, (30, 2, 30, True), (30, 2, 30, True), (None, 2, 30, False), (None, 0, None, False)
+    ]
     found = map(tuple, embeddings.near_duplicate_vectors(rows).collect())
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 

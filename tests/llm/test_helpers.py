@@ -62,7 +62,9 @@ def test_viterbi_finds_the_best_of_all_paths(uniform):
 @given(st.lists(st.integers(0, 9), max_size=40), st.integers(1, 7), st.integers(1, 9))
 def test_recut_batches_keep_each_key_whole(keys, batch_rows, limit):
     rows = pa.table({"key": pa.array(sorted(keys), pa.int64())})
-    parts = [b["key"].to_pylist() for b in ragged.whole_groups(rows.to_batches(batch_rows), "key", limit)]
+    parts = [
+        b["key"].to_pylist() for b in ragged.whole_groups(rows.to_batches(batch_rows), "key", limit)
+    ]
     assert sum(parts, []) == sorted(keys)
     assert sum(len(set(part)) for part in parts) == len(set(keys))
     assert all(len(part) <= limit or len(set(part)) == 1 for part in parts)

@@ -63,7 +63,9 @@ def test_odd_and_repeated_rows_are_judged_alone(spark, model):
 
 
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark):
-    docs = frame(spark, "text string, lang string", [("some words", None), ("12", None), (None, None)])
+    docs = frame(
+        spark, "text string, lang string", [("some words", None), ("12", None), (None, None)]
+    )
     model = language.fit_languages(docs)
     assert {row.lang_pred for row in language.identify_languages(docs, model).collect()} == {"und"}
     assert [row.text for row in language.keep_identified(docs, model).collect()] == ["some words"]

@@ -39,9 +39,13 @@ def sequence_lengths(pieces: list[dict]) -> list[int]:
 def test_pieces_hold_exactly_the_tokenizers_ids(spark, name):
     draw = random.Random(1)
     parts = [*"  \n\n\t\r.,'é中😀  　\x85\x1f7", "the", "'s", "'ll", "<|endoftext|>"]
-    texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(1_500))]
+    texts = [
+        *ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(1_500))
+    ]
     found = defaultdict(list)
-    for piece in sorted(tokens.token_pieces(documents(spark, texts), 16, tokenizer_file(name)).collect()):
+    for piece in sorted(
+        tokens.token_pieces(documents(spark, texts), 16, tokenizer_file(name)).collect()
+    ):
         assert piece.start == len(found[piece.doc_id]) and 0 < piece.length <= 16
         found[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     assert list(found.values()) == plain_ids(texts, name)
@@ -75,7 +79,9 @@ def test_repeated_and_unnamed_pieces_are_packed_and_assembled(spark):
     rows = rows_of(placed)
     assert_bystanders_kept(rows)
     assert sequence_lengths(rows) == [8] * 43
-    sequences = {row.sequence_id: row.ids for row in packing.assemble_sequences(placed, 8).collect()}
+    sequences = {
+        row.sequence_id: row.ids for row in packing.assemble_sequences(placed, 8).collect()
+    }
     assert sorted(b"".join(sequences.values())) == sorted(b"".join(record[3] for record in records))
 
 
@@ -101,7 +107,9 @@ def test_the_layout_covers_every_id_once_with_little_padding(spark, data_dir):
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
         own, start = ids[piece["doc_id"]], covered[piece["doc_id"]]
         assert (piece["start"], piece["doc_tokens"]) == (start, len(own))
-        assert piece["ids_crc32"] == zlib.crc32(np.array(own[start : start + piece["length"]], "<u4"))
+        assert piece["ids_crc32"] == zlib.crc32(
+            np.array(own[start : start + piece["length"]], "<u4")
+        )
         covered[piece["doc_id"]] += piece["length"]
     assert covered == {doc: len(own) for doc, own in ids.items()}
     lengths = sequence_lengths(pieces)

@@ -16,7 +16,14 @@ from holdfast.llm import lstm_crf, pii, queries, viterbi
 from holdfast.llm.pii_examples import weakly_labelled
 from holdfast.llm.pii_rules import match_rules
 from tests.helpers import frame, plan_of, rows_of
-from tests.llm.corpus import ODD_TEXTS, assert_bystanders_kept, documents, prose, table, with_bystanders
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_bystanders_kept,
+    documents,
+    prose,
+    table,
+    with_bystanders,
+)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -45,7 +52,11 @@ def tagger(spark):
 
 
 @settings(max_examples=1_500)
-@given(st.lists(st.sampled_from([*"a@.-_+ (é07", "b.c", "1.2", "256", "0001", "4111 1111", "11111111"])))
+@given(
+    st.lists(
+        st.sampled_from([*"a@.-_+ (é07", "b.c", "1.2", "256", "0001", "4111 1111", "11111111"])
+    )
+)
 def test_the_rules_match_their_plain_patterns(parts):
     text = "".join(parts)
     assert [finding[:3] for finding in match_rules(text)] == plain_matches(text)
@@ -76,7 +87,11 @@ def test_decoding_only_the_doubtful_stretches_equals_viterbi_over_whole_texts():
     scores = draw.normal(size=(4, lengths.sum()))
     scores[0] += draw.choice([0, 3, 12], lengths.sum())
     whole = viterbi.best_paths(scores.T, lengths, viterbi.with_transitions(moves))
-    assert whole.any() and lstm_crf.decode(np.array_split(scores, 3, axis=1), lengths, moves).tolist() == whole.tolist()
+    assert (
+        whole.any()
+        and lstm_crf.decode(np.array_split(scores, 3, axis=1), lengths, moves).tolist()
+        == whole.tolist()
+    )
 
 
 def test_scores_do_not_depend_on_the_other_texts_of_a_batch(tagger):
@@ -124,14 +139,18 @@ def test_redaction_touches_only_the_findings_of_odd_and_repeated_rows(spark, tag
 
 def test_a_tagger_learns_a_new_layout_from_annotated_texts(spark):
     def example(seed: int) -> tuple:
-        head, value = prose(seed, 50) + " ", f"{seed % 89 + 10}/{seed * 7919 % 900 + 100}/{seed + 10_000}"
+        head, value = (
+            prose(seed, 50) + " ", f"{seed % 89 + 10}/{seed * 7919 % 900 + 100}/{seed + 10_000}"
+        )
         span = {"kind": "phone", "start": len(head), "end": len(head + value)}
         return f"{head}{value} {prose(-seed, 20)}", [span]
 
     schema = "text string, spans array<struct<kind:string,start:int,end:int>>"
     labelled = frame(spark, schema, [*map(example, range(300)), (None, None), ("plain", [])])
     learned = pii.fit_tagger(labelled, steps=150)
-    rows = rows_of(pii.find_personal_data(frame(spark, schema, map(example, range(400, 420))), learned))
+    rows = rows_of(
+        pii.find_personal_data(frame(spark, schema, map(example, range(400, 420))), learned)
+    )
     assert all(row["findings"] == [row["spans"][0] | {"by_rule": False}] for row in rows)
 
 

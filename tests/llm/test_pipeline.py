@@ -16,7 +16,9 @@ def write_tables(spark, folder, records) -> str:
     docs = [(at, text, "aa" if at != 2 else None, None, len(text or "")) for at, text in records]
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
     with_bystanders(frame(spark, schema, docs)).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, "item_id bigint, text string", [(0, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
+    frame(spark, "item_id bigint, text string", [(0, ITEM)]).write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 

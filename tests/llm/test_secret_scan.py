@@ -13,12 +13,21 @@ import pytest
 
 from holdfast.llm import queries, secret_scan
 from tests.helpers import frame, plan_of, rows_of
-from tests.llm.corpus import ODD_TEXTS, assert_bystanders_kept, documents, prose, table, with_bystanders
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_bystanders_kept,
+    documents,
+    prose,
+    table,
+    with_bystanders,
+)
 
 
 def plain_matches(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
+    found = [
+        ("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8
+    ]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(found, key=lambda match: match[1])
@@ -31,13 +40,17 @@ def log_ratios(spark):
 
 
 def flagged_share(spark, log_ratios, values: list[str]) -> float:
-    found = secret_scan.find_secrets(documents(spark, [f"é {value} ." for value in values]), log_ratios)
+    found = secret_scan.find_secrets(
+        documents(spark, [f"é {value} ." for value in values]), log_ratios
+    )
     return sum(bool(row.findings) for row in found.collect()) / len(values)
 
 
 def test_rule_matches_equal_the_plain_patterns(spark, log_ratios):
     draw = random.Random(2)
-    parts = [*"==:: '\"é", "Token", "token", "API_KEY", "ſecret", "AKIA", "AB12CD34", "0123abcd" * 2]
+    parts = [
+        *"==:: '\"é", "Token", "token", "API_KEY", "ſecret", "AKIA", "AB12CD34", "0123abcd" * 2
+    ]
     texts = ["token=token=abcdefgh", "token=token: abcdefgh", "passwd = 'secret':12345678"]
     texts += ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(4_000)]
     for row in secret_scan.find_secrets(documents(spark, texts), log_ratios).collect():
@@ -71,7 +84,9 @@ def test_odd_and_repeated_rows_are_judged_alone(spark, log_ratios):
 
 
 def test_samples_of_one_class_teach_nothing(spark):
-    samples = frame(spark, "sample string, is_random boolean", [("ab", True), (None, False), ("c", None)])
+    samples = frame(
+        spark, "sample string, is_random boolean", [("ab", True), (None, False), ("c", None)]
+    )
     assert not secret_scan.fit_log_ratios(samples).any()
 
 
@@ -81,7 +96,9 @@ def test_the_report_counts_and_digests_the_rules_matches(spark, data_dir):
         row, matches = report.pop(doc["doc_id"]), plain_matches(doc["text"] or "")
         base = [":".join(map(str, match)) for match in matches]
         assert row["base_sha256"] == hashlib.sha256(",".join(base).encode()).hexdigest()
-        assert all(row[f"n_{kind}"] == sum(m[0] == kind for m in matches) for kind in secret_scan.RULES)
+        assert all(
+            row[f"n_{kind}"] == sum(m[0] == kind for m in matches) for kind in secret_scan.RULES
+        )
         assert set(base) <= set(row["spans"].split(","))
         assert re.search("[0-9=:]", doc["text"] or "") or not row["spans"]
     assert not report

@@ -33,7 +33,9 @@ def test_nodes_split_at_the_weighted_median_of_their_widest_dimension(spark):
 
 
 def test_a_hot_value_and_a_huge_group_are_spread_while_small_groups_stay_whole(spark, small_tasks):
-    records = [(at, "hot" if at % 4 else None, at // 3 if at % 2 else None, 10) for at in range(3_000)]
+    records = [
+        (at, "hot" if at % 4 else None, at // 3 if at % 2 else None, 10) for at in range(3_000)
+    ]
     rows = frame(spark, "doc_id bigint, source string, copy_of bigint, size bigint", records)
     one, other = (
         sharding.assign_shards(part, ["source"], ["doc_id"], shards=3, group_col="copy_of")
@@ -47,7 +49,9 @@ def test_a_hot_value_and_a_huge_group_are_spread_while_small_groups_stay_whole(s
 
 def test_odd_and_repeated_rows_all_get_a_slot_and_are_written_in_order(spark, tmp_path):
     scores = [None, math.nan, math.inf, -1e308, 1e308, 0.5, 0.5]
-    records = [(at % 5 or None, s, None, date(2024, 1, at + 1), at or None) for at, s in enumerate(scores)]
+    records = [
+        (at % 5 or None, s, None, date(2024, 1, at + 1), at or None) for at, s in enumerate(scores)
+    ]
     schema = "doc_id bigint, score double, lang string, day date, size bigint"
     rows = with_bystanders(frame(spark, schema, records * 2), "shard", "slot", "point", "unit")
     placed = sharding.assign_shards(rows, ["score", "lang", "day"], ["doc_id"], shards=2)
@@ -56,7 +60,9 @@ def test_odd_and_repeated_rows_all_get_a_slot_and_are_written_in_order(spark, tm
     assert_bystanders_kept(found)
 
     sharding.write_shards(placed, f"{tmp_path}/shards")
-    files = [pq.read_table(path)["slot"].to_pylist() for path in tmp_path.glob("shards/*/*.parquet")]
+    files = [
+        pq.read_table(path)["slot"].to_pylist() for path in tmp_path.glob("shards/*/*.parquet")
+    ]
     assert len(files) == 2 and all(slots == list(range(len(slots))) for slots in files)
 
 

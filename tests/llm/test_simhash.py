@@ -57,7 +57,9 @@ def test_the_index_finds_each_close_pair_of_a_bucket_once(distance):
         for one, other in index.close_pairs(distance)
         for pair in zip(index.leaves[one].tolist(), index.leaves[other].tolist())
     ]
-    assert sorted(found) == [(a, b) for a, b in close_pairs(codes, distance) if buckets[a] == buckets[b]]
+    assert sorted(found) == [
+        (a, b) for a, b in close_pairs(codes, distance) if buckets[a] == buckets[b]
+    ]
 
 
 @pytest.mark.parametrize("max_bucket", [100_000, 16])
@@ -87,6 +89,8 @@ def test_groups_of_odd_repeated_and_unnamed_rows(spark):
 def test_the_report_equals_a_comparison_of_all_pairs(spark, data_dir):
     codes = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in table(data_dir, "documents")}
     pairs = itertools.combinations(codes, 2)
-    groups = smallest_reachable(codes, [(a, b) for a, b in pairs if (codes[a] ^ codes[b]).bit_count() <= 2])
+    groups = smallest_reachable(
+        codes, [(a, b) for a, b in pairs if (codes[a] ^ codes[b]).bit_count() <= 2]
+    )
     expected = [(doc, f"{code:016x}", groups[doc]) for doc, code in codes.items()]
     assert sorted(queries.simhash_groups(spark, data_dir).collect()) == sorted(expected)

@@ -27,11 +27,15 @@ def assert_equals_brute_force(rows: list[dict], window: int) -> None:
     words = [(row["text"] or "").encode().split() for row in rows]
     for row, own, removed in zip(rows, words, covered_words(words, window)):
         kept = b" ".join(word for at, word in enumerate(own) if at not in removed).decode()
-        assert (row["n_words"], row["n_removed"], row["kept_text"]) == (len(own), len(removed), kept)
+        assert (row["n_words"], row["n_removed"], row["kept_text"]) == (
+            len(own), len(removed), kept
+        )
 
 
 def block_of(passages: list[list[int]]) -> ReferenceBlock:
-    return ReferenceBlock(np.array(sum(passages, []), int), ragged.offsets_of(list(map(len, passages))))
+    return ReferenceBlock(
+        np.array(sum(passages, []), int), ragged.offsets_of(list(map(len, passages)))
+    )
 
 
 def test_a_match_across_a_factor_boundary_is_found():
@@ -42,7 +46,9 @@ def test_a_match_across_a_factor_boundary_is_found():
 
 
 @settings(max_examples=300)
-@given(st.lists(st.lists(st.integers(0, 2), max_size=25), min_size=1, max_size=5), st.integers(2, 6))
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=25), min_size=1, max_size=5), st.integers(2, 6)
+)
 def test_duplicate_spans_cover_exactly_the_repeated_windows(passages, window):
     block, found = block_of(passages), [set() for _ in passages]
     for passage, start, stop in zip(*block.duplicate_spans(window)):
@@ -50,10 +56,14 @@ def test_duplicate_spans_cover_exactly_the_repeated_windows(passages, window):
     assert found == covered_words(passages, window)
 
 
-@pytest.mark.parametrize(("window", "per_anchor"), [(35, 1_000), (35, 2), (12, 3), (4, 1_000), (1, 50)])
+@pytest.mark.parametrize(
+    ("window", "per_anchor"), [(35, 1_000), (35, 2), (12, 3), (4, 1_000), (1, 50)]
+)
 def test_removal_equals_brute_force_however_anchors_are_split(spark, window, per_anchor):
     draw, shared = random.Random(window), prose(0, 120).split()
-    texts = ["a b " * 18 + "a", "z " * 35, "y " * 36, "c d e " * 90, prose(1, 40) + "\n" + prose(1, 40)]
+    texts = [
+        "a b " * 18 + "a", "z " * 35, "y " * 36, "c d e " * 90, prose(1, 40) + "\n" + prose(1, 40)
+    ]
     for seed in range(2, 80):
         start = draw.randrange(80)
         passage = shared[start : start + draw.choice([10, 34, 35, 36, 70])]
@@ -69,7 +79,9 @@ def test_removal_equals_brute_force_however_anchors_are_split(spark, window, per
 
 
 def test_odd_repeated_and_unnamed_rows(spark):
-    texts = [*ODD_TEXTS, *[prose(1, 50)] * 3, prose(2, 50), prose(3, 60), prose(3, 40), prose(4, 40)]
+    texts = [
+        *ODD_TEXTS, *[prose(1, 50)] * 3, prose(2, 50), prose(3, 60), prose(3, 40), prose(4, 40)
+    ]
     docs = documents(spark, texts, [*range(7), 8, 8, 8, 8, None, None, None])
     rows = rows_of(substrings.remove_repeated_passages(with_bystanders(docs, "n_words")))
     assert sorted(row["n_removed"] for row in rows) == [0] * 8 + [40, 40, 50, 50, 50, 60_000]

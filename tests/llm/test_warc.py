@@ -53,10 +53,17 @@ def test_pages_come_back_from_their_archives(spark, tmp_path):
     rows = with_bystanders(frame(spark, PAGES, pages), "payload", "capture", "content")
     warc.write_archives(rows.coalesce(2), str(folder), records_per_archive=3)
     records = rows_of(warc.read_archives(spark, str(folder)))
-    found = [(r["page_id"], r["refers_to"], r["payload_bytes"], r["payload_digest"]) for r in records]
+    found = [
+        (r["page_id"], r["refers_to"], r["payload_bytes"], r["payload_digest"]) for r in records
+    ]
     payloads = {page_id: (html or "").encode() for page_id, _, html in pages}
     expected = [
-        (at, 7 if at in (1, None) else None, len(payloads[at]), hashlib.sha1(payloads[at]).hexdigest())
+        (
+            at,
+            7 if at in (1, None) else None,
+            len(payloads[at]),
+            hashlib.sha1(payloads[at]).hexdigest(),
+        )
         for at, _, _ in pages
     ]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
@@ -73,7 +80,12 @@ def test_pages_come_back_from_their_archives(spark, tmp_path):
 def test_the_index_is_one_sorted_list_even_for_a_hot_url(spark, tmp_path):
     start = datetime(2024, 3, 10, 2)
     pages = [
-        (at, f"https://h{at % 17 if at % 3 else 0}.example.com/", "", start + timedelta(hours=at * 7 % 50))
+        (
+            at,
+            f"https://h{at % 17 if at % 3 else 0}.example.com/",
+            "",
+            start + timedelta(hours=at * 7 % 50),
+        )
         for at in range(300)
     ]
     rows = frame(spark, PAGES + ", fetched timestamp_ntz", [*pages, (300, None, None, None)])
@@ -94,7 +106,9 @@ def test_damaged_archives_are_refused():
     # The damage is made up for the test.
     record = warc_format.encode_record({"WARC-Type": "response"}, b"payload")
     plain = gzip.decompress(record)
-    assert [block for *_, block in warc_format.decode_records(memoryview(plain * 2))] == [b"payload"] * 2
+    assert [
+        block for *_, block in warc_format.decode_records(memoryview(plain * 2))
+    ] == [b"payload"] * 2
     for damaged in (record[:-5], record[:30] + bytes(9) + record[39:], plain[:-6], plain + b"junk"):
         with pytest.raises(ValueError):
             list(warc_format.decode_records(memoryview(damaged)))

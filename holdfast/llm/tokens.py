@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
@@ -31,6 +32,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
 _WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 300_000
 _OUTPUT_BYTES = 1 << 19
 _PIECE = "start long, length long, doc_tokens long, ids binary"
 
@@ -73,7 +75,7 @@ def _is_word_local(definition: dict) -> bool:
         and not definition.get("normalizer")
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
             for token in definition.get("added_tokens", ())
         )
     )
@@ -85,6 +87,8 @@ class _Cutter:
     def __init__(self, definition: Broadcast, by_word: bool, max_tokens: int, end_id: int):
         self._definition, self._by_word = definition, by_word
         self._max_tokens, self._end_id = max_tokens, end_id
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._first = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -141,16 +145,10 @@ class _Cutter:
         is_cut = _word_ends(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = binaries(data, cuts).dictionary_encode()
-
-        # Distinct words are encoded many to a call, wherever their joint is again a word's end.
-        spelled, bounds = raw_bytes(words.dictionary)
-        apart = ~_word_ends(spelled)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_CALL == 0)
-        ids, _ = self._encode(binaries(spelled, bounds[apart]).view(pa.large_string()))
-        first = ragged.offsets_of(self._token_bytes[ids]).searchsorted(bounds)
-
-        numbers, sizes = words.indices.to_numpy(), np.diff(first)
-        text_words = cuts.searchsorted(offsets)
+        words = pa.concat_arrays([self._words, binaries(data, cuts)]).dictionary_encode()
+        numbers = words.indices.to_numpy()[len(self._words) :]
+        ids, first = self._extend_vocabulary(words.dictionary)
+        sizes, text_words = np.diff(first), cuts.searchsorted(offsets)
 
         def encode(part: slice) -> tuple[np.ndarray, np.ndarray]:
             ends = text_words[part.start : part.stop + 1]
@@ -160,14 +158,32 @@ class _Cutter:
 
         return encode
 
+    def _extend_vocabulary(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``_encode`` of distinct words that begin with the remembered ones; remember the first."""
+        spelled, bounds = raw_bytes(words[len(self._words) :])
+        # New words are encoded many to a call, wherever their joint is again a word's end.
+        apart = ~_word_ends(spelled)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_CALL == 0)
+        new_ids, _ = self._encode(binaries(spelled, bounds[apart]).view(pa.large_string()))
+        new_first = ragged.offsets_of(self._token_bytes[new_ids]).searchsorted(bounds)
+        ids = np.append(self._ids, new_ids)
+        first = np.append(self._first[:-1], len(self._ids) + new_first)
+        self._words, self._first = words[:_REMEMBERED_WORDS], first[: _REMEMBERED_WORDS + 1]
+        self._ids = ids[: self._first[-1]]
+        return ids, first
+
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """For each offset up to the end: is a space or line feed there, after what is surely neither?
+    """For each offset up to the end: whether byte-level BPE surely begins a token there.
 
-    Characters whose first UTF-8 byte is C2, E1, E2 or E3 may be white space and do not count.
+    It does at a space or line feed after anything but white space, and at a full stop or comma
+    after an ASCII letter. Characters whose first UTF-8 byte is C2, E1, E2 or E3 may be white space.
     """
     ends = np.zeros(len(data) + 1, bool)
     ends[1:] = (data > SPACE) & (data < 0x7F)
     ends[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     ends[3:] |= (data[:-2] >= 0xE4) & (data[:-2] <= 0xEF)
-    return ends & np.append((data == SPACE) | (data == 0x0A), False)
+    ends &= np.append((data == SPACE) | (data == ord("\n")), False)
+    before, here = data[:-1] | 0x20, data[1:]
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    ends[1:-1] |= after_letter & ((here == ord(".")) | (here == ord(",")))
+    return ends

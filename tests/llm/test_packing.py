@@ -36,7 +36,10 @@ def sequence_lengths(pieces: list[dict]) -> list[int]:
 
 
 @pytest.mark.parametrize("name", [tokens.DEFAULT_TOKENIZER, "word_bpe_49k.json"])
-def test_pieces_hold_exactly_the_tokenizers_ids(spark, name):
+def test_pieces_hold_exactly_the_tokenizers_ids(spark, name, monkeypatch):
+    # Many small batches make each task reuse, and outgrow, the words that it remembers.
+    monkeypatch.setattr(tokens, "BATCH_BYTES", 500)
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 150)
     draw = random.Random(1)
     parts = [*"  \n\n\t\r.,'é中😀  　\x85\x1f7", "the", "'s", "'ll", "<|endoftext|>"]
     texts = [

@@ -29,6 +29,7 @@ SEED = 42
 
 _WORD_RULE = word_rule(rb"[\x09-\x0d]", fold_case=True)
 _BYTE_BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(float)
+_USUAL_BUCKET = 512
 _INDEX_ROWS = 200_000
 _SHINGLES_AT_ONCE = 100_000
 
@@ -88,14 +89,16 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, max_bucket: i
     """Links that connect all distinct values of ``fingerprint`` within ``max_distance`` bits.
 
     Split the bits into ``max_distance + 1`` parts, and two such values agree on one of them. So
-    each goes to one bucket per part, and a bucket above ``max_bucket`` is split in the same way on
-    the bits that are still free. Every bucket is then searched through its own index.
+    each goes to one bucket per part, chosen by just enough of that part's bits to spread the work.
+    A bucket above ``max_bucket`` is split in the same way on the bits that are still free. Every
+    bucket is then searched through its own index.
     """
     if not 0 <= max_distance < max_bucket.bit_length():
         raise ValueError("max_distance must be at least 0, and max_bucket at least 2**max_distance")
     pending, masks, settled = fingerprints.withColumn("free", F.lit(-1).cast("long")), [-1], []
+    first_bits = max((fingerprints.count() // _USUAL_BUCKET).bit_length(), 2)
     while masks:
-        dealt = _deal(pending, masks, max_distance + 1)
+        dealt = _deal(pending, masks, max_distance + 1, 64 if settled else first_bits)
         sizes = dealt.groupBy("bucket", "free").count()
         crowded = materialize(sizes.where(F.col("count") > max_bucket))
         masks = [row.free for row in crowded.select("free").distinct().collect()]
@@ -135,12 +138,12 @@ def _group(
     return members, lookup(rooted.drop("leader"), materialize(leaders), "root")
 
 
-def _deal(rows: DataFrame, masks: Sequence[int], parts: int) -> DataFrame:
-    """Copy each row once per part of its ``free`` bits, into the bucket that fixes that part."""
+def _deal(rows: DataFrame, masks: Sequence[int], parts: int, width: int) -> DataFrame:
+    """Copy each row once per part of its ``free`` bits, and fix up to ``width`` of those."""
     entries = []
     for mask in masks:
         bits = np.int64(1) << np.flatnonzero(mask >> np.arange(64) & 1)
-        remaining = [mask & ~int(part.sum()) for part in np.array_split(bits, parts)]
+        remaining = [mask & ~int(part[:width].sum()) for part in np.array_split(bits, parts)]
         entries += [F.lit(mask).cast("long"), F.lit(remaining).cast("array<long>")]
     dealt = rows.select(
         "fingerprint", F.explode(F.create_map(*entries)[F.col("free")]).alias("free")

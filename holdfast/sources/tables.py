@@ -16,6 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.functions.columns import quoted
 from holdfast.operators.skew import join_groups
 from holdfast.reporting import log_table, logger
 from holdfast.session import fresh_folder, materialize, shared_folder
@@ -63,7 +64,7 @@ class Table:
         if not version.number:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         schema = StructType.fromJson(version.schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.path).select(*map(quoted, schema.names))
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **properties) -> None:
         """Replace the table's rows, schema and properties."""

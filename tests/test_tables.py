@@ -133,3 +133,8 @@ def test_an_output_folder_can_be_read_as_an_input_folder(spark, warehouse, pairs
     assert read_table(spark, warehouse.path, "t").count() == 2
     with pytest.raises(FileNotFoundError, match="service_tickets"):
         stream_table(spark, warehouse.path, "service_tickets")
+
+
+def test_column_names_are_read_back_as_written(spark, warehouse):
+    rows = spark.range(1).selectExpr("id AS `a.b`", "id + 1 AS `c d`")
+    assert warehouse.save("t", rows).first().asDict() == {"a.b": 0, "c d": 1}

@@ -17,7 +17,7 @@ from holdfast.operators import binning
 from holdfast.operators.keys import union_all
 from holdfast.operators.observations import WINDOW, Monitor
 from holdfast.operators.ordering import rank_rows
-from holdfast.operators.skew import broadcast_if_small, join_groups
+from holdfast.operators.skew import join_summary
 from holdfast.session import materialize
 
 PSI_SHARE_FLOOR = 0.0001
@@ -90,7 +90,7 @@ def compare_bins(bins: DataFrame, monitor: Monitor) -> DataFrame:
     )
     # a and b count a bin's values in the baseline and the window; p and q are their shares.
     shares = (
-        join_groups(sides, broadcast_if_small(totals), column)
+        join_summary(sides, totals, column)
         .selectExpr("*", f"zeroifnull(try_element_at(by_window, {WINDOW})) AS b")
         .selectExpr("*", "try_divide(a, baseline_count) AS p", "try_divide(b, window_count) AS q")
     )

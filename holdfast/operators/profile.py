@@ -17,7 +17,7 @@ from holdfast.operators.binning import ValueCounts
 from holdfast.operators.keys import union_all
 from holdfast.operators.long_form import LongForm
 from holdfast.operators.observations import Monitor
-from holdfast.operators.skew import broadcast_if_small, join_groups
+from holdfast.operators.skew import join_groups, join_summary
 
 
 def column_statistics(observed: DataFrame, monitor: Monitor) -> DataFrame:
@@ -66,11 +66,11 @@ def statistics_of_counts(counts: ValueCounts, sizes: DataFrame, monitor: Monitor
         "max_value": "max(value)",
     }
     totals = values.groupBy(*key).agg(*expressions(first_pass))
-    totals = broadcast_if_small(join_groups(totals, sizes, monitor.group))
+    totals = join_groups(totals, sizes, monitor.group)
     squares = F.expr("sum(n * pow(value - avg_value, 2)) AS squares")
     deviation = "sqrt(try_divide(squares, value_count - 1)) * int(min_value < max_value)"
     return (
-        join_groups(values, totals, key)
+        join_summary(values, totals, key)
         .groupBy(*totals.columns)
         .agg(squares)
         .select(

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import unused_name
@@ -24,9 +24,13 @@ MAX_SPLITS = 10_000
 MAX_BROADCAST_ROWS = 10_000
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def load_sample(rows: DataFrame) -> DataFrame | None:
     """A sample with ``SAMPLES_PER_TASK`` rows per task's load; None if all rows are one load."""
-    allowed = int(rows.sparkSession.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+    allowed = rows_per_task(rows.sparkSession)
     total = rows.count()
     if total <= allowed:
         return None
@@ -35,24 +39,25 @@ def load_sample(rows: DataFrame) -> DataFrame | None:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", row_id: str | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "left",
+    row_id: str | None = None,
+    fact_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join each fact to its key's row of ``dimension``, spreading hot keys over several tasks.
 
     Only the dimension rows of hot keys are copied, each in proportion to its key's load. A null
-    key matches nothing but is spread like any other. ``how`` is ``left`` or ``inner``.
+    key matches nothing but is spread like any other. ``how`` is ``left`` or ``inner``. If the facts
+    are costly to read, ``fact_keys`` is a table of their keys in which to look for the hot ones.
 
     Facts are spread by the hash of ``row_id``, which lets later filters reach their scan. Without
     one they are spread by input partition, which separates even identical rows; filter those first.
     """
-    splits = _hot_key_splits(facts, key)
-    if not splits:
+    ways = _tasks_of_key(facts if fact_keys is None else fact_keys, key)
+    if ways is None:
         return facts.join(dimension, key, how)
-    split_counts = F.map_from_arrays(
-        F.from_json(F.lit(str(list(splits))), "array<bigint>"),
-        F.from_json(F.lit(str(list(splits.values()))), "array<int>"),
-    )
-    ways = F.coalesce(F.try_element_at(split_counts, F.xxhash64(key)), F.lit(1))
     salt = unused_name(facts, "_salt")
     spread = F.hash(row_id) if row_id else F.spark_partition_id()
     salted = facts.withColumn(salt, F.pmod(spread, ways))
@@ -60,6 +65,27 @@ def lookup(
     return salted.join(copies, [key, salt], how).drop(salt)
 
 
+def drop_unique_keys(rows: DataFrame, key: str, row_id: str) -> DataFrame:
+    """The rows whose key occurs again, found in one shuffle that spreads hot keys by ``row_id``."""
+    ways = _tasks_of_key(rows, key)
+    ways = F.lit(1) if ways is None else ways
+    repeated = unused_name(rows, "_repeated")
+    neighbours = F.count("*").over(Window.partitionBy(key, F.pmod(F.hash(row_id), ways)))
+    return rows.withColumn(repeated, (ways > 1) | (neighbours > 1)).where(repeated).drop(repeated)
+
+
+def join_summary(
+    facts: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_groups`` with a narrow summary: broadcast if it has few rows, and otherwise salted."""
+    summary = materialize(summary)
+    if summary.count() <= MAX_BROADCAST_ROWS:
+        return join_groups(facts, F.broadcast(summary), keys, how)
+    group = unused_name(facts, "_group")
+    facts, summary = (rows.withColumn(group, F.struct(*keys)) for rows in (facts, summary))
+    return lookup(facts, summary.drop(*keys), group, how).drop(group)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a narrow summary and mark it for broadcast if its row count allows.
 
@@ -82,12 +108,19 @@ def join_groups(
     return joined.drop(*theirs.values())
 
 
-def _hot_key_splits(facts: DataFrame, key: str) -> dict[int, int]:
-    """For the hash of each key with at least two tasks' load, how many tasks it needs."""
+def _tasks_of_key(facts: DataFrame, key: str) -> Column | None:
+    """How many tasks a row's key needs; None if no key has the load of two."""
     sample = load_sample(facts.select(key))
     if sample is None:
-        return {}
+        return None
     loads = sample.groupBy(F.xxhash64(key)).agg(
         F.floor(F.count("*") / SAMPLES_PER_TASK).alias("tasks")
     )
-    return dict(loads.where("tasks > 1").collect())
+    splits = dict(loads.where("tasks > 1").collect())
+    if not splits:
+        return None
+    split_counts = F.map_from_arrays(
+        F.from_json(F.lit(str(list(splits))), "array<bigint>"),
+        F.from_json(F.lit(str(list(splits.values()))), "array<int>"),
+    )
+    return F.coalesce(F.try_element_at(split_counts, F.xxhash64(key)), F.lit(1))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import io
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -84,6 +85,12 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage returns."""
+    loads = Counter(task for (task,) in rows.selectExpr("spark_partition_id()").collect())
+    return max(loads.values()) / loads.total()
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> None:
     """The same columns and the same rows in any order, with doubles equal up to float noise."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from holdfast.operators import skew
 from holdfast.operators.ordering import RANGE, Ordering, rank_rows
 from holdfast.operators.quantiles import exact_quantiles
-from tests.helpers import assert_same_rows, frame, plan_of, rows_of, session_settings
+from tests.helpers import (
+    assert_same_rows,
+    frame,
+    largest_task_share,
+    plan_of,
+    rows_of,
+    session_settings,
+)
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +107,37 @@ def test_only_small_summaries_are_broadcast(spark, monkeypatch):
         for size, expected in ((10, True), (11, False)):
             joined = spark.range(99).join(skew.broadcast_if_small(spark.range(size)), "id")
             assert ("Broadcast" in plan_of(joined)) == expected
+
+
+@pytest.fixture
+def shuffled_in_small_loads(spark):
+    settings = {
+        skew.ROWS_PER_TASK: "400",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_summary_too_large_to_broadcast_meets_a_hot_group_in_many_tasks(
+    spark, shuffled_in_small_loads, monkeypatch, how
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    group = "nullif(n % 3, 0) AS model", "n div 3 AS name"
+    numbers = spark.range(0, 16_000, numPartitions=16).selectExpr("if(id % 5 > 0, 0, id % 99) AS n")
+    facts = numbers.selectExpr(*group)
+    summary = spark.range(100).selectExpr("id div 2 AS n", "id").selectExpr(*group, "id AS day")
+    joined = skew.join_summary(facts, summary, ["model", "name"], how)
+    assert_same_rows(joined, rows_of(skew.join_groups(facts, summary, ["model", "name"], how)))
+    assert largest_task_share(joined) < 0.5 and "Broadcast" not in plan_of(joined)
+
+
+def test_unique_keys_are_dropped_in_one_shuffle_that_spreads_a_hot_key(
+    spark, shuffled_in_small_loads
+):
+    key = "CASE WHEN id < 6000 THEN null WHEN id < 7000 THEN id div 2 ELSE id END AS k"
+    kept = skew.drop_unique_keys(spark.range(9_000).selectExpr("id", key), "k", "id")
+    assert sorted(row.id for row in kept.collect()) == list(range(7_000))
+    assert largest_task_share(kept) < 0.5 and plan_of(kept).count("hashpartitioning") == 1

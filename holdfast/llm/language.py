@@ -83,7 +83,8 @@ def fit_languages(
 ) -> LanguageModel:
     """Count n-grams and scripts in a sample of about ``texts_per_language`` texts per language.
 
-    Rows with a null language teach nothing. Counting runs on the executors, and the model is half a
+    Copies of a text count once, so they neither swell the sample nor drown the other texts. Rows
+    with a null language teach nothing. Counting runs on the executors, and the model is half a
     megabyte per language, for at most ``MAX_LANGUAGES``.
     """
     rows = labelled.select(
@@ -99,7 +100,8 @@ def fit_languages(
         number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
         shares = F.lit([texts_per_language / sizes[language] for language in languages])
         sample = rows.where(hash_share("text") < F.get(shares, number))
-        partial_counts = sample.select(number.alias("language"), "text").mapInArrow(
+        sample = sample.select(number.alias("language"), "text").distinct()
+        partial_counts = sample.mapInArrow(
             _count_features, "feature long, language long, count double"
         )
         totals = partial_counts.groupBy("feature", "language").sum("count").toArrow()

@@ -82,3 +82,15 @@ def test_held_out_documents_are_right_and_their_labels_are_never_read(spark, dat
     hidden = f"SELECT * REPLACE (if(doc_id IN {tuple(ids)}, 'xx', lang) AS lang) FROM documents"
     folder = copy_tables(data_dir, tmp_path, documents=hidden)
     assert sorted(queries.language_predictions(spark, folder).collect()) == rows
+
+
+def test_copies_of_a_mislabelled_text_teach_no_more_than_one(spark):
+    schema = "text string, lang string"
+    records = [(written_in(lang, 60, seed), lang) for lang in SYLLABLES for seed in range(1, 30)]
+    stray = (written_in("cc", 20), "aa")
+    once, flooded = (
+        language.fit_languages(frame(spark, schema, records + [stray] * copies).repartition(5))
+        for copies in (1, 9_000)
+    )
+    assert np.array_equal(once.weights, flooded.weights)
+    assert np.array_equal(once.scripts, flooded.scripts)

@@ -58,22 +58,28 @@ def remove_repeated_passages(
     and never changes the result.
     """
     texts = docs.select(text_key(text_col).alias("key"), F.col(text_col).alias("text"))
-    passages = _shared_passages(texts, window_words, passages_per_anchor)
+    anchors = _anchored_passages(texts, window_words)
+    passages = _shared_passages(texts, anchors.dropna(subset="anchor"), passages_per_anchor)
     spans = _duplicate_spans(passages, window_words).groupBy("key")
     key, found = unused_name(docs, "_key"), unused_name(docs, "_spans")
     spans = stored(spans.agg(F.collect_list(F.struct("first", "stop"))).toDF(key, found))
-    # Sampling for hot keys would take another scan of the texts; adaptive execution splits them.
-    marked = docs.withColumn(key, text_key(text_col)).join(spans, key, "left")
+    # First passages show which texts have many copies, without another scan of the texts.
+    doc_keys = stored(anchors.where("nvl(first, 0) = 0").select(F.col("key").alias(key)))
+    marked = lookup(docs.withColumn(key, text_key(text_col)), spans, key, fact_keys=doc_keys)
     remove = text_udf(_remove, _RESULT)
     return with_fields(marked, remove(text_col, found)).drop(key, found)
 
 
-def _shared_passages(texts: DataFrame, window: int, passages_per_anchor: int) -> DataFrame:
-    """The text of each passage whose anchor occurs again, with the ``block`` that it belongs to."""
+def _anchored_passages(texts: DataFrame, window: int) -> DataFrame:
+    """Each passage's anchor and word range. A text shorter than a window has one row of nulls."""
     anchor = text_udf(
         partial(_anchors, window), "array<struct<anchor:long,uses:int,first:int,stop:int>>"
     )
-    anchors = stored(texts.select("key", anchor("text").alias("a")).select("key", F.inline("a")))
+    return stored(texts.select("key", anchor("text").alias("a")).select("key", F.inline_outer("a")))
+
+
+def _shared_passages(texts: DataFrame, anchors: DataFrame, passages_per_anchor: int) -> DataFrame:
+    """The text of each passage whose anchor occurs again, with the ``block`` that it belongs to."""
     counts = anchors.groupBy("anchor").agg(F.sum("uses").alias("uses"), F.count("*").alias("count"))
     ways = F.ceil(F.col("count") / passages_per_anchor).alias("ways")
     shared = stored(counts.where("uses > 1").select("anchor", ways))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from holdfast.llm import ragged, substrings
 from holdfast.llm.lempel_ziv import ReferenceBlock
-from tests.helpers import rows_of, session_settings
+from tests.helpers import largest_task_share, rows_of, session_settings
 from tests.llm.corpus import ODD_TEXTS, assert_bystanders_kept, documents, prose, with_bystanders
 
 
@@ -87,3 +87,14 @@ def test_odd_repeated_and_unnamed_rows(spark):
     assert sorted(row["n_removed"] for row in rows) == [0] * 8 + [40, 40, 50, 50, 50, 60_000]
     assert_equals_brute_force(rows, 35)
     assert_bystanders_kept(rows)
+
+
+@pytest.mark.parametrize("hot", [None, prose(0, 40)], ids=["null", "copied"])
+def test_a_text_that_fills_the_table_is_cleaned_by_many_tasks(spark, small_tasks, hot):
+    texts = [hot] * 900 + [prose(seed, 40) for seed in range(1, 100)]
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, unaided):
+        cleaned = substrings.remove_repeated_passages(documents(spark, texts).repartition(16))
+        rows, share = rows_of(cleaned), largest_task_share(cleaned)
+    assert len(rows) == len(texts) and share < 0.5
+    assert_equals_brute_force(rows, 35)

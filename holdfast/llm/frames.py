@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import unused_name
+from holdfast.operators.skew import join_summary, rows_per_task
 from holdfast.session import materialize
 
 _MIN_LANES = 256
 _ROWS_PER_LANE = 1_000_000
+_LOADS_PER_CROWDED_LANE = 8
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -62,15 +64,30 @@ def number_within(
     """Add ``name``: 0, 1, 2, ... within each non-null ``group``, in a repeatable shuffled order.
 
     A group is dealt into lanes by the hash of ``identity``. Each lane is numbered on its own and
-    shifted by the sizes of the lanes before it, so no task sees a whole group. ``rows`` is read
-    twice and should be stored.
+    shifted by the sizes of the lanes before it, so no task sees a whole group. A lane crowded by
+    repeats of an identity is cut again, by identity and input partition, which changes no order.
+    ``rows`` is read several times and should be stored.
     """
     lanes = max(_MIN_LANES, largest_group // _ROWS_PER_LANE)
-    lane, before = unused_name(rows, "_lane"), unused_name(rows, "_before")
-    dealt = rows.withColumn(lane, F.pmod(F.xxhash64(*identity), F.lit(lanes)))
-    sizes = dealt.groupBy(group, lane).agg(F.count("*").alias(before))
-    through = F.sum(before).over(Window.partitionBy(group).orderBy(lane))
-    shifts = sizes.withColumn(before, through - F.col(before))
-    place = F.row_number().over(Window.partitionBy(group, lane).orderBy(*identity)) - 1
-    numbered = dealt.join(shifts.hint("shuffle_hash"), [group, lane])
-    return numbered.withColumn(name, F.col(before) + place).drop(lane, before)
+    lane, cell, size, before, ahead = (
+        unused_name(rows, stem) for stem in ("_lane", "_cell", "_size", "_before", "_ahead")
+    )
+    dealt, keys = rows.withColumn(lane, F.pmod(F.xxhash64(*identity), F.lit(lanes))), [group, lane]
+    shifts = materialize(_running_counts(dealt, keys, size, before))
+    crowded = shifts.where(F.col(size) > _LOADS_PER_CROWDED_LANE * rows_per_task(rows.sparkSession))
+    if not crowded.isEmpty():
+        dealt = dealt.withColumn(cell, F.struct(F.struct(*identity), F.spark_partition_id()))
+        dealt = join_summary(dealt, crowded.drop(before), keys, "left")
+        dealt = dealt.withColumn(cell, F.struct(F.when(F.isnotnull(size), F.col(cell)))).drop(size)
+        cells = _running_counts(dealt, [*keys, cell], size, ahead).join(shifts.drop(size), keys)
+        shifts, keys = cells.withColumn(before, F.col(before) + F.col(ahead)), [*keys, cell]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*identity)) - 1
+    numbered = dealt.join(shifts.select(*keys, before).hint("shuffle_hash"), keys)
+    return numbered.withColumn(name, F.col(before) + place).drop(lane, cell, before)
+
+
+def _running_counts(rows: DataFrame, keys: Sequence[str], size: str, before: str) -> DataFrame:
+    """Per value of ``keys``: its rows, and those that differ from it only by a smaller last key."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias(size))
+    through = F.sum(size).over(Window.partitionBy(*keys[:-1]).orderBy(keys[-1]))
+    return sizes.withColumn(before, through - F.col(size))

@@ -17,7 +17,7 @@ ODD_TEXTS = [None, "", " \t\r\n", "x", "two words", "ÀÉ İß 中文 😀 x\x0
 WORKING_NAMES = (
     "_fields", "_key", "_copy", "_hits", "_findings", "_language", "_spans", "_lane", "_before",
     "_rank", "_slot", "_unit", "_leaf", "_weight", "_text_hash", "_salt", "_draw", "key", "id",
-    "count", "root", "node", "value", "weight", "first", "a.b",
+    "count", "root", "node", "value", "weight", "first", "a.b", "_cell", "_size", "_ahead",
 )
 
 

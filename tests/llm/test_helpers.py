@@ -14,7 +14,8 @@ from holdfast.llm.components import connected_components
 from holdfast.llm.frames import number_within
 from holdfast.llm.suffixes import suffix_array
 from holdfast.llm.texts import Words, character_positions, word_rule
-from tests.helpers import frame, session_settings
+from holdfast.operators.skew import ROWS_PER_TASK
+from tests.helpers import frame, largest_task_share, session_settings
 from tests.llm.corpus import smallest_reachable
 
 
@@ -92,3 +93,13 @@ def test_numbering_is_gapless_and_independent_of_partitioning(spark):
     assert one == other
     for kind, size in enumerate([600, 600, 1_800]):
         assert sorted(row.n for row in one if row.kind == kind) == list(range(size))
+
+
+def test_repeats_of_one_identity_are_numbered_by_many_tasks_in_the_same_order(spark):
+    rows = spark.range(0, 4_000, numPartitions=16)
+    rows = rows.selectExpr("if(id % 5 = 0, id, null) AS id", "int(id % 35 = 0) AS kind")
+    expected = sorted(number_within(rows, "kind", ["id"], "n", 0).collect(), key=repr)
+    with session_settings(spark, {ROWS_PER_TASK: "20", "spark.sql.adaptive.enabled": "false"}):
+        numbered = number_within(rows, "kind", ["id"], "n", 0)
+        assert sorted(numbered.collect(), key=repr) == expected
+        assert largest_task_share(numbered) < 0.5

@@ -93,8 +93,11 @@ def assign_shards(
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:
-    """Write one Parquet file per shard, in slot order, under a new ``folder``."""
-    in_order = placed.repartition("shard").sortWithinPartitions("shard", "slot")
+    """Write each shard to a Parquet folder of its own, under a new ``folder``.
+
+    Several tasks share a large shard. Its files, in name order, hold its rows in slot order.
+    """
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.parquet(folder, partitionBy="shard")
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from holdfast.llm import queries, sharding
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, session_settings
 from tests.llm.corpus import assert_bystanders_kept, table, with_bystanders
 
 
@@ -78,3 +78,13 @@ def test_the_layout_has_eight_shards_of_nearly_equal_bytes(spark, data_dir):
     assert found == sorted((doc, len(text) + 1, zlib.crc32(text)) for doc, text in payloads.items())
     sizes, largest = shard_bytes(placed), max(row["size"] for row in placed)
     assert len(sizes) == 8 and max(sizes) - min(sizes) <= 2 * largest
+
+
+def test_a_large_shard_is_written_by_several_tasks_in_slot_order(spark, tmp_path):
+    placed = spark.range(2_000).selectExpr("int(id % 2) AS shard", "id div 2 AS slot")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sharding.write_shards(placed.repartition(5), f"{tmp_path}/shards")
+    for shard in range(2):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        slots = [slot for path in files for slot in pq.read_table(path)["slot"].to_pylist()]
+        assert len(files) > 2 and slots == list(range(1_000))

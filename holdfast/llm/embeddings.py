@@ -1,8 +1,9 @@
 """Near-duplicate vectors: random-hyperplane hashing, exact cosines and connected components.
 
-Equal vectors collapse into one weighted node. Bucket sizes are counted on hashes alone, so a vector
-travels only to the buckets that it shares. A large bucket is cut into blocks, and each pair of
-blocks is a tile for one task. Tasks count the links and hand on a spanning forest, never the pairs.
+Equal vectors collapse into one weighted node. Buckets are formed from hashes alone, so a vector
+travels only to those that it shares, and only once to buckets that have the same members. A large
+bucket is cut into blocks, and each pair of blocks is a tile for one task. Tasks count the links and
+hand on a spanning forest, never the pairs.
 
 Tiles alone would still be quadratic in a huge group of near copies. But vectors within half the
 linking angle of one centre all link with each other, so such a clique's links are just counted.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from holdfast.llm import ragged
 from holdfast.llm.components import connected_components, unite
 from holdfast.llm.frames import stored
-from holdfast.operators.skew import lookup
+from holdfast.operators.skew import drop_unique_keys, lookup
 
 _MAX_BITS = 31
 _MAX_CLIQUES = 1_024
@@ -184,6 +185,18 @@ def _clique_links(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_buckets(entries: DataFrame) -> DataFrame:
+    """Each ``bucket`` and its size ``n``, unless one of an earlier table has the same members.
+
+    Near copies meet in most tables, but a pair counts only in the first.
+    """
+    members = (F.bit_xor(F.xxhash64(F.lit(half), "node")).alias(half) for half in "ab")
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("table_no").alias("table_no"), *members
+    )
+    return buckets.groupBy("n", "a", "b").agg(F.min_by("bucket", "table_no").alias("bucket"))
+
+
 def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
     """Each node once for every tile it takes part in. ``side`` is 0 in a block's tile with itself.
 
@@ -193,9 +206,10 @@ def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
     entries = nodes.select("*", F.posexplode("codes").alias("table_no", "code")).select(
         "node", "clique", "table_no", F.xxhash64("family", "table_no", "code").alias("bucket")
     )
+    entries = stored(drop_unique_keys(entries, "bucket", "node"))
     cliques = entries.where(F.col("clique") != _NO_CLIQUE).groupBy("bucket", "clique").count()
     cores = cliques.groupBy("bucket").agg(F.max(F.struct("count", "clique")).alias("core"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = _distinct_buckets(entries)
     shared = sizes.join(cores, "bucket", "left").where("n > nvl(core.count, 1)").selectExpr(
         "bucket",
         "core.clique AS core",

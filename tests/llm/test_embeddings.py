@@ -63,3 +63,12 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
 def test_the_chance_of_a_miss_is_the_same_at_every_size(rows):
     tables, bits = embeddings.table_layout(rows, 0.98, 1e-4)
     assert 5e-5 * 0.3 < (1 - (1 - math.acos(0.98) / math.pi) ** bits) ** tables <= 1e-4
+
+
+def test_vectors_that_meet_in_every_table_travel_to_one_tile(spark, monkeypatch):
+    tiles, make_tiles = [], embeddings._tiles
+    monkeypatch.setattr(embeddings, "_tiles", lambda *a: tiles.append(make_tiles(*a)) or tiles[0])
+    records = [(at, [side * at, side * at * 3.0], 1) for at in (1, 2, 4) for side in (-1.0, 1.0)]
+    found = embeddings.near_duplicate_vectors(frame(spark, SCHEMA, records))
+    assert [row.n_links for row in found.collect()] == [2] * 6
+    assert sorted(row["count"] for row in tiles[0].groupBy("tile").count().collect()) == [3, 3]

@@ -3,17 +3,26 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given, extra ones included. A stage that
 is given no rows returns none; for other odd rows, see the operator that it calls.
+
+Run it with ``python corpus_pipeline.py --input DIR --output DIR``, or through ``spark-submit``.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import unused_name
 from holdfast.llm import decontamination, language, pii, queries, simhash
-from holdfast.session import fresh_folder, shared_folder
-from holdfast.sources.inputs import read_table
+from holdfast.operators.keys import union_all
+from holdfast.reporting import logger
+from holdfast.session import build_session
+from holdfast.sources.inputs import file_stamp, read_table
+from holdfast.sources.tables import Warehouse
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,16 +64,46 @@ STAGES = [
     ("packing", pack_sequences),
 ]
 
+# The input tables that a stage reads besides the documents.
+SIDE_INPUTS = {"decontamination": ("benchmark",)}
+
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return what the last one wrote.
 
-    Each stage's rows are written as Parquet to ``<output_dir>/<stage>`` and read again by the next.
-    The default is a fresh folder in the cluster's shared one.
+    Each stage's rows are written to ``<output_dir>/<stage>.parquet`` and read again by the next,
+    and counted in ``stage_counts``. The default is a fresh folder in the cluster's shared one.
+
+    A run into the same folder starts at the first stage that did not finish, or whose input files
+    have changed. A new benchmark thus repeats neither language ID nor deduplication.
     """
-    output_dir = output_dir or fresh_folder(shared_folder(spark), "corpus")
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+    warehouse, counts = Warehouse(spark, output_dir), []
+    docs, stamp = read_table(spark, sf_dir, "documents"), file_stamp(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        if name in SIDE_INPUTS:
+            stamp += " " + file_stamp(spark, sf_dir, *SIDE_INPUTS[name])
+        table = warehouse.table(name)
+        if table.properties.get("stamp") != stamp:
+            logger.info("Running %s", name)
+            table.replace(stage(spark, docs, sf_dir), stamp=stamp)
+        docs, stamp = table.read(), f"{stamp} {name}@{table.version.number}"
+        counts.append(
+            docs.selectExpr(f"{number} AS stage_no", f"'{name}' AS stage", "count(*) AS row_count")
+        )
+    warehouse.report("stage_counts", union_all(counts))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a text corpus.")
+    parser.add_argument("--input", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder of the stages' tables")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parsed = parser.parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
+    run(build_session(parsed.master), parsed.input, parsed.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 import corpus_pipeline
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, stopping_at
 from tests.llm.corpus import assert_bystanders_kept, prose, with_bystanders
 from tests.llm.test_packing import plain_ids, sequence_lengths
 
@@ -43,7 +43,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     kept = []
     for name, _ in corpus_pipeline.STAGES[:-1]:
-        stage = spark.read.parquet(f"{tmp_path}/out/{name}")
+        stage = spark.read.parquet(f"{tmp_path}/out/{name}.parquet")
         assert stage.schema == spark.read.parquet(f"{folder}/documents.parquet").schema
         assert_bystanders_kept(rows := rows_of(stage))
         kept.append(sorted(row["doc_id"] or 0 for row in rows))
@@ -60,3 +60,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
+
+
+def test_a_rerun_starts_at_the_first_stage_that_is_unfinished_or_outdated(
+    spark, tmp_path, warehouse
+):
+    folder = write_tables(spark, tmp_path / "in", [(at, prose(at, 80)) for at in (1, 3, 4)])
+
+    def rerun() -> tuple[list[int], list[int]]:
+        pieces = corpus_pipeline.run(spark, folder, warehouse.path).collect()
+        writes = [warehouse.table(name).version.number for name, _ in corpus_pipeline.STAGES]
+        return sorted({piece.doc_id for piece in pieces}), writes
+
+    with stopping_at("decontamination"):
+        rerun()
+    assert rerun() == rerun() == ([1, 3, 4], [1, 1, 1, 1, 1])
+
+    item = frame(spark, "item_id bigint, text string", [(1, prose(3, 40))])
+    item.write.parquet(f"{folder}/benchmark.parquet", mode="append")
+    assert rerun() == ([1, 4], [1, 1, 2, 2, 2])
+    counts = sorted(warehouse.read("stage_counts").collect())
+    assert [row.row_count for row in counts] == [3, 3, 2, 2, 2]

@@ -12,6 +12,7 @@ from urllib.parse import quote
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BLANK_LINE = b"\r\n\r\n"
 
+_FOLD = re.compile(rb"\r\n[ \t]+")
 _GZIP = 31
 _GZIP_MAGIC = b"\x1f\x8b"
 _READ_BYTES = 1 << 14
@@ -22,7 +23,9 @@ def labelled_digest(sha1: bytes) -> str:
 
 
 def hex_digest(labelled: str) -> str:
-    return base64.b32decode(labelled.partition(":")[2]).hex()
+    """A labelled SHA-1 in lower-case hex. Most crawlers write it in base32, and some in hex."""
+    value = labelled.partition(":")[2]
+    return value.lower() if len(value) == 40 else base64.b32decode(value, casefold=True).hex()
 
 
 def encode_record(headers: Mapping[str, object], block: bytes) -> bytes:
@@ -73,7 +76,7 @@ def _plain_records(data: bytes) -> Iterator[tuple[int, int, dict[str, str], byte
         start = data.find(BLANK_LINE, offset) + len(BLANK_LINE)
         if not data.startswith(b"WARC/", offset) or start < offset + len(BLANK_LINE):
             raise ValueError(f"No record starts at byte {offset}")
-        lines = data[offset:start].decode(errors="replace").split("\r\n")[1:-2]
+        lines = _FOLD.sub(b" ", data[offset:start]).decode(errors="replace").split("\r\n")[1:-2]
         fields = (line.partition(":") for line in lines)
         headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
         end = start + int(headers.get("content-length", "-1"))

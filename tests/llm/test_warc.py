@@ -112,3 +112,13 @@ def test_damaged_archives_are_refused():
     for damaged in (record[:-5], record[:30] + bytes(9) + record[39:], plain[:-6], plain + b"junk"):
         with pytest.raises(ValueError):
             list(warc_format.decode_records(memoryview(damaged)))
+
+
+def test_archives_with_hex_digests_and_folded_headers_are_read(spark, tmp_path):
+    digest = hashlib.sha1(b"page").hexdigest()
+    (tmp_path / "other.warc").write_bytes(
+        b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI:\r\n\thttp://example.com/\r\n"
+        b"WARC-Payload-Digest: sha1:%s\r\nContent-Length: 4\r\n\r\npage\r\n\r\n" % digest.encode()
+    )
+    (record,) = warc.read_archives(spark, str(tmp_path)).collect()
+    assert (record.url, record.payload_digest) == ("http://example.com/", digest)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 
-from holdfast.models import search
+from holdfast.models import histograms, search
 from holdfast.models.boosting import Booster
 from holdfast.models.examples import Examples
+from holdfast.models.histograms import InputBins, Request, Routes
 from tests.helpers import frame
 
 CORES = 2
@@ -51,3 +54,29 @@ def test_a_search_starts_one_task_per_core_until_tasks_are_full(
     assert tasks_per_pass(search.guided_search, examples, [2, 1]) == CORES
     monkeypatch.setattr("holdfast.models.boosting.MAX_ROWS_PER_PARTITION", 20)
     assert tasks_per_pass(search.guided_search, examples, [2, 1]) == 2 * CORES
+
+
+@pytest.mark.parametrize("levels", [3, 300])
+def test_small_batches_form_one_block_whose_bundled_sums_are_exact(levels):
+    random, size = np.random.default_rng(0), 9_001
+    names = [str(level) for level in range(levels)]
+    inputs = [
+        InputBins("a", 0, [0, 1, 2], 0.0),
+        InputBins("b", 4, [0], 0.0),
+        InputBins("c", 6, levels=names),
+    ]
+    a, b, c, label = (random.integers(count, size=size) for count in (4, 2, levels + 1, 2))
+    rows = pa.table({"bits": np.arange(size), "label": label, "a": a, "b": b, "c": c.astype(str)})
+    (block,) = histograms.bin_examples(rows.to_batches(1_000), inputs, [0.0])
+
+    routes = Routes(levels=[[0], [2]], splits=[1, -1, 7, -1, -1], leaves=[3, 4, 1])
+    request = Request(0, routes, 2, frozenset({0, 2}), 1.0, 5)
+    sums = histograms.sum_gradients([block], inputs, [], [request])
+    ((_, found),) = histograms.read_histograms(sums)
+
+    leaf, width, expected = np.where(a <= 1, 2, c != 1), 7 + levels, []
+    scale = histograms.GRADIENT_SCALE
+    for amounts in ((0.5 - label) * scale, np.full(size, scale / 4), np.ones(size)):
+        by_bin = sum(np.bincount(leaf * width + bins, amounts, 3 * width) for bins in (a, 6 + c))
+        expected += [by_bin[: 2 * width], np.bincount(leaf, amounts)]
+    np.testing.assert_array_equal(found, np.concatenate([*expected, np.bincount(leaf)]))

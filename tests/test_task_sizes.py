@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,7 +13,8 @@ from holdfast.models import histograms, search
 from holdfast.models.boosting import Booster
 from holdfast.models.examples import Examples
 from holdfast.models.histograms import InputBins, Request, Routes
-from tests.helpers import frame
+from holdfast.plans import training
+from tests.helpers import frame, write_table
 
 CORES = 2
 
@@ -80,3 +83,22 @@ def test_small_batches_form_one_block_whose_bundled_sums_are_exact(levels):
         by_bin = sum(np.bincount(leaf * width + bins, amounts, 3 * width) for bins in (a, 6 + c))
         expected += [by_bin[: 2 * width], np.bincount(leaf, amounts)]
     np.testing.assert_array_equal(found, np.concatenate([*expected, np.bincount(leaf)]))
+
+
+@pytest.fixture
+def accounts_dir(tmp_path) -> str:
+    """Accounts that are made up for the test."""
+    day, ids = datetime(2025, 6, 1), [f"c{at}" for at in range(80)]
+    customers = [(key, at % 9) for at, key in enumerate(ids)]
+    labels = [
+        (key, "No" if at % 3 else "Yes", day, "train" if at < 60 else "val")
+        for at, key in enumerate(ids)
+    ]
+    write_table(tmp_path, "customers", "customer_id tenure_months", *customers)
+    write_table(tmp_path, "churn_labels", "customer_id churn label_date split", *labels)
+    write_table(tmp_path, "service_tickets", "customer_id loaded_at", *((key, day) for key in ids))
+    return str(tmp_path)
+
+
+def test_the_family_search_boosts_in_one_task_per_core(spark, accounts_dir, tasks_per_pass):
+    assert tasks_per_pass(training.model_family_search, spark, accounts_dir) == CORES

@@ -102,3 +102,7 @@ def accounts_dir(tmp_path) -> str:
 
 def test_the_family_search_boosts_in_one_task_per_core(spark, accounts_dir, tasks_per_pass):
     assert tasks_per_pass(training.model_family_search, spark, accounts_dir) == CORES
+
+
+def test_a_single_model_is_boosted_in_one_task_per_core(spark, accounts_dir, tasks_per_pass):
+    assert tasks_per_pass(training.boosted_trees_train, spark, accounts_dir) == CORES

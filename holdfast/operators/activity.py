@@ -1,6 +1,6 @@
 """Features that summarise an entity's events, such as a customer's tickets or orders.
 
-Events are first reduced to additive totals. Totals combine on the map side, so an entity with a
+Events are first reduced to additive totals. Totals combine across tasks, so an entity with a
 large share of the events costs no more than any other, and totals of separate loads add up.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import expressions, quoted
 from holdfast.functions.numeric import finite_sql
-from holdfast.operators.skew import lookup
+from holdfast.operators.skew import in_tasks, salt_hot_keys, task_count
 
 
 @dataclass(frozen=True)
@@ -81,12 +81,18 @@ class Activity:
         """
         cutoffs = entities.select(self.key, cutoff_col)
         early = f"nvl({quoted(self.time_col)} < {quoted(cutoff_col)}, false)"
+        tasks = task_count(events.sparkSession, events.count() + cutoffs.count())
+        events, copies, keys = salt_hot_keys(events.dropna(subset=self.key), cutoffs, self.key)
         totals = (
-            lookup(events, cutoffs, self.key, "inner")
-            .groupBy(self.key)
+            in_tasks(events, tasks, *keys)
+            .join(in_tasks(copies, tasks, *keys), keys)
+            .groupBy(*keys)
             .agg(*self._aggregates(early), F.count_if(~F.expr(early)).alias(excluded_col))
         )
-        features = self.with_features(cutoffs.join(totals, self.key, "left"))
+        totals = self._unsalted(totals, tasks, keys)
+        features = self.with_features(
+            in_tasks(cutoffs, tasks, self.key).join(totals, self.key, "left")
+        )
         return features.fillna(0, excluded_col).select(
             self.key, cutoff_col, *self.feature_names, excluded_col
         )
@@ -120,6 +126,15 @@ class Activity:
             self.key, F.explode(covered).alias("as_of"), *self.feature_names
         )
 
+    def _unsalted(
+        self, totals: DataFrame, tasks: int, keys: Sequence[str], *also: str
+    ) -> DataFrame:
+        """Totals per key and ``also``, from those per ``keys``, which may include a salt."""
+        if len(keys) == 1:
+            return totals
+        sums = [F.sum(name).alias(name) for name in totals.columns if name not in (*keys, *also)]
+        return in_tasks(totals, tasks, self.key).groupBy(self.key, *also).agg(*sums)
+
     def _aggregates(self, included: str = "true") -> list[Column]:
         """The totals over the events that meet a SQL condition."""
         totals = {name: f"count_if({included} AND ({test}))" for name, test in self.counts.items()}

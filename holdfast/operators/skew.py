@@ -5,6 +5,7 @@ Samples taken here only decide how work is spread over tasks. They never change
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,6 +29,21 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many tasks share this many rows: one if they are one load, else at least one per core."""
+    loads = math.ceil(row_count / rows_per_task(spark))
+    return max(loads, spark.sparkContext.defaultParallelism) if loads > 1 else 1
+
+
+def in_tasks(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Deal rows by key over a ``task_count``. A single load is left for Spark to plan.
+
+    Joins, aggregates and windows on these keys then run in those tasks. Their memory is that of
+    one load, whatever the size of the table and the session's number of shuffle partitions.
+    """
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows
+
+
 def load_sample(rows: DataFrame) -> DataFrame | None:
     """A sample with ``SAMPLES_PER_TASK`` rows per task's load; None if all rows are one load."""
     allowed = rows_per_task(rows.sparkSession)
@@ -55,14 +71,26 @@ def lookup(
     Facts are spread by the hash of ``row_id``, which lets later filters reach their scan. Without
     one they are spread by input partition, which separates even identical rows; filter those first.
     """
+    facts, dimension, keys = salt_hot_keys(facts, dimension, key, row_id, fact_keys)
+    return facts.join(dimension, keys, how).drop(*keys[1:])
+
+
+def salt_hot_keys(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    row_id: str | None = None,
+    fact_keys: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides of a ``lookup`` and its join columns: the key, and a salt if any key is hot."""
     ways = _tasks_of_key(facts if fact_keys is None else fact_keys, key)
     if ways is None:
-        return facts.join(dimension, key, how)
+        return facts, dimension, [key]
     salt = unused_name(facts, "_salt")
     spread = F.hash(row_id) if row_id else F.spark_partition_id()
     salted = facts.withColumn(salt, F.pmod(spread, ways))
     copies = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copies, [key, salt], how).drop(salt)
+    return salted, copies, [key, salt]
 
 
 def drop_unique_keys(rows: DataFrame, key: str, row_id: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,10 @@ from holdfast.models import histograms, search
 from holdfast.models.boosting import Booster
 from holdfast.models.examples import Examples
 from holdfast.models.histograms import InputBins, Request, Routes
+from holdfast.operators.activity import Activity
+from holdfast.operators.skew import ROWS_PER_TASK
 from holdfast.plans import training
-from tests.helpers import frame, write_table
+from tests.helpers import assert_same_rows, frame, largest_task_share, session_settings, write_table
 
 CORES = 2
 
@@ -106,3 +108,37 @@ def test_the_family_search_boosts_in_one_task_per_core(spark, accounts_dir, task
 
 def test_a_single_model_is_boosted_in_one_task_per_core(spark, accounts_dir, tasks_per_pass):
     assert tasks_per_pass(training.boosted_trees_train, spark, accounts_dir) == CORES
+
+
+@pytest.fixture
+def one_shuffle_partition(spark):
+    settings = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        ROWS_PER_TASK: "100",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
+VISITS = Activity("id", "day", {"visits": "true"}, {"mean_hours": "hours"})
+
+
+def visits_of(spark, busy_rows: int):
+    """Two visits for each of 400 keys, and ``busy_rows`` more for key 0 and for no key."""
+    rows = [(key, date(2025, month, 9), float(month)) for key in range(400) for month in (1, 3)]
+    rows += busy_rows * [(0, date(2025, 1, 9), None), (None, date(2025, 1, 9), 5.0)]
+    return frame(spark, "id int, day date, hours double", rows)
+
+
+@pytest.mark.parametrize("busy_rows", [0, 600])
+def test_point_in_time_tasks_follow_the_rows(spark, one_shuffle_partition, busy_rows):
+    cutoff = date(2025, 2, 1)
+    labels = frame(spark, "id int, cutoff date", [(key, cutoff) for key in range(400)])
+    found = VISITS.as_of(labels, visits_of(spark, busy_rows), "cutoff", "later")
+    expected = [
+        dict(id=key, cutoff=cutoff, visits=1 + busy_rows * (key == 0), mean_hours=1.0, later=1)
+        for key in range(400)
+    ]
+    assert_same_rows(found, expected)
+    assert largest_task_share(found) < 0.2

@@ -17,6 +17,9 @@ from holdfast.functions.columns import expressions, quoted
 from holdfast.functions.numeric import finite_sql
 from holdfast.operators.skew import in_tasks, salt_hot_keys, task_count
 
+# Rows of a history are a few numbers each, so several count as one row of a task's load.
+_HISTORY_ROWS_PER_ROW = 4
+
 
 @dataclass(frozen=True)
 class Activity:
@@ -102,19 +105,23 @@ class Activity:
 
         An event is totalled once, under the first date that sees it. Running sums are taken over
         the few dates on which an entity changes, and only then repeated for the dates in between.
+        A task makes a bounded number of rows, because a writer that splits them by date sorts them.
         """
         dates = sorted(set(dates))
         dates_missed = " + ".join(f"int({quoted(self.time_col)} >= DATE '{day}')" for day in dates)
-        gains = (
-            events.withColumn("step", F.expr(dates_missed))
-            .where(F.col("step") < len(dates))
-            .groupBy(self.key, "step")
-            .agg(*self._aggregates())
-        )
+        made = entities.count() * len(dates) // _HISTORY_ROWS_PER_ROW
+        tasks = task_count(events.sparkSession, max(events.count(), made))
+        seen = events.withColumn("step", F.expr(dates_missed)).where(F.col("step") < len(dates))
         # An entity starts with a row ahead of all dates, which also marks its key as known.
         starts = entities.select(self.key, F.lit(-1).alias("step"))
+        seen, starts, keys = salt_hot_keys(seen, starts, self.key)
+        gains = (
+            in_tasks(starts.unionByName(seen, allowMissingColumns=True), tasks, *keys)
+            .groupBy(*keys, "step")
+            .agg(*self._aggregates("step >= 0"))
+        )
         so_far = Window.partitionBy(self.key).orderBy("step")
-        changes = starts.unionByName(gains, allowMissingColumns=True).select(
+        changes = self._unsalted(gains, tasks, keys, "step").select(
             self.key,
             (F.min("step").over(so_far) < 0).alias("known"),
             F.greatest("step", F.lit(0)).alias("since"),

@@ -142,3 +142,17 @@ def test_point_in_time_tasks_follow_the_rows(spark, one_shuffle_partition, busy_
     ]
     assert_same_rows(found, expected)
     assert largest_task_share(found) < 0.2
+
+
+@pytest.mark.parametrize("busy_rows", [0, 600])
+def test_history_tasks_follow_the_rows(spark, one_shuffle_partition, busy_rows):
+    days = [date(2025, 2, 1), date(2025, 4, 1)]
+    accounts = frame(spark, "id int", [(key,) for key in range(399)])
+    found = VISITS.history(accounts, visits_of(spark, busy_rows), days)
+    expected = [
+        dict(id=key, as_of=day, visits=seen + busy_rows * (key == 0), mean_hours=float(seen))
+        for key in range(399)
+        for seen, day in enumerate(days, 1)
+    ]
+    assert_same_rows(found, expected)
+    assert largest_task_share(found) < 0.2

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.clock import time_literal
+from holdfast.functions.columns import quoted
 from holdfast.functions.labels import encode_label
 from holdfast.functions.numeric import finite, finite_sql, rounded
 from holdfast.operators.long_form import LongForm
 from holdfast.operators.observations import WINDOW, window_start
-from holdfast.operators.skew import lookup
+from holdfast.operators.skew import in_tasks, lookup, salt_hot_keys, task_count
 from holdfast.plans.features import current_features, model_inputs
 from holdfast.plans.settings import KEY
 from holdfast.sources.inputs import read_table
@@ -54,13 +58,16 @@ def batch_summary() -> list[Column]:
 
 def merge_labels(log: DataFrame, labels: DataFrame) -> DataFrame:
     """Fill the missing labels of a log ``with_logged_day``, marking them ``merged`` or ``none``."""
-    # Labelled rows bypass the join, so only the rest is shuffled.
-    labelled = log.where("churn_label IS NOT NULL")
-    filled = lookup(log.where("churn_label IS NULL"), _truth(labels), KEY).withColumns(
+    day_sizes, truth = rows_per_logged_day(log), _truth(labels)
+    # Labelled rows bypass the join.
+    labelled, waiting = log.where("churn_label IS NOT NULL"), log.where("churn_label IS NULL")
+    tasks = task_count(log.sparkSession, waiting.count() + truth.count())
+    waiting, truth, keys = salt_hot_keys(waiting, truth, KEY)
+    joined = in_tasks(waiting, tasks, *keys).join(in_tasks(truth, tasks, *keys), keys, "left")
+    filled = joined.withColumns(
         {"churn_label": F.col("_truth"), "label_source": F.expr("nvl2(_truth, 'merged', 'none')")}
     )
-    # After the join each task holds every day, and would write a small file for each.
-    return labelled.unionByName(filled.drop("_truth").hint("rebalance", LOGGED_DAY))
+    return _by_logged_day(labelled.unionByName(filled.drop("_truth", *keys[1:])), day_sizes)
 
 
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +144,24 @@ def _truth(labels: DataFrame) -> DataFrame:
     return labels.where("churn IS NOT NULL").select(KEY, encode_label("churn").alias("_truth"))
 
 
+def _by_logged_day(log: DataFrame, day_sizes: Mapping[date | None, int]) -> DataFrame:
+    """Lay the days end to end and cut them into equal loads, one per task.
+
+    A task sorts all its rows to write them by day, and writes a file for each day that it holds.
+    So a large day is shared by several tasks, and small days share one.
+    """
+    total = sum(day_sizes.values())
+    tasks = task_count(log.sparkSession, total)
+    if tasks == 1:
+        return log.hint("rebalance", LOGGED_DAY)
+    firsts = accumulate(day_sizes.values(), initial=0)
+    spans = {str(day or ""): [at, rows] for (day, rows), at in zip(day_sizes.items(), firsts)}
+    by_day = F.from_json(F.lit(json.dumps(spans)), "map<string,array<bigint>>")
+    span = by_day[F.expr(f"nvl(string({LOGGED_DAY}), '')")]
+    position = F.zeroifnull(span[0] + F.pmod(F.xxhash64(*map(quoted, log.columns)), span[1]))
+    return log.repartitionById(tasks, F.floor(position * (tasks / total)).cast("int"))
+
+
 def _outdated_days(stored: DataFrame, log: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows, as they were logged, of each day whose stored copy lacks rows or current labels."""
     logged, copied = rows_per_logged_day(log), rows_per_logged_day(stored)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from holdfast.models.examples import Examples
 from holdfast.models.histograms import InputBins, Request, Routes
 from holdfast.operators.activity import Activity
 from holdfast.operators.skew import ROWS_PER_TASK
-from holdfast.plans import training
+from holdfast.plans import logs, training
 from tests.helpers import assert_same_rows, frame, largest_task_share, session_settings, write_table
 
 CORES = 2
@@ -156,3 +156,18 @@ def test_history_tasks_follow_the_rows(spark, one_shuffle_partition, busy_rows):
     ]
     assert_same_rows(found, expected)
     assert largest_task_share(found) < 0.2
+
+
+def test_a_large_day_of_the_log_is_shared_by_tasks_that_hold_few_days(spark, one_shuffle_partition):
+    start = datetime(2025, 6, 1)
+    times = 1_000 * [start] + 20 * [None, *(start + timedelta(days) for days in range(1, 10))]
+    calls = [(f"c{at}", time, 0.0 if at % 4 else None, "log") for at, time in enumerate(times)]
+    schema = "customer_id string, logged_at timestamp_ntz, churn_label double, label_source string"
+    log = logs.with_logged_day(frame(spark, schema, calls).coalesce(1))
+    churned = [(f"c{at}", "Yes") for at in range(600)]
+    merged = logs.merge_labels(log, frame(spark, "customer_id string, churn string", churned))
+    outcomes = set(map(tuple, merged.groupBy("label_source", "churn_label").count().collect()))
+    assert outcomes == {("log", 0.0, 900), ("merged", 1.0, 150), ("none", None, 150)}
+    assert largest_task_share(merged) < 0.15
+    files = set(merged.selectExpr("spark_partition_id()", logs.LOGGED_DAY).collect())
+    assert len(files) < 12 + 10

@@ -9,10 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 
-from holdfast.models import histograms, search
+from holdfast.models import classifiers, histograms, search
 from holdfast.models.boosting import Booster
 from holdfast.models.examples import Examples
 from holdfast.models.histograms import InputBins, Request, Routes
+from holdfast.models.registry import WritableRegistry
+from holdfast.models.trees import Node
 from holdfast.operators.activity import Activity
 from holdfast.operators.skew import ROWS_PER_TASK
 from holdfast.plans import logs, training
@@ -57,7 +59,7 @@ def test_a_search_starts_one_task_per_core_until_tasks_are_full(
 ):
     assert examples.partitions == 6
     assert tasks_per_pass(search.guided_search, examples, [2, 1]) == CORES
-    monkeypatch.setattr("holdfast.models.boosting.MAX_ROWS_PER_PARTITION", 20)
+    monkeypatch.setattr("holdfast.models.examples.MAX_ROWS_PER_PARTITION", 20)
     assert tasks_per_pass(search.guided_search, examples, [2, 1]) == 2 * CORES
 
 
@@ -106,10 +108,33 @@ def test_the_family_search_boosts_in_one_task_per_core(spark, accounts_dir, task
     assert tasks_per_pass(training.model_family_search, spark, accounts_dir) == CORES
 
 
+def test_validation_rows_are_explained_in_few_large_batches(spark, examples, monkeypatch):
+    monkeypatch.setattr(
+        classifiers, "attribute", lambda *given: np.full((given[-1].size, 1), 1.0 * given[-1].size)
+    )
+    stump = [Node("x", 3.0, None, True, 1, 2, cover=2), Node(leaf_value=0.0), Node(leaf_value=1.0)]
+    model = classifiers.TreeEnsemble(0.0, [stump], {"x": "int"})
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        batch_sizes = examples.val.select(model.attributions(model.features)[0]).collect()
+    assert len(batch_sizes) == examples.val_rows
+    assert sum(1 / size for (size,) in batch_sizes) == pytest.approx(CORES)
+
+
+def test_a_new_champion_is_boosted_in_one_task_per_core(examples, warehouse, tasks_per_pass):
+    registry = WritableRegistry(warehouse)
+    assert tasks_per_pass(training.train_champion, registry, examples, "Retrained.", "a") == CORES
+
+
 def test_a_single_model_is_boosted_in_one_task_per_core(spark, accounts_dir, tasks_per_pass):
     assert tasks_per_pass(training.boosted_trees_train, spark, accounts_dir) == CORES
 
 
+def test_versions_with_lineage_are_boosted_in_one_task_per_core(
+    spark, accounts_dir, tasks_per_pass
+):
+    assert tasks_per_pass(training.model_lineage_training, spark, accounts_dir) == CORES
+
+
 @pytest.fixture
 def one_shuffle_partition(spark):
     settings = {

@@ -13,7 +13,6 @@ from holdfast.plans.drift import current_drift
 from holdfast.plans.evaluation import validation_rows
 from holdfast.plans.settings import CHURN_MONITOR, MODEL_NAME
 from holdfast.plans.training import churn_examples, train_champion
-from holdfast.session import concurrently
 from holdfast.sources.inputs import literal_rows
 from holdfast.sources.tables import Warehouse
 
@@ -48,16 +47,15 @@ def drift_triggered_retrain(
     def measure_drift(log: DataFrame, baseline: DataFrame, watched: Monitor) -> DataFrame:
         return drift.all_drift(log.where(own), baseline.where(own), watched, wasserstein=False)
 
-    def count_alerts() -> tuple[int, int | None]:
-        measured = current_drift(spark, data_dir, metrics_dir, monitor, measure=measure_drift)
-        alerts = drift.alerts(measured.where(own), monitor)
-        fingerprint = F.bit_xor(F.xxhash64(*monitor.group, "column_name", "status"))
-        return alerts.agg(F.count("*"), fingerprint).first()
-
-    def measure_champion() -> dict:
-        return measure_model(validation_rows(spark, data_dir, output_dir), champion.model)
-
-    (alert_count, fingerprint), before = concurrently(spark, [count_alerts, measure_champion])
+    measured = current_drift(spark, data_dir, metrics_dir, monitor, measure=measure_drift)
+    alerts = drift.alerts(measured.where(own), monitor)
+    alert_count, fingerprint = alerts.agg(
+        F.count("*"), F.bit_xor(F.xxhash64(*monitor.group, "column_name", "status"))
+    ).first()
+    # A successor's examples also measure the Champion, so that features are computed only once.
+    examples = churn_examples(spark, data_dir, output_dir) if alert_count else None
+    val = examples.val if alert_count else validation_rows(spark, data_dir, output_dir)
+    before = measure_model(val, champion.model)
     outcome = {
         "champion_id": champion.model_id,
         "alert_count": alert_count,
@@ -70,7 +68,7 @@ def drift_triggered_retrain(
         registry.start_from(source)
         version, after = train_champion(
             registry,
-            churn_examples(spark, data_dir, output_dir),
+            examples,
             f"Boosted trees retrained after {alert_count} drift alerts on {champion.model_id}.",
             request_key=f"alerts {fingerprint} on {champion.model_id}",
         )

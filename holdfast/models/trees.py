@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A tree is evaluated split by split if a byte can number its nodes, and if the batch has enough
+# rows per node to repay the calls.
+_MAX_SMALL_TREE_NODES = 256
+_MIN_ROWS_PER_NODE = 16
+# How many tests keep their outcomes for the following trees, at one byte per row.
+_KEPT_TESTS = 1_024
+
 
 class Node(NamedTuple):
     """A split if it has an ``input_name``, else a leaf. ``cover`` counts its training rows.
@@ -71,6 +79,9 @@ class FlatTrees:
     Every input is read as a number, text by the number of its level. A row goes left if that lies
     from ``low`` to ``high``, which NaN does and infinity does not; so a missing value is read as
     one or the other. A leaf leads to itself.
+
+    Each step looks up several numbers per row. For a large batch it is cheaper to evaluate each
+    distinct test once on a whole column, and to let a small tree's splits choose by the outcomes.
     """
 
     def __init__(self, trees: Sequence[Tree]):
@@ -78,7 +89,7 @@ class FlatTrees:
         self._levels: dict[str, dict[str, int]] = {}
         self._roots, nodes = [], []
         for tree in trees:
-            self._roots.append((root := len(nodes), _depth(tree)))
+            self._roots.append((root := len(nodes), len(tree), _depth(tree)))
             nodes += [self._flatten(node, root, root + at) for at, node in enumerate(tree)]
         fields = np.array(nodes, float).reshape(-1, 6)
         self._low, self._high, self._values = fields[:, :3].T.copy()
@@ -89,7 +100,16 @@ class FlatTrees:
         """``totals`` plus each row's leaf value in every tree."""
         inputs = np.array([self._read(columns[name], name, left) for name, left in self._readings])
         row, start = np.arange(len(totals)), self._reading * len(totals)
-        for node, depth in self._roots:
+
+        @lru_cache(_KEPT_TESTS)
+        def goes_right(reading: int, low: float, high: float) -> np.ndarray:
+            return ((inputs[reading] < low) | (inputs[reading] > high)).view(np.uint8)
+
+        for root, size, depth in self._roots:
+            if size <= min(_MAX_SMALL_TREE_NODES, len(totals) // _MIN_ROWS_PER_NODE):
+                totals = totals + self._values[root:].take(self._leaves(root, root, goes_right))
+                continue
+            node = root
             for _ in range(depth):
                 found = inputs.take(row + start.take(node))
                 right = (found < self._low.take(node)) | (found > self._high.take(node))
@@ -97,6 +117,16 @@ class FlatTrees:
             totals = totals + self._values.take(node)
         return totals
 
+    def _leaves(self, root: int, node: int, goes_right: Callable) -> np.ndarray:
+        """The leaf that each row would reach from ``node``, counted from ``root``."""
+        children = self._children[2 * node : 2 * node + 2].tolist()
+        if children[0] == node:
+            return np.array(node - root, np.uint8)
+        left, right = (self._leaves(root, child, goes_right) for child in children)
+        outcome = goes_right(self._reading.item(node), self._low.item(node), self._high.item(node))
+        # Bytes wrap around, so this also holds where the right leaf has the lower number.
+        return left + outcome * np.subtract(right, left)
+
     def _flatten(self, node: Node, root: int, own: int) -> tuple:
         if node.input_name is None:
             return 0, 0, node.leaf_value, 0, own, own

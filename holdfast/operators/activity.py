@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import expressions, quoted
 from holdfast.functions.numeric import finite_sql
-from holdfast.operators.skew import in_tasks, salt_hot_keys, task_count
+from holdfast.operators.skew import in_tasks, join_unsorted, salt_hot_keys, task_count
 
 # Rows of a history are a few numbers each, so several count as one row of a task's load.
 _HISTORY_ROWS_PER_ROW = 4
@@ -70,7 +70,7 @@ class Activity:
         gains = self.totals(new_events).withColumnsRenamed(
             {name: f"_new_{name}" for name in self.total_names}
         )
-        summed = stored.join(gains, self.key).withColumns(
+        summed = join_unsorted(stored, gains, self.key, "inner", new_events.count()).withColumns(
             {name: F.col(name) + F.zeroifnull(f"_new_{name}") for name in self.total_names}
         )
         return self.with_features(summed).select(*stored.columns)

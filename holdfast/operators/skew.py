@@ -44,6 +44,22 @@ def in_tasks(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > 1 else rows
 
 
+def join_unsorted(
+    rows: DataFrame, narrow: DataFrame, key: str, how: str, most_keys: int
+) -> DataFrame:
+    """Join two keyed tables without sorting the wide ``rows``. ``narrow`` has up to ``most_keys``.
+
+    A task hashes at most one load of ``narrow``, and its share of ``rows`` streams past. If all of
+    ``narrow`` is one load, Spark plans the join and may broadcast it.
+    """
+    spark = rows.sparkSession
+    if most_keys <= rows_per_task(spark):
+        return rows.join(narrow, key, how)
+    tasks = task_count(spark, max(most_keys, rows.count()))
+    # Spark deals ``rows`` to match. Dealt here, they could be shuffled again after an anti join.
+    return rows.join(in_tasks(narrow, tasks, key).hint("shuffle_hash"), key, how)
+
+
 def load_sample(rows: DataFrame) -> DataFrame | None:
     """A sample with ``SAMPLES_PER_TASK`` rows per task's load; None if all rows are one load."""
     allowed = rows_per_task(rows.sparkSession)

@@ -14,10 +14,11 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.functions.columns import quoted
-from holdfast.operators.skew import join_groups
+from holdfast.functions.columns import quoted, unused_name
+from holdfast.operators.skew import join_unsorted
 from holdfast.reporting import log_table, logger
 from holdfast.session import fresh_folder, materialize, shared_folder
 from holdfast.sources.files import Folder
@@ -104,7 +105,11 @@ class Table:
                 touched = [value for (value,) in rows.select(partition_by).distinct().collect()]
                 column = stored[partition_by]
                 stored = stored.where(column.isin(touched) | (column.isNull() & (None in touched)))
-            rows = rows.unionByName(join_groups(stored, rows.select(*keys), keys, "left_anti"))
+            # Within a struct, null is a value that matches itself.
+            name, key = unused_name(stored, "_key"), F.struct(*keys)
+            stored, replaced = stored.withColumn(name, key), rows.select(key.alias(name))
+            kept = join_unsorted(stored, replaced, name, "left_anti", rows.count())
+            rows = rows.unionByName(kept.drop(name))
         write = self.replace_partitions if partition_by else self.replace
         write(rows, partition_by, **(base.properties | properties))
 
